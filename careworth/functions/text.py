@@ -14,17 +14,13 @@ BLANK_MARKERS = (
 )
 # What the publisher writes for a withheld figure. Matched after trimming.
 MISSING_LABELS = ("", "Not Available", "Not Applicable", "N/A", "NA", "-", "nan", "None")
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 
-_SPACES = sql_text(WHITE_SPACE)
 _BLANKS = sql_texts(BLANK_MARKERS)
 _LABELS = sql_texts(MISSING_LABELS)
 _BLANKS_AND_LABELS = sql_texts(dict.fromkeys(BLANK_MARKERS + MISSING_LABELS))
 
+# Under (?U), \s is every character with the Unicode White_Space property.
+_PADDING = sql_text(r"(?U)\A\s++|(?<!\s)\s++\z")
 _NUMBER = sql_text(r"(?U)\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z")
 _SHORT_DECIMAL = sql_text(r"\A-?+[0-9]{1,18}+(?:\.[0-9]*+)?+\z")
 _FLOAT_SUFFIX = sql_text(r"\.0\z")
@@ -33,25 +29,19 @@ _MONTH_FIRST_DATE = sql_text(r"\A([0-9]{2})([/-])([0-9]{2})\2([0-9]{4})\z")
 _ISO_DATE = sql_text(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 
 
-def _unpadded(column: str) -> str:
-    """True if both ends are visible ASCII: a third of the cost of trimming, and usually so."""
-    return f"({column} BETWEEN '!' AND '~' AND substring({column}, -1) BETWEEN '!' AND '~')"
-
+def _stripped(column: str) -> str:
+    return f"regexp_replace({column}, {_PADDING}, '')"
 
-def _trimmed(column: str) -> str:
-    return f"if({_unpadded(column)}, {column}, btrim({column}, {_SPACES}))"
 
-
-def _cleaned(column: str) -> str:
-    stripped = f"btrim({column}, {_SPACES})"
-    return f"""CASE WHEN {column} IN ({_BLANKS_AND_LABELS}) THEN NULL
-                    WHEN {_unpadded(column)} THEN {column}
-                    WHEN {stripped} NOT IN ({_LABELS}) THEN {stripped} END"""
+def _unpadded(column: str) -> str:
+    """True if both ends are visible ASCII. Most cells pass, at a fraction of the cost of a trim."""
+    last_byte = f"substring(binary({column}), -1)"
+    return f"({column} >= '!' AND {column} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F')"
 
 
 def trimmed(column: str) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.expr(_trimmed(column))
+    return F.expr(f"if({_unpadded(column)}, {column}, {_stripped(column)})")
 
 
 def blank_to_null(column: str) -> Column:
@@ -61,12 +51,17 @@ def blank_to_null(column: str) -> Column:
 
 def cleaned(column: str) -> Column:
     """The trimmed text, or null for a blank marker or a missing label."""
-    return F.expr(_cleaned(column))
+    stripped = _stripped(column)
+    return F.expr(
+        f"""CASE WHEN {column} IN ({_BLANKS_AND_LABELS}) THEN NULL
+                 WHEN {_unpadded(column)} THEN {column}
+                 WHEN {stripped} NOT IN ({_LABELS}) THEN {stripped} END"""
+    )
 
 
 def cell_kind(column: str) -> Column:
     """What cleaning makes of a cell: ``blank``, ``label``, ``padded`` or ``plain``."""
-    stripped = f"btrim({column}, {_SPACES})"
+    stripped = _stripped(column)
     return F.expr(
         f"""CASE WHEN {column} IS NULL OR {column} IN ({_BLANKS}) THEN 'blank'
                  WHEN {column} IN ({_LABELS}) THEN 'label'
@@ -78,7 +73,13 @@ def cell_kind(column: str) -> Column:
 
 def clean_id(column: str) -> Column:
     """The cleaned provider number, without the ``.0`` that a spreadsheet appends."""
-    return F.expr(f"regexp_replace({_cleaned(column)}, {_FLOAT_SUFFIX}, '')")
+    stripped = _stripped(column)
+    return F.expr(
+        f"""CASE WHEN {column} IN ({_BLANKS_AND_LABELS}) THEN NULL
+                 WHEN {_unpadded(column)} AND NOT endswith({column}, '.0') THEN {column}
+                 WHEN {stripped} NOT IN ({_LABELS})
+                 THEN regexp_replace({stripped}, {_FLOAT_SUFFIX}, '') END"""
+    )
 
 
 def zero_padded(column: str, width: int) -> Column:
@@ -93,7 +94,7 @@ def number(column: str) -> Column:
     A bare cast would take ``1d``, ``0x1p3`` and ``NaN`` for numbers. The first branch is a
     shortcut for the usual figure, which needs no trimming and cannot overflow.
     """
-    parsed = f"double(btrim({column}, {_SPACES}))"
+    parsed = f"double({_stripped(column)})"
     return F.expr(
         f"""CASE WHEN {column} RLIKE {_SHORT_DECIMAL} THEN double({column})
                  WHEN {column} RLIKE {_NUMBER}

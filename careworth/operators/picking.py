@@ -13,13 +13,8 @@ _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's whole row with the smallest ``order``, which must be unique within the key.
-
-    Columns are picked one by one, so those that nothing reads are pruned down to the scan.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    picks = [F.expr(f"min_by({name}, {order}) AS {name}") for name in others]
-    return rows.groupBy(*keys).agg(*picks).selectExpr(*rows.columns)
+    """Each key's whole row with the smallest ``order``, which must be unique within the key."""
+    return top_per_group(rows, keys, [order], 1).drop(POSITION)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -40,5 +35,6 @@ def top_per_group(
         ranked = rows.withColumn(POSITION, F.row_number().over(window))
     else:
         ranked = with_position_within(rows, by, order)
-    top = ranked.where(f"{POSITION} <= {count:d}")
-    return top.withColumn(POSITION, F.expr(f"bigint({POSITION})"))
+    return ranked.where(f"{POSITION} <= {count:d}").selectExpr(
+        f"* EXCEPT ({POSITION})", f"bigint({POSITION}) AS {POSITION}"
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careworth.catalog import query
 from careworth.functions.text import calendar_date
-from careworth.plans.scoring.measures import all_measure_rows, all_scoring_rows
+from careworth.plans.scoring.measures import all_measure_rows, all_scoring_rows, with_clean_period
 from careworth.sources.datasets import MEASURE_DATASETS, SURVEY
 from careworth.sources.tables import read_sources
 
@@ -31,7 +31,7 @@ def find_conflicts(scoring_rows: DataFrame) -> DataFrame:
 
 def list_periods(scoring_rows: DataFrame) -> DataFrame:
     """The rows and facilities of each reporting period, whichever way its dates are spelled."""
-    periods = scoring_rows.select(
+    periods = with_clean_period(scoring_rows).select(
         "dataset",
         calendar_date("start_date").alias("period_start"),
         calendar_date("end_date").alias("period_end"),

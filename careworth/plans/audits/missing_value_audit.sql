@@ -1,8 +1,8 @@
 SELECT
     table_name,
     column_name,
-    count(*) AS row_count,
-    count(*) - count(unblanked(cell)) AS blank_cells,
+    count(row_no) AS row_count,
+    count(row_no) - count(unblanked(cell)) AS blank_cells,
     count(unblanked(cell)) - count(cleaned(cell)) AS label_cells,
     count(cleaned(cell)) AS usable_cells,
     count(*) FILTER (cleaned(cell) <> cell) AS padded_cells

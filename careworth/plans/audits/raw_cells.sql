@@ -1,18 +1,25 @@
--- Every text cell of the five source tables.
-FROM (SELECT 'roster' AS dataset, 'hospital_roster' AS table_name, * FROM hospital_roster)
-UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (dataset, table_name, row_no))))
+-- Every text cell of the five source tables. An empty table has one row without a row_no.
+FROM (
+    FROM (SELECT 'roster' AS dataset, 'hospital_roster' AS table_name)
+    LEFT JOIN hospital_roster ON true
+) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (dataset, table_name, row_no))))
 UNION ALL
-FROM (SELECT 'spending' AS dataset, 'spending_measures' AS table_name, * FROM spending_measures)
-UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (dataset, table_name, row_no))))
+FROM (
+    FROM (SELECT 'spending' AS dataset, 'spending_measures' AS table_name)
+    LEFT JOIN spending_measures ON true
+) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (dataset, table_name, row_no))))
 UNION ALL
-FROM (SELECT 'survey' AS dataset, 'survey_measures' AS table_name, * FROM survey_measures)
-UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (dataset, table_name, row_no))))
+FROM (
+    FROM (SELECT 'survey' AS dataset, 'survey_measures' AS table_name)
+    LEFT JOIN survey_measures ON true
+) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (dataset, table_name, row_no))))
 UNION ALL
 FROM (
-    SELECT 'readmission' AS dataset, 'readmission_measures' AS table_name, *
-    FROM readmission_measures
-)
-UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (dataset, table_name, row_no))))
+    FROM (SELECT 'readmission' AS dataset, 'readmission_measures' AS table_name)
+    LEFT JOIN readmission_measures ON true
+) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (dataset, table_name, row_no))))
 UNION ALL
-FROM (SELECT 'infection' AS dataset, 'infection_measures' AS table_name, * FROM infection_measures)
-UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (dataset, table_name, row_no))))
+FROM (
+    FROM (SELECT 'infection' AS dataset, 'infection_measures' AS table_name)
+    LEFT JOIN infection_measures ON true
+) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (dataset, table_name, row_no))))

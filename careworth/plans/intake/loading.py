@@ -15,7 +15,11 @@ from careworth.functions.literals import sql_text
 from careworth.functions.text import blank_to_null, trimmed
 from careworth.operators.projection import with_columns_once
 from careworth.plans.intake.checks import by_dataset, inspect_deliveries
-from careworth.plans.scoring.measures import is_scoring_measure, parse_measure_cells
+from careworth.plans.scoring.measures import (
+    is_scoring_measure,
+    parse_measure_cells,
+    with_clean_period,
+)
 from careworth.plans.scoring.roster import DESCRIPTIVE_COLUMNS
 from careworth.session import new_folder, run_together
 from careworth.sources.datasets import MEASURE_DATASETS, ROSTER, Dataset
@@ -100,7 +104,7 @@ def load_scoring_measures(deliveries: DataFrame) -> DataFrame:
     )
     records = load_records(deliveries, MEASURE_CELLS).where(is_scored)
     parsed = parse_measure_cells(records.withColumn("measure_id", trimmed("measure_id")))
-    return parsed.where("facility_id IS NOT NULL")
+    return with_clean_period(parsed).where("facility_id IS NOT NULL")
 
 
 def _read_deliveries(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> DataFrame:

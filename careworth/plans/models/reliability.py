@@ -26,7 +26,7 @@ from careworth.functions.literals import sql_double
 from careworth.functions.text import calendar_date, number
 from careworth.plans.reports.state_measures import infection_counts
 from careworth.plans.scoring.master import hospital_metrics, score_hospitals
-from careworth.plans.scoring.measures import RATIO_COLUMNS, scoring_rows
+from careworth.plans.scoring.measures import RATIO_COLUMNS, scoring_rows, with_clean_period
 from careworth.rules import COMPONENTS
 from careworth.sources.datasets import INFECTION, INFECTION_KINDS, READMISSION, SURVEY
 from careworth.sources.tables import Sources, read_sources
@@ -53,7 +53,7 @@ def gather_evidence(sources: Sources) -> DataFrame:
         if dataset is READMISSION:
             details.append(F.avg(number("denominator")).alias("read_n_cases"))
         reported = scoring_rows(sources[dataset], dataset).where("score IS NOT NULL")
-        per_facility = reported.groupBy("facility_id").agg(*details)
+        per_facility = with_clean_period(reported).groupBy("facility_id").agg(*details)
         metrics = metrics.join(per_facility.hint("merge"), "facility_id", "left")
     inverse_counts = " + ".join(
         f"nvl2({ratio}, try_divide(1, expected_{kind}), 0)"

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careworth.functions.text import WHITE_SPACE, blank_to_null
+from careworth.functions.text import blank_to_null
 from careworth.plans.scoring.measures import is_scoring_measure
 from careworth.session import run_together
 from careworth.sources.csv_files import CsvFiles, require_headers
@@ -47,7 +47,7 @@ def _open(spark: SparkSession, input_dir: str, dataset: Dataset) -> tuple[CsvFil
 
 
 def _is_nameless(header: str) -> bool:
-    return not header.strip(WHITE_SPACE) or header.startswith(UNNAMED_HEADER_PREFIX)
+    return not header.strip() or header.startswith(UNNAMED_HEADER_PREFIX)
 
 
 def _read(dataset: Dataset, files: CsvFiles, places: dict[str, int]) -> DataFrame:

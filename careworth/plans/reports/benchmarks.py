@@ -28,8 +28,13 @@ def rank_groups(master: DataFrame, group: str) -> DataFrame:
 
 
 def rank_states(master: DataFrame) -> DataFrame:
-    """The league table of states as published: ranked first and rounded afterwards."""
-    rounded = {name: round_scaled(name, PUBLISHED_PLACES) for name in BENCHMARK_MEANS}
+    """The league table of states as published: ranked first and rounded afterwards.
+
+    A sum of three or more doubles depends on their order. That noise is rounded off first, so a
+    mean that lies on a tie is published alike by every run.
+    """
+    steady = f"if(hospitals > 2, round({{0}}, {ORDERING_PLACES}), {{0}})"
+    rounded = {name: round_scaled(steady.format(name), PUBLISHED_PLACES) for name in BENCHMARK_MEANS}
     return rank_groups(master, "state").withColumns(rounded)
 
 

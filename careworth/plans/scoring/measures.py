@@ -31,7 +31,7 @@ from careworth.sources.datasets import (
     SURVEY,
     Dataset,
 )
-from careworth.sources.tables import MEASURE_CELLS, Sources, read_table
+from careworth.sources.tables import Sources, read_table
 
 
 @dataclass(frozen=True)
@@ -77,17 +77,21 @@ def first_value(cell: str) -> str:
 
 
 def aligned_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Raw rows with their ``dataset`` and all the cells that the measure files share."""
-    renamed = raw.withColumnRenamed(dataset.value_column, "score")
-    absent = [f"string(NULL) AS {cell}" for cell in MEASURE_CELLS if cell not in renamed.columns]
-    return renamed.selectExpr(f"{sql_text(dataset.name)} AS dataset", "*", *absent)
+    """Raw rows with the name of their ``dataset``, and their figure as ``score``."""
+    value = dataset.value_column
+    return raw.selectExpr(f"'{dataset.name}' AS dataset", f"{value} AS score", f"* EXCEPT ({value})")
 
 
 def parse_measure_cells(rows: DataFrame, id_width: int | None = None) -> DataFrame:
-    """Clean the ID, labels and dates of aligned rows and parse their numbers."""
-    numbers = {cell: number(cell) for cell in ("score", "completed_surveys")}
-    texts = {cell: cleaned(cell) for cell in ("compared_to_national", "start_date", "end_date")}
-    return with_clean_id(rows, id_width).withColumns({**numbers, **texts})
+    """Clean the ID of aligned rows, and parse those of the value cells that they have."""
+    parsers = {"score": number, "completed_surveys": number, "compared_to_national": cleaned}
+    values = {cell: parsers[cell](cell) for cell in rows.columns if cell in parsers}
+    return with_clean_id(rows, id_width).withColumns(values)
+
+
+def with_clean_period(rows: DataFrame) -> DataFrame:
+    """Clean both ends of the reporting period, which stay text."""
+    return rows.withColumns({cell: cleaned(cell) for cell in ("start_date", "end_date")})
 
 
 def is_scoring_measure(dataset: Dataset) -> Column:
@@ -103,7 +107,7 @@ def scoring_rows(raw: DataFrame, dataset: Dataset, id_width: int | None = None)
     """The parsed rows of a dataset's scoring measures, with or without an ID or a figure."""
     rows = aligned_rows(raw.where(is_scoring_measure(dataset)), dataset)
     if dataset.trims_measure_id:
-        rows = rows.withColumn("measure_id", trimmed("measure_id"))
+        rows = rows.withColumn("measure_id", F.lit(dataset.measures[0]))
     return parse_measure_cells(rows, id_width)
 
 
@@ -132,10 +136,9 @@ def with_experience_star(figures: DataFrame) -> DataFrame:
 
 
 def with_infection_average(figures: DataFrame) -> DataFrame:
-    """Add the mean and count of the infection ratios, each kind of infection weighing the same."""
-    return figures.withColumns(
-        {"hai_sir_avg": row_mean(RATIO_COLUMNS), "hai_sir_count": count_present(RATIO_COLUMNS)}
-    )
+    """Add the plain mean and the count of the infection ratios; both are null without any."""
+    count = F.nullifzero(count_present(RATIO_COLUMNS))
+    return figures.withColumns({"hai_sir_avg": row_mean(RATIO_COLUMNS), "hai_sir_count": count})
 
 
 def _load_figures(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

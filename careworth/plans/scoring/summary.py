@@ -12,7 +12,7 @@ from careworth.plans.scoring.master import (
     load_master,
     score_hospitals,
 )
-from careworth.plans.scoring.measures import first_value, scoring_rows
+from careworth.plans.scoring.measures import first_value, scoring_rows, with_clean_period
 from careworth.sources.datasets import INFECTION, READMISSION, SPENDING, SURVEY
 from careworth.sources.tables import Sources, read_sources
 
@@ -27,7 +27,7 @@ _PERIOD_COLUMNS = {
 def reporting_period(rows: DataFrame) -> DataFrame:
     """One row, ``<start> to <end>``: the first of each in file order, as unparsed text."""
     start, end = (f"coalesce({first_value(cell)}, '')" for cell in ("start_date", "end_date"))
-    return rows.selectExpr(f"{start} || ' to ' || {end} AS period")
+    return with_clean_period(rows).selectExpr(f"{start} || ' to ' || {end} AS period")
 
 
 def summarize_run(sources: Sources, master: DataFrame) -> DataFrame:

@@ -92,9 +92,12 @@ class CsvFiles:
             escape='"',
             lineSep="\n",
             multiLine=whole_files,
-        )
-        cell = r"nullif(regexp_replace({}, '\r\\z', ''), '')" if ends_in_crlf else "{}"
-        return scan.toDF(*fields).selectExpr(
+        ).toDF(*fields)
+        cell = "{}"
+        if ends_in_crlf:
+            scan = scan.where(r"field_0 IS DISTINCT FROM '\r'")
+            cell = r"nullif(regexp_replace({}, '\r\\z', ''), '')"
+        return scan.selectExpr(
             *(f"{cell.format(fields[place])} AS {name}" for name, place in places.items())
         )
 

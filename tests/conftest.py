@@ -7,8 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from careworth.operators import components, dominance, joins, quantiles
-from careworth.session import settings_applied, start_session
+from careworth.session import start_session
+from tests import nine_hospitals
+from tests.awkward import awkward_tables
+from tests.limits import shrunken_limits
+from tests.tables import write_tables
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
@@ -35,16 +40,30 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def nine_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("nine"), **nine_hospitals.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Each kind of folder in turn. The awkward one is also treated as if it were large."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Shrink every size limit, so that small tables take the paths that large ones do."""
-    monkeypatch.setattr(quantiles, "SORT_LIMIT", 10)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
-    monkeypatch.setattr(dominance, "POINTS_PER_TILE", 40)
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings_applied(spark, limits):
+def as_if_large(spark):
+    with shrunken_limits(spark):
         yield
