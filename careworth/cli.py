@@ -12,10 +12,9 @@ from pyspark.sql import SparkSession
 from careworth.catalog import all_queries
 from careworth.plans.dashboard import slices
 from careworth.plans.dashboard.records import RECORD_COLUMNS, build_dashboard, round_metrics
-from careworth.plans.publishing.build import build_scorecard, measure_outputs
-from careworth.plans.publishing.downloads import read_downloads
+from careworth.plans.publishing.build import Build, build_scorecard, measure_outputs
 from careworth.plans.publishing.outputs import read_published_csv
-from careworth.plans.revisions.refresh import merge_and_rescore, publish_with_dashboard, read_feeds
+from careworth.plans.revisions.refresh import refresh_scorecard
 from careworth.rules import DEFAULT_RULES, ScoringRules
 from careworth.session import start_session
 from careworth.sources.csv_files import LayoutError
@@ -27,15 +26,19 @@ def _rules(options: argparse.Namespace) -> ScoringRules:
     )
 
 
-def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Score the five CSV downloads and publish CSV files, report bundle and reporting extract."""
-    build = build_scorecard(spark, options.input, options.output, _rules(options), options.id_width)
+def _report(spark: SparkSession, build: Build, options: argparse.Namespace) -> None:
     for name, value in build.summary.asDict().items():
         print(f"{name}: {value}")
     if options.verify:
         measure_outputs(spark, options.output, build.outputs).show(truncate=False)
 
 
+def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score the five CSV downloads and publish CSV files, report bundle and reporting extract."""
+    places = (options.input, options.output)
+    _report(spark, build_scorecard(spark, *places, _rules(options), options.id_width), options)
+
+
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the dashboard's data from a published master CSV."""
     build_dashboard(spark, options.master_csv, options.output)
@@ -43,9 +46,8 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the revision feeds, rescore the downloads under them and replace every output."""
-    sources, feeds = read_downloads(spark, options.input), read_feeds(spark, options.feeds)
-    scorecard = merge_and_rescore(sources, *feeds, f"{options.output}/revisions", _rules(options))
-    publish_with_dashboard(spark, scorecard, options.output)
+    places = (options.input, options.feeds, options.output)
+    _report(spark, refresh_scorecard(spark, *places, _rules(options), options.id_width), options)
 
 
 def _slice(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,6 +71,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _add_build_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--input", required=True, help="folder with the five CSV downloads")
     command.add_argument("--output", required=True, help="folder to publish under")
+    command.add_argument("--id-width", type=int, help="restore leading zeros up to this ID length")
+    command.add_argument("--verify", action="store_true", help="read the outputs back, show totals")
     rules = command.add_argument_group("scoring rules")
     rules.add_argument(
         "--weights",
@@ -92,10 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    build = add(_build)
-    _add_build_arguments(build)
-    build.add_argument("--id-width", type=int, help="restore leading zeros up to this ID length")
-    build.add_argument("--verify", action="store_true", help="read the outputs back, show totals")
+    _add_build_arguments(add(_build))
 
     refresh = add(_refresh)
     _add_build_arguments(refresh)
@@ -133,5 +134,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("careworth").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or start_session(), options)
-    except (FileNotFoundError, LayoutError) as problem:
+    except (FileNotFoundError, FileExistsError, LayoutError) as problem:
         parser.exit(1, f"careworth: {problem}\n")

@@ -20,7 +20,8 @@ _RECORD = sql_text(
     rf"\G(?:\A\ufeff)?+(?:\r?+\n)*+(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
 )
 _FIELD = sql_text(rf"({_FIELD_IN_RECORD}),")
-_UNFINISHED = sql_text(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
+# Skips plain text, closed quoted fields and quotes inside a field; a quote left over is unclosed.
+_UNFINISHED = sql_text(rf'\A(?:[^"]++|(?<![^,]){_QUOTED}|(?<=[^,])")*+"')
 
 
 def _fields(record: str) -> str:
@@ -45,9 +46,10 @@ def csv_fields(record: str) -> Column:
     return F.expr(_fields(record))
 
 
-def csv_unquoted(field: str) -> Column:
-    """The text that a field stands for."""
-    return F.expr(_unquoted(field))
+def csv_values_at(fields: str, places: str) -> Column:
+    """The unquoted fields at an array of places, counted from 0; null where there is no field."""
+    picked = f"transform({places}, place -> get({fields}, place))"
+    return F.expr(f"transform({picked}, field -> {_unquoted('field')})")
 
 
 def csv_values(record: str) -> Column:
@@ -62,4 +64,4 @@ def csv_count_wider(records: str, width: str) -> Column:
 
 def csv_is_unfinished(line: str) -> Column:
     """Whether a record's first line ends inside a quoted field."""
-    return F.expr(f"{line} RLIKE {_UNFINISHED}")
+    return F.expr(f"""contains({line}, '"') AND {line} RLIKE {_UNFINISHED}""")

@@ -1,7 +1,13 @@
-"""What the text in a raw cell means: blanks, missing labels, provider numbers, figures, dates."""
+"""What the text in a raw cell means: blanks, missing labels, provider numbers, figures, dates.
+
+These run on every raw row. Each settles the usual cell without a pattern where it can, and is kept
+short: the JVM only interprets a generated method of over 8,000 bytes, at a quarter of the speed.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,21 +22,22 @@ BLANK_MARKERS = (
 MISSING_LABELS = ("", "Not Available", "Not Applicable", "N/A", "NA", "-", "nan", "None")
 
 _BLANKS = sql_texts(BLANK_MARKERS)
-_LABELS = sql_texts(MISSING_LABELS)
 _BLANKS_AND_LABELS = sql_texts(dict.fromkeys(BLANK_MARKERS + MISSING_LABELS))
 
 # Under (?U), \s is every character with the Unicode White_Space property.
-_PADDING = sql_text(r"(?U)\A\s++|(?<!\s)\s++\z")
-_NUMBER = sql_text(r"(?U)\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z")
+_PADDED = sql_text(r"(?U)\A\s|\s\z")
+_INSIDE_PADDING = sql_text(r"(?sU)(\S(?:.*\S)?)")
+_BEFORE_FLOAT_SUFFIX = sql_text(r"(?sU)\A\s*+(.*?)(?:\.0)?(?<!\s)\s*+\z")
+_LABEL = sql_text(rf"(?U)\A\s*+(?:{'|'.join(map(re.escape, MISSING_LABELS))})\s*+\z")
+_NUMBER = sql_text(r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z")
 _SHORT_DECIMAL = sql_text(r"\A-?+[0-9]{1,18}+(?:\.[0-9]*+)?+\z")
-_FLOAT_SUFFIX = sql_text(r"\.0\z")
 _DIGITS = sql_text(r"\A[0-9]++\z")
 _MONTH_FIRST_DATE = sql_text(r"\A([0-9]{2})([/-])([0-9]{2})\2([0-9]{4})\z")
 _ISO_DATE = sql_text(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 
 
 def _stripped(column: str) -> str:
-    return f"regexp_replace({column}, {_PADDING}, '')"
+    return f"regexp_extract({column}, {_INSIDE_PADDING})"
 
 
 def _unpadded(column: str) -> str:
@@ -51,34 +58,31 @@ def blank_to_null(column: str) -> Column:
 
 def cleaned(column: str) -> Column:
     """The trimmed text, or null for a blank marker or a missing label."""
-    stripped = _stripped(column)
     return F.expr(
         f"""CASE WHEN {column} IN ({_BLANKS_AND_LABELS}) THEN NULL
                  WHEN {_unpadded(column)} THEN {column}
-                 WHEN {stripped} NOT IN ({_LABELS}) THEN {stripped} END"""
+                 WHEN NOT {column} RLIKE {_LABEL} THEN {_stripped(column)} END"""
     )
 
 
 def cell_kind(column: str) -> Column:
     """What cleaning makes of a cell: ``blank``, ``label``, ``padded`` or ``plain``."""
-    stripped = _stripped(column)
     return F.expr(
         f"""CASE WHEN {column} IS NULL OR {column} IN ({_BLANKS}) THEN 'blank'
-                 WHEN {column} IN ({_LABELS}) THEN 'label'
-                 WHEN {_unpadded(column)} OR {stripped} = {column} THEN 'plain'
-                 WHEN {stripped} IN ({_LABELS}) THEN 'label'
+                 WHEN {column} IN ({_BLANKS_AND_LABELS}) THEN 'label'
+                 WHEN {_unpadded(column)} OR NOT {column} RLIKE {_PADDED} THEN 'plain'
+                 WHEN {column} RLIKE {_LABEL} THEN 'label'
                  ELSE 'padded' END"""
     )
 
 
 def clean_id(column: str) -> Column:
     """The cleaned provider number, without the ``.0`` that a spreadsheet appends."""
-    stripped = _stripped(column)
     return F.expr(
         f"""CASE WHEN {column} IN ({_BLANKS_AND_LABELS}) THEN NULL
                  WHEN {_unpadded(column)} AND NOT endswith({column}, '.0') THEN {column}
-                 WHEN {stripped} NOT IN ({_LABELS})
-                 THEN regexp_replace({stripped}, {_FLOAT_SUFFIX}, '') END"""
+                 WHEN NOT {column} RLIKE {_LABEL}
+                 THEN regexp_extract({column}, {_BEFORE_FLOAT_SUFFIX}) END"""
     )
 
 

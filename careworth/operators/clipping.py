@@ -23,7 +23,7 @@ class _KeptRange:
     cuts: int = 0
 
     def summary(self) -> str:
-        within = f"{self.column} >= {sql_double(self.low)} AND {self.column} <= {sql_double(self.high)}"
+        within = f"{self.column} BETWEEN {sql_double(self.low)} AND {sql_double(self.high)}"
         kept = f"if({within}, {self.column}, NULL)"
         return f"""struct(count({kept}) AS kept, count_if(NOT ({within})) AS removed,
                           min({kept}) AS lowest, max({kept}) AS highest,
@@ -58,6 +58,6 @@ def clip_repeatedly(
             if kept.cut(summary, sigmas, tolerance):
                 shrinking.append(kept)
             else:
-                counts = (kept.cuts, summary.kept, summary.removed)
-                settled.append((kept.column, *counts, summary.lowest, summary.highest, summary.mean))
+                values = (summary.lowest, summary.highest, summary.mean)
+                settled.append((kept.column, kept.cuts, summary.kept, summary.removed, *values))
     return local_table(rows.sparkSession, settled, _SCHEMA)

@@ -20,13 +20,13 @@ _SEEDINGS = 8
 _SEED_STEPS = 25
 
 
-def squared_distance(features: Sequence[str], centre: Sequence[float]) -> str:
-    """SQL for a row's squared Euclidean distance from a point."""
-    return " + ".join(f"pow({name} - {sql_double(x)}, 2)" for name, x in zip(features, centre))
-
-
 def _distances(features: Sequence[str], centres: np.ndarray) -> str:
-    return f"array({', '.join(squared_distance(features, centre) for centre in centres)})"
+    """SQL for the array of a row's squared Euclidean distances from the centres."""
+    squares = (
+        " + ".join(f"pow({name} - {sql_double(x)}, 2)" for name, x in zip(features, centre))
+        for centre in centres
+    )
+    return f"array({', '.join(squares)})"
 
 
 def _with_nearest(
@@ -51,20 +51,9 @@ def k_means(
         return rows.selectExpr("*", "0 AS cluster", "0D AS distance")
     earlier = None
     while True:
-        assigned = _with_nearest(rows, features, centres, "cluster")
-        compared = _with_nearest(assigned, features, centres if earlier is None else earlier, "_was")
-        clusters = sorted(
-            compared.groupBy("cluster")
-            .agg(
-                F.expr("count(*) AS members"),
-                F.expr("count_if(cluster <> _was) AS moved"),
-                F.expr(f"array({', '.join(f'avg({name})' for name in features)}) AS mean"),
-            )
-            .collect()
-        )
-        means = np.array([cluster.mean for cluster in clusters])
-        moved_share = sum(c.moved for c in clusters) / sum(c.members for c in clusters)
-        if earlier is not None and moved_share <= tolerance:
+        means, moved_share = _lloyd_step(rows, features, centres, earlier)
+        if moved_share <= tolerance:
+            # The centres are the means of the earlier clusters, so those are the ones to return.
             distance = f"sqrt({_distances(features, centres)}[cluster]) AS distance"
             return _with_nearest(rows, features, earlier, "cluster").selectExpr("*", distance)
         if len(means) < len(centres):
@@ -73,6 +62,24 @@ def k_means(
             earlier, centres = centres, means
 
 
+def _lloyd_step(
+    rows: DataFrame, features: Sequence[str], centres: np.ndarray, earlier: np.ndarray | None
+) -> tuple[np.ndarray, float]:
+    """The means of the rows nearest each centre, and the share that changed cluster."""
+    assigned = _with_nearest(rows, features, centres, "cluster")
+    if earlier is None:
+        assigned = assigned.selectExpr("*", "-1 AS _was")
+    else:
+        assigned = _with_nearest(assigned, features, earlier, "_was")
+    summary = assigned.groupBy("cluster").agg(
+        F.expr("count(*) AS members"),
+        F.expr("count_if(cluster <> _was) AS moved"),
+        F.expr(f"array({', '.join(f'avg({name})' for name in features)}) AS mean"),
+    )
+    _, members, moved, means = zip(*sorted(summary.collect()))
+    return np.array(means), sum(moved) / sum(members)
+
+
 def _refilled(rows: DataFrame, features: Sequence[str], centres: np.ndarray, k: int) -> np.ndarray:
     """Restart clusters that lost all their rows at the profiles farthest from any centre."""
     while len(centres) < k:

@@ -31,7 +31,7 @@ def dominance_tiers(rows: DataFrame, by: str, cost: str, merit: str) -> DataFram
     A point beats another of its group if it has both strictly lower cost and strictly higher
     merit. Tier 1 is beaten by nobody; any other is one more than the highest tier that beats it.
     """
-    points = stage(rows.selectExpr(f"{by} AS grid", f"{cost} AS cost", f"{merit} AS merit").distinct())
+    points = stage(rows.select(by, cost, merit).distinct().toDF("grid", "cost", "merit"))
     largest = _largest(points, ["grid"])
     if largest <= POINTS_PER_TILE:
         tiers = _sweep(_unsettled(points.selectExpr("*", "1L AS bands"), "0L", "0L"))

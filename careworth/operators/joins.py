@@ -16,6 +16,10 @@ from careworth.session import byte_setting
 ROWS_PER_SALT = 50_000
 # The busiest keys that are spread. Any other key holds under 1/100,000 of the rows.
 SALTED_KEYS = 100_000
+# Keys are sized from a draw that is expected to hit this many rows for each salt.
+_DRAWS_PER_SALT = 50
+# A task whose share of the lookup is larger than this sorts it rather than hold it in memory.
+_HASH_TABLE_BYTES = 32 * 1024**2
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -47,9 +51,13 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     lookup, measured = stage_measured(lookup, size=_total_bytes(lookup.schema))
-    if measured["size"] <= byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+    spark, size = rows.sparkSession, measured["size"]
+    if size <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
         return null_safe_join(rows, F.broadcast(lookup), on, how)
-    return _salted_join(rows, lookup, on, how, spread_by)
+    fits = size <= _HASH_TABLE_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread, copied = _salted(rows, lookup, on, spread_by)
+    copied = copied.hint("shuffle_hash" if fits else "merge")
+    return null_safe_join(spread, copied, [*on, "_salt"], how).drop("_salt")
 
 
 def _total_bytes(schema: StructType) -> Column:
@@ -63,14 +71,20 @@ def _total_bytes(schema: StructType) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
-) -> DataFrame:
-    """Give each busy key as many salts as its rows need, and copy its lookup rows to each."""
+def _salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each busy key as many salts as its rows need, and copy its lookup rows to each.
+
+    The estimate of a key's size only steers rows to tasks. Any estimate gives the same result.
+    """
     key_hash = F.xxhash64(*on)
+    drawn_share = min(_DRAWS_PER_SALT / ROWS_PER_SALT, 1.0)
     busy_keys = stage(
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts"))
+        rows.select(*on)
+        .sample(drawn_share, seed=0)
+        .groupBy(key_hash.alias("_key"))
+        .agg(F.ceil(F.count("*") / (drawn_share * ROWS_PER_SALT)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
         .limit(SALTED_KEYS)
@@ -80,6 +94,7 @@ def _salted_join(
         marked = side.withColumn("_key", key_hash).join(F.broadcast(busy_keys), "_key", "left")
         return marked.fillna({"_salts": 1}).selectExpr(*side.columns, f"{salt} AS _salt")
 
-    spread = salted(rows, f"pmod(xxhash64({spread_by}), _salts)")
-    copied = salted(lookup, "explode(sequence(0L, _salts - 1))")
-    return null_safe_join(spread, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return (
+        salted(rows, f"pmod(xxhash64({spread_by}), _salts)"),
+        salted(lookup, "explode(sequence(0L, _salts - 1))"),
+    )

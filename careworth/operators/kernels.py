@@ -1,4 +1,4 @@
-"""The two steps that run in Python inside a task, each on a piece of checked size."""
+"""The few steps that run in Python inside a task, each on a piece of bounded size."""
 
 from __future__ import annotations
 
@@ -6,13 +6,22 @@ import sys
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def drop_nearby_copies(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Keep one row per numeric key within each Arrow batch."""
+    for batch in batches:
+        _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+        yield batch.take(firsts)
+
+
 def merge_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Label the nodes of a task's edges by union-find."""
     parent = {}

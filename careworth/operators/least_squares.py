@@ -47,7 +47,7 @@ def _margins(rows: DataFrame, target: str, numeric: str, factors: Sequence[str])
     terms = {"n": "1", "x": numeric, "y": target}
     terms |= {"xx": f"{numeric} * {numeric}", "xy": f"{numeric} * {target}"}
     levels = [f"named_struct('factor', '{name}', 'level', {name})" for name in factors]
-    margins = [f"array({', '.join(some)})" for size in (1, 2) for some in combinations(levels, size)]
+    margins = [f"array({', '.join(some)})" for n in (1, 2) for some in combinations(levels, n)]
     return (
         rows.groupBy(*factors)
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))

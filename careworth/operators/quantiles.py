@@ -21,7 +21,7 @@ from careworth.operators.ordering import Running, with_running
 SORT_LIMIT = 100_000
 
 # A pass cuts the bracket into this many parts of equal count, and keeps those around the wanted
-# rank. The sketch is off by half a part at most, which the margin covers on either side.
+# rank. The sketch is off by a quarter of a part at most, which the margin covers.
 _PARTS = 500
 _MARGIN = 1
 _PARTS_KEPT = 2 * _MARGIN + 3
@@ -55,31 +55,40 @@ class _Bracket:
         return f"{rank} - count_if({self.column} <= {sql_double(self.low)})"
 
     def sketch(self) -> str:
+        """Aggregate SQL: the edges of equal parts of the values inside, and the wanted rank."""
         shares = ", ".join(f"{part / _PARTS}D" for part in range(_PARTS + 1))
         edges = f"percentile_approx({self._inside}, array({shares}), {4 * _PARTS})"
-        return f"named_struct('rank', {self._rank_inside}, 'size', count({self._inside}), 'edges', {edges})"
+        size = f"count({self._inside})"
+        return f"struct({edges} AS edges, {size} AS size, {self._rank_inside} AS rank)"
 
     def narrowed(self, sketch: Row) -> _Bracket:
+        """The bracket cut down to the parts that can hold either neighbour."""
         if not sketch.size:
             return self
-        first = min(sketch.rank * _PARTS // sketch.size - _MARGIN, _PARTS)
-        last = max(-(-(sketch.rank + 2) * _PARTS // sketch.size) + _MARGIN, 0)
+        first = math.floor(sketch.rank / sketch.size * _PARTS) - _MARGIN
+        last = math.ceil((sketch.rank + 2) / sketch.size * _PARTS) + _MARGIN
         return replace(
             self,
-            low=sketch.edges[first] if first >= 0 else self.low,
-            high=sketch.edges[last] if last <= _PARTS else self.high,
+            low=sketch.edges[min(first, _PARTS)] if first >= 0 else self.low,
+            high=sketch.edges[max(last, 0)] if last <= _PARTS else self.high,
         )
 
     def neighbours(self) -> str:
+        """Aggregate SQL: the values on both sides of the quantile, found by sorting those inside.
+
+        A rank that falls outside them belongs to a value equal to one of the ends.
+        """
         low, high = sql_double(self.low), sql_double(self.high)
         values = f"concat(array({low}), sort_array(collect_list({self._inside})), array({high}))"
+        last = f"count({self._inside}) + 1"
         below, above = (
-            f"{values}[int(least(greatest({self._rank_inside} + {step}, 0), count({self._inside}) + 1))]"
+            f"{values}[int(least(greatest({self._rank_inside} + {step}, 0), {last}))]"
             for step in (1, 2)
         )
-        return f"named_struct('size', count({self.column}), 'below', {below}, 'above', {above})"
+        return f"struct(count({self.column}) AS size, {below} AS below, {above} AS above)"
 
     def quantile(self, neighbours: Row) -> float | None:
+        """The point between the neighbours."""
         if not neighbours.size:
             return None
         weight = float((neighbours.size - 1) * self.share % 1)

@@ -2,52 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careworth.catalog import query
+from careworth.functions.literals import sql_texts
 from careworth.functions.text import cell_kind, cleaned, number
 from careworth.operators.joins import union_all
 from careworth.sources.datasets import Dataset
 from careworth.sources.tables import Sources, read_sources
 
 
-def _count_cell_kinds(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """One scan and one row of counters per task, turned into a row per column at the end."""
-    kinds = raw.select(*(cell_kind(column).alias(column) for column in dataset.headers))
-    tallies = ", ".join(
-        f"""struct('{column}' AS column_name,
-                   count(*) AS row_count,
-                   count_if({column} = 'blank') AS blank_cells,
-                   count_if({column} = 'label') AS label_cells,
-                   count_if({column} = 'padded') AS padded_cells)"""
-        for column in dataset.headers
-    )
-    return kinds.selectExpr(f"array({tallies}) AS tallies").selectExpr(
-        f"'{dataset.table}' AS table_name", "inline(tallies)"
-    )
+def _cells(raw: DataFrame, dataset: Dataset, columns: Iterable[str]) -> DataFrame:
+    """One row per cell of those of the columns that the dataset has."""
+    cells = raw.unpivot([], [c for c in columns if c in dataset.headers], "column_name", "raw_text")
+    return cells.selectExpr(f"'{dataset.table}' AS table_name", "*")
 
 
 def audit_missing_values(sources: Sources) -> DataFrame:
-    """For every raw column, its blank, labelled-missing, usable and padded cells."""
-    tallies = union_all(_count_cell_kinds(raw, dataset) for dataset, raw in sources.items())
-    return tallies.selectExpr(
-        "* EXCEPT (padded_cells)",
-        "row_count - blank_cells - label_cells AS usable_cells",
-        "padded_cells",
-    )
+    """For every raw column, its blank, labelled-missing, usable and padded cells.
 
-
-def _numeric_cells(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    columns = [c for c in (dataset.value_column, "completed_surveys") if c in dataset.headers]
-    cells = raw.unpivot([], columns, "column_name", "raw_text")
-    return cells.selectExpr(f"'{dataset.table}' AS table_name", "*")
+    Only the few cells that cleaning changes are grouped; the rest follow from the row count.
+    """
+    changed = (
+        union_all(_cells(raw, dataset, dataset.headers) for dataset, raw in sources.items())
+        .select("table_name", "column_name", cell_kind("raw_text").alias("kind"))
+        .where("kind <> 'plain'")
+    )
+    sizes = [
+        raw.selectExpr("count(*) AS size").selectExpr(
+            f"'{dataset.table}' AS table_name",
+            f"explode(array({sql_texts(dataset.headers)})) AS column_name",
+            "size",
+        )
+        for dataset, raw in sources.items()
+    ]
+    return (
+        union_all([changed, *sizes])
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.expr("max(size) AS row_count"),
+            F.expr("count_if(kind = 'blank') AS blank_cells"),
+            F.expr("count_if(kind = 'label') AS label_cells"),
+            F.expr("max(size) - count_if(kind IN ('blank', 'label')) AS usable_cells"),
+            F.expr("count_if(kind = 'padded') AS padded_cells"),
+        )
+    )
 
 
 def audit_number_texts(sources: Sources) -> DataFrame:
     """Every distinct text of the numeric columns with what it parses to. Each is parsed once."""
+    numeric = [_cells(raw, d, (d.value_column, "completed_surveys")) for d, raw in sources.items()]
     texts = (
-        union_all(_numeric_cells(raw, dataset) for dataset, raw in sources.items())
+        union_all(numeric)
         .where("raw_text IS NOT NULL")
         .groupBy("table_name", "column_name", "raw_text")
         .agg(F.count("*").alias("row_count"))

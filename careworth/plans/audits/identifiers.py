@@ -20,6 +20,12 @@ def _roster_ids(raw_roster: DataFrame) -> DataFrame:
     return raw_roster.select(clean_id("facility_id").alias("facility_id")).dropna().distinct()
 
 
+def _with_on_roster(facilities: DataFrame, raw_roster: DataFrame) -> DataFrame:
+    """Mark aggregated rows. Spark would move a semi or anti join down to the skewed raw rows."""
+    listed = _roster_ids(raw_roster).selectExpr("facility_id", "true AS on_roster")
+    return facilities.join(listed.hint("merge"), "facility_id", "left").fillna({"on_roster": False})
+
+
 def map_id_spellings(sources: Sources) -> DataFrame:
     """Each dataset's raw IDs with the ID they clean to. Each spelling is cleaned once."""
     spellings = (
@@ -32,31 +38,28 @@ def map_id_spellings(sources: Sources) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("facility_id", clean_id("raw_id"))
     )
-    listed = _roster_ids(sources[ROSTER]).selectExpr("facility_id", "true AS listed")
-    return spellings.join(listed.hint("merge"), "facility_id", "left").selectExpr(
-        "dataset", "raw_id", "facility_id AS clean_id", "row_count", "listed IS TRUE AS on_roster"
+    return _with_on_roster(spellings, sources[ROSTER]).selectExpr(
+        "dataset", "raw_id", "facility_id AS clean_id", "row_count", "on_roster"
     )
 
 
 def find_orphans(sources: Sources) -> DataFrame:
     """Scoring rows whose ID is not on the roster, with the one hospital that differs by zeros."""
-    listed = _roster_ids(sources[ROSTER])
-    without_zeros = F.expr("trim(LEADING '0' FROM facility_id) AS stem")
-    candidates = (
-        listed.groupBy(without_zeros)
-        .agg(F.expr("if(count(*) = 1, min(facility_id), NULL) AS likely_facility_id"))
-    )
-    orphans = (
+    reporting = (
         all_scoring_rows(sources)
         .where("facility_id IS NOT NULL")
         .groupBy("dataset", "facility_id")
         .agg(F.count("*").alias("row_count"), F.count("score").alias("numeric_rows"))
-        .join(listed.hint("merge"), "facility_id", "left_anti")
     )
+    without_zeros = F.expr("trim(LEADING '0' FROM facility_id) AS stem")
+    only_match = F.expr("if(count(*) = 1, min(facility_id), NULL) AS likely_facility_id")
+    candidates = _roster_ids(sources[ROSTER]).groupBy(without_zeros).agg(only_match)
     return (
-        orphans.select("*", without_zeros)
+        _with_on_roster(reporting, sources[ROSTER])
+        .where("NOT on_roster")
+        .select("*", without_zeros)
         .join(candidates.hint("merge"), "stem", "left")
-        .select("dataset", "facility_id", "row_count", "numeric_rows", "likely_facility_id")
+        .select(*reporting.columns, "likely_facility_id")
     )
 
 

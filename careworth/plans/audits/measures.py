@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careworth.catalog import query
 from careworth.functions.text import calendar_date
+from careworth.operators.counting import with_distinct_count
 from careworth.plans.scoring.measures import all_measure_rows, all_scoring_rows, with_clean_period
 from careworth.sources.datasets import MEASURE_DATASETS, SURVEY
 from careworth.sources.tables import read_sources
@@ -14,6 +15,7 @@ from careworth.sources.tables import read_sources
 
 def find_conflicts(scoring_rows: DataFrame) -> DataFrame:
     """Facilities with several rows for one measure, their range and the value that is scored."""
+    used = f"if(dataset = '{SURVEY.name}', min_by(score, row_no), avg(score))"
     return (
         scoring_rows.where("facility_id IS NOT NULL")
         .groupBy("dataset", "facility_id", "measure_id")
@@ -23,7 +25,7 @@ def find_conflicts(scoring_rows: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT score) AS distinct_values"),
             F.expr("min(score) AS min_value"),
             F.expr("max(score) AS max_value"),
-            F.expr(f"if(dataset = '{SURVEY.name}', min_by(score, row_no), avg(score)) AS used_value"),
+            F.expr(f"{used} AS used_value"),
         )
         .where("row_count > 1")
     )
@@ -46,17 +48,21 @@ def list_periods(scoring_rows: DataFrame) -> DataFrame:
 
 def profile_measures(measure_rows: DataFrame) -> DataFrame:
     """Rows, facilities and the range of values of every measure."""
-    return (
-        measure_rows.where("measure_id IS NOT NULL")
-        .groupBy("dataset", "measure_id")
+    measure = ["dataset", "measure_id"]
+    values = (
+        measure_rows.groupBy(*measure)
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT facility_id) AS facilities"),
             F.expr("count(score) AS numeric_rows"),
             F.expr("min(score) AS min_value"),
             F.expr("max(score) AS max_value"),
             F.expr("avg(score) AS mean_value"),
         )
+        .where("measure_id IS NOT NULL")
+    )
+    profile = with_distinct_count(values, measure_rows, measure, "facility_id", "facilities")
+    return profile.select(
+        *measure, "row_count", "facilities", "numeric_rows", "min_value", "max_value", "mean_value"
     )
 
 

@@ -41,7 +41,8 @@ def sample_per_flag(master: DataFrame, count: int = 500, seed: int = 0) -> DataF
 @query
 def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality-against-spending chart as a grid of counts."""
-    return count_in_grid(load_records(spark, data_dir, "mspb", "quality", "value_score", "focus_flag"))
+    columns = ("mspb", "quality", "value_score", "focus_flag")
+    return count_in_grid(load_records(spark, data_dir, *columns))
 
 
 @query

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careworth.catalog import query
-from careworth.functions.csv_text import csv_fields, csv_unquoted
+from careworth.functions.csv_text import csv_fields, csv_values_at
 from careworth.functions.literals import sql_text
 from careworth.functions.text import blank_to_null, trimmed
 from careworth.operators.projection import with_columns_once
@@ -33,14 +33,9 @@ def _text_or_null(value: str | None) -> str:
     return sql_text(value) if value else "string(NULL)"
 
 
-def _place_of(cell: str) -> str:
-    """SQL for where a cell stands in a file's header, from 0; null if it does not."""
-
-    def header(dataset: Dataset) -> str:
-        is_figure = cell == "score" and dataset in MEASURE_DATASETS
-        return _text_or_null(dataset.headers.get(dataset.value_column if is_figure else cell))
-
-    return f"int(nullif(array_position(header, {by_dataset(header)}), 0)) - 1"
+def _header_of(cell: str, dataset: Dataset) -> str:
+    is_figure = cell == "score" and dataset in MEASURE_DATASETS
+    return _text_or_null(dataset.headers.get(dataset.value_column if is_figure else cell))
 
 
 def _file_columns(deliveries: DataFrame) -> list[str]:
@@ -54,29 +49,23 @@ def load_records(deliveries: DataFrame, cells: Sequence[str]) -> DataFrame:
     the figure of any measure dataset. Records with more fields than the header are left out.
     """
     file_columns = _file_columns(deliveries)
-    places = ", ".join(f"{_place_of(cell)} AS {cell}" for cell in cells)
+    wanted = by_dataset(lambda d: f"array({', '.join(_header_of(cell, d) for cell in cells)})")
+    places = f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places"
     records = (
         inspect_deliveries(deliveries)
-        .selectExpr("*", "array_size(header) AS width", f"struct({places}) AS places")
-        .selectExpr(
-            *file_columns,
-            "width",
-            "places",
-            "posexplode(if(status = 'ok', records, NULL)) AS (place, record)",
-        )
-    )
-    fitting = with_columns_once(records, {"fields": csv_fields("record")}).where(
-        "array_size(fields) <= width"
+        .selectExpr(*file_columns, "status", "records", "array_size(header) AS width", places)
+        .selectExpr("*", "posexplode(if(status = 'ok', records, NULL)) AS (place, record)")
+        .withColumn("fields", csv_fields("record"))
     )
-    texts = {cell: csv_unquoted(f"get(fields, places.{cell})") for cell in cells}
+    parsed = {"texts": csv_values_at("fields", "places"), "size": F.array_size("fields")}
+    values = {cell: blank_to_null(f"texts[{index}]") for index, cell in enumerate(cells)}
     if "measure_id" in cells:
-        implied = by_dataset(lambda dataset: _text_or_null(dataset.implied_measure))
-        texts["measure_id"] = F.nvl2("places.measure_id", texts["measure_id"], F.expr(implied))
-    return with_columns_once(fitting, texts).select(
-        *file_columns,
-        F.expr("place + 1L AS record_no"),
-        *(blank_to_null(cell).alias(cell) for cell in cells),
-    )
+        has_column = F.expr(f"places[{cells.index('measure_id')}] >= 0")
+        implied = F.expr(by_dataset(lambda dataset: _text_or_null(dataset.implied_measure)))
+        values["measure_id"] = F.when(has_column, values["measure_id"]).otherwise(implied)
+    fitting = with_columns_once(records, parsed).where("size <= width")
+    loaded = with_columns_once(fitting, values)
+    return loaded.selectExpr(*file_columns, "place + 1L AS record_no", *cells)
 
 
 def set_aside(deliveries: DataFrame) -> DataFrame:
@@ -103,7 +92,7 @@ def load_scoring_measures(deliveries: DataFrame) -> DataFrame:
         or_, ((F.col("dataset") == d.name) & is_scoring_measure(d) for d in MEASURE_DATASETS)
     )
     records = load_records(deliveries, MEASURE_CELLS).where(is_scored)
-    parsed = parse_measure_cells(records.withColumn("measure_id", trimmed("measure_id")))
+    parsed = parse_measure_cells(with_columns_once(records, {"measure_id": trimmed("measure_id")}))
     return with_clean_period(parsed).where("facility_id IS NOT NULL")
 
 

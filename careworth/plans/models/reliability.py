@@ -14,7 +14,7 @@ The population's parameters come from one aggregate, and the estimates are colum
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 from statistics import NormalDist
 
 import numpy as np
@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 from careworth.catalog import query
 from careworth.functions.literals import sql_double
 from careworth.functions.text import calendar_date, number
-from careworth.plans.reports.state_measures import infection_counts
 from careworth.plans.scoring.master import hospital_metrics, score_hospitals
-from careworth.plans.scoring.measures import RATIO_COLUMNS, scoring_rows, with_clean_period
+from careworth.plans.scoring.measures import (
+    RATIO_COLUMNS,
+    infection_details,
+    scoring_rows,
+    with_clean_period,
+)
 from careworth.rules import COMPONENTS
 from careworth.sources.datasets import INFECTION, INFECTION_KINDS, READMISSION, SURVEY
 from careworth.sources.tables import Sources, read_sources
 
 _DATASETS = dict(zip(COMPONENTS, (SURVEY, READMISSION, INFECTION)))
-EVIDENCE_COLUMNS = tuple(f"{name}{part}" for name in COMPONENTS for part in ("", "_cases", "_day"))
 
 # Sampling noise is taken to explain between these shares of a component's variance.
 _NOISE_SHARES = (0.01, 0.9)
@@ -59,14 +62,18 @@ def gather_evidence(sources: Sources) -> DataFrame:
         f"nvl2({ratio}, try_divide(1, expected_{kind}), 0)"
         for ratio, kind in zip(RATIO_COLUMNS, INFECTION_KINDS)
     )
-    metrics = metrics.join(
-        infection_counts(sources[INFECTION]).hint("merge"), "facility_id", "left"
-    ).selectExpr(
+    expected = infection_details(sources[INFECTION], "expected")
+    metrics = metrics.join(expected.hint("merge"), "facility_id", "left").selectExpr(
         "*",
         "completed_surveys AS exp_n_cases",
         f"try_divide(pow(hai_sir_count, 2), {inverse_counts}) AS hai_n_cases",
     )
-    return score_hospitals(metrics, ["facility_id", "quality", "quality_components", *EVIDENCE_COLUMNS])
+    evidence = [f"{name}{part}" for name in COMPONENTS for part in ("", "_cases", "_day")]
+    return score_hospitals(metrics, ["facility_id", "quality", "quality_components", *evidence])
+
+
+def _inverse_cases(name: str) -> str:
+    return f"if({name} IS NOT NULL AND {name}_cases > 0, 1 / {name}_cases, NULL)"
 
 
 @dataclass(frozen=True)
@@ -80,10 +87,6 @@ class _Component:
     usual_inverse_cases: float
     usual_day: int | None
 
-    @staticmethod
-    def inverse_cases(name: str) -> str:
-        return f"if({name} IS NOT NULL AND {name}_cases > 0, 1 / {name}_cases, NULL)"
-
     @classmethod
     def fit(cls, name: str, mean: float, moments: Row) -> _Component:
         """Split the variance by how fast squared deviations grow as case counts shrink."""
@@ -96,14 +99,17 @@ class _Component:
         years = f"({sql_double(self.usual_day)} - {self.name}_day) / 365.25D"
         return f"least(greatest({years}, 0), {_OLDEST_YEARS})"
 
-    def reading(self, persistence: float) -> tuple[str, str]:
-        """SQL for the deviation that a reading implies today, and its precision, 0 if absent."""
-        kept = f"pow({sql_double(persistence)}, {self.years_old})"
-        inverse = f"coalesce({self.inverse_cases(self.name)}, {sql_double(self.usual_inverse_cases)})"
-        drift = f"{sql_double(self.variance)} * (1 - pow({kept}, 2))"
-        precision = f"pow({kept}, 2) / ({drift} + {sql_double(self.noise_per_case)} * {inverse})"
-        deviation = f"({self.name} - {sql_double(self.mean)}) / {kept}"
-        return f"coalesce({deviation}, 0)", f"nvl2({self.name}, {precision}, 0)"
+    def with_reading(self, rows: DataFrame, persistence: float) -> DataFrame:
+        """Add the ``deviation`` that a reading implies today and its ``precision``, 0 if absent."""
+        usual = sql_double(self.usual_inverse_cases)
+        sampling = f"{sql_double(self.noise_per_case)} * nvl({_inverse_cases(self.name)}, {usual})"
+        drift = f"{sql_double(self.variance)} * (1 - kept * kept)"
+        aged = rows.selectExpr("*", f"pow({sql_double(persistence)}, {self.years_old}) AS kept")
+        return aged.selectExpr(
+            "* EXCEPT (kept)",
+            f"nvl(({self.name} - {sql_double(self.mean)}) / kept, 0) AS deviation",
+            f"nvl2({self.name}, kept * kept / ({drift} + {sampling}), 0) AS precision",
+        )
 
 
 def _fit_population(evidence: DataFrame) -> tuple[list[_Component], np.ndarray]:
@@ -114,9 +120,9 @@ def _fit_population(evidence: DataFrame) -> tuple[list[_Component], np.ndarray]:
         return [], np.empty((0, 0))
     own = [
         f"""struct(var_pop({name}) AS variance,
-                   avg({_Component.inverse_cases(name)}) AS inverse_cases,
+                   avg({_inverse_cases(name)}) AS inverse_cases,
                    regr_slope(pow({name} - {sql_double(mean)}, 2),
-                              {_Component.inverse_cases(name)}) AS slope,
+                              {_inverse_cases(name)}) AS slope,
                    mode({name}_day, true) AS day) AS {name}"""
         for name, mean in means.items()
     ]
@@ -134,6 +140,38 @@ def _fit_population(evidence: DataFrame) -> tuple[list[_Component], np.ndarray]:
     return components, correlation * np.outer(scale, scale)
 
 
+def _with_posterior(
+    evidence: DataFrame, components: list[_Component], covariance: np.ndarray, persistence: float
+) -> DataFrame:
+    """Add the mean and ``variance`` of ``adjusted_quality``, by one Kalman update per reading."""
+    every = range(len(components))
+    pairs = list(combinations_with_replacement(every, 2))
+
+    def cov(i: int, j: int) -> str:
+        return f"cov_{min(i, j)}_{max(i, j)}"
+
+    belief = evidence.selectExpr(
+        "*",
+        *(f"0D AS mean_{i}" for i in every),
+        *(f"{sql_double(covariance[i, j])} AS {cov(i, j)}" for i, j in pairs),
+    )
+    for k, component in enumerate(components):
+        gain = f"precision / (1 + precision * {cov(k, k)}) AS gain"
+        read = component.with_reading(belief, persistence)
+        belief = read.selectExpr("*", gain, f"deviation - mean_{k} AS surprise").selectExpr(
+            *evidence.columns,
+            *(f"mean_{i} + gain * {cov(i, k)} * surprise AS mean_{i}" for i in every),
+            *(f"{cov(i, j)} - gain * {cov(i, k)} * {cov(k, j)} AS {cov(i, j)}" for i, j in pairs),
+        )
+    total = " + ".join(f"{sql_double(components[i].mean)} + mean_{i}" for i in every)
+    total_variance = " + ".join(cov(i, j) for i in every for j in every)
+    return belief.selectExpr(
+        *evidence.columns,
+        f"try_divide({total or 0}, {len(components)}) AS adjusted_quality",
+        f"try_divide({total_variance or 0}, {len(components) ** 2}) AS variance",
+    )
+
+
 def adjust_for_reliability(
     evidence: DataFrame, confidence: float = 0.95, persistence: float = 0.8
 ) -> DataFrame:
@@ -146,32 +184,10 @@ def adjust_for_reliability(
         persistence: the correlation of a true component with itself a year later.
     """
     components, covariance = _fit_population(evidence)
-    size = len(components)
-    pairs = [(i, j) for i in range(size) for j in range(size)]
-    belief = evidence.selectExpr(
-        "*",
-        *(f"0D AS mean_{i}" for i in range(size)),
-        *(f"{sql_double(covariance[i, j])} AS cov_{i}_{j}" for i, j in pairs),
-    )
-    for k, component in enumerate(components):
-        deviation, precision = component.reading(persistence)
-        belief = belief.selectExpr(
-            "*", f"{precision} / (1 + {precision} * cov_{k}_{k}) AS gain", f"{deviation} AS reading"
-        ).selectExpr(
-            *evidence.columns,
-            *(f"mean_{i} + gain * cov_{i}_{k} * (reading - mean_{k}) AS mean_{i}" for i in range(size)),
-            *(f"cov_{i}_{j} - gain * cov_{i}_{k} * cov_{k}_{j} AS cov_{i}_{j}" for i, j in pairs),
-        )
-
-    levels = " + ".join(f"{sql_double(c.mean)} + mean_{i}" for i, c in enumerate(components))
-    covariances = " + ".join(f"cov_{i}_{j}" for i, j in pairs)
+    prior_variance = sql_double(covariance.mean() if components else None)
     stale = [f"bigint({c.name} IS NOT NULL AND {c.years_old} > 0)" for c in components]
     margin = f"{sql_double(NormalDist().inv_cdf((1 + confidence) / 2))} * sqrt(variance)"
-    return belief.selectExpr(
-        "*",
-        f"try_divide({levels or 0}, {size}) AS adjusted_quality",
-        f"try_divide({covariances or 0}, {size**2}) AS variance",
-    ).selectExpr(
+    return _with_posterior(evidence, components, covariance, persistence).selectExpr(
         "facility_id",
         "quality",
         "quality_components",
@@ -180,7 +196,7 @@ def adjust_for_reliability(
         "sqrt(variance) AS standard_error",
         f"adjusted_quality - {margin} AS lower_bound",
         f"adjusted_quality + {margin} AS upper_bound",
-        f"greatest(1 - variance * {size**2} / {sql_double(covariance.sum())}, 0) AS reliability",
+        f"greatest(1 - variance / {prior_variance}, 0) AS reliability",
     )
 
 

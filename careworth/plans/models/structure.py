@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careworth.catalog import query
-from careworth.functions.literals import sql_double
 from careworth.functions.numeric import correlation, positive_ratio
 from careworth.operators.clustering import k_means
 from careworth.operators.least_squares import with_fitted
@@ -25,12 +24,11 @@ def _standardized(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     (moments,) = rows.selectExpr(
         *(f"struct(avg({c}), stddev_pop({c}), min({c}) < max({c}))" for c in columns)
     ).collect()
-    return rows.withColumns(
-        {
-            name: F.expr(f"({name} - {sql_double(mean)}) / {sql_double(spread)}" if varies else "0D")
-            for name, (mean, spread, varies) in zip(columns, moments)
-        }
-    )
+    scaled = {
+        name: (F.col(name) - mean) / spread if varies else F.lit(0.0)
+        for name, (mean, spread, varies) in zip(columns, moments)
+    }
+    return rows.withColumns(scaled)
 
 
 def cluster_peers(master: DataFrame, count: int = 5) -> DataFrame:
@@ -39,8 +37,8 @@ def cluster_peers(master: DataFrame, count: int = 5) -> DataFrame:
     clustered = k_means(profiles, _PROFILE, count, "facility_id")
     values = clustered.groupBy("cluster").agg(F.round(F.avg("value_score"), ORDERING_PLACES))
     best_first = [cluster for cluster, _ in sorted(values.collect(), key=lambda c: (-c[1], c[0]))]
-    cluster_id = f"array_position(array({', '.join(map(str, best_first or [0]))}), cluster)"
-    return clustered.selectExpr("facility_id", "value_score", f"{cluster_id} AS cluster_id", "distance")
+    cluster_id = F.array_position(F.lit(best_first or [0]), F.col("cluster")).alias("cluster_id")
+    return clustered.select("facility_id", "value_score", cluster_id, "distance")
 
 
 def learn_weights(master: DataFrame) -> DataFrame:

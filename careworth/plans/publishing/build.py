@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ from careworth.operators.ordering import POSITION
 from careworth.plans.publishing.downloads import read_downloads
 from careworth.plans.publishing.outputs import Scorecard, publish
 from careworth.plans.scoring.master import hospital_metrics, score_hospitals
-from careworth.plans.scoring.summary import summarize_run
+from careworth.plans.scoring.summary import reporting_periods, summarize_run
 from careworth.rules import DEFAULT_RULES, ScoringRules
 from careworth.session import run_together
 from careworth.sources.sinks import replace_table
@@ -37,18 +37,29 @@ def build_scorecard(
     rules: ScoringRules = DEFAULT_RULES,
     id_width: int | None = None,
 ) -> Build:
-    """Score the five CSV downloads in ``input_dir`` and publish everything under ``output_dir``.
+    """Score the five CSV downloads in ``input_dir`` and publish everything under ``output_dir``."""
+    sources = read_downloads(spark, input_dir)
+    periods, scorecard = run_together(
+        spark,
+        lambda: reporting_periods(sources),
+        lambda: Scorecard.of(score_hospitals(hospital_metrics(sources, id_width), rules=rules)),
+    )
+    return publish_build(spark, scorecard, periods, output_dir)
+
 
-    All three tables are computed and staged before the first write, so bad input never touches
-    an earlier build. ``run_summary`` is written last.
+def publish_build(
+    spark: SparkSession, scorecard: Scorecard, periods: Mapping[str, str], output_dir: str
+) -> Build:
+    """Write a scorecard's nine outputs, and ``run_summary`` after them.
+
+    A scorecard is staged when it is made, so bad input has failed before any output is touched.
     """
-    sources = read_downloads(spark, input_dir)
-    master = score_hospitals(hospital_metrics(sources, id_width), rules=rules)
-    outputs = Scorecard.of(master).everything()
+    outputs = scorecard.everything()
     publish(spark, outputs, output_dir)
-    (summary,) = replace_table(summarize_run(sources, master), f"{output_dir}/run_summary").collect()
-    log.info("Published %s: %s", output_dir, summary.asDict())
-    return Build(list(outputs), summary)
+    summary = summarize_run(periods, scorecard.hospitals)
+    (stored,) = replace_table(summary, f"{output_dir}/run_summary").collect()
+    log.info("Published %s: %s", output_dir, stored.asDict())
+    return Build(list(outputs), stored)
 
 
 def measure_outputs(spark: SparkSession, output_dir: str, names: Iterable[str]) -> DataFrame:

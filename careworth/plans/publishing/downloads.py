@@ -31,7 +31,8 @@ def read_downloads(spark: SparkSession, input_dir: str) -> Sources:
 
 
 def _scoring_columns(dataset: Dataset) -> list[str]:
-    return [name for name in dataset.headers if name in MEASURE_CELLS or name not in dataset.optional]
+    unused = set(dataset.optional) - set(MEASURE_CELLS)
+    return [name for name in dataset.headers if name not in unused]
 
 
 def _open(spark: SparkSession, input_dir: str, dataset: Dataset) -> tuple[CsvFiles, dict[str, int]]:
@@ -52,10 +53,9 @@ def _is_nameless(header: str) -> bool:
 
 def _read(dataset: Dataset, files: CsvFiles, places: dict[str, int]) -> DataFrame:
     rows = files.read(places, keep=is_scoring_measure(dataset) if "measure_id" in places else None)
-    defaults = {"measure_id": dataset.implied_measure}
-    return rows.withColumns(
-        {
-            name: blank_to_null(name) if name in places else F.lit(defaults.get(name)).cast("string")
-            for name in _scoring_columns(dataset)
-        }
-    )
+    stand_ins = {
+        name: F.lit(dataset.implied_measure if name == "measure_id" else None).cast("string")
+        for name in _scoring_columns(dataset)
+        if name not in places
+    }
+    return rows.withColumns({name: blank_to_null(name) for name in places} | stand_ins)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careworth.catalog import query
@@ -33,8 +33,12 @@ def rank_states(master: DataFrame) -> DataFrame:
     A sum of three or more doubles depends on their order. That noise is rounded off first, so a
     mean that lies on a tie is published alike by every run.
     """
-    steady = f"if(hospitals > 2, round({{0}}, {ORDERING_PLACES}), {{0}})"
-    rounded = {name: round_scaled(steady.format(name), PUBLISHED_PLACES) for name in BENCHMARK_MEANS}
+
+    def published(mean: str) -> Column:
+        steady = f"if(hospitals > 2, round({mean}, {ORDERING_PLACES}), {mean})"
+        return round_scaled(steady, PUBLISHED_PLACES)
+
+    rounded = {mean: published(mean) for mean in BENCHMARK_MEANS}
     return rank_groups(master, "state").withColumns(rounded)
 
 

@@ -38,7 +38,7 @@ def means(*names: str) -> list[Column]:
 
 
 def headline_figures() -> list[Column]:
-    """The counts and three means at the top of a report. These means cover scored hospitals only."""
+    """The counts at the top of a report, and its three means over scored hospitals only."""
     scored_means = [
         F.expr(f"avg({BENCHMARK_MEANS[name]}) FILTER (WHERE {IS_SCORED}) AS {name}")
         for name in HEADLINE_MEANS

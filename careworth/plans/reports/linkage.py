@@ -9,6 +9,7 @@ from careworth.catalog import query
 from careworth.functions.text import cleaned
 from careworth.operators.components import connected_components
 from careworth.operators.joins import lookup_join
+from careworth.operators.staging import stage
 from careworth.plans.scoring.master import IS_FLAGGED, load_master
 
 _PHONE_DIGITS = 10
@@ -41,15 +42,10 @@ def _links(master: DataFrame) -> DataFrame:
 
 
 def group_linked_hospitals(master: DataFrame) -> DataFrame:
-    """Every hospital with the group that chains of links connect it to, and that group's figures."""
+    """Every hospital with the group that chains of links put it in, and that group's figures."""
     members = connected_components(_links(master)).withColumnRenamed("node", "facility_id")
-    hospitals = lookup_join(
-        master.selectExpr("facility_id", "value_score", f"bigint({IS_FLAGGED}) AS flagged"),
-        members,
-        ["facility_id"],
-        "left",
-        spread_by="facility_id",
-    )
+    scores = master.selectExpr("facility_id", "value_score", f"bigint({IS_FLAGGED}) AS flagged")
+    hospitals = stage(scores.join(members.hint("merge"), "facility_id", "left"))
     groups = (
         hospitals.where("component IS NOT NULL")
         .groupBy("component")
@@ -60,7 +56,8 @@ def group_linked_hospitals(master: DataFrame) -> DataFrame:
             F.avg("value_score").alias("group_avg_value"),
         )
     )
-    return lookup_join(hospitals, groups, ["component"], "left", spread_by="facility_id").selectExpr(
+    grouped = lookup_join(hospitals, groups, ["component"], "left", spread_by="facility_id")
+    return grouped.selectExpr(
         "facility_id",
         "coalesce(group_id, facility_id) AS group_id",
         "coalesce(group_size, 1) AS group_size",

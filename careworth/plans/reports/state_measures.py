@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careworth.catalog import query
-from careworth.functions.literals import sql_texts
-from careworth.plans.scoring.measures import Figure, aligned_rows, parse_measure_cells
+from careworth.plans.scoring.measures import (
+    aligned_rows,
+    infection_details,
+    parse_measure_cells,
+    per_infection_kind,
+)
 from careworth.plans.scoring.roster import load_hospitals
-from careworth.sources.datasets import INFECTION, INFECTION_KINDS, SURVEY
+from careworth.sources.datasets import INFECTION, SURVEY
 from careworth.sources.tables import read_table
 
-# The publisher's measure IDs of the two counts behind each infection ratio.
-_INFECTION_COUNTS = {
-    **{f"observed_{kind}": f"HAI_{kind}_NUMERATOR" for kind in INFECTION_KINDS},
-    **{f"expected_{kind}": f"HAI_{kind}_EXPECTED" for kind in INFECTION_KINDS},
-}
+_COUNTS = ("observed", "expected")
 
 
 def _with_state(facilities: DataFrame, hospitals: DataFrame) -> DataFrame:
@@ -49,22 +49,11 @@ def benchmark_topics(hospitals: DataFrame, survey: DataFrame) -> DataFrame:
     )
 
 
-def infection_counts(infections: DataFrame) -> DataFrame:
-    """One row per facility with ``observed_<kind>`` and ``expected_<kind>`` infections."""
-    rows = infections.where(f"measure_id IN ({sql_texts(_INFECTION_COUNTS.values())})")
-    figures = [
-        Figure(INFECTION, measure).aggregate(name) for name, measure in _INFECTION_COUNTS.items()
-    ]
-    return parse_measure_cells(aligned_rows(rows, INFECTION)).groupBy("facility_id").agg(*figures)
-
-
 def pool_infections(hospitals: DataFrame, infections: DataFrame) -> DataFrame:
     """By state and kind of infection, all observed over all expected infections."""
-    kinds = ", ".join(f"{kind}L, observed_{kind}, expected_{kind}" for kind in INFECTION_KINDS)
-    per_kind = f"stack({len(INFECTION_KINDS)}, {kinds}) AS (infection_kind, observed, expected)"
     return (
-        _with_state(infection_counts(infections), hospitals)
-        .selectExpr("state", per_kind)
+        _with_state(infection_details(infections, *_COUNTS), hospitals)
+        .selectExpr("state", per_infection_kind(*_COUNTS))
         .where("observed >= 0 AND expected > 0")
         .groupBy("state", "infection_kind")
         .agg(

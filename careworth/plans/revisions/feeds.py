@@ -41,11 +41,13 @@ def check_roster_revisions(feed: DataFrame) -> DataFrame:
 def valid_measure_revisions(feed: DataFrame) -> DataFrame:
     """The valid revisions with clean keys and parsed figures. Replays are still among them."""
     valid = check_measure_revisions(feed).where("reason IS NULL").drop("reason")
+    # These two cells mean something in one dataset only.
     own_cells = {
         cell: F.expr(f"if(dataset = '{dataset.name}', {cell}, NULL)")
         for cell, dataset in (("completed_surveys", SURVEY), ("compared_to_national", READMISSION))
     }
-    return parse_measure_cells(valid).withColumns({"measure_id": cleaned("measure_id"), **own_cells})
+    parsed = parse_measure_cells(valid).withColumn("measure_id", cleaned("measure_id"))
+    return parsed.withColumns(own_cells)
 
 
 def valid_roster_revisions(feed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careworth.catalog import query
+from careworth.functions.literals import sql_texts
 from careworth.operators.joins import union_all
 from careworth.operators.ordering import Running, with_running
 from careworth.operators.picking import latest_per_key
@@ -18,6 +19,7 @@ from careworth.plans.revisions.applying import latest_figures, with_revised_figu
 from careworth.plans.revisions.feeds import VERSION, valid_measure_revisions, valid_roster_revisions
 from careworth.plans.revisions.refresh import read_feeds
 from careworth.plans.scoring.master import (
+    IS_FLAGGED,
     SCORE_INPUTS,
     attach_figures,
     derive_metrics,
@@ -71,51 +73,79 @@ def version_roster(raw_roster: DataFrame, roster_feed: DataFrame) -> DataFrame:
     )
 
 
-def trend_by_state(
+def rebuild_at_dates(
     sources: Sources,
     roster_feed: DataFrame,
     measure_feed: DataFrame,
     dates: Sequence[date] = QUARTERLY_REBUILDS,
 ) -> DataFrame:
-    """State figures of a rebuild at each date, from the revisions published before it.
+    """The scored hospitals ``as_of`` each date, from the revisions published before it.
 
-    The sources are read and reduced once for all dates.
+    ``rebuild`` numbers the dates from 0. The sources are read and reduced once for all of them.
     """
-    days = f"array({', '.join(f'date({str(day)!r})' for day in sorted(dates))})"
+    days = f"cast(array({sql_texts(map(str, sorted(dates)))}) AS ARRAY<DATE>)"
 
     def per_rebuild(revisions: DataFrame) -> DataFrame:
-        return revisions.selectExpr("*", f"posexplode({days}) AS (rebuild, as_of)").where(
-            "published_at IS NULL OR date(published_at) < as_of"
-        )
+        dated = revisions.selectExpr("*", f"posexplode({days}) AS (rebuild, as_of)")
+        return dated.where("published_at IS NULL OR date(published_at) < as_of")
 
     key = ["facility_id", "rebuild"]
     rosters = latest_per_key(per_rebuild(_timeline(sources[ROSTER], roster_feed)), key, VERSION)
     revised = latest_figures(per_rebuild(valid_measure_revisions(measure_feed)), key)
     figures = attach_figures(rosters.where("change_type = 'upsert'"), sources)
     metrics = derive_metrics(with_revised_figures(figures.join(revised.hint("merge"), key, "left")))
+    staged = stage(metrics.select(*key, "as_of", "state", *SCORE_INPUTS))
+    return score_within_groups(staged, "rebuild").withColumn("focus_flag", focus_flag())
+
+
+def trend_by_state(rebuilds: DataFrame) -> DataFrame:
+    """Each state's figures at each rebuild, beside its mean value at the one just before."""
     previous = """max(avg_value) OVER (PARTITION BY state ORDER BY rebuild
                                        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
     return (
-        score_within_groups(stage(metrics.selectExpr(*key, "state", *SCORE_INPUTS)), "rebuild")
-        .withColumn("focus_flag", focus_flag())
-        .where("state IS NOT NULL")
-        .groupBy("rebuild", "state")
+        rebuilds.where("state IS NOT NULL")
+        .groupBy("rebuild", "as_of", "state")
         .agg(*counts(), *means("avg_mspb", "avg_quality", "avg_value"))
-        .selectExpr(
-            f"{days}[rebuild] AS as_of", "* EXCEPT (rebuild)", f"{previous} AS previous_avg_value"
+        .selectExpr("* EXCEPT (rebuild)", f"{previous} AS previous_avg_value")
+    )
+
+
+def count_flagged_rebuilds(rebuilds: DataFrame) -> DataFrame:
+    """Each hospital that any rebuild flags: how often, from when to when, and its value range."""
+    return (
+        rebuilds.groupBy("facility_id")
+        .agg(
+            F.expr("count(*) AS times_listed"),
+            F.expr(f"count_if({IS_FLAGGED}) AS times_flagged"),
+            F.expr(f"min(as_of) FILTER (WHERE {IS_FLAGGED}) AS first_flagged"),
+            F.expr(f"max(as_of) FILTER (WHERE {IS_FLAGGED}) AS last_flagged"),
+            F.expr("min(value_score) AS lowest_value"),
+            F.expr("max(value_score) AS highest_value"),
         )
+        .where("times_flagged > 0")
     )
 
 
+def _load_rebuilds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebuild_at_dates(read_sources(spark, data_dir), *read_feeds(spark, data_dir))
+
+
 @query
 def roster_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a dated history of each hospital's name, state, type and ownership."""
     output_dir = output_dir or new_folder(spark, "history")
-    roster, feed = (read_table(spark, data_dir, name) for name in (ROSTER.table, "roster_revisions"))
+    roster = read_table(spark, data_dir, ROSTER.table)
+    feed = read_table(spark, data_dir, "roster_revisions")
     return replace_table(version_roster(roster, feed), f"{output_dir}/roster_history")
 
 
 @query
 def state_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's value and review load over four quarterly rebuilds."""
-    return trend_by_state(read_sources(spark, data_dir), *read_feeds(spark, data_dir))
+    return trend_by_state(_load_rebuilds(spark, data_dir))
+
+
+@query
+def flag_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hospitals are flagged quarter after quarter, and which only once."""
+    return count_flagged_rebuilds(_load_rebuilds(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from careworth.operators.ordering import POSITION
 from careworth.operators.picking import latest_per_key
 from careworth.operators.staging import stage
 from careworth.plans.dashboard.records import build_dashboard
-from careworth.plans.publishing.outputs import MASTER_CSV, Scorecard, publish
+from careworth.plans.publishing.build import Build, publish_build
+from careworth.plans.publishing.downloads import read_downloads
+from careworth.plans.publishing.outputs import MASTER_CSV, Scorecard
 from careworth.plans.revisions.applying import (
     IS_OPEN,
     latest_figures,
@@ -26,43 +30,77 @@ from careworth.plans.scoring.master import (
     score_hospitals,
 )
 from careworth.plans.scoring.measures import with_experience_star, with_infection_average
-from careworth.plans.scoring.roster import list_hospitals
+from careworth.plans.scoring.roster import list_hospitals, with_padded_id
+from careworth.plans.scoring.summary import reporting_periods
 from careworth.rules import DEFAULT_RULES, NOT_FLAGGED, ScoringRules
 from careworth.session import new_folder, run_together
 from careworth.sources.datasets import ROSTER
 from careworth.sources.tables import Sources, read_sources, read_table
 
 
-def publish_with_dashboard(spark: SparkSession, scorecard: Scorecard, output_dir: str) -> None:
-    """Replace every report output, then rebuild the dashboard data from the new master CSV."""
-    publish(spark, scorecard.everything(), output_dir)
-    build_dashboard(spark, f"{output_dir}/{MASTER_CSV}", f"{output_dir}/dashboard")
+def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """A data folder's roster feed and measure feed."""
+    return tuple(read_table(spark, data_dir, feed.table) for feed in (ROSTER_FEED, MEASURE_FEED))
 
 
-def merge_and_rescore(
+def merge_and_revise(
     sources: Sources,
     roster_feed: DataFrame,
     measure_feed: DataFrame,
-    store_dir: str,
-    rules: ScoringRules = DEFAULT_RULES,
-) -> Scorecard:
-    """Merge both feeds into the stores, and score the sources under all revisions stored so far.
+    output_dir: str,
+    id_width: int | None = None,
+) -> DataFrame:
+    """Merge both feeds into their stores; give the hospital metrics under all revisions so far.
 
     Newly opened hospitals follow the others in roster order.
     """
     spark = roster_feed.sparkSession
-    roster = RevisedStore(spark, f"{store_dir}/roster", ROSTER_FEED)
-    measures = RevisedStore(spark, f"{store_dir}/measures", MEASURE_FEED)
+    roster = RevisedStore(spark, f"{output_dir}/revisions/roster", ROSTER_FEED)
+    measures = RevisedStore(spark, f"{output_dir}/revisions/measures", MEASURE_FEED)
     run_together(spark, lambda: roster.merge(roster_feed), lambda: measures.merge(measure_feed))
+
+    changes = roster.winners.read()
+    if id_width:
+        changes = latest_per_key(with_padded_id(changes, id_width), ["facility_id"], VERSION)
     hospitals = (
-        revise_roster(list_hospitals(sources[ROSTER]), roster.winners.read())
+        revise_roster(list_hospitals(sources[ROSTER], id_width), changes)
         .where(IS_OPEN)
         .withColumn("row_no", F.expr("struct(row_no IS NULL, coalesce(row_no, revision_id))"))
     )
-    figures = attach_figures(hospitals, sources).join(
-        latest_figures(measures.winners.read()).hint("merge"), "facility_id", "left"
-    )
-    return Scorecard.of(score_hospitals(derive_metrics(with_revised_figures(figures)), rules=rules))
+    revisions = with_padded_id(measures.winners.read(), id_width)
+    figures = _beside_revisions(attach_figures(hospitals, sources, id_width), revisions)
+    return derive_metrics(with_revised_figures(figures))
+
+
+def _beside_revisions(figures: DataFrame, revisions: DataFrame) -> DataFrame:
+    return figures.join(latest_figures(revisions).hint("merge"), "facility_id", "left")
+
+
+def _publish_with_dashboard(
+    spark: SparkSession, scorecard: Scorecard, periods: Mapping[str, str], output_dir: str
+) -> Build:
+    build = publish_build(spark, scorecard, periods, output_dir)
+    build_dashboard(spark, f"{output_dir}/{MASTER_CSV}", f"{output_dir}/dashboard")
+    return build
+
+
+def refresh_scorecard(
+    spark: SparkSession,
+    input_dir: str,
+    feeds_dir: str,
+    output_dir: str,
+    rules: ScoringRules = DEFAULT_RULES,
+    id_width: int | None = None,
+) -> Build:
+    """Rescore the CSV downloads under the feeds, and replace the reports and the dashboard data.
+
+    Revisions are kept under ``output_dir``, so ``feeds_dir`` need only hold the new ones. The
+    reporting periods in the summary stay those of the downloads.
+    """
+    sources, feeds = read_downloads(spark, input_dir), read_feeds(spark, feeds_dir)
+    metrics = merge_and_revise(sources, *feeds, output_dir, id_width)
+    scorecard = Scorecard.of(score_hospitals(metrics, rules=rules))
+    return _publish_with_dashboard(spark, scorecard, reporting_periods(sources), output_dir)
 
 
 def compare_flags(sources: Sources, roster_feed: DataFrame, measure_feed: DataFrame) -> DataFrame:
@@ -72,11 +110,8 @@ def compare_flags(sources: Sources, roster_feed: DataFrame, measure_feed: DataFr
     """
     winners = latest_per_key(valid_roster_revisions(roster_feed), ["facility_id"], VERSION)
     hospitals = revise_roster(list_hospitals(sources[ROSTER]), winners)
-    figures = stage(
-        attach_figures(hospitals.select("facility_id", "outcome"), sources).join(
-            latest_figures(valid_measure_revisions(measure_feed)).hint("merge"), "facility_id", "left"
-        )
-    )
+    figures = attach_figures(hospitals.select("facility_id", "outcome"), sources)
+    figures = stage(_beside_revisions(figures, valid_measure_revisions(measure_feed)))
 
     def scored(side: str, rows: DataFrame) -> DataFrame:
         metrics = with_infection_average(with_experience_star(rows))
@@ -93,20 +128,12 @@ def compare_flags(sources: Sources, roster_feed: DataFrame, measure_feed: DataFr
     was, now = (f"coalesce({side}_flag, '{NOT_FLAGGED}')" for side in ("old", "new"))
     movement = f"""CASE '{NOT_FLAGGED}' WHEN {was} THEN 'entered' WHEN {now} THEN 'left'
                    ELSE 'switched' END AS movement"""
-    return (
-        old.join(new, ["facility_id", "own_revisions"], "full")
-        .where(f"{was} <> {now}")
-        .selectExpr(
-            "facility_id", movement, "old_flag", "new_flag", "old_value", "new_value", "own_revisions"
-        )
+    moved = old.join(new, ["facility_id", "own_revisions"], "full").where(f"{was} <> {now}")
+    return moved.selectExpr(
+        "facility_id", movement, "old_flag", "new_flag", "old_value", "new_value", "own_revisions"
     )
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """A data folder's roster feed and measure feed."""
-    return tuple(read_table(spark, data_dir, feed.table) for feed in (ROSTER_FEED, MEASURE_FEED))
-
-
 @query
 def refresh_and_republish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -118,14 +145,20 @@ def refresh_and_republish(
     output_dir = output_dir or new_folder(spark, "published")
     sources, feeds = read_sources(spark, data_dir), read_feeds(spark, data_dir)
 
-    def publish_unrevised() -> None:
-        unrevised = Scorecard.of(score_hospitals(hospital_metrics(sources)))
-        publish_with_dashboard(spark, unrevised, output_dir)
+    def publish_unrevised() -> dict[str, str]:
+        periods, unrevised = run_together(
+            spark,
+            lambda: reporting_periods(sources),
+            lambda: Scorecard.of(score_hospitals(hospital_metrics(sources))),
+        )
+        _publish_with_dashboard(spark, unrevised, periods, output_dir)
+        return periods
 
-    _, refreshed = run_together(
-        spark, publish_unrevised, lambda: merge_and_rescore(sources, *feeds, f"{output_dir}/revisions")
-    )
-    publish_with_dashboard(spark, refreshed, output_dir)
+    def rescore() -> Scorecard:
+        return Scorecard.of(score_hospitals(merge_and_revise(sources, *feeds, output_dir)))
+
+    periods, refreshed = run_together(spark, publish_unrevised, rescore)
+    _publish_with_dashboard(spark, refreshed, periods, output_dir)
     return spark.read.parquet(f"{output_dir}/bundle/hospital_value").drop(POSITION)
 
 

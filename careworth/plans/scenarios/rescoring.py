@@ -21,6 +21,7 @@ from careworth.plans.scoring.master import (
 )
 from careworth.rules import COMPONENTS, DEFAULT_RULES, NOISE
 from careworth.session import run_together
+from careworth.sources.datasets import ROSTER
 from careworth.sources.tables import Sources, read_sources
 
 ID_WIDTH = 10
@@ -41,7 +42,7 @@ def compare_with_padded_ids(sources: Sources, id_width: int = ID_WIDTH) -> DataF
     """Scores with lost leading zeros restored, beside those of the same roster row without."""
     columns = ("facility_id", "state", "mspb", "quality", "value_score", "focus_flag")
     padded, unpadded = run_together(
-        next(iter(sources.values())).sparkSession,
+        sources[ROSTER].sparkSession,
         lambda: score_hospitals(hospital_metrics(sources, id_width), ["row_no", *columns]),
         lambda: score_hospitals(hospital_metrics(sources), ["row_no", "value_score", "focus_flag"]),
     )
@@ -81,10 +82,8 @@ def reweight(
         {f"quality_{i}": row_mean(COMPONENTS, w) for i, w in enumerate(scenarios.values())}
     ).withColumns({f"value_{i}": positive_ratio(f"quality_{i}", "mspb") for i in numbers})
     cutoffs = exact_quantiles(wide, [(f"value_{i}", DEFAULT_RULES.bottom_share) for i in numbers])
-    flags = {
-        f"flag_{i}": focus_flag(value=f"value_{i}", cutoff=f"{sql_double(cutoff)} + {sql_double(NOISE)}")
-        for i, cutoff in enumerate(cutoffs)
-    }
+    limits = [f"{sql_double(cutoff)} + {sql_double(NOISE)}" for cutoff in cutoffs]
+    flags = {f"flag_{i}": focus_flag(value=f"value_{i}", cutoff=limits[i]) for i in numbers}
     outcomes = ", ".join(
         f"{sql_text(name)}, facility_id, quality_{i}, value_{i}, flag_{i}, flag_{i} <> flag_0"
         for i, name in enumerate(scenarios)

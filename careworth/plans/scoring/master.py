@@ -77,7 +77,9 @@ SCALE_EXTREMES = {
 SCORE_INPUTS = ("mspb", "experience_star", "readmission_rate", "hai_sir_avg")
 
 
-def attach_figures(hospitals: DataFrame, sources: Sources, id_width: int | None = None) -> DataFrame:
+def attach_figures(
+    hospitals: DataFrame, sources: Sources, id_width: int | None = None
+) -> DataFrame:
     """Give the hospitals their figures from each measure dataset among the sources.
 
     All sides come out of an aggregate on ``facility_id``, so a merge join adds no shuffle.
@@ -162,7 +164,9 @@ def score_hospitals(
     return master.selectExpr(*columns)
 
 
-def score_within_groups(staged: DataFrame, by: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+def score_within_groups(
+    staged: DataFrame, by: str, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
     """Score each hospital against those of its own group, and add the group's ``value_cutoff``.
 
     ``staged`` is read three times. It has ``by``, ``facility_id`` and the ``SCORE_INPUTS``.

@@ -20,6 +20,8 @@ from careworth.operators.joins import union_all
 from careworth.plans.scoring.roster import with_clean_id
 from careworth.sources.datasets import (
     INFECTION,
+    INFECTION_DETAILS,
+    INFECTION_KINDS,
     INFECTION_RATIOS,
     MEASURE_DATASETS,
     OVERALL_STAR,
@@ -78,8 +80,8 @@ def first_value(cell: str) -> str:
 
 def aligned_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Raw rows with the name of their ``dataset``, and their figure as ``score``."""
-    value = dataset.value_column
-    return raw.selectExpr(f"'{dataset.name}' AS dataset", f"{value} AS score", f"* EXCEPT ({value})")
+    named = raw.selectExpr(f"'{dataset.name}' AS dataset", "*")
+    return named.withColumnRenamed(dataset.value_column, "score")
 
 
 def parse_measure_cells(rows: DataFrame, id_width: int | None = None) -> DataFrame:
@@ -130,6 +132,27 @@ def facility_figures(raw: DataFrame, dataset: Dataset, id_width: int | None = No
     return rows.groupBy("facility_id").agg(*figures)
 
 
+def infection_details(raw: DataFrame, *details: str) -> DataFrame:
+    """One row per facility with a column ``<detail>_<kind>`` for some ``INFECTION_DETAILS``."""
+    figures = {
+        f"{detail}_{kind}": Figure(INFECTION, INFECTION_DETAILS[detail].format(kind=kind))
+        for detail in details
+        for kind in INFECTION_KINDS
+    }
+    wanted = raw.where(f"measure_id IN ({sql_texts(each.measure for each in figures.values())})")
+    rows = parse_measure_cells(wanted).where("facility_id IS NOT NULL")
+    return rows.groupBy("facility_id").agg(*(f.aggregate(name) for name, f in figures.items()))
+
+
+def per_infection_kind(*details: str) -> str:
+    """SQL that turns a row of ``infection_details`` into a row per ``infection_kind``."""
+    kinds = (
+        f"struct({kind}L AS infection_kind, {', '.join(f'{d}_{kind} AS {d}' for d in details)})"
+        for kind in INFECTION_KINDS
+    )
+    return f"inline(array({', '.join(kinds)}))"
+
+
 def with_experience_star(figures: DataFrame) -> DataFrame:
     """Add the overall star, for which the recommend star stands in where it is missing."""
     return figures.selectExpr("*", "coalesce(overall_star, recommend_star) AS experience_star")

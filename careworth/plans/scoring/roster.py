@@ -25,12 +25,16 @@ TEXT_COLUMNS = (
 DESCRIPTIVE_COLUMNS = (*TEXT_COLUMNS, "overall_rating")
 
 
+def with_padded_id(rows: DataFrame, id_width: int | None) -> DataFrame:
+    """Restore the leading zeros of a clean ``facility_id``, if a width is given."""
+    if not id_width:
+        return rows
+    return rows.withColumn("facility_id", zero_padded("facility_id", id_width))
+
+
 def with_clean_id(rows: DataFrame, id_width: int | None = None) -> DataFrame:
-    """Replace ``facility_id`` by the ID that files are matched on, zero-padded if asked."""
-    rows = rows.withColumn("facility_id", clean_id("facility_id"))
-    if id_width:
-        rows = rows.withColumn("facility_id", zero_padded("facility_id", id_width))
-    return rows
+    """Replace ``facility_id`` by the ID that files are matched on."""
+    return with_padded_id(rows.withColumn("facility_id", clean_id("facility_id")), id_width)
 
 
 def parse_roster_cells(raw: DataFrame, id_width: int | None = None) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careworth.catalog import query
 from careworth.plans.scoring.master import (
@@ -12,10 +15,12 @@ from careworth.plans.scoring.master import (
     load_master,
     score_hospitals,
 )
-from careworth.plans.scoring.measures import first_value, scoring_rows, with_clean_period
+from careworth.plans.scoring.measures import all_scoring_rows, first_value, with_clean_period
+from careworth.session import run_together
 from careworth.sources.datasets import INFECTION, READMISSION, SPENDING, SURVEY
 from careworth.sources.tables import Sources, read_sources
 
+_PERIOD_SEPARATOR = " to "
 _PERIOD_COLUMNS = {
     SPENDING: "mspb_period",
     SURVEY: "hcahps_period",
@@ -24,32 +29,39 @@ _PERIOD_COLUMNS = {
 }
 
 
-def reporting_period(rows: DataFrame) -> DataFrame:
-    """One row, ``<start> to <end>``: the first of each in file order, as unparsed text."""
+def reporting_periods(sources: Sources) -> dict[str, str]:
+    """Each dataset's ``<start> to <end>``: the first of each among its scoring rows, as text."""
+    spellings = (
+        all_scoring_rows(sources)
+        .groupBy("dataset", "start_date", "end_date")
+        .agg(F.min("row_no").alias("row_no"))
+    )
     start, end = (f"coalesce({first_value(cell)}, '')" for cell in ("start_date", "end_date"))
-    return with_clean_period(rows).selectExpr(f"{start} || ' to ' || {end} AS period")
+    period = F.expr(f"{start} || '{_PERIOD_SEPARATOR}' || {end}")
+    found = dict(with_clean_period(spellings).groupBy("dataset").agg(period).collect())
+    return {name: found.get(d.name, _PERIOD_SEPARATOR) for d, name in _PERIOD_COLUMNS.items()}
 
 
-def summarize_run(sources: Sources, master: DataFrame) -> DataFrame:
-    """One row with the four reporting periods and the numbers listed, scored and flagged."""
-    periods = [
-        reporting_period(scoring_rows(sources[dataset], dataset)).scalar().alias(name)
-        for dataset, name in _PERIOD_COLUMNS.items()
-    ]
+def summarize_run(periods: Mapping[str, str], master: DataFrame) -> DataFrame:
+    """One row with the reporting periods and the numbers listed, scored and flagged."""
     counts = master.selectExpr(
         "count(*) AS hospital_count",
         "count(value_score) AS value_count",
         f"count_if({IS_FLAGGED}) AS focus_count",
     )
-    return counts.select(*periods, "*")
+    return counts.select(*(F.lit(period).alias(name) for name, period in periods.items()), "*")
 
 
 @query
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting periods of a build and how many hospitals it listed, scored and flagged."""
     sources = read_sources(spark, data_dir)
-    master = score_hospitals(hospital_metrics(sources), ["value_score", "focus_flag"])
-    return summarize_run(sources, master)
+    periods, master = run_together(
+        spark,
+        lambda: reporting_periods(sources),
+        lambda: score_hospitals(hospital_metrics(sources), ["value_score", "focus_flag"]),
+    )
+    return summarize_run(periods, master)
 
 
 @query

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from careworth.functions.csv_text import csv_fields, csv_is_unfinished, csv_unquoted
+from careworth.functions.csv_text import csv_fields, csv_is_unfinished, csv_values_at
 from careworth.operators.ordering import POSITION, with_position
 from careworth.operators.projection import with_columns_once
 from careworth.session import byte_setting
@@ -108,9 +108,8 @@ class CsvFiles:
         if records.where(is_header).count() < len(self.files):
             raise LayoutError(f"Not all parts beside {self.files[0].path} have its header")
         fields = records.where(~is_header).select("row_no", csv_fields("record").alias("fields"))
-        cells = {
-            name: F.nullif(csv_unquoted(f"get(fields, {place})"), F.lit(""))
-            for name, place in places.items()
-        }
-        kept = with_columns_once(fields, cells).drop("fields").where(keep)
+        wanted = f"array({', '.join(map(str, places.values()))})"
+        texts = with_columns_once(fields, {"texts": csv_values_at("fields", wanted)})
+        cells = [f"nullif(texts[{index}], '') AS {name}" for index, name in enumerate(places)]
+        kept = texts.selectExpr("row_no", *cells).where(keep)
         return with_position(kept, ["row_no"]).selectExpr(f"{POSITION} AS row_no", *places)

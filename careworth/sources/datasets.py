@@ -12,6 +12,14 @@ RECOMMEND_STAR = "H_RECMND_STAR_RATING"
 READMISSION_RATE = "Hybrid_HWR"
 INFECTION_KINDS = range(1, 7)
 INFECTION_RATIOS = tuple(f"HAI_{kind}_SIR" for kind in INFECTION_KINDS)
+# The publisher's IDs of all five figures that it gives for a kind of infection.
+INFECTION_DETAILS = {
+    "ratio": "HAI_{kind}_SIR",
+    "observed": "HAI_{kind}_NUMERATOR",
+    "expected": "HAI_{kind}_EXPECTED",
+    "lower_limit": "HAI_{kind}_LOWER",
+    "upper_limit": "HAI_{kind}_UPPER",
+}
 
 KEY_HEADER = "Facility ID"
 # What data-frame tools call a column that had no header.

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from careworth.operators.picking import latest_per_key
 from careworth.operators.staging import local_table
+from careworth.sources.sinks import is_complete, replace_table
 from careworth.sources.storage import exists, folder_usage, list_files
 
 # Changes are also folded in when they have this many more files than the snapshot.
@@ -50,7 +51,7 @@ class KeyedTable:
             for stored in self._stored(current):
                 rows = rows.union(stored)
             following = self._generation(max(self._generation_numbers(), default=0) + 1)
-            self._latest(rows).write.parquet(f"{following}/snapshot")
+            replace_table(self._latest(rows), f"{following}/snapshot")
 
     def read(self) -> DataFrame:
         """The table as it is now, one row per key."""
@@ -68,12 +69,13 @@ class KeyedTable:
         return f"{self.path}/generation-{number}"
 
     def _generation_numbers(self) -> list[int]:
-        names = (re.search(r"/generation-(\d+)$", f.path) for f in list_files(self.spark, self.path))
+        folders = list_files(self.spark, self.path)
+        names = (re.search(r"/generation-(\d+)$", folder.path) for folder in folders)
         return [int(name[1]) for name in names if name]
 
     def _current_generation(self) -> str | None:
         for generation in map(self._generation, reversed(self._generation_numbers())):
-            if exists(self.spark, f"{generation}/snapshot/_SUCCESS"):
+            if is_complete(self.spark, f"{generation}/snapshot"):
                 return generation
         return None
 

@@ -1,39 +1,52 @@
 """Write a table as a folder of parts, one per task, in place of any earlier version of it.
 
-Parts are named in partition order, so a sorted DataFrame keeps its order across them.
+Parts are named in partition order, so a sorted DataFrame keeps its order across them. A path that
+holds anything but such parts is refused, so that a mistyped folder costs nobody their files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from careworth.sources.storage import exists
+from careworth.sources.storage import exists, holds_only_parts
+
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    if not holds_only_parts(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    return rows.write.mode("overwrite").option(_MARK_COMPLETE, True)
+
+
+def _under_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*headers).toDF(*headers.values())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet, and return the table as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet unless a complete table is there already, and return the table as stored."""
-    if not exists(rows.sparkSession, f"{path}/_SUCCESS"):
-        return replace_table(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _under_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr(*headers).toDF(*headers.values())
+    if is_complete(rows.sparkSession, path):
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return replace_table(rows, path)
 
 
 def replace_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     """Write the columns of ``headers`` as RFC 4180 CSV: text as it is, null as an empty field."""
-    _under_headers(rows, headers).write.csv(
+    _replacing(_under_headers(rows, headers), path).csv(
         path,
-        mode="overwrite",
         header=True,
         escape='"',
         lineSep="\n",
@@ -45,4 +58,4 @@ def replace_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
 def replace_json(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Write JSON Lines in which every record has every field, null or not."""
     named = _under_headers(rows, headers) if headers else rows
-    named.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _replacing(named, path).json(path, ignoreNullFields=False)

@@ -32,6 +32,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_only_parts(spark: SparkSession, path: str) -> bool:
+    """Whether nothing is at the path but what Spark writes: part files and hidden markers."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return True
+    written = file_system.globStatus(location.suffix("/{part-,_,.}*")) or []
+    return len(written) == len(file_system.listStatus(location))
+
+
 def folder_usage(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files under a path and their size in bytes; zeros if it does not exist."""
     file_system, location = _locate(spark, path)

@@ -48,9 +48,9 @@ class FileIntake(StreamingJob):
 
     def _arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's distinct files, and whether each is new to the log of earlier batches."""
-        fingerprint = F.expr("sha2(to_json(array(dataset, file_name, content)), 256) AS fingerprint")
+        fingerprint = F.sha2(F.to_json(F.array("dataset", "file_name", "content")), 256)
         files = stage(
-            batch.groupBy(fingerprint).agg(
+            batch.groupBy(fingerprint.alias("fingerprint")).agg(
                 F.min("file_id").alias("file_id"), F.count("*").alias("deliveries")
             )
         )

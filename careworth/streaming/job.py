@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from careworth.operators.kernels import drop_nearby_copies
 from careworth.operators.staging import local_table
 from careworth.session import new_folder, settings_applied
 from careworth.sources.storage import exists
@@ -21,6 +23,16 @@ _ROCKS_DB_STATE = {
 }
 
 
+def without_replays(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on each key's first row, however long after it a copy comes.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a flood of one replayed row would all be
+    sent to one task. Each task therefore thins out its own rows first.
+    """
+    thinned = stream.mapInArrow(partial(drop_nearby_copies, key=key), stream.schema)
+    return thinned.dropDuplicates([key])
+
+
 class StreamingJob(ABC):
     """A stream transformation and a sink to which a micro-batch can safely be given twice."""
 

@@ -13,22 +13,24 @@ from careworth.plans.revisions.feeds import check_measure_revisions, valid_measu
 from careworth.plans.revisions.stores import MEASURE_FEED, RevisedStore
 from careworth.session import run_together
 from careworth.sources.tables import SCHEMAS, stream_table
-from careworth.streaming.job import BatchedTable, StreamingJob
+from careworth.streaming.job import BatchedTable, StreamingJob, without_replays
 
 LATE_AFTER_HOURS = 168
 
+_ACCEPTED = SCHEMAS[MEASURE_FEED.table]
+_QUARANTINE = f"{_ACCEPTED}, reason STRING"
+
 
 class RevisionIntake(StreamingJob):
     """Sorts each revision, once, into the table ``accepted`` or ``quarantine``."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        feed = SCHEMAS[MEASURE_FEED.table]
-        self.accepted = BatchedTable(spark, f"{self.output_dir}/accepted", feed)
-        self.quarantine = BatchedTable(spark, f"{self.output_dir}/quarantine", f"{feed}, reason STRING")
+        self.accepted = BatchedTable(spark, f"{self.output_dir}/accepted", _ACCEPTED)
+        self.quarantine = BatchedTable(spark, f"{self.output_dir}/quarantine", _QUARANTINE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return check_measure_revisions(stream.dropDuplicates(["revision_id"]))
+        return check_measure_revisions(without_replays(stream, "revision_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         checked = stage(batch)
@@ -71,7 +73,7 @@ class LatestMeasures(StreamingJob):
 def stream_revision_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate the revision feed, drop replays, and report daily volumes, rejects and latecomers."""
+    """Validate the feed, drop replays, and report daily volumes, rejects and late arrivals."""
     feed = stream_table(spark, data_dir, MEASURE_FEED.table)
     return RevisionIntake(spark, output_dir).catch_up(feed)
 

@@ -19,44 +19,49 @@ from careworth.sources.datasets import ROSTER, SPENDING, SPENDING_RATIO, SURVEY
 from careworth.sources.keyed_table import KeyedTable
 from careworth.sources.sinks import write_once
 from careworth.sources.tables import Sources, read_sources, stream_table
-from careworth.streaming.job import StreamingJob
+from careworth.streaming.job import StreamingJob, without_replays
 
 _WEEK = ["week_start", "state"]
 _WEEKLY = """week_start DATE, state STRING, revisions BIGINT, total_mspb DOUBLE, max_mspb DOUBLE,
              above_limit BIGINT, batch BIGINT"""
-_WATCHLIST = "facility_id STRING, standing STRING, mspb DOUBLE, experience_star DOUBLE, batch BIGINT"
+_WATCHLIST = """facility_id STRING, standing STRING, mspb DOUBLE, experience_star DOUBLE,
+                batch BIGINT"""
 _WATCHED_FIGURES = ("mspb", "overall_star", "recommend_star")
 
 
 class WeeklySpending(StreamingJob):
-    """Keeps running totals of published spending ratios by week and state in ``weekly``.
-
-    The hospitals' states are stored at the first start, and stay fixed from then on.
-    """
+    """Keeps running totals of published spending ratios by week and state in ``weekly``."""
 
     def __init__(
-        self, hospitals: DataFrame, output_dir: str | None = None, rules: ScoringRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        rules: ScoringRules = DEFAULT_RULES,
     ) -> None:
-        super().__init__(hospitals.sparkSession, output_dir)
+        super().__init__(spark, output_dir)
+        self._rules, self._states_path = rules, f"{self.output_dir}/states"
+        self.weekly = KeyedTable(spark, f"{self.output_dir}/weekly", _WEEKLY, _WEEK, ["batch"])
+
+    def start_from(self, hospitals: DataFrame) -> Self:
+        """Fix the hospitals' states before the first start. Later calls change nothing."""
         states = hospitals.where("state IS NOT NULL").select("facility_id", "state")
-        self._states = write_once(states, f"{self.output_dir}/states")
-        self._rules = rules
-        self.weekly = KeyedTable(self.spark, f"{self.output_dir}/weekly", _WEEKLY, _WEEK, ["batch"])
+        write_once(states, self._states_path)
+        return self
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
+        ratios = (
             valid_measure_revisions(stream.where(f"dataset = '{SPENDING.name}'"))
             .where(f"measure_id = '{SPENDING_RATIO}' AND score IS NOT NULL")
-            .selectExpr(
-                "revision_id", "facility_id", "score", "trunc(date(published_at), 'week') AS week_start"
-            )
-            .dropDuplicates(["revision_id"])
+            .withColumn("week_start", F.expr("trunc(date(published_at), 'week')"))
+            .select("revision_id", "facility_id", "score", "week_start")
         )
+        return without_replays(ratios, "revision_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Add the batch to each total that does not have it yet, as its ``batch`` tells."""
+        states = self.spark.read.parquet(self._states_path)
         additions = (
-            lookup_join(stage(batch), self._states, ["facility_id"], spread_by="revision_id")
+            lookup_join(stage(batch), states, ["facility_id"], spread_by="revision_id")
             .groupBy(*_WEEK)
             .agg(
                 F.count("*").alias("revisions"),
@@ -95,19 +100,24 @@ class HighSpendWatchlist(StreamingJob):
     """
 
     def __init__(
-        self, sources: Sources, output_dir: str | None = None, rules: ScoringRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        rules: ScoringRules = DEFAULT_RULES,
     ) -> None:
-        super().__init__(sources[ROSTER].sparkSession, output_dir)
-        figures = with_experience_star(attach_figures(list_hospitals(sources[ROSTER]), sources))
-        self._rules = rules
-        self._start = write_once(
-            figures.select("facility_id", *_WATCHED_FIGURES, is_high_spend(rules).alias("was_listed")),
-            f"{self.output_dir}/starting_figures",
-        )
+        super().__init__(spark, output_dir)
+        self._rules, self._figures_path = rules, f"{self.output_dir}/starting_figures"
         self.watchlist = KeyedTable(
-            self.spark, f"{self.output_dir}/watchlist", _WATCHLIST, ["facility_id"], ["batch"]
+            spark, f"{self.output_dir}/watchlist", _WATCHLIST, ["facility_id"], ["batch"]
         )
-        self._update(self._start.where("was_listed"), batch_id=-1)
+
+    def start_from(self, sources: Sources) -> Self:
+        """Fix the starting figures and list before the first start. Later calls change nothing."""
+        hospitals = with_experience_star(attach_figures(list_hospitals(sources[ROSTER]), sources))
+        was_listed = is_high_spend(self._rules).alias("was_listed")
+        figures = hospitals.select("facility_id", *_WATCHED_FIGURES, was_listed)
+        self._update(write_once(figures, self._figures_path).where("was_listed"), batch_id=-1)
+        return self
 
     def transform(self, stream: DataFrame) -> DataFrame:
         measures = sql_texts(FIGURES[name].measure for name in _WATCHED_FIGURES)
@@ -115,7 +125,8 @@ class HighSpendWatchlist(StreamingJob):
         return latest_figures(watched, names=_WATCHED_FIGURES)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = lookup_join(self._start, batch, ["facility_id"], spread_by="facility_id")
+        figures = self.spark.read.parquet(self._figures_path)
+        touched = lookup_join(figures, batch, ["facility_id"], spread_by="facility_id")
         self._update(with_revised_figures(touched), batch_id)
 
     def _update(self, figures: DataFrame, batch_id: int) -> None:
@@ -134,7 +145,7 @@ def stream_state_spending(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Newly published spending ratios by state and week; a late one counts in its own week."""
-    job = WeeklySpending(load_hospitals(spark, data_dir), output_dir)
+    job = WeeklySpending(spark, output_dir).start_from(load_hospitals(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "measure_revisions"))
 
 
@@ -143,5 +154,6 @@ def stream_high_spend_watchlist(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Who stayed on, entered or left the high-spend list as revisions arrived."""
-    job = HighSpendWatchlist(read_sources(spark, data_dir, [ROSTER, SPENDING, SURVEY]), output_dir)
+    sources = read_sources(spark, data_dir, [ROSTER, SPENDING, SURVEY])
+    job = HighSpendWatchlist(spark, output_dir).start_from(sources)
     return job.catch_up(stream_table(spark, data_dir, "measure_revisions"))

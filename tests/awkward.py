@@ -13,15 +13,15 @@ from datetime import datetime, timedelta
 from careworth.sources.datasets import DATASETS
 
 _MISSING = [None, "", " ", "N/A", "NULL", " NULL ", "-", "Not Available", "not available", "\tNA"]
-_JUNK = ["1,200", "12%", "1d", "0x1p3", "inf", "NaN", "1e999", "1_0", "\N{FULLWIDTH DIGIT THREE}", "."]
+_JUNK = "1,200 12% 1d 0x1p3 inf NaN 1e999 1_0 \N{FULLWIDTH DIGIT THREE} .".split()
 _PADDING = [" ", "\t", "\n", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"]
 _NAMES = [
     "General", " Mercy, Inc. ", 'St "Jo"', "Back\\slash\\", "Two\nLines", "Three\r\n\r\nLines",
     "100% Care", "a_b", "CLÍNICA", "医院", "#1 Care", '"', "'; --",
 ]
-_DATES = ["01/02/2022", "01-02-2022", "2022-01-02", "12/31/2020", "02/30/2022", "1/2/2022", "01/02-2022"]
+_DATES = "01/02/2022 01-02-2022 2022-01-02 12/31/2020 02/30/2022 1/2/2022 01/02-2022".split()
 _MEASURES = {
-    "spending": {"MSPB-1": ["0.8", ".9", "1", "1.0", "1.10", "1.125", "1.25", "0", "-1"], "X": ["9"]},
+    "spending": {"MSPB-1": "0.8 .9 1 1.0 1.10 1.125 1.25 0 -1".split(), "X": ["9"]},
     "survey": {
         f"H_{topic}_STAR_RATING": ["1", "2.", "+3", "4", "5e0"]
         for topic in ("HSP_RATING", "RECMND", "QUIET")
@@ -71,7 +71,8 @@ class _Inventor(random.Random):
             "emergency_services": "Yes",
         }
         row = {name: self.dirty(text) for name, text in cells.items()}
-        return {**row, "facility_id": self.facility(), "overall_rating": self.figure(list("123459"))}
+        row["facility_id"] = self.facility()
+        return {**row, "overall_rating": self.figure(list("123459"))}
 
     def measure(self, dataset: str) -> dict:
         measure, values = self.choice(list(_MEASURES[dataset].items()))
@@ -117,7 +118,8 @@ class _Inventor(random.Random):
             fields = [row.get(name) for name in columns] + ["spare", "", ""]
             records.append(fields[: len(header) + self.choice([0] * 8 + [-2, 1, -len(header)])])
         text = io.StringIO()
-        ending, quoting = self.choice(["\n", "\r\n"]), self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        ending = self.choice(["\n", "\r\n"])
+        quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(text, lineterminator=ending, quoting=quoting).writerows(records)
         content = self.choice(["", "", "\N{BYTE ORDER MARK}", ending]) + text.getvalue()
         broken = self.choice([None, "", "\r\n\n", "\N{BYTE ORDER MARK}", "<html>Try later</html>"])

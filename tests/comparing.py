@@ -14,13 +14,18 @@ from careworth.duckdb_sql import completed
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
 
 
-def run_sql(data_dir: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
-    """Run DuckDB SQL, which may read the library's statements, on a folder's tables."""
+def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB in which a folder's tables are views."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {path.stem} AS FROM '{source}'")
-    return connection.sql(completed(statement))
+    return connection
+
+
+def run_sql(data_dir: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
+    """Run DuckDB SQL, which may read the library's statements, on a folder's tables."""
+    return connect(data_dir).sql(completed(statement))
 
 
 def sql_records(data_dir: str | Path, statement: str) -> list[dict]:

@@ -44,7 +44,8 @@ def test_facility_counts(spark, any_dir):
 
 
 def test_heavy_facilities(spark, any_dir):
-    statement = """SELECT (dataset, facility_id), count(*), sum(count(*)) OVER (PARTITION BY dataset)
+    statement = """SELECT (dataset, facility_id), count(*),
+                          sum(count(*)) OVER (PARTITION BY dataset)
                    FROM measure_rows WHERE facility_id IS NOT NULL GROUP BY dataset, facility_id"""
     found = {row[:2]: row[2:] for row in sketches.approx_heavy_facilities(spark, any_dir).collect()}
     for key, count, total in run_sql(any_dir, statement).fetchall():
@@ -70,9 +71,12 @@ def test_flags_follow_the_approximate_cutoff(spark, any_dir):
 
     def flag(row):
         is_low = row["value_score"] is not None and row["value_score"] <= cutoff + 1e-12
-        return HIGH_SPEND if row["focus_flag"] == HIGH_SPEND else LOW_VALUE if is_low else NOT_FLAGGED
+        if row["focus_flag"] == HIGH_SPEND:
+            return HIGH_SPEND
+        return LOW_VALUE if is_low else NOT_FLAGGED
 
-    assert_rows(found, [(row["facility_id"], row["value_score"], cutoff, flag(row)) for row in master])
+    expected = [(row["facility_id"], row["value_score"], cutoff, flag(row)) for row in master]
+    assert_rows(found, expected)
 
 
 def test_sample_sizes_weights_and_means(spark, any_dir):

@@ -11,18 +11,22 @@ from tests.tables import rows, write_tables
 
 def test_build_refresh_and_slice(spark, tmp_path, capsys):
     places = ["--input", write_downloads(tmp_path / "in"), "--output", f"{tmp_path}/out"]
-    main(["build", *places, "--id-width", "6", "--verify"])
+    places += ["--id-width", "6"]
+    main(["build", *places, "--verify"])
     assert "value_count: 6" in capsys.readouterr().out
 
     day = datetime(2023, 5, 1)
-    for number, closed in enumerate(["330006", "380004"], start=1):
-        columns = "revision_id received_at published_at change_type facility_id"
+    columns = "revision_id received_at published_at change_type facility_id"
+    for number, closed in enumerate(["330006", "10001"], start=1):
         closure = rows(columns, (number, day, day, "delete", closed))
-        main(["refresh", *places, "--feeds", write_tables(tmp_path / closed, roster_revisions=closure)])
+        feeds = write_tables(tmp_path / closed, roster_revisions=closure)
+        main(["refresh", *places, "--feeds", feeds])
+        assert f"value_count: {6 - number}" in capsys.readouterr().out
 
-    main(["slice", "--master-csv", f"{tmp_path}/out/csv/hospital_value_master", "--search", "medical"])
+    master_csv = f"{tmp_path}/out/csv/hospital_value_master"
+    main(["slice", "--master-csv", master_csv, "--search", "medical"])
     shown = capsys.readouterr().out
-    assert [name in shown for name in ("Alpha", "Bay", "Dune", "Fir")] == [True, False, False, False]
+    assert [name for name in ("Alpha", "Bay", "Dune", "Fir") if name in shown] == ["Dune"]
 
 
 def test_a_named_query_is_listed_run_and_saved(spark, nine_dir, tmp_path, capsys):

@@ -38,7 +38,11 @@ def read(spark, path, places=PLACES, keep=None):
 @pytest.mark.parametrize("texts", [ONE_LINE, SEVERAL_LINES], ids=["one line", "several lines"])
 @pytest.mark.parametrize(
     "form",
-    [{"lineterminator": "\n"}, {"encoding": "utf-8-sig"}, {"quoting": csv.QUOTE_ALL, "encoding": "utf-8-sig"}],
+    [
+        {"lineterminator": "\n"},
+        {"encoding": "utf-8-sig"},
+        {"encoding": "utf-8-sig", "quoting": csv.QUOTE_ALL},
+    ],
     ids=["LF", "CRLF", "quoted CRLF"],
 )
 def test_records_come_back_as_written(spark, tmp_path, split_size, texts, form):

@@ -17,7 +17,8 @@ NO_BREAK = "\N{NO-BREAK SPACE}"
 
 
 def evaluate(spark, column, inputs, schema="x STRING"):
-    table = local_table(spark, [row if isinstance(row, tuple) else (row,) for row in inputs], schema)
+    rows = [row if isinstance(row, tuple) else (row,) for row in inputs]
+    table = local_table(spark, rows, schema)
     return [value for (value,) in table.select(column).collect()]
 
 
@@ -53,7 +54,8 @@ def test_cell_kinds(spark):
 
 def test_an_id_loses_one_float_suffix_and_keeps_its_zeros(spark):
     unchanged = {same: same for same in ("010001", "01014F", "10001.00", "1x0")}
-    changed = {"10001.0": "10001", " 12.0\n": "12", "1.0.0": "1.0", ".0": "", "N/A": None, " -": None}
+    changed = {"10001.0": "10001", " 12.0\n": "12", "1.0.0": "1.0", "1 .0": "1 ", ".0": ""}
+    changed |= {" .0": "", "N/A": None, " -": None}
     check(spark, text.clean_id("x"), unchanged | changed)
 
 
@@ -63,15 +65,15 @@ def test_only_short_all_digit_ids_are_padded(spark):
 
 
 def test_numbers(spark):
-    numbers = {" 3 ": 3, "+3": 3, ".5": 0.5, "2.": 2, "1e3": 1000, "-1.5E-1": -0.15, f"{NO_BREAK}7": 7}
-    junk = ["1,200", "12%", "1d", "1f", "1_000", "0x1p3", "inf", "NaN", "1e999", "9" * 400, ".", "1e"]
+    numbers = {" 3 ": 3, "+3": 3, ".5": 0.5, "2.": 2, "1e3": 1000, f"{NO_BREAK}-1.5E-1": -0.15}
+    junk = [*"1,200 12% 1d 1f 1_000 0x1p3 inf NaN 1e999 . 1e".split(), "9" * 400]
     missing = ["\N{FULLWIDTH DIGIT THREE}", "1 2", "-", "", None]
     check(spark, text.number("x"), numbers | dict.fromkeys(junk + missing))
 
 
 def test_dates_take_three_exact_forms(spark):
     dates = dict.fromkeys(["02/29/2024", "02-29-2024", "2024-02-29"], date(2024, 2, 29))
-    others = ["02/29/2023", "2/1/2024", "02/01-2024", "2024/02/01", "2024-02-01 00:00", "01/01/0000"]
+    others = ["02/29/2023", "2/1/2024", "02/01-2024", "2024/02/01", "2024-02-01T00", "01/01/0000"]
     check(spark, text.calendar_date("x"), dates | dict.fromkeys([*others, "44562", None]))
 
 
@@ -81,7 +83,8 @@ def test_regions(spark):
 
 
 def test_inverted_scale(spark):
-    cases = {(10, 10, 20): 100, (15, 10, 20): 50, (20, 10, 20): 0, (None, 1, 2): None, (7, 7, 7): None}
+    cases = {(10, 10, 20): 100, (15, 10, 20): 50, (20, 10, 20): 0}
+    cases |= {(None, 1, 2): None, (7, 7, 7): None}
     check(spark, numeric.scale_inverted("x", "a", "b"), cases, "x DOUBLE, a DOUBLE, b DOUBLE")
 
 
@@ -125,4 +128,5 @@ def test_a_huge_figure_does_not_fail_an_exact_mean(spark):
 @settings(max_examples=30, deadline=None, database=None)
 @given(st.text(), st.floats(allow_nan=False))
 def test_literals_survive_the_sql_parser(spark, words, value):
-    assert tuple(spark.range(1).selectExpr(sql_text(words), sql_double(value)).first()) == (words, value)
+    parsed = spark.range(1).selectExpr(sql_text(words), sql_double(value))
+    assert tuple(parsed.first()) == (words, value)

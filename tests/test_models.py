@@ -16,7 +16,8 @@ PROFILE = [*COMPONENTS, "mspb"]
 
 def beside_master(found, folder, condition) -> pd.DataFrame:
     """The result joined to the DuckDB master, of whose rows it has exactly those described."""
-    master, result = run_sql(folder, f"FROM scored_hospitals WHERE {condition}").df(), found.toPandas()
+    master = run_sql(folder, f"FROM scored_hospitals WHERE {condition}").df()
+    result = found.toPandas()
     assert sorted(result["facility_id"]) == sorted(master["facility_id"])
     return result.merge(master, on="facility_id", suffixes=("", "_in_master"))
 
@@ -97,10 +98,12 @@ def test_the_risk_model_ranks_held_out_rows_and_is_calibrated(spark, data_dir, t
 
     def area(scores):
         flagged = test["focus_flag"] != NOT_FLAGGED
-        return (np.sign(np.subtract.outer(*(scores[side].to_numpy() for side in (flagged, ~flagged)))).mean() + 1) / 2
+        gaps = np.subtract.outer(scores[flagged].to_numpy(), scores[~flagged].to_numpy())
+        return (gaps > 0).mean() + (gaps == 0).mean() / 2
 
     assert rows["data_split"].tolist() == split.tolist()
-    assert rows["was_flagged"].tolist() == np.where(scored, rows["focus_flag"] != NOT_FLAGGED, None).tolist()
+    was_flagged = np.where(scored, rows["focus_flag"] != NOT_FLAGGED, None)
+    assert rows["was_flagged"].tolist() == was_flagged.tolist()
     assert rows["risk"].between(0, 1).all()
     assert area(test["risk"]) >= area(-test["quality"]) - 0.03
     assert train["risk"].mean() == pytest.approx(train["was_flagged"].mean(), abs=0.02)
@@ -136,7 +139,8 @@ def test_models_without_enough_to_learn_from_fall_back(master):
     def distinct(prediction, column):
         return {value for (value,) in prediction.hospitals.select(column).collect()}
 
-    untrained, all_flagged = master.where("row_no % 5 = 0"), master.where(f"focus_flag <> '{NOT_FLAGGED}'")
+    untrained = master.where("row_no % 5 = 0")
+    all_flagged = master.where(f"focus_flag <> '{NOT_FLAGGED}'")
     assert distinct(predictions.predict_ratings(untrained), "predicted_rating") == {3}
     assert distinct(predictions.predict_flags(untrained), "risk") == {0}
     assert distinct(predictions.predict_flags(all_flagged), "risk") == {1}
@@ -159,7 +163,8 @@ def test_models_give_finite_figures_for_odd_tables(spark, request, folder, model
 
 
 def test_reliability_grows_with_evidence(spark, data_dir):
-    rows = beside_master(reliability.reliability_adjusted_quality(spark, data_dir), data_dir, "true")
+    adjusted = reliability.reliability_adjusted_quality(spark, data_dir)
+    rows = beside_master(adjusted, data_dir, "true")
     assert rows["adjusted_quality"].between(rows["lower_bound"], rows["upper_bound"]).all()
     assert rows["reliability"].between(0, 1).all()
     assert rows.groupby("quality_components")["standard_error"].mean().is_monotonic_decreasing
@@ -177,7 +182,9 @@ def test_adjusted_quality_recovers_simulated_truth(spark):
     readings = earlier + draw.normal(0, np.sqrt(2000 / cases))
     readings[draw.random((size, 3)) < 0.3] = np.nan
     evidence = pd.DataFrame(readings, columns=COMPONENTS)
-    evidence = evidence.assign(quality=evidence.mean(axis=1), quality_components=evidence.count(axis=1))
+    evidence = evidence.assign(
+        quality=evidence.mean(axis=1), quality_components=evidence.count(axis=1)
+    )
     for index, name in enumerate(COMPONENTS):
         evidence[f"{name}_cases"] = cases[:, index]
         evidence[f"{name}_day"] = 19_000 - 365 * years_old[:, index]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from careworth.operators import clustering, dominance, least_squares, quantiles
 from careworth.operators.clipping import clip_repeatedly
 from careworth.operators.components import connected_components
+from careworth.operators.counting import with_distinct_count
 from careworth.operators.joins import lookup_join, null_safe_join
 from careworth.operators.ordering import Running, with_position, with_running
 from careworth.operators.picking import first_per_key, latest_per_key, top_per_group
@@ -44,20 +45,23 @@ def largest_task_share(rows):
 
 
 def test_picked_rows_stay_whole(spark):
-    table = local_table(spark, [("a", 2, "x"), ("a", 1, None), (None, 3, "y")], "k STRING, n INT, v STRING")
+    rows = [("a", 2, "x"), ("a", 1, None), (None, 3, "y")]
+    table = local_table(spark, rows, "k STRING, n INT, v STRING")
     assert_rows(first_per_key(table, ["k"], "n"), [("a", 1, None), (None, 3, "y")])
     assert_rows(latest_per_key(table.union(table), ["k"], ["n"]), [("a", 2, "x"), (None, 3, "y")])
 
 
 @pytest.mark.parametrize("count", [3, 1200])
 def test_top_per_group_for_small_and_large_limits(skewed, as_if_large, count):
-    ranked = skewed.withColumn("n", F.row_number().over(Window.partitionBy("team").orderBy("x", "id")))
-    assert_rows(top_per_group(skewed, ["team"], ["x", "id"], count), ranked.where(f"n <= {count}").collect())
+    ranked = skewed.selectExpr("*", "row_number() OVER (PARTITION BY team ORDER BY x, id) AS n")
+    expected = ranked.where(f"n <= {count}").collect()
+    assert_rows(top_per_group(skewed, ["team"], ["x", "id"], count), expected)
 
 
 def test_positions_follow_the_order_in_which_rows_come_out(skewed, either_size):
     order = [F.desc("x"), "id"]
-    expected = [(place, *row) for place, row in enumerate(skewed.orderBy(*order).collect(), start=1)]
+    in_order = skewed.orderBy(*order).collect()
+    expected = [(place, *row) for place, row in enumerate(in_order, start=1)]
     assert list(map(tuple, with_position(skewed, order).collect())) == expected
 
 
@@ -69,7 +73,7 @@ def test_running_aggregates_equal_plain_windows(skewed, either_size, by):
     expected = skewed.select(
         "*", F.zeroifnull(F.sum("x").over(before)), F.max("x").over(before), F.min("x").over(after)
     )
-    aggregates = {"a": Running("sum", "x"), "b": Running("max", "x"), "c": Running("min", "x", "after")}
+    aggregates = dict(a=Running("sum", "x"), b=Running("max", "x"), c=Running("min", "x", "after"))
     assert_rows(with_running(skewed, by, ["id"], **aggregates), expected.collect())
 
 
@@ -78,7 +82,8 @@ def test_a_large_group_is_spread_over_tasks(spark, skewed, as_if_large):
     with settings_applied(spark, {"spark.sql.shuffle.partitions": "24"}):
         assert largest_task_share(null_safe_join(skewed, teams, ["team"], "inner")) >= 0.5
         assert largest_task_share(lookup_join(skewed, teams, ["team"], spread_by="id")) < 0.15
-        assert largest_task_share(with_running(skewed, ["team"], ["id"], n=Running("sum", "1"))) < 0.2
+        counted = with_running(skewed, ["team"], ["id"], n=Running("sum", "1"))
+        assert largest_task_share(counted) < 0.2
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -92,11 +97,12 @@ def test_lookups_equal_plain_joins(spark, skewed, either_size, how):
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed):
     def plan(label):
         lookup = local_table(spark, [(1, label)], "team INT, label STRING")
-        return lookup_join(skewed, lookup, ["team"], spread_by="id")._jdf.queryExecution().simpleString()
+        joined = lookup_join(skewed, lookup, ["team"], spread_by="id")
+        return joined._jdf.queryExecution().simpleString()
 
     with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        assert "SortMergeJoin" not in plan("short")
-        assert "SortMergeJoin" in plan("long" * 300)
+        assert "ShuffledHashJoin" not in plan("short")
+        assert "ShuffledHashJoin" in plan("long" * 300)
 
 
 @settings(max_examples=25, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -132,6 +138,13 @@ def test_quantiles_by_group_equal_the_builtin(skewed, either_size):
     assert_rows(quantiles.quantiles_by_group(skewed, ["team"], "x", shares), expected.collect())
 
 
+def test_distinct_counts_over_several_words_of_groups(skewed, either_size):
+    groups = skewed.select("x").distinct()
+    expected = skewed.groupBy("x").agg(F.count_distinct("team")).collect()
+    assert len(expected) > 128
+    assert_rows(with_distinct_count(groups, skewed, ["x"], "team", "teams"), expected)
+
+
 def test_components_of_long_chains_and_large_stars(spark, either_size):
     chain, star = list(pairwise(range(150))), [(1000, leaf) for leaf in range(1001, 1200)]
     edges = [*chain, *star, *chain[:5], (500, 501), (501, 502), (502, 500), (700, 701)]
@@ -158,7 +171,8 @@ def test_tiers_across_tiles(spark, as_if_large, shape):
 
 def test_clipping_goes_on_until_nothing_is_removed(spark):
     values = [1.0, 2.0] * 40 + [10.0**power for power in range(1, 7)]
-    table = local_table(spark, [(x, 7.1, None) for x in values], "x DOUBLE, same DOUBLE, none DOUBLE")
+    rows = [(x, 7.1, None) for x in values]
+    table = local_table(spark, rows, "x DOUBLE, same DOUBLE, none DOUBLE")
     expected = [("x", 6, 80, 6, 1, 2, 1.5), ("same", 0, 86, 0, 7.1, 7.1, 7.1)]
     assert_rows(clip_repeatedly(table, table.columns), expected)
 
@@ -186,7 +200,7 @@ def test_least_squares_with_redundant_effects(spark, monkeypatch, direct_effects
 def test_fewer_profiles_than_clusters_get_one_each(spark):
     table = spark.range(30).selectExpr("id", "double(id % 3) AS x")
     found = clustering.k_means(table, ["x"], 5, "id").select("x", "cluster", "distance").distinct()
-    assert sorted((row.cluster, row.distance) for row in found.collect()) == [(0, 0), (1, 0), (2, 0)]
+    assert_rows(found.drop("x"), [(0, 0), (1, 0), (2, 0)])
 
 
 def test_an_emptied_cluster_is_restarted(spark, monkeypatch):

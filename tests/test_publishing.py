@@ -14,6 +14,7 @@ from careworth.plans.publishing.outputs import MASTER_CSV, publish_bi_extract
 from careworth.plans.scoring.measures import facility_figures
 from careworth.sources.csv_files import LayoutError
 from careworth.sources.datasets import SPENDING
+from careworth.sources.sinks import replace_table
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.nine_hospitals import write_downloads
 from tests.tables import read_tables
@@ -92,6 +93,15 @@ def test_a_missing_column_fails_before_any_write(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("other_file", ["table", "table/notes.txt"])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, other_file):
+    (tmp_path / other_file).parent.mkdir(exist_ok=True)
+    (tmp_path / other_file).write_text("somebody's work")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), f"{tmp_path}/table")
+    assert (tmp_path / other_file).read_text() == "somebody's work"
+
+
 def test_a_spending_file_without_measures_or_dates_counts_whole(spark, tmp_path):
     absent = ("spending.measure_id", "spending.start_date", "spending.end_date", "roster.phone")
     sources = read_downloads(spark, write_downloads(tmp_path, without=absent))

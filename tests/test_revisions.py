@@ -8,16 +8,17 @@ from pathlib import Path
 import pytest
 
 from careworth.operators.staging import local_table
-from careworth.plans.revisions import refresh, stores
-from careworth.plans.revisions.history import QUARTERLY_REBUILDS, state_value_trend
+from careworth.plans.revisions import history, refresh, stores
 from careworth.plans.scenarios.rescoring import rescore_with_padded_ids
 from careworth.rules import NOT_FLAGGED
-from careworth.sources.datasets import DATASETS, MEASURE_DATASETS
+from careworth.sources.datasets import DATASETS
 from careworth.sources.keyed_table import KeyedTable
+from tests.brute_force import grouped
 from tests.comparing import assert_matches_sql, assert_rows, run_sql, sql_records
 from tests.tables import read_tables, write_tables
 
 FEEDS = ("measure_revisions", "roster_revisions")
+ACCEPTED_MEASURE_REVISIONS = "checked_measure_revisions WHERE outcome = 'accepted'"
 
 
 def as_raw(row: dict) -> dict:
@@ -29,9 +30,10 @@ def as_raw(row: dict) -> dict:
 
 def revised_tables(source: str, folder: Path) -> str:
     """Source tables that already hold the revisions, as DuckDB merges them."""
-    statement = "SELECT *, origin_id AS place, score AS star_rating FROM merge_measure_revisions"
-    measures = sorted(sql_records(source, statement), key=lambda row: row["place"])
-    tables = {d.table: [row for row in measures if row["dataset"] == d.name] for d in MEASURE_DATASETS}
+    statement = """SELECT *, score AS star_rating FROM merge_measure_revisions
+                   WHERE regexp_matches(measure_id, 'MSPB|STAR_RATING|HWR|SIR')"""
+    measures = sorted(sql_records(source, statement), key=lambda row: row["origin_id"])
+    tables = grouped(measures, lambda row: f"{row['dataset']}_measures")
     tables["hospital_roster"] = sql_records(source, "FROM merge_roster_revisions")
     return write_tables(folder, **{name: map(as_raw, rows) for name, rows in tables.items()})
 
@@ -56,31 +58,46 @@ def test_flag_changes(spark, any_dir, tmp_path):
     revised = {row["facility_id"] for row in sql_records(any_dir, "FROM winning_measure_revisions")}
     expected = []
     for key in old.keys() | new.keys():
-        (old_flag, old_value), (new_flag, new_value) = (s.get(key, (None, None)) for s in (old, new))
+        old_flag, old_value = old.get(key, (None, None))
+        new_flag, new_value = new.get(key, (None, None))
         was, now = old_flag or NOT_FLAGGED, new_flag or NOT_FLAGGED
         if was != now:
             movement = {was: "entered", now: "left"}.get(NOT_FLAGGED, "switched")
-            expected.append((key, movement, old_flag, new_flag, old_value, new_value, key in revised))
+            sides = (old_flag, new_flag, old_value, new_value)
+            expected.append((key, movement, *sides, key in revised))
     assert_rows(refresh.refresh_flag_changes(spark, any_dir), expected)
 
 
-def test_the_trend_equals_four_separate_rebuilds(spark, any_dir, tmp_path):
-    statement = f"""SELECT state, count(*), count(value_score),
-                           count(*) FILTER (focus_flag <> '{NOT_FLAGGED}'),
-                           avg(mspb), avg(quality), avg(value_score)
-                    FROM value_master WHERE state IS NOT NULL GROUP BY state"""
-    tables, expected, previous = read_tables(any_dir), [], {}
-    for day in QUARTERLY_REBUILDS:
+def test_trend_and_persistence_equal_four_separate_rebuilds(spark, any_dir, tmp_path):
+    tables, masters = read_tables(any_dir), tmp_path / "results/rebuilds.parquet"
+    masters.mkdir(parents=True)
+    for day in history.QUARTERLY_REBUILDS:
         midnight = datetime(day.year, day.month, day.day)
         known = {
             feed: [row for row in tables[feed] if (row["published_at"] or midnight) < midnight]
             for feed in FEEDS
         }
         then = write_tables(tmp_path / f"{day}", **tables | known)
-        states = run_sql(revised_tables(then, tmp_path / f"{day}-revised"), statement).fetchall()
-        expected += [(day, *row, previous.get(row[0])) for row in states]
-        previous = {row[0]: row[-1] for row in states}
-    assert_rows(state_value_trend(spark, any_dir), expected)
+        revised = revised_tables(then, tmp_path / f"{day}-revised")
+        master = run_sql(revised, f"SELECT DATE '{day}' AS as_of, * FROM value_master")
+        master.write_parquet(f"{masters}/{day}.parquet")
+
+    flagged = f"FILTER (focus_flag <> '{NOT_FLAGGED}')"
+    trend = f"""
+        SELECT as_of, state, count(*) AS hospitals, count(value_score) AS scored,
+               count(*) {flagged} AS flagged, avg(mspb) AS avg_mspb, avg(quality) AS avg_quality,
+               avg(value_score) AS avg_value,
+               (SELECT avg(value_score) FROM rebuilds AS earlier
+                WHERE earlier.state = later.state
+                  AND earlier.as_of = later.as_of - INTERVAL 3 MONTH) AS previous_avg_value
+        FROM rebuilds AS later WHERE state IS NOT NULL GROUP BY as_of, state"""
+    persistence = f"""
+        SELECT facility_id, count(*) AS times_listed, count(*) {flagged} AS times_flagged,
+               min(as_of) {flagged} AS first_flagged, max(as_of) {flagged} AS last_flagged,
+               min(value_score) AS lowest_value, max(value_score) AS highest_value
+        FROM rebuilds GROUP BY facility_id HAVING times_flagged > 0"""
+    assert_matches_sql(history.state_value_trend(spark, any_dir), masters.parent, trend)
+    assert_matches_sql(history.flag_persistence(spark, any_dir), masters.parent, persistence)
 
 
 def test_padding_equals_a_build_from_padded_tables(spark, any_dir, tmp_path):
@@ -91,7 +108,7 @@ def test_padding_equals_a_build_from_padded_tables(spark, any_dir, tmp_path):
             is_number = re.fullmatch("[0-9]+", key or "")
             yield as_raw(row | {"facility_id": key.zfill(10) if is_number else key})
 
-    folder = write_tables(tmp_path, **{dataset.table: padded(dataset.table) for dataset in DATASETS})
+    folder = write_tables(tmp_path, **{d.table: padded(d.table) for d in DATASETS})
     statement = """SELECT row_no, facility_id, state, mspb, quality, value_score, focus_flag
                    FROM scored_hospitals"""
     earlier, expected = standings(any_dir, "row_no"), []
@@ -105,12 +122,12 @@ def test_padding_equals_a_build_from_padded_tables(spark, any_dir, tmp_path):
 @pytest.mark.parametrize(
     "merge, feed, valid",
     [
-        (stores.merge_measure_revisions, FEEDS[0], "checked_measure_revisions WHERE outcome = 'accepted'"),
+        (stores.merge_measure_revisions, FEEDS[0], ACCEPTED_MEASURE_REVISIONS),
         (stores.merge_roster_revisions, FEEDS[1], "valid_roster_revisions"),
     ],
     ids=FEEDS,
 )
-def test_newest_first_and_repeated_merges_end_alike(spark, awkward_dir, tmp_path, merge, feed, valid):
+def test_late_and_repeated_merges_end_alike(spark, awkward_dir, tmp_path, merge, feed, valid):
     tables, store = read_tables(awkward_dir), f"{tmp_path}/store"
     in_order = sorted(tables[feed], key=lambda row: row["published_at"] or row["received_at"])
     older, newer = in_order[: len(in_order) // 2], in_order[len(in_order) // 2 :]

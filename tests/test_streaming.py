@@ -63,7 +63,7 @@ def test_latest_measures(spark, awkward_dir, tmp_path):
 
 def test_weekly_spending(spark, awkward_dir, tmp_path):
     def make_job(output_dir):
-        return WeeklySpending(load_hospitals(spark, awkward_dir), output_dir)
+        return WeeklySpending(spark, output_dir).start_from(load_hospitals(spark, awkward_dir))
 
     job = run_roughly(spark, make_job, "measure_revisions", awkward_dir, tmp_path)
     assert_matches_sql(job.read(), awkward_dir, "FROM stream_state_spending")
@@ -72,7 +72,7 @@ def test_weekly_spending(spark, awkward_dir, tmp_path):
 def test_watchlist(spark, awkward_dir, tmp_path):
     def make_job(output_dir):
         sources = read_sources(spark, awkward_dir, [ROSTER, SPENDING, SURVEY])
-        return HighSpendWatchlist(sources, output_dir)
+        return HighSpendWatchlist(spark, output_dir).start_from(sources)
 
     job = run_roughly(spark, make_job, "measure_revisions", awkward_dir, tmp_path)
     assert_matches_sql(job.read(), awkward_dir, "FROM stream_high_spend_watchlist")
@@ -82,7 +82,8 @@ def test_file_intake(spark, awkward_dir, tmp_path):
     def make_job(output_dir):
         return FileIntake(spark, output_dir)
 
-    job, calm = run_roughly(spark, make_job, "source_files", awkward_dir, tmp_path), FileIntake(spark)
+    job = run_roughly(spark, make_job, "source_files", awkward_dir, tmp_path)
+    calm = FileIntake(spark)
     log = calm.catch_up(stream_table(spark, awkward_dir, "source_files")).collect()
     assert_rows(job.read(), log)
     assert job.records.read().count() == sum(file.records_loaded for file in log)
