@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from careworth.sources.tables import SCHEMAS, read_table
 PREVIEW_ROWS = 400
 TOP_STATES = 15
 
+_FACET_CHOICES = {facet: f"{facet}_choice" for facet in FACETS}
 _MATCHED_COLUMNS = ("row_no", "facility_name", *FACETS)
 _PREVIEW_METRICS = ("experience_star", "mspb", "quality", "value_score", "focus_flag")
 
@@ -37,59 +40,82 @@ def single_view(
     return local_table(spark, [view], SCHEMAS["dashboard_views"])
 
 
-def match_views(records: DataFrame, views: DataFrame) -> DataFrame:
+def _choices(views: DataFrame) -> DataFrame:
+    """The views in the form in which they are matched, with '' for no choice."""
+    return views.fillna("").select(
+        "view_id",
+        *(F.col(facet).alias(choice) for facet, choice in _FACET_CHOICES.items()),
+        F.lower(trimmed("search_text")).alias("search"),
+    )
+
+
+def _match(records: DataFrame, choices: DataFrame) -> DataFrame:
     """Each record once for every view that shows it, with that ``view_id``.
 
     A facet matches its own value or no choice, so a record has eight keys at most under which a
     view can want it. It is joined on those, and so only meets views whose filters it passes.
     """
-    choices = {facet: f"{facet}_choice" for facet in FACETS}
-    wanted = views.fillna("").select(
-        "view_id",
-        *(F.col(facet).alias(choice) for facet, choice in choices.items()),
-        F.lower(trimmed("search_text")).alias("search"),
-    )
     keyed = records.withColumn("name", F.expr("lower(coalesce(facility_name, ''))"))
-    for facet, choice in choices.items():
+    for facet, choice in _FACET_CHOICES.items():
         keys = f"if({facet} <> '', array('', {facet}), array(''))"
         keyed = keyed.withColumn(choice, F.expr(f"explode({keys})"))
-    matched = lookup_join(keyed, wanted, list(choices.values()), spread_by="row_no")
+    matched = lookup_join(keyed, choices, list(_FACET_CHOICES.values()), spread_by="row_no")
     return matched.where("contains(name, search)").selectExpr("view_id", *records.columns)
 
 
+def _summarize_views(
+    records: DataFrame,
+    views: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    how: str = "inner",
+) -> DataFrame:
+    """Reduce each view's records to a few rows, doing so only once for views that choose alike."""
+    choices, choice = _choices(views), [*_FACET_CHOICES.values(), "search"]
+    distinct = choices.groupBy(*choice).agg(F.min("view_id").alias("view_id"))
+    summaries = summarize(_match(records, distinct)).join(distinct, "view_id").drop("view_id")
+    return lookup_join(choices, summaries, choice, how, spread_by="view_id").drop(*choice)
+
+
 def view_kpis(records: DataFrame, views: DataFrame) -> DataFrame:
     """Every view's headline figures; one that shows nothing has zero counts."""
-    figures = match_views(records, views).groupBy("view_id").agg(*kpi_figures())
-    return views.select("view_id").join(figures, "view_id", "left").fillna(0, COUNT_COLUMNS)
+
+    def figures(shown: DataFrame) -> DataFrame:
+        return shown.groupBy("view_id").agg(*kpi_figures())
+
+    return _summarize_views(records, views, figures, "left").fillna(0, COUNT_COLUMNS)
 
 
 def view_previews(records: DataFrame, views: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """Every view's first records in roster order, scored or not."""
-    first = top_per_group(match_views(records, views), ["view_id"], ["row_no"], count)
-    return first.selectExpr("view_id", POSITION, "facility_name", *FACETS, *_PREVIEW_METRICS)
 
+    def first_rows(shown: DataFrame) -> DataFrame:
+        first = top_per_group(shown, ["view_id"], ["row_no"], count)
+        return first.selectExpr("view_id", POSITION, "facility_name", *FACETS, *_PREVIEW_METRICS)
 
-def view_points(records: DataFrame, views: DataFrame) -> DataFrame:
-    """Every view's scored records as chart points, identified by their place among all records."""
-    scored = with_position(records, ["row_no"]).where(IS_SCORED)
-    return match_views(scored, views).selectExpr(
-        "view_id", f"{POSITION} AS record_position", "mspb", "quality", "facility_name"
-    )
+    return _summarize_views(records, views, first_rows)
 
 
 def view_top_states(records: DataFrame, views: DataFrame, count: int = TOP_STATES) -> DataFrame:
     """Every view's states with the best mean value; a tie goes to the state that it shows first."""
-    states = (
-        match_views(records.where(f"{IS_SCORED} AND state IS NOT NULL"), views)
-        .groupBy("view_id", "state")
-        .agg(
+
+    def best_states(shown: DataFrame) -> DataFrame:
+        states = shown.groupBy("view_id", "state").agg(
             *counts("scored"),
             exact_mean("value_score").alias("avg_value"),
             F.min("row_no").alias("first_row"),
         )
+        best = top_per_group(states, ["view_id"], [F.desc("avg_value"), "first_row"], count)
+        return best.select("view_id", POSITION, "state", "scored", "avg_value")
+
+    return _summarize_views(records.where(f"{IS_SCORED} AND state IS NOT NULL"), views, best_states)
+
+
+def view_points(records: DataFrame, views: DataFrame) -> DataFrame:
+    """Every view's scored records as chart points, identified by their place among all records."""
+    scored = with_position(records, ["row_no"]).where(IS_SCORED)
+    return _match(scored, _choices(views)).selectExpr(
+        "view_id", f"{POSITION} AS record_position", "mspb", "quality", "facility_name"
     )
-    best = top_per_group(states, ["view_id"], [F.desc("avg_value"), "first_row"], count)
-    return best.select("view_id", POSITION, "state", "scored", "avg_value")
 
 
 def _load(spark: SparkSession, data_dir: str, *metrics: str) -> tuple[DataFrame, DataFrame]:

@@ -22,6 +22,14 @@ def by_dataset(sql_for: Callable[[Dataset], str]) -> str:
     return f"CASE dataset {branches} END"
 
 
+def spread_over_cores(deliveries: DataFrame) -> DataFrame:
+    """Parsing costs far more than reading, so deal out a table that is too small to be split."""
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if 2 * deliveries.rdd.getNumPartitions() > cores:
+        return deliveries
+    return deliveries.repartition(cores, "file_id")
+
+
 def inspect_deliveries(deliveries: DataFrame) -> DataFrame:
     """Add each file's repaired ``header``, its other ``records`` and the verdict on it.
 
@@ -67,5 +75,5 @@ def check_deliveries(deliveries: DataFrame) -> DataFrame:
 @query
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered CSV file against its dataset, tolerating the known kinds of drift."""
-    deliveries = read_table(spark, data_dir, "source_files")
+    deliveries = spread_over_cores(read_table(spark, data_dir, "source_files"))
     return check_deliveries(deliveries).drop("dataset", "file_name")

@@ -14,7 +14,7 @@ from careworth.functions.csv_text import csv_fields, csv_values_at
 from careworth.functions.literals import sql_text
 from careworth.functions.text import blank_to_null, trimmed
 from careworth.operators.projection import with_columns_once
-from careworth.plans.intake.checks import by_dataset, inspect_deliveries
+from careworth.plans.intake.checks import by_dataset, inspect_deliveries, spread_over_cores
 from careworth.plans.scoring.measures import (
     is_scoring_measure,
     parse_measure_cells,
@@ -98,7 +98,8 @@ def load_scoring_measures(deliveries: DataFrame) -> DataFrame:
 
 def _read_deliveries(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> DataFrame:
     names = [dataset.name for dataset in datasets]
-    return read_table(spark, data_dir, "source_files").where(F.col("dataset").isin(names))
+    deliveries = read_table(spark, data_dir, "source_files")
+    return spread_over_cores(deliveries.where(F.col("dataset").isin(names)))
 
 
 def _store(loaded: DataFrame, deliveries: DataFrame, output_dir: str | None) -> DataFrame:

@@ -82,7 +82,7 @@ class CsvFiles:
             header[-1] += "\r"
         fields = [f"field_{place}" for place in range(len(header))]
         # Spark holds every part's header against the schema, unless names repeat and cannot be one.
-        checked = len(paths) > 1 and len({name.lower() for name in header}) == len(header)
+        checked = len({name.lower() for name in header}) == len(header)
         schema = StructType([StructField(n, StringType()) for n in (header if checked else fields)])
         scan = self.spark.read.csv(
             paths,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careworth.catalog import query
 from careworth.operators.joins import lookup_join, union_all
 from careworth.operators.staging import stage
-from careworth.plans.intake.checks import check_deliveries
+from careworth.plans.intake.checks import check_deliveries, spread_over_cores
 from careworth.plans.intake.loading import ROSTER_CELLS, load_records, set_aside
 from careworth.session import run_together
 from careworth.sources.tables import MEASURE_CELLS, stream_table, text_columns
@@ -25,7 +25,7 @@ class FileIntake(StreamingJob):
     """Keeps the tables ``records``, ``quarantine`` and ``log``, taking each file in only once.
 
     A file is known by a fingerprint of its dataset, name and content. Deliveries are compared by
-    that alone, and the text of a repeat is neither shuffled nor parsed.
+    that alone, and the text of a repeat is never parsed.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
@@ -37,7 +37,8 @@ class FileIntake(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = self._arrivals(batch, batch_id)
         first_deliveries = arrivals.where("is_new").drop("is_new")
-        files = stage(lookup_join(batch, first_deliveries, ["file_id"], spread_by="file_id"))
+        texts = spread_over_cores(batch)
+        files = stage(lookup_join(texts, first_deliveries, ["file_id"], spread_by="file_id"))
         entries = union_all([check_deliveries(files), arrivals.where("NOT is_new")])
         run_together(
             self.spark,
