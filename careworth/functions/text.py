@@ -32,8 +32,10 @@ _LABEL = sql_text(rf"(?U)\A\s*+(?:{'|'.join(map(re.escape, MISSING_LABELS))})\s*
 _NUMBER = sql_text(r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z")
 _SHORT_DECIMAL = sql_text(r"\A-?+[0-9]{1,18}+(?:\.[0-9]*+)?+\z")
 _DIGITS = sql_text(r"\A[0-9]++\z")
-_MONTH_FIRST_DATE = sql_text(r"\A([0-9]{2})([/-])([0-9]{2})\2([0-9]{4})\z")
-_ISO_DATE = sql_text(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+_MONTH_FIRST_DATE = sql_text(r"([0-9]{2})([/-])([0-9]{2})\2([0-9]{4})")
+_ANY_DATE = sql_text(
+    r"(?U)\A\s*+(?!.*0000)(?:[0-9]{2}([/-])[0-9]{2}\1[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})\s*+\z"
+)
 
 
 def _stripped(column: str) -> str:
@@ -107,6 +109,6 @@ def number(column: str) -> Column:
 
 
 def calendar_date(column: str) -> Column:
-    """A cleaned cell in the form MM/DD/YYYY, MM-DD-YYYY or YYYY-MM-DD as a date, or null."""
-    year_first = f"regexp_replace({column}, {_MONTH_FIRST_DATE}, '$4-$1-$3')"
-    return F.expr(f"try_cast(regexp_substr({year_first}, {_ISO_DATE}) AS DATE)")
+    """The cell as a date, if it is a real one in the form MM/DD/YYYY, MM-DD-YYYY or YYYY-MM-DD."""
+    year_first = f"regexp_replace({_stripped(column)}, {_MONTH_FIRST_DATE}, '$4-$1-$3')"
+    return F.expr(f"if({column} RLIKE {_ANY_DATE}, try_cast({year_first} AS DATE), NULL)")

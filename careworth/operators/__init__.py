@@ -1,5 +1,6 @@
 """DataFrame operators that know nothing about hospitals.
 
 Each assumes that a single key may hold a large share of the rows, and keeps such a key from
-landing in one task.
+landing in one task. Column names must be plain SQL identifiers, and those that start with an
+underscore are reserved for the operators' own use.
 """

@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 from careworth.catalog import query
 from careworth.functions.literals import sql_double
 from careworth.functions.text import calendar_date, number
-from careworth.plans.scoring.master import hospital_metrics, score_hospitals
-from careworth.plans.scoring.measures import (
-    RATIO_COLUMNS,
-    infection_details,
-    scoring_rows,
-    with_clean_period,
-)
+from careworth.plans.scoring.master import derive_metrics, join_per_facility, score_hospitals
+from careworth.plans.scoring.measures import RATIO_COLUMNS, facility_figures, infection_details
+from careworth.plans.scoring.roster import list_hospitals
 from careworth.rules import COMPONENTS
-from careworth.sources.datasets import INFECTION, INFECTION_KINDS, READMISSION, SURVEY
+from careworth.sources.datasets import (
+    INFECTION,
+    INFECTION_KINDS,
+    MEASURE_DATASETS,
+    READMISSION,
+    ROSTER,
+    SURVEY,
+)
 from careworth.sources.tables import Sources, read_sources
 
 _DATASETS = dict(zip(COMPONENTS, (SURVEY, READMISSION, INFECTION)))
@@ -50,20 +53,19 @@ def gather_evidence(sources: Sources) -> DataFrame:
     For infections the cases are the expected infections that a single ratio of the same precision
     as the hospital's mean ratio would have.
     """
-    metrics = hospital_metrics(sources)
-    for name, dataset in _DATASETS.items():
-        details = [F.max(F.unix_date(calendar_date("end_date"))).alias(f"{name}_day")]
-        if dataset is READMISSION:
-            details.append(F.avg(number("denominator")).alias("read_n_cases"))
-        reported = scoring_rows(sources[dataset], dataset).where("score IS NOT NULL")
-        per_facility = with_clean_period(reported).groupBy("facility_id").agg(*details)
-        metrics = metrics.join(per_facility.hint("merge"), "facility_id", "left")
+    last_day = F.max(F.when(F.isnotnull("score"), F.unix_date(calendar_date("end_date"))))
+    extras = {dataset: [last_day.alias(f"{name}_day")] for name, dataset in _DATASETS.items()}
+    extras[READMISSION].append(F.avg(number("denominator")).alias("read_n_cases"))
+    figures = join_per_facility(
+        list_hospitals(sources[ROSTER]),
+        *(facility_figures(sources[d], d, extras=extras.get(d, ())) for d in MEASURE_DATASETS),
+        infection_details(sources[INFECTION], "expected"),
+    )
     inverse_counts = " + ".join(
         f"nvl2({ratio}, try_divide(1, expected_{kind}), 0)"
         for ratio, kind in zip(RATIO_COLUMNS, INFECTION_KINDS)
     )
-    expected = infection_details(sources[INFECTION], "expected")
-    metrics = metrics.join(expected.hint("merge"), "facility_id", "left").selectExpr(
+    metrics = derive_metrics(figures).selectExpr(
         "*",
         "completed_surveys AS exp_n_cases",
         f"try_divide(pow(hai_sir_count, 2), {inverse_counts}) AS hai_n_cases",

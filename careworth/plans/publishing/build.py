@@ -17,6 +17,7 @@ from careworth.plans.scoring.master import hospital_metrics, score_hospitals
 from careworth.plans.scoring.summary import reporting_periods, summarize_run
 from careworth.rules import DEFAULT_RULES, ScoringRules
 from careworth.session import run_together
+from careworth.sources.csv_files import RFC_4180
 from careworth.sources.sinks import replace_table
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,7 @@ def measure_outputs(spark: SparkSession, output_dir: str, names: Iterable[str])
     def measure(name: str) -> DataFrame:
         path = f"{output_dir}/{name}"
         if name.startswith("csv/"):
-            stored = spark.read.csv(path, header=True, escape='"', lineSep="\n", multiLine=True)
+            stored = spark.read.csv(path, multiLine=True, **RFC_4180)
         else:
             stored = spark.read.parquet(path).drop(POSITION)
         (score,) = (c for c in stored.columns if c.lower() in ("value_score", "avg_value"))

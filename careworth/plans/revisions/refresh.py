@@ -27,6 +27,7 @@ from careworth.plans.scoring.master import (
     attach_figures,
     derive_metrics,
     hospital_metrics,
+    join_per_facility,
     score_hospitals,
 )
 from careworth.plans.scoring.measures import with_experience_star, with_infection_average
@@ -67,15 +68,11 @@ def merge_and_revise(
         .where(IS_OPEN)
         .withColumn("row_no", F.expr("struct(row_no IS NULL, coalesce(row_no, revision_id))"))
     )
-    revisions = with_padded_id(measures.winners.read(), id_width)
-    figures = _beside_revisions(attach_figures(hospitals, sources, id_width), revisions)
+    revised = latest_figures(with_padded_id(measures.winners.read(), id_width))
+    figures = join_per_facility(attach_figures(hospitals, sources, id_width), revised)
     return derive_metrics(with_revised_figures(figures))
 
 
-def _beside_revisions(figures: DataFrame, revisions: DataFrame) -> DataFrame:
-    return figures.join(latest_figures(revisions).hint("merge"), "facility_id", "left")
-
-
 def _publish_with_dashboard(
     spark: SparkSession, scorecard: Scorecard, periods: Mapping[str, str], output_dir: str
 ) -> Build:
@@ -111,7 +108,8 @@ def compare_flags(sources: Sources, roster_feed: DataFrame, measure_feed: DataFr
     winners = latest_per_key(valid_roster_revisions(roster_feed), ["facility_id"], VERSION)
     hospitals = revise_roster(list_hospitals(sources[ROSTER]), winners)
     figures = attach_figures(hospitals.select("facility_id", "outcome"), sources)
-    figures = stage(_beside_revisions(figures, valid_measure_revisions(measure_feed)))
+    revised = latest_figures(valid_measure_revisions(measure_feed))
+    figures = stage(join_per_facility(figures, revised))
 
     def scored(side: str, rows: DataFrame) -> DataFrame:
         metrics = with_infection_average(with_experience_star(rows))

@@ -77,20 +77,24 @@ SCALE_EXTREMES = {
 SCORE_INPUTS = ("mspb", "experience_star", "readmission_rate", "hai_sir_avg")
 
 
-def attach_figures(
-    hospitals: DataFrame, sources: Sources, id_width: int | None = None
-) -> DataFrame:
-    """Give the hospitals their figures from each measure dataset among the sources.
+def join_per_facility(hospitals: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Give the hospitals their rows of tables that have one row per facility, or nulls.
 
-    All sides come out of an aggregate on ``facility_id``, so a merge join adds no shuffle.
+    All sides come out of a reduction by ``facility_id``, so a merge join adds no shuffle.
     """
-    for dataset in MEASURE_DATASETS:
-        if dataset in sources:
-            figures = facility_figures(sources[dataset], dataset, id_width)
-            hospitals = hospitals.join(figures.hint("merge"), "facility_id", "left")
+    for table in tables:
+        hospitals = hospitals.join(table.hint("merge"), "facility_id", "left")
     return hospitals
 
 
+def attach_figures(
+    hospitals: DataFrame, sources: Sources, id_width: int | None = None
+) -> DataFrame:
+    """Give the hospitals their figures from each measure dataset among the sources."""
+    tables = [facility_figures(sources[d], d, id_width) for d in MEASURE_DATASETS if d in sources]
+    return join_per_facility(hospitals, *tables)
+
+
 def derive_metrics(figures: DataFrame) -> DataFrame:
     """Add what follows from a hospital's own row: its metrics, region and stand-in for size."""
     return with_infection_average(with_experience_star(figures)).withColumns(

@@ -6,6 +6,7 @@ chain that files a third of a dataset under one number adds one row per task to
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -125,11 +126,16 @@ def all_measure_rows(sources: Sources) -> DataFrame:
     return parse_measure_cells(rows).withColumns(spellings)
 
 
-def facility_figures(raw: DataFrame, dataset: Dataset, id_width: int | None = None) -> DataFrame:
-    """One row per facility with the figures that scoring takes from one dataset."""
+def facility_figures(
+    raw: DataFrame, dataset: Dataset, id_width: int | None = None, extras: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per facility with the figures that scoring takes from one dataset.
+
+    ``extras`` are further aggregates of the scoring rows, to be had from the same pass.
+    """
     rows = scoring_rows(raw, dataset, id_width).where("facility_id IS NOT NULL")
     figures = [each.aggregate(name) for name, each in FIGURES.items() if each.dataset is dataset]
-    return rows.groupBy("facility_id").agg(*figures)
+    return rows.groupBy("facility_id").agg(*figures, *extras)
 
 
 def infection_details(raw: DataFrame, *details: str) -> DataFrame:

@@ -18,6 +18,10 @@ from careworth.sources.csv_records import stitch_records
 from careworth.sources.file_order import number_in_file_order
 from careworth.sources.storage import StoredFile, list_files
 
+# Spark's options for headed CSV with doubled quotes. By default it takes a backslash for an escape,
+# and drops a NUL character inside quotes as an escape of that escape.
+RFC_4180 = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+
 
 class LayoutError(ValueError):
     """A file does not have the columns that a job needs."""
@@ -63,47 +67,46 @@ class CsvFiles:
         spans lines, and else as lines that are then stitched together.
         """
         keep = F.lit(True) if keep is None else keep
-        paths = [file.path for file in self.files]
         split_size = byte_setting(self.spark, "spark.sql.files.maxPartitionBytes")
-        whole_files = all(file.size <= split_size for file in self.files)
-        if not whole_files:
-            lines = self.spark.read.text(paths, lineSep="\n")
-            if not lines.where(csv_is_unfinished("value")).isEmpty():
-                records = stitch_records(number_in_file_order(lines))
-                if records is not None:
-                    return self._split_records(records, places, keep)
-                whole_files = True
-        return number_in_file_order(self._scan(paths, places, whole_files).where(keep))
-
-    def _scan(self, paths: list[str], places: Mapping[str, int], whole_files: bool) -> DataFrame:
-        """Spark's reader, told that lines end in LF, so that it leaves a quoted CRLF as it is."""
-        header, ends_in_crlf = self.header, self.header_line.endswith("\r")
+        if all(file.size <= split_size for file in self.files):
+            return self._scan(places, keep, whole_files=True)
+        lines = self.spark.read.text([file.path for file in self.files], lineSep="\n")
+        if lines.where(csv_is_unfinished("value")).isEmpty():
+            return self._scan(places, keep, whole_files=False)
+        records = stitch_records(number_in_file_order(lines))
+        if records is None:
+            return self._scan(places, keep, whole_files=True)
+        return self._split_records(records, places, keep)
+
+    def _scan(self, places: Mapping[str, int], keep: Column, whole_files: bool) -> DataFrame:
+        """Read with Spark's CSV source.
+
+        It is told that lines end in LF, or it would rewrite a quoted CRLF. In a CRLF file the CR
+        then stays on each record's last unquoted field, and is taken off here.
+        """
+        names, ends_in_crlf = self.header, self.header_line.endswith("\r")
         if ends_in_crlf and not self.header_line.endswith('"\r'):
-            header[-1] += "\r"
-        fields = [f"field_{place}" for place in range(len(header))]
-        # Spark holds every part's header against the schema, unless names repeat and cannot be one.
-        checked = len({name.lower() for name in header}) == len(header)
-        schema = StructType([StructField(n, StringType()) for n in (header if checked else fields)])
+            names[-1] += "\r"
+        fields = [f"field_{place}" for place in range(len(names))]
+        # Spark checks every part's header against the schema, but a schema cannot repeat a name.
+        checked = len({name.lower() for name in names}) == len(names)
         scan = self.spark.read.csv(
-            paths,
-            schema,
-            header=True,
+            [file.path for file in self.files],
+            StructType([StructField(n, StringType()) for n in (names if checked else fields)]),
             enforceSchema=not checked,
-            escape='"',
-            lineSep="\n",
             multiLine=whole_files,
+            **RFC_4180,
         ).toDF(*fields)
-        cell = "{}"
         if ends_in_crlf:
             scan = scan.where(r"field_0 IS DISTINCT FROM '\r'")
-            cell = r"nullif(regexp_replace({}, '\r\\z', ''), '')"
-        return scan.selectExpr(
-            *(f"{cell.format(fields[place])} AS {name}" for name, place in places.items())
-        )
+            fields = [rf"nullif(regexp_replace({field}, '\r\\z', ''), '')" for field in fields]
+        cells = scan.selectExpr(*(f"{fields[place]} AS {name}" for name, place in places.items()))
+        return number_in_file_order(cells.where(keep))
 
     def _split_records(
         self, records: DataFrame, places: Mapping[str, int], keep: Column
     ) -> DataFrame:
+        """Read from stitched records, among which each part's header still stands."""
         is_header = F.col("record") == self.header_line.removesuffix("\r")
         if records.where(is_header).count() < len(self.files):
             raise LayoutError(f"Not all parts beside {self.files[0].path} have its header")

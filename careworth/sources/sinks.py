@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from careworth.sources.csv_files import RFC_4180
 from careworth.sources.storage import exists, holds_only_parts
 
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -46,12 +47,7 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
 def replace_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     """Write the columns of ``headers`` as RFC 4180 CSV: text as it is, null as an empty field."""
     _replacing(_under_headers(rows, headers), path).csv(
-        path,
-        header=True,
-        escape='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **RFC_4180
     )
 
 

@@ -1,12 +1,15 @@
 """Reading CSV files by header and in order, whole or in splits."""
 
 import csv
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from careworth.operators.staging import local_table
 from careworth.session import settings_applied
 from careworth.sources.csv_files import CsvFiles
+from careworth.sources.sinks import replace_csv
 
 HEADER = ["", "Name", "Note"]
 PLACES = {"id": 0, "name": 1, "note": 2}
@@ -84,6 +87,18 @@ def test_ragged_records_stray_quotes_and_mixed_endings(spark, tmp_path, split_si
     assert read(spark, tmp_path / "odd.csv") == expected
 
 
+@pytest.mark.parametrize("split", ["128m", "20k"], ids=["whole", "in splits"])
+def test_any_text_survives_being_written_and_read(spark, tmp_path, split):
+    draw, signs = random.Random(0), ' ,""\\\n\r\t#a\0\N{BYTE ORDER MARK}\N{HOSPITAL}'
+    texts = ["".join(draw.choices(signs, k=draw.randrange(6))) or None for _ in range(20_000)]
+    records = [texts[start : start + 4] for start in range(0, len(texts), 4)]
+    table = local_table(spark, records, "a STRING, b STRING, c STRING, d STRING")
+    replace_csv(table.coalesce(2), f"{tmp_path}/out", {name: name for name in table.columns})
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        assert read(spark, tmp_path / "out", dict(a=0, b=1, c=2, d=3)) == records
+        assert read(spark, tmp_path / "out", dict(b=1, d=3)) == [row[1::2] for row in records]
+
+
 def test_an_absent_file_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         CsvFiles.open(spark, f"{tmp_path}/nowhere.csv")

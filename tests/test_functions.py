@@ -72,7 +72,7 @@ def test_numbers(spark):
 
 
 def test_dates_take_three_exact_forms(spark):
-    dates = dict.fromkeys(["02/29/2024", "02-29-2024", "2024-02-29"], date(2024, 2, 29))
+    dates = dict.fromkeys(["02/29/2024", " 02-29-2024", "2024-02-29\t"], date(2024, 2, 29))
     others = ["02/29/2023", "2/1/2024", "02/01-2024", "2024/02/01", "2024-02-01T00", "01/01/0000"]
     check(spark, text.calendar_date("x"), dates | dict.fromkeys([*others, "44562", None]))
 
