@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careworth.catalog import query
 from careworth.functions.text import clean_id
 from careworth.operators.joins import lookup_join, union_all
-from careworth.plans.scoring.measures import all_scoring_rows
+from careworth.plans.scoring.measures import scoring_rows
 from careworth.plans.scoring.roster import DESCRIPTIVE_COLUMNS, parse_roster_cells
 from careworth.session import new_folder
 from careworth.sources.datasets import ROSTER
@@ -46,7 +46,7 @@ def map_id_spellings(sources: Sources) -> DataFrame:
 def find_orphans(sources: Sources) -> DataFrame:
     """Scoring rows whose ID is not on the roster, with the one hospital that differs by zeros."""
     reporting = (
-        all_scoring_rows(sources)
+        scoring_rows(sources)
         .where("facility_id IS NOT NULL")
         .groupBy("dataset", "facility_id")
         .agg(F.count("*").alias("row_count"), F.count("score").alias("numeric_rows"))

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from careworth.catalog import query
 from careworth.functions.text import calendar_date
 from careworth.operators.counting import with_distinct_count
-from careworth.plans.scoring.measures import all_measure_rows, all_scoring_rows
+from careworth.plans.scoring.measures import all_measure_rows, scoring_rows
 from careworth.sources.datasets import MEASURE_DATASETS, SURVEY
 from careworth.sources.tables import read_sources
 
 
-def find_conflicts(scoring_rows: DataFrame) -> DataFrame:
-    """Facilities with several rows for one measure, their range and the value that is scored."""
+def find_conflicts(rows: DataFrame) -> DataFrame:
+    """Facilities with several scoring rows for a measure, their range and the value used."""
     used = f"if(dataset = '{SURVEY.name}', min_by(score, row_no), avg(score))"
     return (
-        scoring_rows.where("facility_id IS NOT NULL")
+        rows.where("facility_id IS NOT NULL")
         .groupBy("dataset", "facility_id", "measure_id")
         .agg(
             F.expr("count(*) AS row_count"),
@@ -31,9 +31,9 @@ def find_conflicts(scoring_rows: DataFrame) -> DataFrame:
     )
 
 
-def list_periods(scoring_rows: DataFrame) -> DataFrame:
-    """The rows and facilities of each reporting period, whichever way its dates are spelled."""
-    periods = scoring_rows.select(
+def list_periods(rows: DataFrame) -> DataFrame:
+    """The scoring rows and facilities of each reporting period, however its dates are spelled."""
+    periods = rows.select(
         "dataset",
         calendar_date("start_date").alias("period_start"),
         calendar_date("end_date").alias("period_end"),
@@ -69,13 +69,13 @@ def profile_measures(measure_rows: DataFrame) -> DataFrame:
 @query
 def measure_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities that report a scoring measure more than once, and how far the reports differ."""
-    return find_conflicts(all_scoring_rows(read_sources(spark, data_dir, MEASURE_DATASETS)))
+    return find_conflicts(scoring_rows(read_sources(spark, data_dir, MEASURE_DATASETS)))
 
 
 @query
 def reporting_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reporting period that is mixed into the scores, beyond the one that a run reports."""
-    return list_periods(all_scoring_rows(read_sources(spark, data_dir, MEASURE_DATASETS)))
+    return list_periods(scoring_rows(read_sources(spark, data_dir, MEASURE_DATASETS)))
 
 
 @query

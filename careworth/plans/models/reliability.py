@@ -18,23 +18,28 @@ from itertools import combinations, combinations_with_replacement
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from careworth.catalog import query
 from careworth.functions.literals import sql_double
 from careworth.functions.text import calendar_date, number
 from careworth.plans.scoring.master import derive_metrics, join_per_facility, score_hospitals
-from careworth.plans.scoring.measures import RATIO_COLUMNS, facility_figures, infection_details
+from careworth.plans.scoring.measures import (
+    NUMERIC_FIGURES,
+    RATIO_COLUMNS,
+    facility_figures,
+    infection_details,
+)
 from careworth.plans.scoring.roster import list_hospitals
 from careworth.rules import COMPONENTS
 from careworth.sources.datasets import (
     INFECTION,
     INFECTION_KINDS,
-    MEASURE_DATASETS,
     READMISSION,
     ROSTER,
     SURVEY,
+    Dataset,
 )
 from careworth.sources.tables import Sources, read_sources
 
@@ -47,18 +52,23 @@ _SMALLEST_EIGENVALUE = 0.05
 _OLDEST_YEARS = 50
 
 
+def _reported_in(dataset: Dataset) -> Column:
+    return F.expr(f"dataset = '{dataset.name}' AND score IS NOT NULL")
+
+
 def gather_evidence(sources: Sources) -> DataFrame:
     """Each hospital's components, with the ``_cases`` behind each and the ``_day`` its period ends.
 
     For infections the cases are the expected infections that a single ratio of the same precision
     as the hospital's mean ratio would have.
     """
-    last_day = F.max(F.when(F.isnotnull("score"), F.unix_date(calendar_date("end_date"))))
-    extras = {dataset: [last_day.alias(f"{name}_day")] for name, dataset in _DATASETS.items()}
-    extras[READMISSION].append(F.avg(number("denominator")).alias("read_n_cases"))
+    day = F.unix_date(calendar_date("end_date"))
+    extras = [F.avg(F.when(_reported_in(READMISSION), number("denominator"))).alias("read_n_cases")]
+    for name, dataset in _DATASETS.items():
+        extras.append(F.max(F.when(_reported_in(dataset), day)).alias(f"{name}_day"))
     figures = join_per_facility(
         list_hospitals(sources[ROSTER]),
-        *(facility_figures(sources[d], d, extras=extras.get(d, ())) for d in MEASURE_DATASETS),
+        facility_figures(sources, NUMERIC_FIGURES, extras=extras),
         infection_details(sources[INFECTION], "expected"),
     )
     inverse_counts = " + ".join(

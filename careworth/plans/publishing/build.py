@@ -54,11 +54,13 @@ def publish_build(
     """Write a scorecard's nine outputs, and ``run_summary`` after them.
 
     A scorecard is staged when it is made, so bad input has failed before any output is touched.
+    The summary is emptied first: while it has no row, the outputs may be of different builds.
     """
-    outputs = scorecard.everything()
-    publish(spark, outputs, output_dir)
+    outputs, summary_path = scorecard.everything(), f"{output_dir}/run_summary"
     summary = summarize_run(periods, scorecard.hospitals)
-    (stored,) = replace_table(summary, f"{output_dir}/run_summary").collect()
+    replace_table(summary.where("false"), summary_path)
+    publish(spark, outputs, output_dir)
+    (stored,) = replace_table(summary, summary_path).collect()
     log.info("Published %s: %s", output_dir, stored.asDict())
     return Build(list(outputs), stored)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def revise_measure_rows(file_rows: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def latest_figures(
-    revisions: DataFrame, by: Sequence[str] = ("facility_id",), names: Iterable[str] = FIGURES
+    revisions: DataFrame, by: Sequence[str] = ("facility_id",), names: Collection[str] = FIGURES
 ) -> DataFrame:
     """Per facility with a revision, a struct ``revised`` with its newest value of each figure.
 

@@ -30,7 +30,12 @@ from careworth.plans.scoring.master import (
     join_per_facility,
     score_hospitals,
 )
-from careworth.plans.scoring.measures import with_experience_star, with_infection_average
+from careworth.plans.scoring.measures import (
+    NUMERIC_FIGURES,
+    facility_figures,
+    with_experience_star,
+    with_infection_average,
+)
 from careworth.plans.scoring.roster import list_hospitals, with_padded_id
 from careworth.plans.scoring.summary import reporting_periods
 from careworth.rules import DEFAULT_RULES, NOT_FLAGGED, ScoringRules
@@ -107,9 +112,13 @@ def compare_flags(sources: Sources, roster_feed: DataFrame, measure_feed: DataFr
     """
     winners = latest_per_key(valid_roster_revisions(roster_feed), ["facility_id"], VERSION)
     hospitals = revise_roster(list_hospitals(sources[ROSTER]), winners)
-    figures = attach_figures(hospitals.select("facility_id", "outcome"), sources)
-    revised = latest_figures(valid_measure_revisions(measure_feed))
-    figures = stage(join_per_facility(figures, revised))
+    figures = stage(
+        join_per_facility(
+            hospitals.select("facility_id", "outcome"),
+            facility_figures(sources, NUMERIC_FIGURES),
+            latest_figures(valid_measure_revisions(measure_feed), names=NUMERIC_FIGURES),
+        )
+    )
 
     def scored(side: str, rows: DataFrame) -> DataFrame:
         metrics = with_infection_average(with_experience_star(rows))

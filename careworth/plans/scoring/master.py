@@ -26,6 +26,8 @@ from careworth.operators.joins import lookup_join
 from careworth.operators.quantiles import exact_quantiles, quantiles_by_group
 from careworth.operators.staging import stage_measured
 from careworth.plans.scoring.measures import (
+    FIGURES,
+    NUMERIC_FIGURES,
     facility_figures,
     with_experience_star,
     with_infection_average,
@@ -39,7 +41,7 @@ from careworth.rules import (
     TOP_STAR,
     ScoringRules,
 )
-from careworth.sources.datasets import MEASURE_DATASETS, ROSTER
+from careworth.sources.datasets import ROSTER
 from careworth.sources.tables import Sources, read_sources
 
 MASTER_COLUMNS = (
@@ -90,8 +92,13 @@ def join_per_facility(hospitals: DataFrame, *tables: DataFrame) -> DataFrame:
 def attach_figures(
     hospitals: DataFrame, sources: Sources, id_width: int | None = None
 ) -> DataFrame:
-    """Give the hospitals their figures from each measure dataset among the sources."""
-    tables = [facility_figures(sources[d], d, id_width) for d in MEASURE_DATASETS if d in sources]
+    """Give the hospitals all their ``FIGURES``.
+
+    Text is reduced apart, because it would turn the hash aggregate of the numbers into a sort.
+    Spark drops that second join wherever nothing reads its column.
+    """
+    texts = [name for name in FIGURES if name not in NUMERIC_FIGURES]
+    tables = [facility_figures(sources, names, id_width) for names in (NUMERIC_FIGURES, texts)]
     return join_per_facility(hospitals, *tables)
 
 

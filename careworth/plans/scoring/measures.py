@@ -1,7 +1,8 @@
 """Reduce the four long measure files to one row of figures per facility.
 
-Every reduction is one filtered scan and one aggregate. Tasks combine their own rows first, so a
-chain that files a third of a dataset under one number adds one row per task to the shuffle.
+However many figures are wanted, it takes one filtered scan of each file and one aggregate. Tasks
+combine their own rows first, so a chain that files a third of a dataset under one number adds one
+row per task to the shuffle.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from careworth.sources.datasets import (
     SURVEY,
     Dataset,
 )
-from careworth.sources.tables import Sources, read_table
+from careworth.sources.tables import Sources, read_sources
 
 
 @dataclass(frozen=True)
@@ -71,6 +72,7 @@ FIGURES = {
     ),
     **{measure.lower(): Figure(INFECTION, measure) for measure in INFECTION_RATIOS},
 }
+NUMERIC_FIGURES = tuple(name for name in FIGURES if name != "readmission_vs_national")
 RATIO_COLUMNS = tuple(name for name, figure in FIGURES.items() if figure.dataset is INFECTION)
 
 
@@ -106,17 +108,17 @@ def is_scoring_measure(dataset: Dataset) -> Column:
     return F.expr(f"contains(measure_id, {sql_text(measure)})") & (trimmed("measure_id") == measure)
 
 
-def scoring_rows(raw: DataFrame, dataset: Dataset, id_width: int | None = None) -> DataFrame:
-    """The parsed rows of a dataset's scoring measures, with or without an ID or a figure."""
-    rows = aligned_rows(raw.where(is_scoring_measure(dataset)), dataset)
-    if dataset.trims_measure_id:
-        rows = rows.withColumn("measure_id", F.lit(dataset.measures[0]))
-    return parse_measure_cells(rows, id_width)
+def scoring_rows(sources: Sources, id_width: int | None = None) -> DataFrame:
+    """The parsed rows of the sources' scoring measures, with or without an ID or a figure."""
 
+    def of_dataset(dataset: Dataset) -> DataFrame:
+        rows = aligned_rows(sources[dataset].where(is_scoring_measure(dataset)), dataset)
+        if dataset.trims_measure_id:
+            return rows.withColumn("measure_id", F.lit(dataset.measures[0]))
+        return rows
 
-def all_scoring_rows(sources: Sources) -> DataFrame:
-    """The scoring rows of all four measure datasets."""
-    return union_all(scoring_rows(sources[dataset], dataset) for dataset in MEASURE_DATASETS)
+    rows = union_all(of_dataset(dataset) for dataset in MEASURE_DATASETS if dataset in sources)
+    return parse_measure_cells(rows, id_width)
 
 
 def all_measure_rows(sources: Sources) -> DataFrame:
@@ -127,14 +129,18 @@ def all_measure_rows(sources: Sources) -> DataFrame:
 
 
 def facility_figures(
-    raw: DataFrame, dataset: Dataset, id_width: int | None = None, extras: Sequence[Column] = ()
+    sources: Sources,
+    names: Sequence[str],
+    id_width: int | None = None,
+    extras: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per facility with the figures that scoring takes from one dataset.
+    """The named ``FIGURES`` of each facility that has a scoring row in one of their datasets.
 
-    ``extras`` are further aggregates of the scoring rows, to be had from the same pass.
+    ``extras`` are further aggregates of those rows, to be had from the same pass.
     """
-    rows = scoring_rows(raw, dataset, id_width).where("facility_id IS NOT NULL")
-    figures = [each.aggregate(name) for name, each in FIGURES.items() if each.dataset is dataset]
+    needed = {FIGURES[name].dataset: sources[FIGURES[name].dataset] for name in names}
+    rows = scoring_rows(needed, id_width).where("facility_id IS NOT NULL")
+    figures = [FIGURES[name].aggregate(name) for name in names]
     return rows.groupBy("facility_id").agg(*figures, *extras)
 
 
@@ -171,7 +177,8 @@ def with_infection_average(figures: DataFrame) -> DataFrame:
 
 
 def _load_figures(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    return facility_figures(read_table(spark, data_dir, dataset.table), dataset)
+    names = [name for name, figure in FIGURES.items() if figure.dataset is dataset]
+    return facility_figures(read_sources(spark, data_dir, [dataset]), names)
 
 
 @query

@@ -15,7 +15,7 @@ from careworth.plans.scoring.master import (
     load_master,
     score_hospitals,
 )
-from careworth.plans.scoring.measures import all_scoring_rows, first_value, with_clean_period
+from careworth.plans.scoring.measures import first_value, scoring_rows, with_clean_period
 from careworth.session import run_together
 from careworth.sources.datasets import INFECTION, READMISSION, SPENDING, SURVEY
 from careworth.sources.tables import Sources, read_sources
@@ -32,7 +32,7 @@ _PERIOD_COLUMNS = {
 def reporting_periods(sources: Sources) -> dict[str, str]:
     """Each dataset's ``<start> to <end>``: the first of each among its scoring rows, as text."""
     spellings = (
-        all_scoring_rows(sources)
+        scoring_rows(sources)
         .groupBy("dataset", "start_date", "end_date")
         .agg(F.min("row_no").alias("row_no"))
     )

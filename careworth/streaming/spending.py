@@ -13,8 +13,8 @@ from careworth.operators.joins import lookup_join
 from careworth.operators.staging import stage
 from careworth.plans.revisions.applying import latest_figures, with_revised_figures
 from careworth.plans.revisions.feeds import valid_measure_revisions
-from careworth.plans.scoring.master import attach_figures, is_high_spend
-from careworth.plans.scoring.measures import FIGURES, with_experience_star
+from careworth.plans.scoring.master import is_high_spend, join_per_facility
+from careworth.plans.scoring.measures import FIGURES, facility_figures, with_experience_star
 from careworth.plans.scoring.roster import list_hospitals, load_hospitals
 from careworth.rules import DEFAULT_RULES, ScoringRules
 from careworth.sources.datasets import ROSTER, SPENDING, SPENDING_RATIO, SURVEY
@@ -28,7 +28,7 @@ _WEEKLY = """week_start DATE, state STRING, revisions BIGINT, total_mspb DOUBLE,
              above_limit BIGINT, batch BIGINT"""
 _WATCHLIST = """facility_id STRING, standing STRING, mspb DOUBLE, experience_star DOUBLE,
                 batch BIGINT"""
-_WATCHED_FIGURES = ("mspb", "overall_star", "recommend_star")
+_WATCHED = ("mspb", "overall_star", "recommend_star")
 
 
 class WeeklySpending(StreamingJob):
@@ -115,16 +115,17 @@ class HighSpendWatchlist(StreamingJob):
 
     def start_from(self, sources: Sources) -> Self:
         """Fix the starting figures and list before the first start. Later calls change nothing."""
-        hospitals = with_experience_star(attach_figures(list_hospitals(sources[ROSTER]), sources))
+        listed, watched = list_hospitals(sources[ROSTER]), facility_figures(sources, _WATCHED)
+        hospitals = with_experience_star(join_per_facility(listed, watched))
         was_listed = is_high_spend(self._rules).alias("was_listed")
-        figures = hospitals.select("facility_id", *_WATCHED_FIGURES, was_listed)
+        figures = hospitals.select("facility_id", *_WATCHED, was_listed)
         self._update(write_once(figures, self._figures_path).where("was_listed"), batch_id=-1)
         return self
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        measures = sql_texts(FIGURES[name].measure for name in _WATCHED_FIGURES)
+        measures = sql_texts(FIGURES[name].measure for name in _WATCHED)
         watched = valid_measure_revisions(stream).where(f"measure_id IN ({measures})")
-        return latest_figures(watched, names=_WATCHED_FIGURES)
+        return latest_figures(watched, names=_WATCHED)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         figures = self.spark.read.parquet(self._figures_path)

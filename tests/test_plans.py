@@ -34,10 +34,10 @@ def test_measure_filters_and_pruning_reach_the_scan(spark, nine_dir):
     assert "StringContains(measure_id,MSPB-1)" in explain(spending_by_hospital(spark, nine_dir))
 
 
-def test_each_source_is_reduced_and_shuffled_exactly_once(spark, nine_dir):
+def test_rows_are_reduced_before_a_shuffle_and_the_joins_add_none(spark, nine_dir):
     plan = explain(hospital_metrics(read_sources(spark, nine_dir)), "simple")
     below_shuffles = re.findall(r"Exchange .*\n(.*)", plan)
-    assert len(below_shuffles) == plan.count("FileScan") == 5
+    assert len(below_shuffles) == 3
     assert all("partial" in step.lower() for step in below_shuffles)
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,6 @@ from careworth.plans.publishing.downloads import read_downloads
 from careworth.plans.publishing.outputs import MASTER_CSV, publish_bi_extract
 from careworth.plans.scoring.measures import facility_figures
 from careworth.sources.csv_files import LayoutError
-from careworth.sources.datasets import SPENDING
 from careworth.sources.sinks import replace_table
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.nine_hospitals import write_downloads
@@ -93,6 +93,14 @@ def test_a_missing_column_fails_before_any_write(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_build_that_stops_midway_leaves_no_summary(spark, built, tmp_path):
+    output = shutil.copytree(built[0], tmp_path / "out")
+    (output / "extract/focus_list/notes.txt").write_text("in the way")
+    with pytest.raises(FileExistsError):
+        build_scorecard(spark, write_downloads(tmp_path / "in"), str(output))
+    assert spark.read.parquet(f"{output}/run_summary").isEmpty()
+
+
 @pytest.mark.parametrize("other_file", ["table", "table/notes.txt"])
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path, other_file):
     (tmp_path / other_file).parent.mkdir(exist_ok=True)
@@ -105,7 +113,7 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path, other_file):
 def test_a_spending_file_without_measures_or_dates_counts_whole(spark, tmp_path):
     absent = ("spending.measure_id", "spending.start_date", "spending.end_date", "roster.phone")
     sources = read_downloads(spark, write_downloads(tmp_path, without=absent))
-    spending = dict(facility_figures(sources[SPENDING], SPENDING).collect())
+    spending = dict(facility_figures(sources, ["mspb"]).collect())
     assert spending["380004"] == pytest.approx((0.80 + 9.99) / 2)
 
 

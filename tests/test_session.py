@@ -4,13 +4,24 @@ from types import SimpleNamespace
 
 import pytest
 
+from careworth.plans.scoring.master import value_master
 from careworth.session import byte_setting, run_together, settings_applied, shared_folder
+from tests.nine_hospitals import TABLES
+from tests.tables import write_tables
 
 
 def test_staging_uses_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
+def test_a_scored_table_needs_neither_its_sources_nor_executor_storage(spark, tmp_path):
+    held_before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    master = value_master(spark, write_tables(tmp_path, **TABLES))
+    write_tables(tmp_path)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held_before
+    assert len(master.collect()) == 9
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
