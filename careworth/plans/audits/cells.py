@@ -74,11 +74,11 @@ def audit_number_texts(sources: Sources) -> DataFrame:
 
 @query
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every raw column is missing, and in which way."""
+    """One row per raw column, dividing its cells into blank, withheld and usable ones."""
     return audit_missing_values(read_sources(spark, data_dir))
 
 
 @query
 def number_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each distinct text in the numeric columns is parsed, to find silently lost figures."""
+    """One row per distinct text in a numeric column, so that junk such as ``1,200`` is seen."""
     return audit_number_texts(read_sources(spark, data_dir))

@@ -35,5 +35,5 @@ def find_implausible_ratios(infections: DataFrame) -> DataFrame:
 
 @query
 def implausible_infection_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infection ratios that enter the score although their own counts or limits rule them out."""
+    """One row per infection ratio that is scored although its own counts or limits rule it out."""
     return find_implausible_ratios(read_table(spark, data_dir, INFECTION.table))

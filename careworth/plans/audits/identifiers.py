@@ -99,19 +99,19 @@ def find_dropped_rows(raw_roster: DataFrame) -> DataFrame:
 
 @query
 def facility_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw spelling of a provider number with the ID that the files are matched on."""
+    """One row per dataset and ID as written, with its clean form and whether that is listed."""
     return map_id_spellings(read_sources(spark, data_dir))
 
 
 @query
 def orphan_measure_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures that scoring loses because their ID is not on the roster, and the likely hospital."""
+    """One row per dataset and ID with scoring rows but no hospital, and whose they may be."""
     return find_orphans(read_sources(spark, data_dir))
 
 
 @query
 def roster_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every roster row that cleaning drops, telling repeats from conflicts."""
+    """Store every roster row that cleaning drops in ``quarantine``, and return why each went."""
     output_dir = output_dir or new_folder(spark, "roster-rejects")
     dropped = find_dropped_rows(read_table(spark, data_dir, ROSTER.table))
     return replace_table(dropped, f"{output_dir}/quarantine").drop("raw_row")

@@ -68,17 +68,17 @@ def profile_measures(measure_rows: DataFrame) -> DataFrame:
 
 @query
 def measure_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facilities that report a scoring measure more than once, and how far the reports differ."""
+    """One row per facility and scoring measure with several rows, and the value that is scored."""
     return find_conflicts(scoring_rows(read_sources(spark, data_dir, MEASURE_DATASETS)))
 
 
 @query
 def reporting_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reporting period that is mixed into the scores, beyond the one that a run reports."""
+    """One row per dataset and period among its scoring rows; a build's summary names only one."""
     return list_periods(scoring_rows(read_sources(spark, data_dir, MEASURE_DATASETS)))
 
 
 @query
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every measure, scored or not, to see what else could enter the score."""
+    """One row per measure, scored or not, with its reach and its range of values."""
     return profile_measures(all_measure_rows(read_sources(spark, data_dir, MEASURE_DATASETS)))

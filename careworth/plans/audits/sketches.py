@@ -68,17 +68,17 @@ def _load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate national percentiles of every measure, as bands to hold raw figures against."""
+    """One row per measure with five estimated percentiles, to hold single figures against."""
     return sketch_quantiles(_load_rows(spark, data_dir))
 
 
 @query
 def approx_facility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many facilities report a figure, per measure, per file and overall."""
+    """One row per measure, per dataset and overall with an estimate of reporting facilities."""
     return sketch_facility_counts(_load_rows(spark, data_dir))
 
 
 @query
 def approx_heavy_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provider numbers that flood a measure file, such as a chain filing under one number."""
+    """One row per ID with about a hundredth of a dataset or more, which no one hospital has."""
     return sketch_heavy_facilities(_load_rows(spark, data_dir))

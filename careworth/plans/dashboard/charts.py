@@ -40,12 +40,12 @@ def sample_per_flag(master: DataFrame, count: int = 500, seed: int = 0) -> DataF
 
 @query
 def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality-against-spending chart as a grid of counts."""
+    """One row per occupied cell of a spending and quality grid, to draw as a heat map."""
     columns = ("mspb", "quality", "value_score", "focus_flag")
     return count_in_grid(load_records(spark, data_dir, *columns))
 
 
 @query
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A chart-sized random sample of scored hospitals that keeps the rare flags visible."""
+    """Up to 500 rows per flag, drawn at random and weighted, so that a rare flag still shows."""
     return sample_per_flag(load_master(spark, data_dir, *_SAMPLE_COLUMNS, "value_score"))

@@ -61,13 +61,13 @@ def picked_hospitals(master: DataFrame, selections: DataFrame) -> DataFrame:
 
 @query
 def cross_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's figures restricted to the picked row, point or bar, for every selection."""
+    """One row per click in the report, with the counts and means of what it leaves visible."""
     master = load_master(spark, data_dir, *_PICK, *HEADLINE_INPUTS)
     return selection_kpis(master, read_table(spark, data_dir, "report_selections"))
 
 
 @query
 def cross_filter_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's hospital table narrowed to the rows and chart points that were picked."""
+    """One row per hospital that anyone clicked on, or per hospital if nobody did."""
     master = load_master(spark, data_dir, *_TABLE_COLUMNS)
     return picked_hospitals(master, read_table(spark, data_dir, "report_selections"))

@@ -82,7 +82,7 @@ def load_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 def dashboard_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the master, build the dashboard data from that CSV, and reload its records."""
+    """Publish the master, build the dashboard data from that CSV, and return its records."""
     output_dir = output_dir or new_folder(spark, "published")
     master_csv, dashboard_dir = f"{output_dir}/{MASTER_CSV}", f"{output_dir}/dashboard"
     write_master_csv(load_master(spark, data_dir, *ORDERED_MASTER_COLUMNS), master_csv)
@@ -92,11 +92,11 @@ def dashboard_records(
 
 @query
 def dashboard_baseline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline figures for the whole, unfiltered table."""
+    """A single row with the counts and means that the dashboard opens with."""
     return load_records(spark, data_dir, *HEADLINE_INPUTS).agg(*kpi_figures())
 
 
 @query
 def dashboard_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted choices of the state, ownership and type filters. They need the roster only."""
+    """One row per entry of the three drop-down lists, in order. Only the roster is read."""
     return list_facet_values(load_hospitals(spark, data_dir))

@@ -125,23 +125,23 @@ def _load(spark: SparkSession, data_dir: str, *metrics: str) -> tuple[DataFrame,
 
 @query
 def dashboard_slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures for every saved view, after its filters and name search."""
+    """One row per saved view with the counts and means of the hospitals that it shows."""
     return view_kpis(*_load(spark, data_dir, *HEADLINE_INPUTS))
 
 
 @query
 def dashboard_slice_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hospital table of every saved view: its first 400 rows."""
+    """Up to 400 rows per saved view: the start of the hospital table that it shows."""
     return view_previews(*_load(spark, data_dir, *_PREVIEW_METRICS))
 
 
 @query
 def dashboard_slice_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality-against-spending chart points of every saved view."""
+    """One row per saved view and scored hospital in it, to plot quality over spending."""
     return view_points(*_load(spark, data_dir, "mspb", "quality", "value_score"))
 
 
 @query
 def dashboard_slice_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen states with the best mean value within every saved view."""
+    """Up to 15 rows per saved view: the bars of its chart of states by mean value."""
     return view_top_states(*_load(spark, data_dir, "value_score"))

@@ -74,6 +74,6 @@ def check_deliveries(deliveries: DataFrame) -> DataFrame:
 
 @query
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered CSV file against its dataset, tolerating the known kinds of drift."""
+    """One row per delivery, saying whether it can be loaded and, if not, what it lacks."""
     deliveries = spread_over_cores(read_table(spark, data_dir, "source_files"))
     return check_deliveries(deliveries).drop("dataset", "file_name")

@@ -117,7 +117,10 @@ def _store(loaded: DataFrame, deliveries: DataFrame, output_dir: str | None) ->
 def ingest_roster_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load delivered roster files into a text table, keeping zeros, quotes and line breaks."""
+    """Store the records of the accepted roster deliveries as text, and return them.
+
+    Rejected files and overlong records go to ``quarantine``.
+    """
     deliveries = _read_deliveries(spark, data_dir, [ROSTER])
     loaded = load_records(deliveries, ROSTER_CELLS).drop("dataset", "file_name")
     return _store(loaded, deliveries, output_dir)
@@ -127,7 +130,10 @@ def ingest_roster_files(
 def ingest_measure_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load delivered measure files of four drifting layouts into one typed table."""
+    """Store the scoring records of the accepted measure deliveries, typed, and return them.
+
+    Rejected files and overlong records go to ``quarantine``.
+    """
     deliveries = _read_deliveries(spark, data_dir, MEASURE_DATASETS)
     loaded = load_scoring_measures(deliveries)
     columns = ("file_id", "record_no", "dataset", *MEASURE_CELLS)

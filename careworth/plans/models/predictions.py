@@ -142,7 +142,10 @@ def _report(prediction: Prediction, output_dir: str | None) -> DataFrame:
 def overall_rating_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn the publisher's overall rating from the scored measures, and estimate it for all."""
+    """One row per hospital with a quality score, and the publisher rating that its figures imply.
+
+    The error on held-out rows is logged, and stored as ``evaluation``.
+    """
     figures = ("overall_rating", "experience_star", "recommend_star", "mspb", *COMPONENTS)
     master = load_master(spark, data_dir, "row_no", "facility_id", "quality", *figures)
     return _report(predict_ratings(master), output_dir)
@@ -152,7 +155,11 @@ def overall_rating_model(
 def unscored_focus_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How likely a flag is, to prioritise hospitals that lack the spending figure to get one."""
+    """One row per hospital with a quality score, and its chance of a flag whatever it spends.
+
+    This ranks the hospitals that have no spending figure and so escape both rules. The area under
+    the ROC curve on held-out rows is logged, and stored as ``evaluation``.
+    """
     figures = ("region", "experience_star", "value_score", "focus_flag")
     master = load_master(spark, data_dir, "row_no", "facility_id", "quality", *figures)
     return _report(predict_flags(master), output_dir)

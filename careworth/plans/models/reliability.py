@@ -214,5 +214,5 @@ def adjust_for_reliability(
 
 @query
 def reliability_adjusted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality with a 95% range, allowing for small counts, missing components and old periods."""
+    """One row per hospital with a quality estimate and 95% range that reflect its evidence."""
     return adjust_for_reliability(gather_evidence(read_sources(spark, data_dir)))

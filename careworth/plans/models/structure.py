@@ -79,18 +79,18 @@ def expect_spending(master: DataFrame) -> DataFrame:
 
 @query
 def peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five peer groups of hospitals with similar quality and spending profiles."""
+    """One row per fully scored hospital, with the one of five k-means clusters that it falls in."""
     return cluster_peers(load_master(spark, data_dir, "facility_id", *_PROFILE, "value_score"))
 
 
 @query
 def learned_quality_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights for the quality components from how they vary together, instead of equal ones."""
+    """One row per quality component with the weight that the data suggests for it."""
     return learn_weights(load_master(spark, data_dir, *COMPONENTS))
 
 
 @query
 def expected_spending_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who spends more than hospitals of the same quality, state, type and ownership would."""
+    """One row per scored hospital with its spending over that of otherwise similar hospitals."""
     columns = ("facility_id", *FACETS, "mspb", "quality", "value_score")
     return expect_spending(load_master(spark, data_dir, *columns))

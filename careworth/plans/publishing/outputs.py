@@ -120,7 +120,7 @@ def read_published_csv(spark: SparkSession, path: str, columns: Sequence[str]) -
 def publish_master_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the scored table as CSV in roster order, and reload it with its types."""
+    """Write the master as CSV in roster order, and return it as a consumer would read it back."""
     path = f"{output_dir or new_folder(spark, 'published')}/{MASTER_CSV}"
     write_master_csv(load_master(spark, data_dir, *ORDERED_MASTER_COLUMNS), path)
     return read_published_csv(spark, path, MASTER_COLUMNS).withColumnRenamed("row_no", POSITION)
@@ -130,7 +130,7 @@ def publish_master_csv(
 def publish_report_bundle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish hospitals, state benchmarks and review list as one bundle, and index its rows."""
+    """Write the three report tables as Parquet, and return the key, place and score of each row."""
     output_dir = output_dir or new_folder(spark, "published")
     bundle = Scorecard.of(load_master(spark, data_dir, *ORDERED_MASTER_COLUMNS)).bundle()
     publish(spark, bundle, output_dir)
@@ -152,7 +152,7 @@ def publish_report_bundle(
 def publish_bi_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the slim extract that a reporting tool refreshes from, and reload its hospitals.
+    """Write the tables that a BI tool points at, and return their narrowed hospital table.
 
     Without an ``output_dir``, every build of one data folder in a session uses the same place.
     """

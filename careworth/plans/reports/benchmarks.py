@@ -71,24 +71,24 @@ def _no_null_group(*columns: str) -> str:
 
 @query
 def state_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published league table of states, best mean value first."""
+    """One row per state as it is spelled, ranked by mean value, with means at three places."""
     return rank_states(load_master(spark, data_dir, "state", *_METRICS))
 
 
 @query
 def region_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The league table of census regions, in which every hospital weighs the same."""
+    """One row per census region, ranked by mean value; every hospital weighs the same."""
     return rank_groups(load_master(spark, data_dir, "region", *_METRICS), "region")
 
 
 @query
 def geography_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmarks at every level from the nation down to the county."""
+    """One row each for the nation and every region, state and county, for drilling down."""
     columns = ("region", "state", "county", "focus_flag", *_METRICS)
     return roll_up_geography(load_master(spark, data_dir, *columns))
 
 
 @query
 def facet_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures precomputed for every combination of the three dashboard filters."""
+    """One row per setting of the three filters, so a report can look its figures up."""
     return cube_facets(load_master(spark, data_dir, *FACETS, *HEADLINE_INPUTS))

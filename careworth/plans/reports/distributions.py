@@ -79,24 +79,27 @@ def find_outliers(master: DataFrame, reach: float = 1.5) -> DataFrame:
 
 @query
 def value_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of value within each state, and how hard the national cutoff falls on it."""
+    """One row per state with five exact percentiles of value and its share under the cutoff."""
     return spread_by_state(load_master(spark, data_dir, "state", "value_score", "value_cutoff"))
 
 
 @query
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether spending goes with quality and the quality signals agree, overall and by region."""
+    """One row per pair of metrics, overall and in each region, with their correlation."""
     return correlate_metrics(load_master(spark, data_dir, "region", *_CORRELATED_METRICS))
 
 
 @query
 def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures far outside those of the same hospital type; extremes set the scale for everyone."""
+    """One row per figure beyond the Tukey fences of its hospital type.
+
+    These deserve a check, because a single extreme stretches the scale of all hospitals.
+    """
     columns = ("facility_id", "hospital_type", *_UNBOUNDED_METRICS)
     return find_outliers(load_master(spark, data_dir, *columns))
 
 
 @query
 def trimmed_scale_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale ranges that extreme hospitals do not dictate, found by removing outliers repeatedly."""
+    """One row per metric with the range that is left after three-sigma clipping."""
     return clip_repeatedly(load_master(spark, data_dir, *_UNBOUNDED_METRICS), _UNBOUNDED_METRICS)

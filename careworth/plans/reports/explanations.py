@@ -57,13 +57,13 @@ def adjust_states_for_mix(master: DataFrame) -> DataFrame:
 
 @query
 def flag_exit_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flagged hospital's weakest component, and the spending or quality that clears it."""
+    """One row per flagged hospital with its weakest component and what would clear its flag."""
     scores = ("mspb", *COMPONENTS, "quality", "value_score", "value_cutoff")
     return explain_flags(load_master(spark, data_dir, "facility_id", "focus_flag", *scores))
 
 
 @query
 def mix_adjusted_state_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State value without the advantage of having more hospitals of the types that score well."""
+    """One row per state with its value net of having more hospitals of types that score well."""
     columns = ("facility_id", "state", "hospital_type", "value_score")
     return adjust_states_for_mix(load_master(spark, data_dir, *columns))

@@ -85,25 +85,25 @@ def explain_coverage(master: DataFrame) -> DataFrame:
 
 @query
 def focus_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hospitals that a payer should review first, in order."""
+    """One row per flagged hospital, numbered in the order in which to work through them."""
     return list_for_review(load_master(spark, data_dir, "row_no", *FOCUS_COLUMNS))
 
 
 @query
 def flag_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review list counted by flag."""
+    """One row per flag in use, with its hospitals and its share of the review list."""
     return count_by_flag(load_master(spark, data_dir, "focus_flag"))
 
 
 @query
 def rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review flags set against the publisher's own overall star rating."""
+    """One row per publisher rating and flag, to see whether both single out the same hospitals."""
     columns = ("overall_rating", "focus_flag", "quality", "value_score")
     return compare_with_rating(load_master(spark, data_dir, *columns))
 
 
 @query
 def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many hospitals of each state and type get no value score, and why."""
+    """One row per state and type, counting its scored hospitals and what the others lack."""
     columns = ("state", "hospital_type", "mspb", "quality", "quality_components", "value_score")
     return explain_coverage(load_master(spark, data_dir, *columns))

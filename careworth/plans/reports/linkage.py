@@ -68,6 +68,9 @@ def group_linked_hospitals(master: DataFrame) -> DataFrame:
 
 @query
 def linked_facility_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hospitals grouped by shared site or phone, directly or through others, for joint review."""
+    """One row per hospital with the group that shared addresses and phones tie it to.
+
+    One organisation often holds several provider numbers, and is best reviewed as a whole.
+    """
     columns = ("facility_id", "address", "zip_code", "phone", "value_score", "focus_flag")
     return group_linked_hospitals(load_master(spark, data_dir, *columns))

@@ -145,26 +145,32 @@ def tier_by_state(master: DataFrame) -> DataFrame:
 
 @query
 def hospital_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scored hospital placed against the nation, its state and hospitals of its type."""
+    """One row per scored hospital with its rank nationally, in its state and within its type."""
     columns = ("facility_id", "state", "hospital_type", "value_score")
     return rank_among_peers(load_master(spark, data_dir, *columns))
 
 
 @query
 def top_hospitals_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best and ten worst hospitals on value in each state."""
+    """Two lists of up to ten rows per state: its highest and its lowest value scores."""
     return best_and_worst(load_master(spark, data_dir, "row_no", "state", *_TOP_LIST_COLUMNS))
 
 
 @query
 def better_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each flagged hospital, a nearby one of its type that costs less and does better."""
+    """One row per flagged hospital, naming a cheaper and better one of its county and type.
+
+    The alternative is null where no such hospital exists.
+    """
     columns = ("row_no", "facility_id", *_MARKET, "mspb", "quality", "value_score", "focus_flag")
     return find_alternatives(load_master(spark, data_dir, *columns))
 
 
 @query
 def value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's hospitals in tiers by quality and spending; tier 1 is the efficient frontier."""
+    """One row per scored hospital with its Pareto tier in its state.
+
+    Unlike the value score, a tier does not let low spending make up for low quality.
+    """
     columns = ("facility_id", "state", "mspb", "quality", "value_score")
     return tier_by_state(load_master(spark, data_dir, *columns))

@@ -67,13 +67,13 @@ def pool_infections(hospitals: DataFrame, infections: DataFrame) -> DataFrame:
 
 @query
 def survey_topic_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every patient survey topic by state, per hospital and weighted by patients who answered."""
+    """One row per state and star-rated topic, with a plain and a patient-weighted mean star."""
     survey = read_table(spark, data_dir, SURVEY.table)
     return benchmark_topics(load_hospitals(spark, data_dir), survey)
 
 
 @query
 def pooled_infection_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State infection ratios from pooled counts, in which large hospitals weigh more than small."""
+    """One row per state and kind of infection: all observed over all expected cases."""
     infections = read_table(spark, data_dir, INFECTION.table)
     return pool_infections(load_hospitals(spark, data_dir), infections)

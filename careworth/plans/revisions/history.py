@@ -132,7 +132,7 @@ def _load_rebuilds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def roster_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a dated history of each hospital's name, state, type and ownership."""
+    """Store and return one row per version of a hospital, to look up what it was at a past date."""
     output_dir = output_dir or new_folder(spark, "history")
     roster = read_table(spark, data_dir, ROSTER.table)
     feed = read_table(spark, data_dir, "roster_revisions")
@@ -141,11 +141,11 @@ def roster_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @query
 def state_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's value and review load over four quarterly rebuilds."""
+    """One row per state and quarter, as a rebuild at that quarter's end would have shown it."""
     return trend_by_state(_load_rebuilds(spark, data_dir))
 
 
 @query
 def flag_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which hospitals are flagged quarter after quarter, and which only once."""
+    """One row per hospital that a quarterly rebuild flags, to tell lasting flags from passing."""
     return count_flagged_rebuilds(_load_rebuilds(spark, data_dir))

@@ -145,7 +145,7 @@ def compare_flags(sources: Sources, roster_feed: DataFrame, measure_feed: DataFr
 def refresh_and_republish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the sources as they stand, then apply both feeds and replace every output.
+    """Publish the sources as they stand, apply both feeds, publish again and return the master.
 
     The refreshed tables are prepared while the first ones are still being written.
     """
@@ -171,5 +171,5 @@ def refresh_and_republish(
 
 @query
 def refresh_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which hospitals entered, left or moved within the review list after a refresh."""
+    """One row per hospital whose flag the feeds change, by its own revisions or by others'."""
     return compare_flags(read_sources(spark, data_dir), *read_feeds(spark, data_dir))

@@ -120,7 +120,7 @@ def merge_feed(
 def merge_measure_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the publisher's revised figures into the stored measure rows."""
+    """Merge the measure feed into its store, and return the rows as they now stand."""
     file_rows = (
         all_measure_rows(read_sources(spark, data_dir, MEASURE_DATASETS))
         .select("row_no", *MEASURE_KEY, "raw_measure_id", *MEASURE_VALUES)
@@ -133,6 +133,6 @@ def merge_measure_revisions(
 def merge_roster_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply openings, changes and closures to the stored hospital roster."""
+    """Merge the roster feed into its store, and return the hospitals that are now open."""
     hospitals = clean_roster(spark, data_dir)
     return merge_feed(spark, data_dir, ROSTER_FEED, hospitals, output_dir).drop("row_no")

@@ -105,26 +105,26 @@ def flag_approximately(master: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 @query
 def rescore_with_padded_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which hospitals gain a score or change flag once lost leading zeros are restored."""
+    """One row per hospital, scored with and without leading zeros put back on the IDs."""
     return compare_with_padded_ids(read_sources(spark, data_dir))
 
 
 @query
 def rescore_within_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hospital scored and flagged against its own type instead of the whole nation."""
+    """One row per hospital, scaled and flagged among its own type, beside its national flag."""
     columns = ("facility_id", "hospital_type", *SCORE_INPUTS, "focus_flag")
     return compare_within_type(load_master(spark, data_dir, *columns))
 
 
 @query
 def weight_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the review list depends on weighting the three quality components equally."""
+    """One row per hospital under each of seven weightings, marking where its flag would change."""
     columns = ("facility_id", "experience_star", "mspb", *COMPONENTS)
     return reweight(load_master(spark, data_dir, *columns))
 
 
 @query
 def approx_focus_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review flags from an approximate low-value cutoff, which takes a single pass at any size."""
+    """One row per hospital, flagged by an estimated cutoff that takes one pass at any size."""
     columns = ("facility_id", "experience_star", "mspb", "value_score")
     return flag_approximately(load_master(spark, data_dir, *columns))

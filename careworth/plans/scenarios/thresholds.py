@@ -72,5 +72,5 @@ def size_review_lists(
 
 @query
 def threshold_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the review list under 27 sets of thresholds, to match it to review capacity."""
+    """One row for each of 27 sets of thresholds, with the length of the list that it gives."""
     return size_review_lists(load_master(spark, data_dir, "experience_star", "mspb", "value_score"))

@@ -197,5 +197,8 @@ def load_master(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 @query
 def value_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every roster hospital with its quality per unit of spending and its review flag."""
+    """One row per hospital: roster details, metrics, quality, value score and review flag.
+
+    Every other report is a view of this table.
+    """
     return load_master(spark, data_dir, *MASTER_COLUMNS)

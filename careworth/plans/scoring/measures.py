@@ -183,13 +183,13 @@ def _load_figures(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataF
 
 @query
 def spending_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's spending per patient, as a ratio to the national average."""
+    """One row per facility with the mean of its spending ratios, the score's denominator."""
     return _load_figures(spark, data_dir, SPENDING)
 
 
 @query
 def experience_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's patient experience stars and the number of patients behind them."""
+    """One row per facility with its patient stars and the number of patients behind them."""
     return with_experience_star(_load_figures(spark, data_dir, SURVEY)).select(
         "facility_id", "experience_star", "completed_surveys", "recommend_star"
     )
@@ -197,17 +197,17 @@ def experience_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def readmission_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's readmission rate and the publisher's verdict on it."""
+    """One row per facility with its mean readmission rate and the publisher's verdict on it."""
     return _load_figures(spark, data_dir, READMISSION)
 
 
 @query
 def infection_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six infection ratios side by side, for each facility that reports any."""
+    """One row per facility that reports an infection ratio, with a column for each of the six."""
     return _load_figures(spark, data_dir, INFECTION).dropna(how="all", subset=RATIO_COLUMNS)
 
 
 @query
 def infections_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's average infection ratio and how many ratios went into it."""
+    """One row per facility with the mean of its infection ratios and how many there were."""
     return with_infection_average(infection_matrix(spark, data_dir)).drop(*RATIO_COLUMNS)

@@ -57,12 +57,15 @@ def load_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def clean_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster with one row per provider number; ``row_no`` gives roster order."""
+    """One row per provider number, taken whole from its first roster record.
+
+    Only these hospitals are ever scored, and ``row_no`` is the order in which they are listed.
+    """
     return load_hospitals(spark, data_dir).selectExpr("row_no", "facility_id", *DESCRIPTIVE_COLUMNS)
 
 
 @query
 def hospital_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The census region of every hospital."""
+    """One row per hospital with its census region, or ``Other`` for an unknown state."""
     hospitals = load_hospitals(spark, data_dir)
     return hospitals.select("facility_id", "state", region_of("state").alias("region"))

@@ -54,7 +54,7 @@ def summarize_run(periods: Mapping[str, str], master: DataFrame) -> DataFrame:
 
 @query
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting periods of a build and how many hospitals it listed, scored and flagged."""
+    """A single row to file with a build: its four reporting periods and three hospital counts."""
     sources = read_sources(spark, data_dir)
     periods, master = run_together(
         spark,
@@ -66,7 +66,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def score_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scale ranges and the exact cutoff, from which any score and flag can be retraced."""
+    """A single row with the extremes and the cutoff, from which any score can be redone by hand."""
     master = load_master(spark, data_dir, *SCALE_EXTREMES, "value_score", "value_cutoff")
     return master.selectExpr(
         *(f"max({name}) AS {name}" for name in SCALE_EXTREMES),

@@ -85,5 +85,5 @@ class FileIntake(StreamingJob):
 def stream_file_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check and load CSV downloads as they land, each once, and return the intake log."""
+    """Take in the deliveries that have landed, and return one log row per distinct file."""
     return FileIntake(spark, output_dir).catch_up(stream_table(spark, data_dir, "source_files"))

@@ -73,7 +73,7 @@ class LatestMeasures(StreamingJob):
 def stream_revision_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate the feed, drop replays, and report daily volumes, rejects and late arrivals."""
+    """Take in the measure feed, and return one row per day and outcome, with its late arrivals."""
     feed = stream_table(spark, data_dir, MEASURE_FEED.table)
     return RevisionIntake(spark, output_dir).catch_up(feed)
 
@@ -82,6 +82,6 @@ def stream_revision_intake(
 def stream_latest_measures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of each facility's latest revised figures up to date from the feed."""
+    """Follow the measure feed, and return the winning revision of every facility and measure."""
     feed = stream_table(spark, data_dir, MEASURE_FEED.table)
     return LatestMeasures(spark, output_dir).catch_up(feed)

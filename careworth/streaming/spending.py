@@ -147,7 +147,7 @@ class HighSpendWatchlist(StreamingJob):
 def stream_state_spending(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Newly published spending ratios by state and week; a late one counts in its own week."""
+    """Follow the measure feed, and return one row per week and state with new spending ratios."""
     job = WeeklySpending(spark, output_dir).start_from(load_hospitals(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "measure_revisions"))
 
@@ -156,7 +156,7 @@ def stream_state_spending(
 def stream_high_spend_watchlist(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Who stayed on, entered or left the high-spend list as revisions arrived."""
+    """Follow the measure feed, and return who stayed on, entered or left the high-spend list."""
     sources = read_sources(spark, data_dir, [ROSTER, SPENDING, SURVEY])
     job = HighSpendWatchlist(spark, output_dir).start_from(sources)
     return job.catch_up(stream_table(spark, data_dir, "measure_revisions"))

@@ -1,9 +1,12 @@
 """The command line, as a user would run it from one release to the next."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from careworth.catalog import all_queries
 from careworth.cli import main
 from tests.nine_hospitals import write_downloads
 from tests.tables import rows, write_tables
@@ -41,3 +44,8 @@ def test_missing_downloads_end_with_a_message(spark, tmp_path, capsys):
         main(["build", "--input", str(tmp_path), "--output", f"{tmp_path}/out"])
     assert stop.value.code == 1
     assert "There is no CSV file" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_exactly_the_queries():
+    text = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- \*\*`(\w+)`", text, re.MULTILINE)) == list(all_queries())
