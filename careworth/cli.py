@@ -12,9 +12,9 @@ from pyspark.sql import SparkSession
 from careworth.catalog import all_queries
 from careworth.plans.dashboard import slices
 from careworth.plans.dashboard.records import RECORD_COLUMNS, build_dashboard, round_metrics
-from careworth.plans.publishing.build import Build, build_scorecard, measure_outputs
+from careworth.plans.publishing.build import Build, build_reports, measure_outputs
 from careworth.plans.publishing.outputs import read_published_csv
-from careworth.plans.revisions.refresh import refresh_scorecard
+from careworth.plans.revisions.refresh import refresh_reports
 from careworth.rules import DEFAULT_RULES, ScoringRules
 from careworth.session import start_session
 from careworth.sources.csv_files import LayoutError
@@ -36,7 +36,7 @@ def _report(spark: SparkSession, build: Build, options: argparse.Namespace) -> N
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the five CSV downloads and publish CSV files, report bundle and reporting extract."""
     places = (options.input, options.output)
-    _report(spark, build_scorecard(spark, *places, _rules(options), options.id_width), options)
+    _report(spark, build_reports(spark, *places, _rules(options), options.id_width), options)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -47,7 +47,7 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the revision feeds, rescore the downloads under them and replace every output."""
     places = (options.input, options.feeds, options.output)
-    _report(spark, refresh_scorecard(spark, *places, _rules(options), options.id_width), options)
+    _report(spark, refresh_reports(spark, *places, _rules(options), options.id_width), options)
 
 
 def _slice(spark: SparkSession, options: argparse.Namespace) -> None:

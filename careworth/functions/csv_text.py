@@ -62,6 +62,11 @@ def csv_count_wider(records: str, width: str) -> Column:
     return F.expr(f"array_size(filter({records}, one -> array_size({_fields('one')}) > {width}))")
 
 
+def csv_has_odd_quotes(line: str) -> Column:
+    """Whether a line has an odd number of quotes."""
+    return F.expr(f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1""")
+
+
 def csv_is_unfinished(line: str) -> Column:
     """Whether a record's first line ends inside a quoted field."""
     return F.expr(f"""contains({line}, '"') AND {line} RLIKE {_UNFINISHED}""")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from careworth.operators.joins import union_all
 from careworth.operators.ordering import POSITION
 from careworth.plans.publishing.downloads import read_downloads
-from careworth.plans.publishing.outputs import Scorecard, publish
+from careworth.plans.publishing.outputs import Report, publish
 from careworth.plans.scoring.master import hospital_metrics, score_hospitals
 from careworth.plans.scoring.summary import reporting_periods, summarize_run
 from careworth.rules import DEFAULT_RULES, ScoringRules
@@ -31,7 +31,7 @@ class Build:
     summary: Row
 
 
-def build_scorecard(
+def build_reports(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
@@ -40,24 +40,24 @@ def build_scorecard(
 ) -> Build:
     """Score the five CSV downloads in ``input_dir`` and publish everything under ``output_dir``."""
     sources = read_downloads(spark, input_dir)
-    periods, scorecard = run_together(
+    periods, report = run_together(
         spark,
         lambda: reporting_periods(sources),
-        lambda: Scorecard.of(score_hospitals(hospital_metrics(sources, id_width), rules=rules)),
+        lambda: Report.of(score_hospitals(hospital_metrics(sources, id_width), rules=rules)),
     )
-    return publish_build(spark, scorecard, periods, output_dir)
+    return publish_build(spark, report, periods, output_dir)
 
 
 def publish_build(
-    spark: SparkSession, scorecard: Scorecard, periods: Mapping[str, str], output_dir: str
+    spark: SparkSession, report: Report, periods: Mapping[str, str], output_dir: str
 ) -> Build:
-    """Write a scorecard's nine outputs, and ``run_summary`` after them.
+    """Write a report's nine outputs, and ``run_summary`` after them.
 
-    A scorecard is staged when it is made, so bad input has failed before any output is touched.
+    A report is staged when it is made, so bad input has failed before any output is touched.
     The summary is emptied first: while it has no row, the outputs may be of different builds.
     """
-    outputs, summary_path = scorecard.everything(), f"{output_dir}/run_summary"
-    summary = summarize_run(periods, scorecard.hospitals)
+    outputs, summary_path = report.everything(), f"{output_dir}/run_summary"
+    summary = summarize_run(periods, report.hospitals)
     replace_table(summary.where("false"), summary_path)
     publish(spark, outputs, output_dir)
     (stored,) = replace_table(summary, summary_path).collect()

@@ -37,7 +37,7 @@ _TYPES = {
 
 
 @dataclass(frozen=True)
-class Scorecard:
+class Report:
     """The three tables of one scoring, each staged in its published order."""
 
     hospitals: DataFrame
@@ -45,7 +45,7 @@ class Scorecard:
     focus: DataFrame
 
     @classmethod
-    def of(cls, master: DataFrame) -> Scorecard:
+    def of(cls, master: DataFrame) -> Report:
         """Sort each table once, however many outputs it then goes to."""
         tables = run_together(
             master.sparkSession,
@@ -80,7 +80,7 @@ class Scorecard:
 
 
 def publish(spark: SparkSession, outputs: Mapping[str, DataFrame], output_dir: str) -> None:
-    """Write some of a scorecard's outputs side by side: CSV under ``csv/``, else Parquet."""
+    """Write some of a report's outputs side by side: CSV under ``csv/``, else Parquet."""
 
     def write(name: str, table: DataFrame) -> None:
         if name.startswith("csv/"):
@@ -132,7 +132,7 @@ def publish_report_bundle(
 ) -> DataFrame:
     """Write the three report tables as Parquet, and return the key, place and score of each row."""
     output_dir = output_dir or new_folder(spark, "published")
-    bundle = Scorecard.of(load_master(spark, data_dir, *ORDERED_MASTER_COLUMNS)).bundle()
+    bundle = Report.of(load_master(spark, data_dir, *ORDERED_MASTER_COLUMNS)).bundle()
     publish(spark, bundle, output_dir)
 
     def index(name: str) -> DataFrame:
@@ -159,6 +159,6 @@ def publish_bi_extract(
     if output_dir is None:
         folder_id = hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]
         output_dir = f"{shared_folder(spark)}/reporting-{folder_id}"
-    extract = Scorecard.of(load_master(spark, data_dir, "row_no", *EXTRACT_COLUMNS)).extract()
+    extract = Report.of(load_master(spark, data_dir, "row_no", *EXTRACT_COLUMNS)).extract()
     publish(spark, extract, output_dir)
     return spark.read.parquet(f"{output_dir}/extract/hospital_value")

@@ -14,7 +14,7 @@ from careworth.operators.staging import stage
 from careworth.plans.dashboard.records import build_dashboard
 from careworth.plans.publishing.build import Build, publish_build
 from careworth.plans.publishing.downloads import read_downloads
-from careworth.plans.publishing.outputs import MASTER_CSV, Scorecard
+from careworth.plans.publishing.outputs import MASTER_CSV, Report
 from careworth.plans.revisions.applying import (
     IS_OPEN,
     latest_figures,
@@ -79,14 +79,14 @@ def merge_and_revise(
 
 
 def _publish_with_dashboard(
-    spark: SparkSession, scorecard: Scorecard, periods: Mapping[str, str], output_dir: str
+    spark: SparkSession, report: Report, periods: Mapping[str, str], output_dir: str
 ) -> Build:
-    build = publish_build(spark, scorecard, periods, output_dir)
+    build = publish_build(spark, report, periods, output_dir)
     build_dashboard(spark, f"{output_dir}/{MASTER_CSV}", f"{output_dir}/dashboard")
     return build
 
 
-def refresh_scorecard(
+def refresh_reports(
     spark: SparkSession,
     input_dir: str,
     feeds_dir: str,
@@ -101,8 +101,8 @@ def refresh_scorecard(
     """
     sources, feeds = read_downloads(spark, input_dir), read_feeds(spark, feeds_dir)
     metrics = merge_and_revise(sources, *feeds, output_dir, id_width)
-    scorecard = Scorecard.of(score_hospitals(metrics, rules=rules))
-    return _publish_with_dashboard(spark, scorecard, reporting_periods(sources), output_dir)
+    report = Report.of(score_hospitals(metrics, rules=rules))
+    return _publish_with_dashboard(spark, report, reporting_periods(sources), output_dir)
 
 
 def compare_flags(sources: Sources, roster_feed: DataFrame, measure_feed: DataFrame) -> DataFrame:
@@ -156,13 +156,13 @@ def refresh_and_republish(
         periods, unrevised = run_together(
             spark,
             lambda: reporting_periods(sources),
-            lambda: Scorecard.of(score_hospitals(hospital_metrics(sources))),
+            lambda: Report.of(score_hospitals(hospital_metrics(sources))),
         )
         _publish_with_dashboard(spark, unrevised, periods, output_dir)
         return periods
 
-    def rescore() -> Scorecard:
-        return Scorecard.of(score_hospitals(merge_and_revise(sources, *feeds, output_dir)))
+    def rescore() -> Report:
+        return Report.of(score_hospitals(merge_and_revise(sources, *feeds, output_dir)))
 
     periods, refreshed = run_together(spark, publish_unrevised, rescore)
     _publish_with_dashboard(spark, refreshed, periods, output_dir)

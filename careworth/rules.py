@@ -24,7 +24,7 @@ PUBLISHED_PLACES = 3
 
 @dataclass(frozen=True)
 class ScoringRules:
-    """Weights and thresholds of a build. The defaults give the published scorecard.
+    """Weights and thresholds of a build. The defaults give the published scores.
 
     Attributes:
         weights: weight of experience, readmission and infections in the quality score.

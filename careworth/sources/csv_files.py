@@ -10,17 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from careworth.functions.csv_text import csv_fields, csv_is_unfinished, csv_values_at
+from careworth.functions.csv_text import csv_is_unfinished
 from careworth.operators.ordering import POSITION, with_position
 from careworth.operators.projection import with_columns_once
+from careworth.operators.staging import stage
 from careworth.session import byte_setting
 from careworth.sources.csv_records import stitch_records
 from careworth.sources.file_order import number_in_file_order
 from careworth.sources.storage import StoredFile, list_files
 
-# Spark's options for headed CSV with doubled quotes. By default it takes a backslash for an escape,
-# and drops a NUL character inside quotes as an escape of that escape.
-RFC_4180 = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+# By default Spark takes a backslash for the escape, and drops a quoted NUL as an escape of that.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# The options of Spark's reader and writer for standard, headed CSV.
+RFC_4180 = {"header": True, "lineSep": "\n", **_DOUBLED_QUOTES}
 
 
 class LayoutError(ValueError):
@@ -110,9 +112,10 @@ class CsvFiles:
         is_header = F.col("record") == self.header_line.removesuffix("\r")
         if records.where(is_header).count() < len(self.files):
             raise LayoutError(f"Not all parts beside {self.files[0].path} have its header")
-        fields = records.where(~is_header).select("row_no", csv_fields("record").alias("fields"))
-        wanted = f"array({', '.join(map(str, places.values()))})"
-        texts = with_columns_once(fields, {"texts": csv_values_at("fields", wanted)})
-        cells = [f"nullif(texts[{index}], '') AS {name}" for index, name in enumerate(places)]
-        kept = texts.selectExpr("row_no", *cells).where(keep)
-        return with_position(kept, ["row_no"]).selectExpr(f"{POSITION} AS row_no", *places)
+        schema = ", ".join(f"field_{place} STRING" for place in range(len(self.header)))
+        parsed = {"fields": F.from_csv("record", schema, _DOUBLED_QUOTES)}
+        cells = with_columns_once(records.where(~is_header), parsed).selectExpr(
+            "row_no", *(f"fields.field_{place} AS {name}" for name, place in places.items())
+        )
+        numbered = with_position(stage(cells.where(keep)), ["row_no"])
+        return numbered.selectExpr(f"{POSITION} AS row_no", *places)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careworth.functions.csv_text import csv_is_unfinished
+from careworth.functions.csv_text import csv_has_odd_quotes, csv_is_unfinished
 from careworth.operators.joins import lookup_join
 from careworth.operators.ordering import POSITION, with_position
 from careworth.operators.staging import stage_measured
@@ -22,7 +22,7 @@ def stitch_records(lines: DataFrame) -> DataFrame | None:
     an even number in between. So the odd lines, which are few, pair up in order. If they do not,
     the file has stray quotes and can only be read from its start; the result is then None.
     """
-    odd_lines = lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
+    odd_lines = lines.where(csv_has_odd_quotes("value"))
     ends = odd_lines.select("row_no", csv_is_unfinished("value").alias("opens"))
     spans, found = stage_measured(
         with_position(ends, ["row_no"])

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from careworth.operators.kernels import drop_nearby_copies
 from careworth.operators.staging import local_table
 from careworth.session import new_folder, settings_applied
+from careworth.sources.sinks import replace_table
 from careworth.sources.storage import exists
 
 _ROCKS_DB_STATE = {
@@ -78,7 +79,7 @@ class BatchedTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows."""
         rows = rows.selectExpr(*StructType.fromDDL(self.schema).names)
-        rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        replace_table(rows, f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """All rows, with the ``batch`` that brought them."""

@@ -9,7 +9,7 @@ import pytest
 
 from careworth.cli import main
 from careworth.plans.dashboard.records import build_dashboard
-from careworth.plans.publishing.build import build_scorecard, measure_outputs
+from careworth.plans.publishing.build import build_reports, measure_outputs
 from careworth.plans.publishing.downloads import read_downloads
 from careworth.plans.publishing.outputs import MASTER_CSV, publish_bi_extract
 from careworth.plans.scoring.measures import facility_figures
@@ -36,7 +36,7 @@ def built(spark, tmp_path_factory):
         (output / leftover).parent.mkdir(parents=True, exist_ok=True)
         (output / leftover).write_text("half written")
     downloads = write_downloads(tmp_path_factory.mktemp("downloads"))
-    return output, build_scorecard(spark, downloads, str(output))
+    return output, build_reports(spark, downloads, str(output))
 
 
 def test_every_output_is_replaced_and_nothing_else(spark, built):
@@ -76,7 +76,7 @@ def test_the_focus_csv_is_in_review_order(built):
 
 def test_a_build_from_csv_equals_one_from_tables(spark, awkward_dir, as_if_large, tmp_path):
     downloads = write_downloads(tmp_path / "in", read_tables(awkward_dir))
-    build_scorecard(spark, downloads, f"{tmp_path}/out")
+    build_reports(spark, downloads, f"{tmp_path}/out")
     for output, statement in {
         "bundle/hospital_value": "FROM publish_master_csv",
         "extract/focus_list": "FROM focus_list",
@@ -89,7 +89,7 @@ def test_a_build_from_csv_equals_one_from_tables(spark, awkward_dir, as_if_large
 def test_a_missing_column_fails_before_any_write(spark, tmp_path):
     downloads = write_downloads(tmp_path / "in", without=("infection.score", "infection.end_date"))
     with pytest.raises(LayoutError, match="End Date, Score"):
-        build_scorecard(spark, downloads, f"{tmp_path}/out")
+        build_reports(spark, downloads, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 
 
@@ -97,7 +97,7 @@ def test_a_build_that_stops_midway_leaves_no_summary(spark, built, tmp_path):
     output = shutil.copytree(built[0], tmp_path / "out")
     (output / "extract/focus_list/notes.txt").write_text("in the way")
     with pytest.raises(FileExistsError):
-        build_scorecard(spark, write_downloads(tmp_path / "in"), str(output))
+        build_reports(spark, write_downloads(tmp_path / "in"), str(output))
     assert spark.read.parquet(f"{output}/run_summary").isEmpty()
 
 

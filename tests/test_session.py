@@ -1,5 +1,6 @@
 """Where intermediate results go, and how settings are read."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -22,11 +23,22 @@ def test_a_scored_table_needs_neither_its_sources_nor_executor_storage(spark, tm
     assert len(master.collect()) == 9
 
 
+def session_without_the_setting(master):
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    return SimpleNamespace(sparkContext=context, conf={})
+
+
+def test_a_local_session_gets_a_temporary_folder():
+    assert Path(shared_folder(session_without_the_setting("local[2]"))).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_without_the_setting(master))
 
 
 @pytest.mark.parametrize("text, size", [("-1", -1), ("700b", 700), ("2k", 2048), ("1MB", 2**20)])
