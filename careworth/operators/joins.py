@@ -50,6 +50,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in on):
+        raise TypeError("keys must have the same types on both sides, or they would hash apart")
     lookup, measured = stage_measured(lookup, size=_total_bytes(lookup.schema))
     spark, size = rows.sparkSession, measured["size"]
     if size <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):

@@ -94,6 +94,13 @@ def test_lookups_equal_plain_joins(spark, skewed, either_size, how):
     assert_rows(lookup_join(skewed, lookup, ["team"], how, spread_by="id"), expected)
 
 
+def test_a_lookup_refuses_what_salting_would_get_wrong(spark, skewed):
+    with pytest.raises(TypeError):
+        lookup_join(skewed, spark.range(3).toDF("team"), ["team"], spread_by="id")
+    with pytest.raises(ValueError):
+        lookup_join(skewed, skewed.select("team"), ["team"], "full", spread_by="id")
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed):
     def plan(label):
         lookup = local_table(spark, [(1, label)], "team INT, label STRING")

@@ -61,6 +61,21 @@ def test_latest_measures(spark, awkward_dir, tmp_path):
     assert_matches_sql(job.read(), awkward_dir, "FROM stream_latest_measures")
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, awkward_dir, tmp_path):
+    table, folder = "measure_revisions", tmp_path / "measure_revisions.parquet"
+    rows, job = read_tables(awkward_dir)[table], RevisionIntake(spark)
+    write_rows(folder / "first.parquet", table, rows[::2])
+    running = job.start(stream_table(spark, str(tmp_path), table), every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        write_rows(tmp_path / "second.parquet", table, rows[1::2])
+        (tmp_path / "second.parquet").rename(folder / "second.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(job.read(), awkward_dir, "FROM stream_revision_intake")
+
+
 def test_weekly_spending(spark, awkward_dir, tmp_path):
     def make_job(output_dir):
         return WeeklySpending(spark, output_dir).start_from(load_hospitals(spark, awkward_dir))
