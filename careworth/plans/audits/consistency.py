@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careworth.catalog import query
 from careworth.functions.literals import sql_double
+from careworth.functions.text import number
 from careworth.plans.scoring.measures import infection_details, per_infection_kind
+from careworth.plans.scoring.roster import with_clean_id
 from careworth.rules import NOISE, PUBLISHED_PLACES
-from careworth.sources.datasets import INFECTION, INFECTION_DETAILS
+from careworth.sources.datasets import INFECTION, INFECTION_DETAILS, SURVEY
 from careworth.sources.tables import read_table
 
+# The publisher's measure IDs for the shares of pleased, neutral and displeased patients.
+_ANSWERS = {"TOP": "top_share", "MID": "mid_share", "LOW": "low_share"}
+_ANSWER_SHARE = r"\AH_(.+)_(TOP|MID|LOW)_PCT\z"
+
 
 def find_implausible_ratios(infections: DataFrame) -> DataFrame:
     """Infection ratios that cannot be right, with the first ``problem`` that applies.
@@ -33,6 +40,39 @@ def find_implausible_ratios(infections: DataFrame) -> DataFrame:
     )
 
 
+def find_unbalanced_answers(survey: DataFrame) -> DataFrame:
+    """Topics whose three shares of answers are all given but do not add up to 100 percent.
+
+    As with the stars, a facility's first row for a measure counts. Shares are whole percentages,
+    so rounding alone can move their total by one.
+    """
+    is_share = F.col("measure_id").rlike(_ANSWER_SHARE)
+    shares = with_clean_id(survey.where("endswith(measure_id, '_PCT')").where(is_share)).select(
+        "row_no",
+        "facility_id",
+        F.regexp_extract("measure_id", _ANSWER_SHARE, 1).alias("topic"),
+        F.regexp_extract("measure_id", _ANSWER_SHARE, 2).alias("answer"),
+        number("answer_percent").alias("share"),
+    )
+    firsts = [
+        F.expr(f"min_by(share, row_no) FILTER (WHERE answer = '{answer}') AS {name}")
+        for answer, name in _ANSWERS.items()
+    ]
+    return (
+        shares.where("facility_id IS NOT NULL")
+        .groupBy("facility_id", "topic")
+        .agg(*firsts)
+        .selectExpr("*", "top_share + mid_share + low_share AS total")
+        .where("abs(total - 100) > 1")
+    )
+
+
+@query
+def unbalanced_answer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per facility and patient survey topic whose answer shares cannot all be right."""
+    return find_unbalanced_answers(read_table(spark, data_dir, SURVEY.table))
+
+
 @query
 def implausible_infection_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per infection ratio that is scored although its own counts or limits rule it out."""
