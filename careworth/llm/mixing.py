@@ -22,8 +22,8 @@ from careworth.operators.staging import stage, stage_counted, stage_measured
 
 SIZES_PER_TASK = 10_000
 _MOST_NEWTON_STEPS = 100
-# Rates are rounded as whole multiples of 1 / _UNITS, whose running sums are exact in any order.
-_UNITS = 2**24
+# Fractions of words are added as whole multiples of 1 / _UNITS, which is exact in any order.
+_UNITS = 2**12
 
 
 def rotating_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -157,12 +157,26 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, max_copies: int, tasks: i
 
 
 def _rounded(rated: DataFrame) -> DataFrame:
-    """Round each source's running total of rates, in order of size; the steps are the copies.
+    """Round all rates down, then round rows up for as long as that nears the source's target.
 
-    Every rate is rounded up or down, and the error is carried to a document of similar size.
+    Rows queue as in Pareto sampling (Rosen, 1997), so the chance of a row's turn coming is about
+    the fraction of its rate. The draw is a hash of the row.
     """
-    in_units = rated.withColumn("units", F.round(F.col("rate") * _UNITS).cast("long"))
-    order = ["size", F.xxhash64("doc_id", "row_hash")]
-    running = with_running(in_units, ["source"], order, earlier=Running("sum", "units"))
-    copies = f"((earlier + {_UNITS // 2}) % {_UNITS} + units) div {_UNITS}"
-    return running.selectExpr(*rated.columns, f"{copies} AS copies")
+    draw = f"(shiftrightunsigned(xxhash64(doc_id, row_hash), 12) + 0.5D) / {2**52}"
+    fractions = rated.withColumns(
+        {
+            "turn": F.expr(f"try_divide({draw} * (1 - rate % 1), (1 - {draw}) * (rate % 1))"),
+            "owed": F.expr(f"bigint(rint(rate % 1 * size * {_UNITS}))"),
+        }
+    )
+    queued = with_running(
+        fractions,
+        ["source"],
+        [F.asc_nulls_last("turn"), "doc_id", "row_hash"],
+        words_before=Running("sum", "size"),
+        owed_before=Running("sum", "owed"),
+        owed_after=Running("sum", "owed", "after"),
+    )
+    nears_target = f"words_before + size / 2 < (owed_before + owed + owed_after) / {_UNITS}"
+    copies = f"floor(rate) + int(turn IS NOT NULL AND {nears_target})"
+    return queued.selectExpr(*rated.columns, f"{copies} AS copies")
