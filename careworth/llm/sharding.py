@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from careworth.llm.corpus import document_id, tasks_for, whole_text
 from careworth.operators.joins import lookup_join
 from careworth.operators.ordering import POSITION, with_position_within
-from careworth.operators.staging import stage, stage_measured
+from careworth.operators.quantiles import exact_quantiles
+from careworth.operators.staging import stage, stage_counted
 
 GROUPS_PER_TASK = 20_000
 # What a document takes in a shard beside its text.
@@ -70,14 +71,16 @@ def balance_groups(groups: DataFrame, shards: int) -> DataFrame:
     """Add a ``shard`` to each ``(group, size)``. Both are longs, and ``group`` is unique."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    groups, totals = stage_measured(groups, count=F.count("*"), size=F.sum("size"))
-    blocks = tasks_for(totals["count"], max(GROUPS_PER_TASK, 8 * shards))
+    groups, group_count = stage_counted(groups)
+    blocks = tasks_for(group_count, max(GROUPS_PER_TASK, 8 * shards))
     if blocks == 1:
         return _difference_blocks(groups, F.lit(0), [0] * shards)
 
-    # A group above half a block's share of a shard is too large for its block. At most about a
-    # quarter of the groups can be, so the recursion ends.
-    is_large = F.col("size") > totals["size"] // (2 * blocks * shards)
+    # The largest groups, two for each block and shard, could upset their blocks and go first.
+    # They are half of all groups at most, so the recursion ends.
+    sizes = groups.selectExpr("double(size) AS size")
+    (limit,) = exact_quantiles(sizes, [("size", 1 - 2 * blocks * shards / group_count)], group_count)
+    is_large = F.col("size") > limit
     block = F.pmod(F.xxhash64("group"), F.lit(blocks))
     large = balance_groups(groups.where(is_large), shards)
     shares = [load // blocks for load in _loads(large, shards)]
