@@ -15,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# The last coordinate is the intercept. Every example has it, at the value of a telling feature.
+_INTERCEPT_VALUE = 3.0
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -23,9 +26,9 @@ class Ftrl:
     Its weight is exactly zero while its accumulated gradient stays within ``l1``.
     """
 
-    alpha: float = 0.4
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 2.0
     l2: float = 0.1
     epochs: int = 4
 
@@ -54,19 +57,20 @@ def places_in(vocabulary: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 def fit_ftrl(
     examples: DataFrame, vocabulary: np.ndarray, values: np.ndarray, settings: Ftrl
-) -> np.ndarray:
-    """The weight of each feature of the sorted ``vocabulary``.
+) -> tuple[np.ndarray, float]:
+    """The weight of each feature of the sorted ``vocabulary``, and the intercept.
 
     Args:
-        examples: staged rows ``(shard, features, label)``. A shard's rows follow one another in
-            one partition, in the order in which they are to be learnt.
-        values: what each feature of the vocabulary is worth in an example that has it.
+        examples: staged rows ``(shard, features, scale, label)``. A shard's rows follow one another
+            in one partition, in the order in which they are to be learnt.
+        values: times its ``scale``, what each feature is worth in an example that has it.
     """
-    state = np.zeros((2, len(vocabulary)))
+    state = np.zeros((2, len(vocabulary) + 1))
     for _ in range(settings.epochs):
         if states := _learn_shards(examples, vocabulary, values, state, settings):
             state = np.mean(states, axis=0)
-    return settings.weights(state)
+    weights = settings.weights(state)
+    return weights[:-1], float(weights[-1]) * _INTERCEPT_VALUE
 
 
 def _learn_shards(
@@ -83,9 +87,10 @@ def _learn_shards(
         known, worth, initial = shared.value
         for shard, rows in groupby(_each_example(batches), itemgetter(0)):
             state = initial.copy()
-            for _, features, label in rows:
+            for _, features, scale, label in rows:
                 active = places_in(known, features)
-                settings.learn(state, active, worth[active], label)
+                example = np.append(scale * worth[active], _INTERCEPT_VALUE)
+                settings.learn(state, np.append(active, len(known)), example, label)
             yield pa.record_batch({"shard": [shard], "state": [state.tobytes()]})
 
     learnt = sorted(examples.mapInArrow(learn, "shard LONG, state BINARY").collect())
@@ -93,7 +98,7 @@ def _learn_shards(
     return [np.frombuffer(row.state).reshape(start.shape) for row in learnt]
 
 
-def _each_example(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, int]]:
+def _each_example(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        features = batch["features"].to_numpy(zero_copy_only=False)
-        yield from zip(batch["shard"].to_pylist(), features, batch["label"].to_pylist())
+        columns = batch.select(["shard", "features", "scale", "label"]).columns
+        yield from zip(*(column.to_numpy(zero_copy_only=False) for column in columns))

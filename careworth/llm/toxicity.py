@@ -12,14 +12,14 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careworth.llm.corpus import document_id, per_text, tasks_for, usable_labels
 from careworth.llm.ftrl import Ftrl, fit_ftrl, places_in
 from careworth.operators.joins import union_all
 from careworth.operators.picking import first_per_key
-from careworth.operators.staging import stage, stage_measured
+from careworth.operators.staging import stage_measured
 
 # The places of a gram's further words after its first: a word, a bigram, and a bigram with a gap.
 GRAM_SHAPES = ((), (1,), (2,))
@@ -30,30 +30,34 @@ _MOST_SHARDS = 32
 
 _WORD = re.compile(r"\w+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Every text has this feature, at a value as large as that of a telling word.
-_INTERCEPT, _INTERCEPT_VALUE = 0, 3.0
 # Counts by label are smoothed with this many documents of average toxicity.
 _SMOOTHING = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``offset`` plus the ``weights`` of the ``features`` it has."""
+    """The log-odds of a text are ``intercept`` plus the scaled ``weights`` of its ``features``."""
 
     features: np.ndarray
     weights: np.ndarray
-    offset: float
+    intercept: float
 
     def probability(self, text: str) -> float:
-        log_odds = self.offset + self.weights[places_in(self.features, hashed_grams(text))].sum()
-        return (1 + math.tanh(log_odds / 2)) / 2
+        grams = hashed_grams(text)
+        evidence = self.weights[places_in(self.features, grams)].sum() * _scale(len(grams))
+        return (1 + math.tanh((self.intercept + evidence) / 2)) / 2
+
+
+def _scale(grams: int | Column) -> float | Column:
+    """Pivoted length normalisation: one word says more about a short text than about a long one."""
+    return (900 / (grams + 300)) ** 0.5
 
 
 def hashed_grams(text: str) -> np.ndarray:
-    """The distinct 32-bit hashes of the text's lower-cased grams, and the intercept's, sorted."""
+    """The distinct 32-bit hashes of the text's lower-cased grams, sorted."""
     tokens = map(str.encode, _WORD.findall(text.lower()))
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64)
-    hashes = [np.array([_INTERCEPT], np.uint64)]
+    hashes = []
     for shape in GRAM_SHAPES:
         grams = words[: max(len(words) - max(shape, default=0), 0)]
         for place in shape:
@@ -73,12 +77,12 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` mark as toxic (1) or not (0).
 
     Null, contradicting and unmatched labels are ignored, and equal texts count once. Unless both
-    labels occur, the model gives every text the smoothed share of toxic labels; without any, 0.
+    labels occur, every text gets one score: 0, or if all labels are toxic, their smoothed share.
 
     Args:
         labels: ``(doc_id, label)``.
         rows_per_label: the bound of the sample, which is drawn by a hash of the ID. The model's
-            offset undoes the effect of the draw on the share of toxic rows.
+            intercept undoes the effect of the draw on the share of toxic rows.
         max_features: the bound of the model. The commonest features of the sample may get a weight.
     """
     texts = documents.select(document_id(), "text")
@@ -89,16 +93,18 @@ def fit_toxicity(
     )
     toxic, clean = counts["toxic"], counts["clean"]
     if not toxic or not clean:
-        offset = math.log(toxic + 1) if toxic else -math.inf
-        return ToxicityModel(np.empty(0, np.int32), np.empty(0), offset)
+        intercept = math.log(toxic + 1) if toxic else -math.inf
+        return ToxicityModel(np.empty(0, np.int32), np.empty(0), intercept)
 
     drawn_toxic, drawn_clean = min(toxic, rows_per_label), min(clean, rows_per_label)
     shards = min(tasks_for(drawn_toxic + drawn_clean, ROWS_PER_SHARD), _MOST_SHARDS)
-    examples = _examples(texts, labels, rows_per_label, shards)
-    vocabulary, values = _vocabulary(examples, max_features)
-    weights = fit_ftrl(examples, vocabulary, values, settings) * values
-    offset = math.log(toxic / drawn_toxic) - math.log(clean / drawn_clean)
-    return ToxicityModel(vocabulary[weights != 0], weights[weights != 0], offset)
+    examples, sample = stage_measured(
+        _examples(texts, labels, rows_per_label, shards), toxic_share=F.avg("label")
+    )
+    vocabulary, values = _vocabulary(examples, sample["toxic_share"], max_features)
+    weights, intercept = fit_ftrl(examples, vocabulary, values, settings)
+    intercept += math.log(toxic / drawn_toxic) - math.log(clean / drawn_clean)
+    return ToxicityModel(vocabulary[weights != 0], (weights * values)[weights != 0], intercept)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, rows_per_label: int, shards: int) -> DataFrame:
@@ -108,16 +114,19 @@ def _examples(texts: DataFrame, labels: DataFrame, rows_per_label: int, shards:
         for label in (0, 1)
     )
     sample = first_per_key(texts.join(F.broadcast(drawn), "doc_id"), ["doc_id"], "text")
-    return stage(
+    return (
         sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard"))
         .repartition(_MOST_SHARDS, "shard")
         .distinct()
         .sortWithinPartitions("shard", F.xxhash64("text"), "label")
         .select("shard", per_text(hashed_grams, "ARRAY<INT>").alias("features"), "label")
+        .withColumn("scale", _scale(F.size("features")))
     )
 
 
-def _vocabulary(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary(
+    examples: DataFrame, toxic_share: float, max_features: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The features that two examples share, sorted, and the value that each has where it occurs.
 
     That value is the log ratio of its frequencies under the two labels (Wang and Manning, 2012).
@@ -128,15 +137,14 @@ def _vocabulary(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.
         .groupBy("feature")
         .agg(F.count("*").alias("rows"), F.sum("label").alias("toxic"))
         .where("rows > 1")
-        .orderBy(F.col("feature") != _INTERCEPT, F.desc("rows"), "feature")
+        .orderBy(F.desc("rows"), "feature")
         .limit(max_features)
         .toArrow()
         .sort_by("feature")
     )
     features, rows, toxic = (column.to_numpy() for column in counted.columns)
-    share = (toxic / rows)[features == _INTERCEPT]
-    ratios = (toxic / share + _SMOOTHING) / ((rows - toxic) / (1 - share) + _SMOOTHING)
-    return features, np.where(features == _INTERCEPT, _INTERCEPT_VALUE, np.log(ratios))
+    if_toxic, if_clean = toxic / toxic_share, (rows - toxic) / (1 - toxic_share)
+    return features, np.log((if_toxic + _SMOOTHING) / (if_clean + _SMOOTHING))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
