@@ -20,6 +20,7 @@ _RECORD = sql_text(
     rf"\G(?:\A\ufeff)?+(?:\r?+\n)*+(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
 )
 _FIELD = sql_text(rf"({_FIELD_IN_RECORD}),")
+_QUOTED_START = sql_text(r'(?s)\A"((?:[^"]++|"")*+)"?(.*)')
 # Skips plain text, closed quoted fields and quotes inside a field; a quote left over is unclosed.
 _UNFINISHED = sql_text(rf'\A(?:[^"]++|(?<![^,]){_QUOTED}|(?<=[^,])")*+"')
 
@@ -31,9 +32,12 @@ def _fields(record: str) -> str:
 
 
 def _unquoted(field: str) -> str:
-    return f"""if({field} LIKE '"%"',
-                  replace(substring({field}, 2, length({field}) - 2), '""', '"'),
-                  {field})"""
+    """Text after a closing quote is malformed, and is kept as it stands."""
+    inside, after = (f"regexp_extract({field}, {_QUOTED_START}, {part})" for part in (1, 2))
+    return f"""CASE WHEN NOT startswith({field}, '"') THEN {field}
+                    WHEN octet_length({field}) = octet_length(replace({field}, '"')) + 2
+                    THEN replace({field}, '"')
+                    ELSE replace({inside}, '""', '"') || {after} END"""
 
 
 def csv_records(content: str) -> Column:
@@ -46,6 +50,12 @@ def csv_fields(record: str) -> Column:
     return F.expr(_fields(record))
 
 
+def csv_value_at(fields: str, place: int) -> Column:
+    """The unquoted field at a place, counted from 0; null if it is empty or absent."""
+    field = f"get({fields}, {place})"
+    return F.expr(f"""if({field} IN ('', '""'), NULL, {_unquoted(field)})""")
+
+
 def csv_values_at(fields: str, places: str) -> Column:
     """The unquoted fields at an array of places, counted from 0; null where there is no field."""
     picked = f"transform({places}, place -> get({fields}, place))"
@@ -62,11 +72,7 @@ def csv_count_wider(records: str, width: str) -> Column:
     return F.expr(f"array_size(filter({records}, one -> array_size({_fields('one')}) > {width}))")
 
 
-def csv_has_odd_quotes(line: str) -> Column:
-    """Whether a line has an odd number of quotes."""
-    return F.expr(f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1""")
-
-
-def csv_is_unfinished(line: str) -> Column:
-    """Whether a record's first line ends inside a quoted field."""
-    return F.expr(f"""contains({line}, '"') AND {line} RLIKE {_UNFINISHED}""")
+def csv_ends_inside_quotes(line: str, starts_inside: bool) -> Column:
+    """Whether a line ends inside a quoted field, if it starts inside one or else a record."""
+    whole = f"""('"' || {line})""" if starts_inside else line
+    return F.expr(f"""if(contains({line}, '"'), {whole} RLIKE {_UNFINISHED}, {starts_inside})""")

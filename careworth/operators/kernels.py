@@ -9,17 +9,43 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def drop_nearby_copies(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Keep one row per numeric key within each Arrow batch."""
+def join_continued_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each CSV line that ends inside a quoted field to the next, up to the end of its split.
+
+    A line ends inside one if it ``opens`` one after starting outside, or ``stays`` in one after
+    starting inside. A joined row has the other columns of its first line, but ``opens`` tells
+    whether it still ends inside.
+    """
+    held = []
     for batch in batches:
-        _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-        yield batch.take(firsts)
+        lines = pa.concat_batches([*held, batch])
+        records, last_start = _joined_lines(lines)
+        yield records[:-1]
+        held = [lines[last_start:]]
+    for lines in held:
+        yield _joined_lines(lines)[0]
+
+
+def _joined_lines(lines: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
+    """The records of lines that begin with one, and the line on which the last of them starts."""
+    opens, stays, starts_split = (
+        lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays", "starts_split")
+    )
+    # A line keeps the state, flips it, or sets it whatever it was.
+    flips = np.cumsum(opens & ~stays)
+    last_set = np.maximum.accumulate(np.where(opens == stays, np.arange(len(lines)), -1))
+    inside = (flips + np.where(last_set >= 0, opens[last_set] - flips[last_set], 0)) % 2 == 1
+    edges = np.flatnonzero(np.r_[True, ~inside[:-1] | starts_split[1:], True])
+    texts = pc.binary_join(pa.ListArray.from_arrays(edges, lines["text"]), "\n")
+    firsts = dict(zip(lines.schema.names, lines.take(edges[:-1]).columns))
+    return pa.record_batch(firsts | {"text": texts, "opens": inside[edges[1:] - 1]}), edges[-2]
 
 
 def merge_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

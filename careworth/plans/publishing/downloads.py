@@ -39,7 +39,7 @@ def _open(spark: SparkSession, input_dir: str, dataset: Dataset) -> tuple[CsvFil
     """A download and the place of each of its scoring columns; of repeated headers, the first."""
     path = f"{input_dir}/{dataset.file_name}"
     files = CsvFiles.open(spark, path)
-    header = files.header
+    header = list(files.header)
     if dataset.repairs_key_header and header and _is_nameless(header[0]):
         header[0] = KEY_HEADER
     require_headers(path, header, dataset.required_headers)

@@ -8,25 +8,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from careworth.functions.csv_text import csv_is_unfinished
-from careworth.operators.ordering import POSITION, with_position
+from careworth.functions.csv_text import csv_fields, csv_value_at
 from careworth.operators.projection import with_columns_once
 from careworth.operators.staging import stage
-from careworth.session import byte_setting
-from careworth.sources.csv_records import stitch_records
-from careworth.sources.file_order import number_in_file_order
+from careworth.sources.csv_records import (
+    LayoutError,
+    cut_records,
+    join_pieces,
+    read_lines,
+    survey_splits,
+)
+from careworth.sources.file_order import number_runs
 from careworth.sources.storage import StoredFile, list_files
 
-# By default Spark takes a backslash for the escape, and drops a quoted NUL as an escape of that.
-_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-# The options of Spark's reader and writer for standard, headed CSV.
-RFC_4180 = {"header": True, "lineSep": "\n", **_DOUBLED_QUOTES}
-
-
-class LayoutError(ValueError):
-    """A file does not have the columns that a job needs."""
+# The options of Spark's reader and writer for standard, headed CSV. By default Spark takes a
+# backslash for the escape, and drops a quoted NUL as an escape of that.
+RFC_4180 = {"header": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def require_headers(path: str, header: Iterable[str], required: Iterable[str]) -> None:
@@ -42,7 +40,7 @@ class CsvFiles:
 
     spark: SparkSession
     files: list[StoredFile]
-    header_line: str
+    header: tuple[str, ...]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> CsvFiles:
@@ -51,71 +49,48 @@ class CsvFiles:
         if not files:
             raise FileNotFoundError(f"There is no CSV file at {path}")
         files = [file for file in files if file.size] or files
-        lines = spark.read.text(files[0].path, lineSep="\n")
-        first = lines.where(r"value NOT IN ('', '\r')").head()
-        return cls(spark, files, first.value if first else "")
-
-    @property
-    def header(self) -> list[str]:
-        return next(csv.reader([self.header_line]), [])
+        lines = spark.read.text(files[0].path, lineSep="\n").where(r"value NOT IN ('', '\r')")
+        wanted = 4
+        while True:
+            first_lines = lines.head(wanted)
+            reader = csv.reader(f"{line.value}\n" for line in first_lines)
+            header = next(reader, [])
+            if reader.line_num < wanted:
+                return cls(spark, files, tuple(header))
+            wanted *= 4
 
     def read(self, places: Mapping[str, int], keep: Column | None = None) -> DataFrame:
         """The named fields, by their place in the header, of the records that pass ``keep``.
 
-        The rows are staged, and numbered from 1 in ``row_no``. Empty and absent fields are null.
+        Only those are staged, and numbered from 1 in ``row_no``. Empty and absent fields are null.
+        Each record may end in LF or CRLF, a quote counts only at the start of a field, and a file's
+        first record alone is its header. Files of any size are read in splits, by the same rules.
 
-        Spark reads quoted line breaks only by giving a whole file to one task. That is fine for
-        files within the size of a split. Larger ones are read in splits: directly if no record
-        spans lines, and else as lines that are then stitched together.
-        """
-        keep = F.lit(True) if keep is None else keep
-        split_size = byte_setting(self.spark, "spark.sql.files.maxPartitionBytes")
-        if all(file.size <= split_size for file in self.files):
-            return self._scan(places, keep, whole_files=True)
-        lines = self.spark.read.text([file.path for file in self.files], lineSep="\n")
-        if lines.where(csv_is_unfinished("value")).isEmpty():
-            return self._scan(places, keep, whole_files=False)
-        records = stitch_records(number_in_file_order(lines))
-        if records is None:
-            return self._scan(places, keep, whole_files=True)
-        return self._split_records(records, places, keep)
-
-    def _scan(self, places: Mapping[str, int], keep: Column, whole_files: bool) -> DataFrame:
-        """Read with Spark's CSV source.
-
-        It is told that lines end in LF, or it would rewrite a quoted CRLF. In a CRLF file the CR
-        then stays on each record's last unquoted field, and is taken off here.
+        Raises:
+            LayoutError: the parts' headers differ, or a quote is never closed.
         """
-        names, ends_in_crlf = self.header, self.header_line.endswith("\r")
-        if ends_in_crlf and not self.header_line.endswith('"\r'):
-            names[-1] += "\r"
-        fields = [f"field_{place}" for place in range(len(names))]
-        # Spark checks every part's header against the schema, but a schema cannot repeat a name.
-        checked = len({name.lower() for name in names}) == len(names)
-        scan = self.spark.read.csv(
-            [file.path for file in self.files],
-            StructType([StructField(n, StringType()) for n in (names if checked else fields)]),
-            enforceSchema=not checked,
-            multiLine=whole_files,
-            **RFC_4180,
-        ).toDF(*fields)
-        if ends_in_crlf:
-            scan = scan.where(r"field_0 IS DISTINCT FROM '\r'")
-            fields = [rf"nullif(regexp_replace({field}, '\r\\z', ''), '')" for field in fields]
-        cells = scan.selectExpr(*(f"{fields[place]} AS {name}" for name, place in places.items()))
-        return number_in_file_order(cells.where(keep))
-
-    def _split_records(
-        self, records: DataFrame, places: Mapping[str, int], keep: Column
-    ) -> DataFrame:
-        """Read from stitched records, among which each part's header still stands."""
-        is_header = F.col("record") == self.header_line.removesuffix("\r")
-        if records.where(is_header).count() < len(self.files):
-            raise LayoutError(f"Not all parts beside {self.files[0].path} have its header")
-        schema = ", ".join(f"field_{place} STRING" for place in range(len(self.header)))
-        parsed = {"fields": F.from_csv("record", schema, _DOUBLED_QUOTES)}
-        cells = with_columns_once(records.where(~is_header), parsed).selectExpr(
-            "row_no", *(f"fields.field_{place} AS {name}" for name, place in places.items())
-        )
-        numbered = with_position(stage(cells.where(keep)), ["row_no"])
-        return numbered.selectExpr(f"{POSITION} AS row_no", *places)
+        lines = read_lines(self.spark, [file.path for file in self.files])
+        splits = survey_splits(lines)
+        parsed = stage(_parsed(cut_records(lines, splits), places, keep))
+        rows = parsed.where("_piece IS NULL").withColumn("_is_joined", F.lit(False))
+        if any(split.continues is not None for split in splits):
+            joined = join_pieces(parsed.where("_piece IS NOT NULL").select("_piece.*"))
+            joined = stage(_parsed(joined, places, keep))
+            rows = rows.union(joined.withColumn("_is_joined", F.lit(True)))
+        return number_runs(rows.drop("_piece"), ["_split", "_is_joined"])
+
+
+def _parsed(records: DataFrame, places: Mapping[str, int], keep: Column | None) -> DataFrame:
+    """The cells of the wanted records, and as ``_piece`` those that still lack their rest."""
+    records = records.withColumn(
+        "record", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    )
+    cells = with_columns_once(records, {"fields": csv_fields("record")}).select(
+        *(csv_value_at("fields", place).alias(name) for name, place in places.items()),
+        F.col("split").alias("_split"),
+        F.expr("nvl2(piece_of, struct(split, is_header, text, piece_of), NULL) AS _piece"),
+        F.expr("NOT is_header AND record <> '' AS _is_data"),
+    )
+    is_wanted = F.col("_is_data") & (F.lit(True) if keep is None else keep)
+    wanted = cells.where(F.isnotnull("_piece") | is_wanted).drop("_is_data")
+    return wanted.withColumn("_id", F.monotonically_increasing_id())

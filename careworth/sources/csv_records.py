@@ -1,54 +1,154 @@
-"""Find the records of a CSV file that is too large for one task and has quoted line breaks."""
+"""Find the records of CSV files that are read in splits, although a quoted field may span lines.
+
+Whether a line starts inside such a field depends on all lines before it. But each split can work
+out alone how it would end under either start. Chaining these answers, one small row per split,
+gives every split its true start, and then all of them can be cut into records at once.
+"""
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from careworth.functions.csv_text import csv_has_odd_quotes, csv_is_unfinished
-from careworth.operators.joins import lookup_join
-from careworth.operators.ordering import POSITION, with_position
-from careworth.operators.staging import stage_measured
+from careworth.functions.csv_text import csv_ends_inside_quotes
+from careworth.operators.kernels import join_continued_lines
+from careworth.operators.staging import local_table
+from careworth.sources.storage import name_order
+
+# A quoted field that runs through whole splits of more bytes is taken for an unbalanced quote.
+LONGEST_FIELD_BYTES = 64 * 1024**2
+
 
-log = logging.getLogger(__name__)
+class LayoutError(ValueError):
+    """A file does not have the columns that a job needs, or cannot be cut into records."""
 
 
-def stitch_records(lines: DataFrame) -> DataFrame | None:
-    """Turn numbered lines ``(row_no, value)`` into ``(row_no, record)``, without empty lines.
+class Split(NamedTuple):
+    """What a split must know of the others.
 
-    A record that spans lines has an odd number of quotes in its first and in its last line, and
-    an even number in between. So the odd lines, which are few, pair up in order. If they do not,
-    the file has stray quotes and can only be read from its start; the result is then None.
+    Attributes:
+        header_line: the ID of the line that starts its file's header, if this split has that.
+        continues: if it starts inside a quoted field, the split in which that record began.
+        has_breaks: whether any of its lines belongs to a record of several.
     """
-    odd_lines = lines.where(csv_has_odd_quotes("value"))
-    ends = odd_lines.select("row_no", csv_is_unfinished("value").alias("opens"))
-    spans, found = stage_measured(
-        with_position(ends, ["row_no"])
-        .groupBy(F.expr(f"({POSITION} + 1) div 2 AS span"))
+
+    file: str
+    block: int
+    split: int
+    first_line: int
+    header_line: int | None
+    continues: int | None
+    has_breaks: bool
+
+
+_SPLITS = """file STRING, block BIGINT, split BIGINT, first_line BIGINT, header_line BIGINT,
+             continues BIGINT, has_breaks BOOLEAN"""
+
+
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each ``text`` between line feeds, with a ``line`` ID that is the same on every pass."""
+    return spark.read.text(paths, lineSep="\n").select(
+        F.col("value").alias("text"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        csv_ends_inside_quotes("value", starts_inside=False).alias("opens"),
+        csv_ends_inside_quotes("value", starts_inside=True).alias("stays"),
+    )
+
+
+def survey_splits(lines: DataFrame) -> list[Split]:
+    """The splits in file order, from one pass that shuffles no text but a line of each.
+
+    Raises:
+        LayoutError: the files' headers differ, or a quote is never closed.
+    """
+    flips_since_set = "size(filter(flips, line -> line > coalesce(last_set, -1)))"
+    summaries = (
+        lines.groupBy("file", "block")
         .agg(
-            F.expr("min(row_no) AS first_line"),
-            F.expr("max(row_no) AS last_line"),
-            F.expr("count(*) = 2 AND min_by(opens, row_no) AS sound"),
-        ),
-        unsound=F.expr("count_if(NOT sound)"),
-        spans=F.expr("count(*)"),
+            F.expr("min(line) AS first_line"),
+            F.expr(r"min(struct(line, text)) FILTER (WHERE text NOT IN ('', '\r')) AS filled"),
+            F.expr("sum(octet_length(text) + 1) AS size"),
+            F.expr("bool_or(opens) AS opens"),
+            F.expr("bool_or(NOT stays) AS closes"),
+            F.expr("max(line) FILTER (WHERE opens = stays) AS last_set"),
+            F.expr("max_by(opens, line) FILTER (WHERE opens = stays) AS set_to"),
+            F.expr("collect_list(line) FILTER (WHERE opens AND NOT stays) AS flips"),
+        )
+        .selectExpr(
+            "* EXCEPT (filled, flips, last_set)",
+            "filled.line AS filled_line",
+            r"""xxhash64(translate(filled.text, '"\r', '')) AS filled_hash""",
+            f"{flips_since_set} % 2 = 1 AS flipped",
+        )
+        .collect()
     )
-    if found["unsound"] or not found["spans"]:
-        log.warning("A large CSV file has stray quotes and line breaks, so it cannot be split.")
-        return None
-
-    spanned = spans.selectExpr("explode(sequence(first_line, last_line)) AS row_no", "first_line")
-    marked = lookup_join(lines, spanned, ["row_no"], "left", spread_by="row_no")
-    whole = marked.where("first_line IS NULL").drop("first_line")
-    stitched = (
-        marked.where("first_line IS NOT NULL")
-        .groupBy("first_line")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(row_no, value))).value, '\n')"))
+    summaries.sort(key=lambda summary: (name_order(summary.file), summary.file, summary.block))
+    files = groupby(enumerate(summaries), key=lambda numbered: numbered[1].file)
+    splits = [split for _, of_file in files for split in _chained(of_file)]
+    headers = {
+        summary.filled_hash: summary.file
+        for summary, split in zip(summaries, splits)
+        if split.header_line is not None
+    }
+    if len(headers) > 1:
+        raise LayoutError(f"These parts have different headers: {', '.join(headers.values())}")
+    return splits
+
+
+def _chained(summaries: Iterable[tuple[int, Row]]) -> Iterator[Split]:
+    """Carry the open record, if there is one, through the numbered summaries of one file."""
+    began_in, swallowed, has_header = None, 0, False
+    for number, own in summaries:
+        inside, header_line = began_in is not None, None if has_header else own.filled_line
+        place = own.file, own.block, number, own.first_line
+        yield Split(*place, header_line, began_in, inside or own.opens)
+        has_header = has_header or header_line is not None
+        if inside and not own.closes:
+            swallowed += own.size
+            if swallowed > LONGEST_FIELD_BYTES:
+                break
+        else:
+            ends_inside = (inside if own.set_to is None else own.set_to) != own.flipped
+            began_in, swallowed = number if ends_inside else None, 0
+    if began_in is not None:
+        raise LayoutError(f"{own.file} has a quoted field that is not closed")
+
+
+def cut_records(lines: DataFrame, splits: list[Split]) -> DataFrame:
+    """Each split's records in order, as ``(split, is_header, text, piece_of)``, without a shuffle.
+
+    A record that spans splits comes as a piece from each, with the split in which it began as
+    ``piece_of``. That is null for whole records.
+    """
+    table = F.broadcast(local_table(lines.sparkSession, splits, _SPLITS))
+    # A split's start is known, so its first line sets the state instead of depending on it.
+    known = "nvl2(continues, stays, opens)"
+    records = lines.join(table, ["file", "block"]).selectExpr(
+        "split",
+        "line <=> header_line AS is_header",
+        "text",
+        "line = first_line AS starts_split",
+        "if(line = first_line, continues, NULL) AS continues",
+        *(f"if(line = first_line, {known}, {state}) AS {state}" for state in ("opens", "stays")),
     )
+    piece_of = "bigint(NULL)"
+    if any(split.has_breaks for split in splits):
+        records = records.mapInArrow(join_continued_lines, records.schema.toNullable())
+        piece_of = "coalesce(continues, if(opens, split, NULL))"
+    return records.selectExpr("split", "is_header", "text", f"{piece_of} AS piece_of")
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Whole records, in the form of ``cut_records``, from the pieces that it gave."""
+    text = r"array_join(sort_array(collect_list(struct(split, text))).text, '\n') AS text"
     return (
-        whole.union(stitched)
-        .where(r"value NOT IN ('', '\r')")
-        .selectExpr("row_no", r"regexp_replace(value, '\r\\z', '') AS record")
+        pieces.groupBy("piece_of")
+        .agg(F.bool_or("is_header").alias("is_header"), F.expr(text))
+        .selectExpr("piece_of AS split", "is_header", "text", "bigint(NULL) AS piece_of")
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from careworth.operators.staging import local_table, stage
@@ -12,24 +15,32 @@ from careworth.sources.storage import name_order
 def number_in_file_order(scan: DataFrame) -> DataFrame:
     """Stage a file scan and number its rows from 1 in ``row_no``: by file name, then by place.
 
-    ``scan`` may be filtered and projected, but not shuffled. Nothing is sorted: a split's rows
-    have consecutive IDs, so one offset per split turns them into row numbers. The offsets are as
-    many as the splits that Spark has already listed for the scan.
+    ``scan`` may be filtered and projected, but not shuffled.
     """
-    placed = stage(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_name AS _file",
-            "_metadata.file_block_start AS _block",
-            "monotonically_increasing_id() AS _id",
-        )
+    placed = scan.selectExpr(
+        "*",
+        "_metadata.file_name AS _file",
+        "_metadata.file_block_start AS _block",
+        "monotonically_increasing_id() AS _id",
     )
-    splits = placed.groupBy("_file", "_block").agg(F.min("_id"), F.count("*")).collect()
+    return number_runs(stage(placed), ["_file", "_block"], lambda run: (name_order(run[0]), run[1]))
+
+
+def number_runs(
+    staged: DataFrame, run: Sequence[str], order: Callable[[Row], Any] = tuple
+) -> DataFrame:
+    """Replace ``run`` and an ``_id`` that is consecutive within each run by ``row_no``, from 1.
+
+    Nothing is sorted but the runs: one offset for each turns its IDs into row numbers. The runs of
+    a scan are about as many as the splits that Spark has already listed for it.
+    """
+    runs = staged.groupBy(*run).agg(F.min("_id"), F.count("*")).collect()
     offsets, next_number = [], 1
-    for file, block, first_id, count in sorted(splits, key=lambda s: (name_order(s[0]), s[1])):
-        offsets.append((file, block, next_number - first_id))
+    for *key, first_id, count in sorted(runs, key=order):
+        offsets.append((*key, next_number - first_id))
         next_number += count
-    table = local_table(scan.sparkSession, offsets, "_file STRING, _block BIGINT, _offset BIGINT")
-    return placed.join(F.broadcast(table), ["_file", "_block"]).selectExpr(
-        "_id + _offset AS row_no", *scan.columns
+    keys = ", ".join(f"{name} {kind}" for name, kind in staged.select(*run).dtypes)
+    table = local_table(staged.sparkSession, offsets, f"{keys}, _offset BIGINT")
+    return staged.join(F.broadcast(table), list(run)).selectExpr(
+        "_id + _offset AS row_no", *staged.drop(*run, "_id").columns
     )

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from careworth.operators.kernels import drop_nearby_copies
 from careworth.operators.staging import local_table
 from careworth.session import new_folder, settings_applied
 from careworth.sources.sinks import replace_table
@@ -24,14 +23,25 @@ _ROCKS_DB_STATE = {
 }
 
 
+def tracked_by_key(stream: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """For each key of a micro-batch, its ``aggregates`` over all batches and whether it ``is_new``.
+
+    In a stream, ``current_timestamp`` is the time of the micro-batch, which Spark logs and gives a
+    repeated batch again. So a key is new as long as all its rows have one time.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(key).agg(*aggregates, is_new.alias("is_new"))
+
+
 def without_replays(stream: DataFrame, key: str) -> DataFrame:
     """Pass on each key's first row, however long after it a copy comes.
 
     A stream's ``dropDuplicates`` has no map-side step, so a flood of one replayed row would all be
-    sent to one task. Each task therefore thins out its own rows first.
+    sent to one task. An aggregate has one, at the price of keeping the row in the state.
     """
-    thinned = stream.mapInArrow(partial(drop_nearby_copies, key=key), stream.schema)
-    return thinned.dropDuplicates([key])
+    firsts = tracked_by_key(stream, key, F.first(F.struct(*stream.columns)).alias("_row"))
+    return firsts.where("is_new").select("_row.*")
 
 
 class StreamingJob(ABC):

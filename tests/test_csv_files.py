@@ -1,6 +1,7 @@
 """Reading CSV files by header and in order, whole or in splits."""
 
 import csv
+import io
 import random
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from careworth.operators.staging import local_table
 from careworth.session import settings_applied
-from careworth.sources.csv_files import CsvFiles
+from careworth.sources import csv_records
+from careworth.sources.csv_files import CsvFiles, LayoutError
 from careworth.sources.sinks import replace_csv
 
 HEADER = ["", "Name", "Note"]
@@ -75,7 +77,7 @@ def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path, split_siz
 def test_a_part_with_other_headers_is_refused(spark, tmp_path, split_size, texts):
     write(tmp_path / "a.csv", make_records(texts))
     write(tmp_path / "b.csv", make_records(texts), header=["", "Note", "Name"])
-    with pytest.raises(Exception, match="header"):
+    with pytest.raises(LayoutError, match="header"):
         read(spark, tmp_path)
 
 
@@ -87,6 +89,59 @@ def test_ragged_records_stray_quotes_and_mixed_endings(spark, tmp_path, split_si
     assert read(spark, tmp_path / "odd.csv") == expected
 
 
+def as_python_reads(text, width=3):
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    return [[cell or None for cell in (record + [""] * width)[:width]] for record in records]
+
+
+@pytest.mark.parametrize(
+    "header, record",
+    [("a,b,c\n", "1,x,TX\r\n"), ("a,b,c\r\n", '1,"a\r",x\r\n'), ("a,b,c\n", "a,b,c\n")],
+    ids=["CRLF after LF", "quoted CR", "like the header"],
+)
+def test_rows_do_not_depend_on_the_size_of_the_file(spark, tmp_path, split_size, header, record):
+    text = header + '0,"two\nlines",x\n' + record * 200
+    (tmp_path / "one.csv").write_bytes(text.encode())
+    assert read(spark, tmp_path / "one.csv") == as_python_reads(text)
+
+
+@pytest.mark.parametrize("split", ["128m", "397"], ids=["whole", "in splits"])
+def test_random_malformed_files_are_read_as_python_reads_them(spark, tmp_path, split):
+    # Deliberately malformed, and made up for the test. The last line closes any open quote.
+    draw, signs = random.Random(0), ["a", "é ", ",", ",", '"', '""', ',"', '",', "\n", "\r\n"]
+    long_field = '0,"' + "one of many lines\n" * 70 + '"\n'
+    texts = [
+        f'\r\n"two\nlines",b,c\n{long_field}{"".join(draw.choices(signs, k=2000))}\nx"{ending}'
+        for ending in ("", "\n", "\r\n")
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings_applied(spark, settings):
+        assert CsvFiles.open(spark, str(tmp_path)).header == ("two\nlines", "b", "c")
+        assert read(spark, tmp_path) == [row for text in texts for row in as_python_reads(text)]
+
+
+def test_stray_quotes_beside_line_breaks_are_still_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b,c\n" + '1,5" pipe,x\n2,"two\nlines",y\n' * 200)
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        rows = CsvFiles.open(spark, f"{tmp_path}/one.csv").read(PLACES)
+    assert max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()) < 60
+    assert dict(rows.groupBy("name").count().collect()) == {'5" pipe': 200, "two\nlines": 200}
+
+
+@pytest.mark.parametrize("last_line", ["", '9,5" pipe,x\n'], ids=["never", "much later"])
+def test_a_quote_that_is_not_closed_is_refused(spark, tmp_path, monkeypatch, last_line):
+    monkeypatch.setattr(csv_records, "LONGEST_FIELD_BYTES", 1000)
+    (tmp_path / "one.csv").write_text('a,b,c\n1,"open,x\n' + "2,plain,y\n" * 400 + last_line)
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        with pytest.raises(LayoutError, match="not closed"):
+            read(spark, tmp_path / "one.csv")
+
+
 @pytest.mark.parametrize("split", ["128m", "20k"], ids=["whole", "in splits"])
 def test_any_text_survives_being_written_and_read(spark, tmp_path, split):
     draw, signs = random.Random(0), ' ,""\\\n\r\t#a\0\N{BYTE ORDER MARK}\N{HOSPITAL}'
