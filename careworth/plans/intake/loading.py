@@ -14,6 +14,7 @@ from careworth.functions.csv_text import csv_fields, csv_values_at
 from careworth.functions.literals import sql_text
 from careworth.functions.text import blank_to_null, trimmed
 from careworth.operators.projection import with_columns_once
+from careworth.operators.staging import stage
 from careworth.plans.intake.checks import by_dataset, inspect_deliveries, spread_over_cores
 from careworth.plans.scoring.measures import (
     is_scoring_measure,
@@ -28,6 +29,10 @@ from careworth.sources.tables import MEASURE_CELLS, read_table
 
 ROSTER_CELLS = ("facility_id", *DESCRIPTIVE_COLUMNS)
 
+# SQL conditions on a row of ``parse_deliveries``.
+IS_LOADED = "reason IS NULL AND record_no IS NOT NULL"
+IS_SET_ASIDE = "reason IS NOT NULL"
+
 
 def _text_or_null(value: str | None) -> str:
     return sql_text(value) if value else "string(NULL)"
@@ -42,20 +47,23 @@ def _file_columns(deliveries: DataFrame) -> list[str]:
     return [name for name in deliveries.columns if name != "content"]
 
 
-def load_records(deliveries: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """One row per record of each accepted file, with its ``record_no`` and the named cells.
+def parse_deliveries(deliveries: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """One row per record of each accepted file, and one for any file that has none or is rejected.
 
-    A cell is the field's text, null if it is blank or the record or file lacks it; ``score`` is
-    the figure of any measure dataset. Records with more fields than the header are left out.
+    A row has its file's ``status``, its ``record_no`` and the named cells. A cell is the field's
+    text, null if it is blank or the record or file lacks it; ``score`` is the figure of any measure
+    dataset. A rejected file, or a record with more fields than the header, has the ``reason`` for
+    setting it aside and its ``raw_text``.
     """
     file_columns = _file_columns(deliveries)
     wanted = by_dataset(lambda d: f"array({', '.join(_header_of(cell, d) for cell in cells)})")
     places = f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places"
+    pieces = "if(status = 'ok', records, array(content)) AS pieces"
     records = (
         inspect_deliveries(deliveries)
-        .selectExpr(*file_columns, "status", "records", "array_size(header) AS width", places)
-        .selectExpr("*", "posexplode(if(status = 'ok', records, NULL)) AS (place, record)")
-        .withColumn("fields", csv_fields("record"))
+        .selectExpr(*file_columns, "status", pieces, "array_size(header) AS width", places)
+        .selectExpr("* EXCEPT (pieces)", "posexplode_outer(pieces) AS (place, piece)")
+        .withColumn("fields", F.when(F.expr("status = 'ok'"), csv_fields("piece")))
     )
     parsed = {"texts": csv_values_at("fields", "places"), "size": F.array_size("fields")}
     values = {cell: blank_to_null(f"texts[{index}]") for index, cell in enumerate(cells)}
@@ -63,35 +71,18 @@ def load_records(deliveries: DataFrame, cells: Sequence[str]) -> DataFrame:
         has_column = F.expr(f"places[{cells.index('measure_id')}] >= 0")
         implied = F.expr(by_dataset(lambda dataset: _text_or_null(dataset.implied_measure)))
         values["measure_id"] = F.when(has_column, values["measure_id"]).otherwise(implied)
-    fitting = with_columns_once(records, parsed).where("size <= width")
-    loaded = with_columns_once(fitting, values)
-    return loaded.selectExpr(*file_columns, "place + 1L AS record_no", *cells)
-
-
-def set_aside(deliveries: DataFrame) -> DataFrame:
-    """The ``raw_text`` of rejected files and of overlong records, each with its ``reason``."""
-    file_columns = _file_columns(deliveries)
-    pieces = inspect_deliveries(deliveries).selectExpr(
-        *file_columns,
-        "status",
-        "array_size(header) AS width",
-        "posexplode(if(status = 'ok', records, array(content))) AS (place, raw_text)",
-    )
-    is_overlong = F.array_size(csv_fields("raw_text")) > F.col("width")
-    return pieces.where(F.expr("status <> 'ok'") | is_overlong).selectExpr(
-        *file_columns,
-        "if(status = 'ok', place + 1L, NULL) AS record_no",
-        "if(status = 'ok', 'overlong_record', status) AS reason",
-        "raw_text",
-    )
-
-
-def load_scoring_measures(deliveries: DataFrame) -> DataFrame:
-    """The typed records of measure files that have a provider number and a scoring measure."""
-    is_scored = reduce(
-        or_, ((F.col("dataset") == d.name) & is_scoring_measure(d) for d in MEASURE_DATASETS)
-    )
-    records = load_records(deliveries, MEASURE_CELLS).where(is_scored)
+    reason = "CASE WHEN status <> 'ok' THEN status WHEN size > width THEN 'overlong_record' END"
+    verdict = {
+        "record_no": F.expr("if(status = 'ok', place + 1L, NULL)"),
+        "reason": F.expr(reason),
+        "raw_text": F.expr(f"nvl2({reason}, piece, NULL)"),
+    }
+    routed = with_columns_once(with_columns_once(records, parsed), verdict | values)
+    return routed.select(*file_columns, "status", *verdict, *cells)
+
+
+def _typed_measures(records: DataFrame) -> DataFrame:
+    """The records of measure files that have a provider number, with their cells parsed."""
     parsed = parse_measure_cells(with_columns_once(records, {"measure_id": trimmed("measure_id")}))
     return with_clean_period(parsed).where("facility_id IS NOT NULL")
 
@@ -102,13 +93,16 @@ def _read_deliveries(spark: SparkSession, data_dir: str, datasets: Sequence[Data
     return spread_over_cores(deliveries.where(F.col("dataset").isin(names)))
 
 
-def _store(loaded: DataFrame, deliveries: DataFrame, output_dir: str | None) -> DataFrame:
+def _store(loaded: DataFrame, parsed: DataFrame, output_dir: str | None) -> DataFrame:
     spark = loaded.sparkSession
     output_dir = output_dir or new_folder(spark, "ingested")
+    set_aside = parsed.where(IS_SET_ASIDE).select(
+        "file_id", "dataset", "file_name", "record_no", "reason", "raw_text"
+    )
     stored, _ = run_together(
         spark,
         lambda: replace_table(loaded, f"{output_dir}/records"),
-        lambda: replace_table(set_aside(deliveries), f"{output_dir}/quarantine"),
+        lambda: replace_table(set_aside, f"{output_dir}/quarantine"),
     )
     return stored
 
@@ -121,9 +115,9 @@ def ingest_roster_files(
 
     Rejected files and overlong records go to ``quarantine``.
     """
-    deliveries = _read_deliveries(spark, data_dir, [ROSTER])
-    loaded = load_records(deliveries, ROSTER_CELLS).drop("dataset", "file_name")
-    return _store(loaded, deliveries, output_dir)
+    parsed = stage(parse_deliveries(_read_deliveries(spark, data_dir, [ROSTER]), ROSTER_CELLS))
+    loaded = parsed.where(IS_LOADED).select("file_id", "record_no", *ROSTER_CELLS)
+    return _store(loaded, parsed, output_dir)
 
 
 @query
@@ -135,6 +129,11 @@ def ingest_measure_files(
     Rejected files and overlong records go to ``quarantine``.
     """
     deliveries = _read_deliveries(spark, data_dir, MEASURE_DATASETS)
-    loaded = load_scoring_measures(deliveries)
+    is_scored = reduce(
+        or_, ((F.col("dataset") == d.name) & is_scoring_measure(d) for d in MEASURE_DATASETS)
+    )
+    parsed = parse_deliveries(deliveries, MEASURE_CELLS)
+    parsed = stage(parsed.where(F.expr(IS_SET_ASIDE) | is_scored))
+    loaded = _typed_measures(parsed.where(IS_LOADED))
     columns = ("file_id", "record_no", "dataset", *MEASURE_CELLS)
-    return _store(loaded.selectExpr(*columns), deliveries, output_dir)
+    return _store(loaded.selectExpr(*columns), parsed, output_dir)

@@ -16,8 +16,8 @@ from careworth.sources.storage import exists, holds_only_parts
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    if not holds_only_parts(rows.sparkSession, path):
+def _replacing(rows: DataFrame, path: str, prefix: str = "part-") -> DataFrameWriter:
+    if not holds_only_parts(rows.sparkSession, path, prefix):
         raise FileExistsError(f"{path} holds something other than an earlier output")
     return rows.write.mode("overwrite").option(_MARK_COMPLETE, True)
 
@@ -37,6 +37,11 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Write Parquet with a folder for each value of ``column``."""
+    _replacing(rows.hint("rebalance", column), path, f"{column}=").partitionBy(column).parquet(path)
+
+
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet unless a complete table is there already, and return the table as stored."""
     if is_complete(rows.sparkSession, path):

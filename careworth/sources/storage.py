@@ -32,12 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def holds_only_parts(spark: SparkSession, path: str) -> bool:
-    """Whether nothing is at the path but what Spark writes: part files and hidden markers."""
+def holds_only_parts(spark: SparkSession, path: str, prefix: str = "part-") -> bool:
+    """Whether nothing is at the path but what Spark writes: parts and hidden markers."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return True
-    written = file_system.globStatus(location.suffix("/{part-,_,.}*")) or []
+    written = file_system.globStatus(location.suffix(f"/{{{prefix},_,.}}*")) or []
     return len(written) == len(file_system.listStatus(location))
 
 

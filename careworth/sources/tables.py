@@ -31,6 +31,7 @@ def text_columns(columns: Iterable[str]) -> str:
     return ", ".join(f"{name} STRING" for name in columns)
 
 
+_ANY_AGE = "3650000d"
 _REVISION = "revision_id BIGINT, received_at TIMESTAMP_NTZ, published_at TIMESTAMP_NTZ"
 
 SCHEMAS = {
@@ -60,7 +61,10 @@ def read_sources(
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """A table as a stream of the files that it has and gets."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of the files that it has and gets, whatever their dates."""
+    # By default Spark skips a file dated a week before the newest, as a restored one may be.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+    )
     # A file stream takes a folder or a pattern; the braces make a single file a pattern.
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")

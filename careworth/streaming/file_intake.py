@@ -2,81 +2,89 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careworth.catalog import query
 from careworth.operators.joins import lookup_join, union_all
 from careworth.operators.staging import stage
-from careworth.plans.intake.checks import check_deliveries, spread_over_cores
-from careworth.plans.intake.loading import ROSTER_CELLS, load_records, set_aside
+from careworth.plans.intake.loading import IS_LOADED, IS_SET_ASIDE, ROSTER_CELLS, parse_deliveries
 from careworth.session import run_together
 from careworth.sources.tables import MEASURE_CELLS, stream_table, text_columns
-from careworth.streaming.job import BatchedTable, StreamingJob
+from careworth.streaming.job import BatchedTable, StreamingJob, tracked_by_key
 
 _CELLS = tuple(dict.fromkeys(ROSTER_CELLS + MEASURE_CELLS))
-_FILE = "fingerprint STRING, file_id BIGINT, dataset STRING, file_name STRING"
-_LOG = f"{_FILE}, deliveries BIGINT, status STRING, record_count BIGINT, overlong_records BIGINT"
+_FILE = "fingerprint STRING, dataset STRING, file_name STRING"
+_LOG = f"""{_FILE}, file_id BIGINT, deliveries BIGINT, status STRING, records_loaded BIGINT,
+           records_set_aside BIGINT"""
 _RECORDS = f"{_FILE}, record_no BIGINT, {text_columns(_CELLS)}"
 _QUARANTINE = f"{_FILE}, record_no BIGINT, reason STRING, raw_text STRING"
 
 
+@dataclass(frozen=True)
+class _FileContents(BatchedTable):
+    """Rows stored under their file's fingerprint, since a later delivery may lower its ID."""
+
+    log: BatchedTable
+
+    def read(self) -> DataFrame:
+        """All rows, with the ``file_id`` that the log now has for their file."""
+        ids = self.log.read().groupBy("fingerprint").agg(F.min("file_id").alias("file_id"))
+        return lookup_join(super().read(), ids, ["fingerprint"], spread_by="record_no")
+
+
 class FileIntake(StreamingJob):
     """Keeps the tables ``records``, ``quarantine`` and ``log``, taking each file in only once.
 
-    A file is known by a fingerprint of its dataset, name and content. Deliveries are compared by
-    that alone, and the text of a repeat is never parsed.
+    A file is known by a fingerprint of its dataset, name and content, which is all that Spark's
+    state holds of it. A new file is parsed once, and a repeat never.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.log = BatchedTable(spark, f"{self.output_dir}/log", _LOG)
-        self.records = BatchedTable(spark, f"{self.output_dir}/records", _RECORDS)
-        self.quarantine = BatchedTable(spark, f"{self.output_dir}/quarantine", _QUARANTINE)
+        folder = self.output_dir
+        self.log = BatchedTable(spark, f"{folder}/log", _LOG)
+        self.records = _FileContents(spark, f"{folder}/records", _RECORDS, self.log)
+        self.quarantine = _FileContents(spark, f"{folder}/quarantine", _QUARANTINE, self.log)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = self._arrivals(batch, batch_id)
-        first_deliveries = arrivals.where("is_new").drop("is_new")
-        texts = spread_over_cores(batch)
-        files = stage(lookup_join(texts, first_deliveries, ["file_id"], spread_by="file_id"))
-        entries = union_all([check_deliveries(files), arrivals.where("NOT is_new")])
-        run_together(
-            self.spark,
-            lambda: self.records.append(load_records(files, _CELLS), batch_id),
-            lambda: self.quarantine.append(set_aside(files), batch_id),
-            lambda: self.log.append(entries, batch_id),
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The deliveries themselves, and beside them a row with the tally of each distinct file."""
+        fingerprint = F.sha2(F.to_json(F.array("dataset", "file_name", "content")), 256)
+        tallies = tracked_by_key(
+            stream.withColumn("fingerprint", fingerprint),
+            "fingerprint",
+            F.min("file_id").alias("file_id"),
+            F.count("*").alias("deliveries"),
         )
+        return union_all([stream, tallies])
 
-    def _arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's distinct files, and whether each is new to the log of earlier batches."""
-        fingerprint = F.sha2(F.to_json(F.array("dataset", "file_name", "content")), 256)
-        files = stage(
-            batch.groupBy(fingerprint.alias("fingerprint")).agg(
-                F.min("file_id").alias("file_id"), F.count("*").alias("deliveries")
-            )
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        batch = stage(batch)
+        tallies = batch.where("fingerprint IS NOT NULL")
+        new_files = tallies.where("is_new").select("fingerprint", "file_id")
+        texts = batch.where("fingerprint IS NULL").drop("fingerprint", "deliveries", "is_new")
+        files = lookup_join(texts, new_files, ["file_id"], spread_by="file_id")
+        # Parsing costs far more than moving the text, and a batch may have come as one split.
+        parsed = stage(parse_deliveries(files.repartition("file_id"), _CELLS))
+        outcomes = parsed.groupBy("fingerprint", "dataset", "file_name", "status").agg(
+            F.expr(f"count_if({IS_LOADED}) AS records_loaded"),
+            F.expr(f"count_if({IS_SET_ASIDE} AND status = 'ok') AS records_set_aside"),
         )
-        if batch_id == 0:
-            return files.selectExpr("*", "true AS is_new")
-        taken_in = self.log.read().where(f"batch < {batch_id} AND status IS NOT NULL")
-        known = lookup_join(
-            taken_in, files.select("fingerprint"), ["fingerprint"], "left_semi", spread_by="file_id"
+        run_together(
+            self.spark,
+            lambda: self.records.append(parsed.where(IS_LOADED), batch_id),
+            lambda: self.quarantine.append(parsed.where(IS_SET_ASIDE), batch_id),
+            lambda: self.log.append(union_all([tallies, outcomes]), batch_id),
         )
-        marked = files.join(known.select("fingerprint", "status"), "fingerprint", "left")
-        return stage(marked.selectExpr(*files.columns, "status IS NULL AS is_new"))
 
     def read(self) -> DataFrame:
+        latest = "dataset file_name deliveries status records_loaded records_set_aside".split()
         return (
             self.log.read()
             .groupBy("fingerprint")
-            .agg(
-                F.expr("min(file_id) AS file_id"),
-                F.expr("max(dataset) AS dataset"),
-                F.expr("max(file_name) AS file_name"),
-                F.expr("sum(deliveries) AS deliveries"),
-                F.expr("max(status) AS status"),
-                F.expr("coalesce(max(record_count - overlong_records), 0) AS records_loaded"),
-                F.expr("coalesce(max(overlong_records), 0) AS records_set_aside"),
-            )
+            .agg(F.min("file_id").alias("file_id"), *(F.max(name).alias(name) for name in latest))
             .drop("fingerprint")
         )
 

@@ -17,9 +17,9 @@ from careworth.plans.scoring.master import is_high_spend, join_per_facility
 from careworth.plans.scoring.measures import FIGURES, facility_figures, with_experience_star
 from careworth.plans.scoring.roster import list_hospitals, load_hospitals
 from careworth.rules import DEFAULT_RULES, ScoringRules
+from careworth.sources.bucketed_table import BucketedTable
 from careworth.sources.datasets import ROSTER, SPENDING, SPENDING_RATIO, SURVEY
 from careworth.sources.keyed_table import KeyedTable
-from careworth.sources.sinks import write_once
 from careworth.sources.tables import Sources, read_sources, stream_table
 from careworth.streaming.job import StreamingJob, without_replays
 
@@ -29,6 +29,9 @@ _WEEKLY = """week_start DATE, state STRING, revisions BIGINT, total_mspb DOUBLE,
 _WATCHLIST = """facility_id STRING, standing STRING, mspb DOUBLE, experience_star DOUBLE,
                 batch BIGINT"""
 _WATCHED = ("mspb", "overall_star", "recommend_star")
+_STATES = "facility_id STRING, state STRING"
+_STARTING_FIGURES = """facility_id STRING, mspb DOUBLE, overall_star DOUBLE, recommend_star DOUBLE,
+                       was_listed BOOLEAN"""
 
 
 class WeeklySpending(StreamingJob):
@@ -41,13 +44,14 @@ class WeeklySpending(StreamingJob):
         rules: ScoringRules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, output_dir)
-        self._rules, self._states_path = rules, f"{self.output_dir}/states"
+        self._rules = rules
+        self._states = BucketedTable(spark, f"{self.output_dir}/states", _STATES, "facility_id")
         self.weekly = KeyedTable(spark, f"{self.output_dir}/weekly", _WEEKLY, _WEEK, ["batch"])
 
     def start_from(self, hospitals: DataFrame) -> Self:
         """Fix the hospitals' states before the first start. Later calls change nothing."""
         states = hospitals.where("state IS NOT NULL").select("facility_id", "state")
-        write_once(states, self._states_path)
+        self._states.write_once(states)
         return self
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -61,9 +65,10 @@ class WeeklySpending(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Add the batch to each total that does not have it yet, as its ``batch`` tells."""
-        states = self.spark.read.parquet(self._states_path)
+        batch = stage(batch)
+        states = self._states.rows_for(batch)
         additions = (
-            lookup_join(stage(batch), states, ["facility_id"], spread_by="revision_id")
+            lookup_join(batch, states, ["facility_id"], spread_by="revision_id")
             .groupBy(*_WEEK)
             .agg(
                 F.count("*").alias("revisions"),
@@ -108,7 +113,10 @@ class HighSpendWatchlist(StreamingJob):
         rules: ScoringRules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, output_dir)
-        self._rules, self._figures_path = rules, f"{self.output_dir}/starting_figures"
+        self._rules = rules
+        self._figures = BucketedTable(
+            spark, f"{self.output_dir}/starting_figures", _STARTING_FIGURES, "facility_id"
+        )
         self.watchlist = KeyedTable(
             spark, f"{self.output_dir}/watchlist", _WATCHLIST, ["facility_id"], ["batch"]
         )
@@ -118,8 +126,8 @@ class HighSpendWatchlist(StreamingJob):
         listed, watched = list_hospitals(sources[ROSTER]), facility_figures(sources, _WATCHED)
         hospitals = with_experience_star(join_per_facility(listed, watched))
         was_listed = is_high_spend(self._rules).alias("was_listed")
-        figures = hospitals.select("facility_id", *_WATCHED, was_listed)
-        self._update(write_once(figures, self._figures_path).where("was_listed"), batch_id=-1)
+        self._figures.write_once(hospitals.select("facility_id", *_WATCHED, was_listed))
+        self._update(self._figures.read().where("was_listed"), batch_id=-1)
         return self
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -128,8 +136,8 @@ class HighSpendWatchlist(StreamingJob):
         return latest_figures(watched, names=_WATCHED)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        figures = self.spark.read.parquet(self._figures_path)
-        touched = lookup_join(figures, batch, ["facility_id"], spread_by="facility_id")
+        batch = stage(batch)
+        touched = self._figures.rows_for(batch).join(batch, "facility_id")
         self._update(with_revised_figures(touched), batch_id)
 
     def _update(self, figures: DataFrame, batch_id: int) -> None:

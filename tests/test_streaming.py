@@ -1,11 +1,15 @@
 """Arrival order, batch boundaries, a crash and restarts do not change what a stream ends with."""
 
+import os
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from careworth.plans.scoring.roster import load_hospitals
+from careworth.sources import bucketed_table
+from careworth.sources.bucketed_table import BucketedTable
 from careworth.sources.datasets import ROSTER, SPENDING, SURVEY
 from careworth.sources.tables import read_sources, stream_table
 from careworth.streaming.file_intake import FileIntake
@@ -16,7 +20,10 @@ from tests.tables import read_tables, write_rows
 
 
 def run_roughly(spark, make_job, table, source_dir, tmp_path):
-    """Feed a table in three shuffled batches, and crash once the second one has been stored."""
+    """Feed a table in three shuffled batches, and crash once the second one has been stored.
+
+    The last comes after that, in a file dated years before the others, as if it were restored.
+    """
     rows = read_tables(source_dir)[table]
     random.Random(0).shuffle(rows)
 
@@ -38,8 +45,11 @@ def run_roughly(spark, make_job, table, source_dir, tmp_path):
     with pytest.raises(StreamingQueryException, match="stopped before"):
         job.catch_up(feed())
     deliver(2)
+    os.utime(tmp_path / f"in/{table}.parquet/part-2.parquet", (86_400, 86_400))
     job = make_job(f"{tmp_path}/out")
-    job.catch_up(feed())
+    resumed = job.start(feed())
+    resumed.awaitTermination()
+    assert not re.search("Python|Pandas|Arrow", resumed._jsq.explainInternal(False))
     return job
 
 
@@ -103,5 +113,28 @@ def test_file_intake(spark, awkward_dir, tmp_path):
     assert_rows(job.read(), log)
     assert job.records.read().count() == sum(file.records_loaded for file in log)
     for table in ("records", "quarantine"):
-        rough, smooth = (getattr(j, table).read().drop("file_id", "batch") for j in (job, calm))
+        rough, smooth = (getattr(j, table).read().drop("batch") for j in (job, calm))
         assert_rows(rough, smooth.collect())
+
+
+def test_records_follow_their_file_to_a_smaller_id(spark, tmp_path):
+    job = FileIntake(spark, f"{tmp_path}/out")
+    delivery = {"dataset": "spending", "file_name": "a.csv", "content": ",Score\n7,1\n8,1,1\n"}
+    for file_id in (9, 1):
+        part = tmp_path / f"source_files.parquet/{file_id}.parquet"
+        write_rows(part, "source_files", [{"file_id": file_id, **delivery}])
+        log = job.catch_up(stream_table(spark, str(tmp_path), "source_files"))
+    assert_rows(log, [(1, "spending", "a.csv", 2, "ok", 1, 1)])
+    assert_rows(job.records.read().select("file_id", "facility_id"), [(1, "7")])
+    assert_rows(job.quarantine.read().select("file_id", "raw_text"), [(1, "8,1,1")])
+
+
+def test_a_batch_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed_table, "ROWS_PER_BUCKET", 10)
+    table = BucketedTable(spark, f"{tmp_path}/table", "id BIGINT, square BIGINT", "id")
+    table.write_once(spark.range(100).selectExpr("id", "id * id AS square"))
+    table.write_once(spark.range(100).selectExpr("id", "0L AS square"))
+    found = table.rows_for(spark.range(98, 101))
+    assert_rows(found, [(98, 98**2), (99, 99**2)])
+    assert len(found.inputFiles()) <= 3 < len(table.read().inputFiles())
+    assert table.rows_for(spark.range(0)).isEmpty()
