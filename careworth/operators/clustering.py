@@ -1,8 +1,8 @@
 """k-means whose result does not depend on how the rows are stored.
 
 MLlib seeds its centres from per-partition random draws, so repartitioning changes its clusters.
-Here the seeds come from the profiles with the lowest ID hashes, and the Lloyd steps that fit the
-centres are aggregates over all rows.
+Here the draws of k-means++ come from hashes of the IDs. Every draw, like every Lloyd step that
+then fits the centres, is an aggregate over all rows.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from careworth.functions.literals import sql_double
 
-SEED_PROFILES = 1000
-_SEEDINGS = 8
-_SEED_STEPS = 25
+_SEEDINGS = 6
 
 
 def _distances(features: Sequence[str], centres: np.ndarray) -> str:
@@ -92,31 +90,25 @@ def _refilled(rows: DataFrame, features: Sequence[str], centres: np.ndarray, k:
 
 
 def _seed_centres(rows: DataFrame, features: Sequence[str], k: int, id_column: str) -> np.ndarray:
-    """The tightest of several k-means++ starts on a fixed-size draw of distinct profiles."""
-    drawn = (
-        rows.groupBy(*features)
-        .agg(F.min(F.xxhash64(id_column)).alias("_draw"))
-        .orderBy("_draw")
-        .limit(SEED_PROFILES)
-    )
-    profiles = np.array([row[:-1] for row in drawn.collect()])
-    if len(profiles) <= k:
-        return profiles
-    starts = [_start(profiles, k, np.random.default_rng(seed)) for seed in range(_SEEDINGS)]
-    return min(starts, key=lambda centres: round(_gaps(profiles, centres).min(axis=1).mean(), 9))
-
-
-def _gaps(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((profiles[:, None] - centres[None]) ** 2).sum(axis=2)
-
-
-def _start(profiles: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    centres = profiles[[random.integers(len(profiles))]]
-    while len(centres) < k:
-        gaps = _gaps(profiles, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(profiles, p=gaps / gaps.sum())])
-    for _ in range(_SEED_STEPS):
-        nearest = _gaps(profiles, centres).argmin(axis=1)
-        for cluster in np.unique(nearest):
-            centres[cluster] = profiles[nearest == cluster].mean(axis=0)
-    return centres
+    """The tightest of several k-means++ starts, which all draw their next centre in one pass."""
+    starts = [np.empty((0, len(features)))] * _SEEDINGS
+    for _ in range(k):
+        draws = [_draw(features, centres, id_column, seed) for seed, centres in enumerate(starts)]
+        (drawn,) = rows.selectExpr(*draws).collect()
+        if drawn[0] is None:
+            # Every distinct profile is a centre already.
+            return starts[0]
+        starts = [np.vstack([centres, profile]) for centres, profile in zip(starts, drawn)]
+    gaps = (f"round(avg(array_min({_distances(features, centres)})), 9)" for centres in starts)
+    return starts[np.argmin(rows.selectExpr(*gaps).first())]
+
+
+def _draw(features: Sequence[str], centres: np.ndarray, id_column: str, seed: int) -> str:
+    """Aggregate SQL: a profile drawn in proportion to its squared distance from the centres.
+
+    Each row waits an exponential time at that rate, and the first to finish is the draw.
+    """
+    bits = f"shiftrightunsigned(xxhash64({seed}, {len(centres)}, {id_column}), 12)"
+    rate = f"array_min({_distances(features, centres)})" if len(centres) else "1"
+    wait = f"try_divide(-ln(({bits} + 0.5D) / {2**52}), {rate})"
+    return f"min_by(array({', '.join(features)}), {wait})"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from careworth.operators.joins import lookup_join
 from careworth.operators.kernels import merge_edges
-from careworth.operators.staging import stage, stage_counted
+from careworth.operators.staging import stage, stage_counted, stage_iteration
 
 # Contraction goes on until at most this many edges are left, which one task then merges.
 EDGES_PER_TASK = 100_000
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     while count > EDGES_PER_TASK:
         steps.append(stage(_leaders(edges, seed=len(steps))))
-        edges, count = stage_counted(_simplified(_contracted(edges, steps[-1])))
+        edges, left = stage_iteration(_simplified(_contracted(edges, steps[-1])), n=F.count("*"))
+        count = left["n"]
 
     id_type = edges.schema["source"].dataType.simpleString()
     labels = edges.repartition(1).mapInPandas(merge_edges, f"node {id_type}, component {id_type}")

@@ -6,6 +6,7 @@ values are unique all the same: they are a projection, and are computed as one h
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from careworth.functions.literals import sql_double
 from careworth.operators.joins import lookup_join, null_safe_join
-from careworth.operators.staging import local_table, stage_measured
+from careworth.operators.staging import local_table, stage_iteration, stage_measured
 
 # Up to this many effects the normal equations are solved directly, beyond it iteratively.
 DIRECT_EFFECTS = 1000
 _TOLERANCE = 1e-12
+# The residual need not fall in every step, but this many without a new low are a stall.
+_PATIENCE = 20
 
 
 def with_fitted(
@@ -83,6 +86,9 @@ def _fit_by_conjugate_gradients(
     """Solve ``A fitted = A target``, where A sums the projections on each factor and the numeric.
 
     Projecting on a factor is taking group means, so every vector stays a column of the table.
+
+    Raises:
+        ArithmeticError: the residual stopped falling before it reached the tolerance.
     """
     ((mean, spread),) = rows.selectExpr(f"avg({numeric})", f"stddev_pop({numeric})").collect()
     unit = f"({numeric} - {sql_double(mean)}) / {sql_double(spread or 1)}"
@@ -102,9 +108,11 @@ def _fit_by_conjugate_gradients(
     state = with_image(rows, target).selectExpr(
         *rows.columns, "0D AS fitted", "_image AS _residual", "_image AS _direction"
     )
-    error = first_error = norm(state)
-    while error > first_error * _TOLERANCE**2:
-        state, found = stage_measured(
+    errors = [norm(state)]
+    while not (error := errors[-1]) <= errors[0] * _TOLERANCE**2:
+        if not math.isfinite(error) or len(errors) - np.argmin(errors) > _PATIENCE:
+            raise ArithmeticError(f"the fit stalled after {len(errors) - 1} steps")
+        state, found = stage_iteration(
             with_image(state, "_direction"), curvature=F.expr("sum(_direction * _image)")
         )
         step = sql_double(error / found["curvature"])
@@ -114,7 +122,7 @@ def _fit_by_conjugate_gradients(
             f"_residual - {step} * _image AS _residual",
             "_direction",
         )
-        error, earlier_error = norm(state), error
-        turn = f"_residual + {sql_double(error / earlier_error)} * _direction"
+        errors.append(norm(state))
+        turn = f"_residual + {sql_double(errors[-1] / error)} * _direction"
         state = state.withColumn("_direction", F.expr(turn))
     return state.drop("_residual", "_direction")

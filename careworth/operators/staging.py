@@ -19,11 +19,28 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Stage ``rows`` and compute whole-table aggregates in the same pass."""
+def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return stage(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
+
+
+def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage ``rows`` and compute whole-table aggregates in the same pass."""
+    rows, observation = _observed(rows, aggregates)
+    return stage(rows), observation.get
+
+
+def stage_iteration(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stage_measured`` for the state of a loop that joins it to itself, as a Parquet table.
+
+    A checkpoint inherits its plan's size estimate, which for a join is the product of its sides'.
+    In such a loop that number gets millions of digits within a dozen steps, and planning stalls.
+    """
+    rows, observation = _observed(rows, aggregates)
+    path = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
 def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from careworth.operators import least_squares
 from careworth.operators.staging import local_table, stage
 from careworth.plans.models import predictions, reliability, structure
 from careworth.plans.scoring.master import ORDERED_MASTER_COLUMNS, load_master
@@ -41,6 +42,26 @@ def test_peer_clusters_are_tight_stable_and_ordered_by_value(spark, data_dir):
     assert (own**2).sum() <= 0.65 * (profiles**2).to_numpy().sum()
 
 
+def test_a_few_far_hospitals_among_many_are_not_missed(spark):
+    profiles = np.random.default_rng(0).normal(size=(20_000, 4))
+    profiles[[5, 7000, 19_000], [1, 2, 3]] = 999
+    hospitals = pd.DataFrame(profiles, columns=PROFILE).assign(value_score=profiles[:, 0])
+    master = spark.createDataFrame(hospitals.assign(facility_id=hospitals.index.astype(str)))
+    clusters = structure.cluster_peers(stage(master)).collect()
+    assert sum(row.distance**2 for row in clusters) <= 0.2 * profiles.size
+    assert_rows(structure.cluster_peers(stage(master.repartition(3))), clusters)
+
+
+def test_expected_spending_converges_on_its_iterative_path(master, monkeypatch):
+    two_states = stage(master.where("state IN ('CA', 'TX')").coalesce(1))
+    direct = structure.expect_spending(two_states).collect()
+    monkeypatch.setattr(least_squares, "DIRECT_EFFECTS", 0)
+    assert_rows(structure.expect_spending(two_states), direct, tolerance=1e-7)
+    monkeypatch.setattr(least_squares, "_PATIENCE", 0)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        structure.expect_spending(two_states)
+
+
 def test_learned_weights_are_the_first_principal_component(spark, data_dir):
     complete = run_sql(data_dir, "FROM value_master WHERE quality_components = 3").df()
     vectors, values, _ = np.linalg.svd(complete[list(COMPONENTS)].corr())
