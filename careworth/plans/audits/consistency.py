@@ -9,7 +9,7 @@ from careworth.catalog import query
 from careworth.functions.literals import sql_double
 from careworth.functions.text import number
 from careworth.plans.scoring.measures import infection_details, per_infection_kind
-from careworth.plans.scoring.roster import with_clean_id
+from careworth.plans.scoring.roster import load_hospitals, with_clean_id
 from careworth.rules import NOISE, PUBLISHED_PLACES
 from careworth.sources.datasets import INFECTION, INFECTION_DETAILS, SURVEY
 from careworth.sources.tables import read_table
@@ -75,5 +75,9 @@ def unbalanced_answer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def implausible_infection_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per infection ratio that is scored although its own counts or limits rule it out."""
-    return find_implausible_ratios(read_table(spark, data_dir, INFECTION.table))
+    """One row per infection ratio that is scored although its own counts or limits rule it out.
+
+    A facility that is not on the roster enters no score, and is left out.
+    """
+    found = find_implausible_ratios(read_table(spark, data_dir, INFECTION.table))
+    return found.join(load_hospitals(spark, data_dir), "facility_id", "left_semi")

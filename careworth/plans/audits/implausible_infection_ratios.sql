@@ -18,7 +18,7 @@ FROM (
         avg(score) FILTER (ends_with(measure_id, 'UPPER')) AS upper_limit
     FROM measure_rows
     WHERE dataset = 'infection'
-        AND facility_id IS NOT NULL
+        AND facility_id IN (SELECT facility_id FROM clean_roster)
         AND regexp_full_match(raw_measure_id, 'HAI_[1-6]_(SIR|NUMERATOR|EXPECTED|LOWER|UPPER)')
     GROUP BY ALL
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,34 +12,42 @@ from careworth.functions.literals import sql_double
 from careworth.operators.joins import lookup_join
 from careworth.plans.reports.figures import counts, means
 from careworth.plans.scoring.master import IS_FLAGGED, IS_SCORED, load_master
-from careworth.rules import COMPONENTS, DEFAULT_RULES, HIGH_SPEND, ScoringRules
+from careworth.rules import COMPONENTS, DEFAULT_RULES, HIGH_SPEND, NOISE, ScoringRules
 
 
 def explain_flags(master: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """For each flagged hospital, where it lags most and what would take it off the list.
 
     ``weakest_component`` is the one farthest below its national mean, by ``component_gap`` points.
-    At unchanged quality and cutoff, any spending ratio under ``target_mspb`` clears both rules.
-    At unchanged spending, any quality over ``target_quality`` clears the low-value rule.
+    At an unchanged cutoff, either of two ways clears both rules. One is to spend ``target_mspb`` or
+    less; that is null if no ratio would do. The other is to reach both ``target_star`` and
+    ``target_quality``, each of which is null if the hospital is there already. Targets are the
+    nearest whole star and thousandth that suffice.
     """
     (national,) = master.selectExpr(*(f"avg({name})" for name in COMPONENTS)).collect()
     gaps = ", ".join(
         f"nvl2({name}, struct({name} - {sql_double(mean)} AS gap, '{name}' AS component), NULL)"
         for name, mean in zip(COMPONENTS, national)
     )
-    for_spend = f"if(focus_flag = '{HIGH_SPEND}', {sql_double(rules.spend_limit)}, NULL)"
+    spends_much, noise = f"focus_flag = '{HIGH_SPEND}'", sql_double(NOISE)
+    for_spend = f"if({spends_much}, {sql_double(rules.spend_limit)}, NULL)"
+    for_value = f"(ceil((try_divide(quality, value_cutoff) - {noise}) * 1000) - 1) / 1000"
+    enough_stars = sql_double(math.floor(rules.star_limit) + 1)
+    enough_quality = f"(floor((value_cutoff * mspb + {noise}) * 1000) + 1D) / 1000"
     return (
         master.where(IS_FLAGGED)
-        .selectExpr("*", f"least({gaps}) AS weakest")
+        .selectExpr("*", f"least({gaps}) AS weakest", f"least({for_spend}, {for_value}) AS ratio")
         .selectExpr(
             "facility_id",
             "focus_flag",
             "weakest.component AS weakest_component",
             "weakest.gap AS component_gap",
             "mspb",
-            f"least({for_spend}, try_divide(quality, value_cutoff)) AS target_mspb",
+            "if(ratio > 0 AND quality > 0, ratio, NULL) AS target_mspb",
+            "experience_star",
+            f"if({spends_much}, {enough_stars}, NULL) AS target_star",
             "quality",
-            "if(value_score <= value_cutoff, value_cutoff * mspb, NULL) AS target_quality",
+            f"if(value_score <= value_cutoff, {enough_quality}, NULL) AS target_quality",
         )
     )
 
@@ -58,7 +68,7 @@ def adjust_states_for_mix(master: DataFrame) -> DataFrame:
 @query
 def flag_exit_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per flagged hospital with its weakest component and what would clear its flag."""
-    scores = ("mspb", *COMPONENTS, "quality", "value_score", "value_cutoff")
+    scores = ("mspb", "experience_star", *COMPONENTS, "quality", "value_score", "value_cutoff")
     return explain_flags(load_master(spark, data_dir, "facility_id", "focus_flag", *scores))
 
 

@@ -9,10 +9,15 @@ SELECT
     component AS weakest_component,
     gap AS component_gap,
     mspb,
-    least(if(starts_with(focus_flag, 'High'), 1.1, NULL), quality / nullif(cutoff, 0))
-        AS target_mspb,
+    CASE WHEN quality > 0 THEN nullif(greatest(0, least(
+        if(starts_with(focus_flag, 'High'), 1.1, NULL),
+        (ceil((quality / nullif(cutoff, 0) - 1e-9) * 1000) - 1) / 1000
+    )), 0) END AS target_mspb,
+    experience_star,
+    CASE WHEN starts_with(focus_flag, 'High') THEN 3::DOUBLE END AS target_star,
     quality,
-    CASE WHEN value_score <= cutoff THEN cutoff * mspb END AS target_quality
+    CASE WHEN value_score <= cutoff THEN (floor((cutoff * mspb + 1e-9) * 1000) + 1) / 1000 END
+        AS target_quality
 FROM scored_hospitals
 JOIN gaps USING (facility_id)
 WHERE focus_flag <> 'Ok / review later'
