@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careworth.catalog import query
@@ -13,7 +13,7 @@ from careworth.functions.text import trimmed
 from careworth.operators.joins import lookup_join
 from careworth.operators.ordering import POSITION, with_position
 from careworth.operators.picking import top_per_group
-from careworth.operators.staging import local_table
+from careworth.operators.staging import local_table, stage_measured
 from careworth.plans.dashboard.records import kpi_figures, load_records
 from careworth.plans.reports.figures import COUNT_COLUMNS, HEADLINE_INPUTS, counts
 from careworth.plans.scoring.master import IS_SCORED
@@ -52,13 +52,19 @@ def _choices(views: DataFrame) -> DataFrame:
 def _match(records: DataFrame, choices: DataFrame) -> DataFrame:
     """Each record once for every view that shows it, with that ``view_id``.
 
-    A facet matches its own value or no choice, so a record has eight keys at most under which a
-    view can want it. It is joined on those, and so only meets views whose filters it passes.
+    A record gets a key for each combination of facets that some view filters by, eight at most.
+    It is joined on those, and so only meets views whose filters it passes.
     """
-    keyed = records.withColumn("name", F.expr("lower(coalesce(facility_name, ''))"))
-    for facet, choice in _FACET_CHOICES.items():
-        keys = f"if({facet} <> '', array('', {facet}), array(''))"
-        keyed = keyed.withColumn(choice, F.expr(f"explode({keys})"))
+    filters_by = F.struct(*(F.col(choice) != "" for choice in _FACET_CHOICES.values()))
+    choices, views = stage_measured(choices, shapes=F.collect_set(filters_by))
+
+    def key(shape: Sequence[bool]) -> Column:
+        parts = (f"nullif({facet}, '')" if used else "''" for facet, used in zip(FACETS, shape))
+        return F.struct(*(F.expr(p).alias(c) for p, c in zip(parts, _FACET_CHOICES.values())))
+
+    keys = F.array(*map(key, sorted(views["shapes"]) or [[False] * len(FACETS)]))
+    named = records.withColumn("name", F.expr("lower(coalesce(facility_name, ''))"))
+    keyed = named.select("*", F.inline(keys))
     matched = lookup_join(keyed, choices, list(_FACET_CHOICES.values()), spread_by="row_no")
     return matched.where("contains(name, search)").selectExpr("view_id", *records.columns)
 
