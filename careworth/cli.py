@@ -7,13 +7,14 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from careworth.catalog import all_queries
 from careworth.plans.dashboard import slices
 from careworth.plans.dashboard.records import RECORD_COLUMNS, build_dashboard, round_metrics
 from careworth.plans.publishing.build import Build, build_reports, measure_outputs
 from careworth.plans.publishing.outputs import read_published_csv
+from careworth.plans.publishing.reports import MASTER_REPORTS, read_published_master
 from careworth.plans.revisions.refresh import refresh_reports
 from careworth.rules import DEFAULT_RULES, ScoringRules
 from careworth.session import start_session
@@ -26,7 +27,7 @@ def _rules(options: argparse.Namespace) -> ScoringRules:
     )
 
 
-def _report(spark: SparkSession, build: Build, options: argparse.Namespace) -> None:
+def _print_build(spark: SparkSession, build: Build, options: argparse.Namespace) -> None:
     for name, value in build.summary.asDict().items():
         print(f"{name}: {value}")
     if options.verify:
@@ -36,7 +37,7 @@ def _report(spark: SparkSession, build: Build, options: argparse.Namespace) -> N
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the five CSV downloads and publish CSV files, report bundle and reporting extract."""
     places = (options.input, options.output)
-    _report(spark, build_reports(spark, *places, _rules(options), options.id_width), options)
+    _print_build(spark, build_reports(spark, *places, _rules(options), options.id_width), options)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -47,12 +48,15 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the revision feeds, rescore the downloads under them and replace every output."""
     places = (options.input, options.feeds, options.output)
-    _report(spark, refresh_reports(spark, *places, _rules(options), options.id_width), options)
+    _print_build(spark, refresh_reports(spark, *places, _rules(options), options.id_width), options)
 
 
 def _slice(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the dashboard's figures, top states and hospitals for one choice of filters."""
-    records = round_metrics(read_published_csv(spark, options.master_csv, RECORD_COLUMNS))
+    if options.published:
+        records = round_metrics(read_published_master(spark, options.published))
+    else:
+        records = round_metrics(read_published_csv(spark, options.master_csv, RECORD_COLUMNS))
     view = slices.single_view(spark, options.state, options.ownership, options.type, options.search)
     for panel in (slices.view_kpis, slices.view_top_states, slices.view_previews):
         panel(records, view).drop("view_id").show(slices.PREVIEW_ROWS, truncate=40)
@@ -61,7 +65,15 @@ def _slice(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     kept_tables = {"output_dir": options.output} if options.output else {}
-    result = all_queries()[options.name](spark, options.data, **kept_tables)
+    _deliver(all_queries()[options.name](spark, options.data, **kept_tables), options)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer a named report from a finished build's master, without reading a raw table."""
+    _deliver(MASTER_REPORTS[options.name](read_published_master(spark, options.published)), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -107,7 +119,9 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--output", required=True, help="folder for the dashboard data")
 
     sliced = add(_slice)
-    sliced.add_argument("--master-csv", required=True, help="the published master CSV")
+    master = sliced.add_mutually_exclusive_group(required=True)
+    master.add_argument("--published", help="output folder of a build, whose Parquet master is read")
+    master.add_argument("--master-csv", help="a published master CSV, which is parsed whole")
     for choice in ("--state", "--ownership", "--type", "--search"):
         sliced.add_argument(choice)
 
@@ -115,7 +129,13 @@ def _parser() -> argparse.ArgumentParser:
     named.add_argument("name", choices=all_queries(), metavar="NAME")
     named.add_argument("--data", required=True, help="folder with the Parquet tables")
     named.add_argument("--output", help="folder for the tables that the query keeps, if it does")
-    named.add_argument("--save", help="new folder for the whole result; else 20 rows are shown")
+
+    report = add(_report)
+    report.add_argument("name", choices=MASTER_REPORTS)
+    report.add_argument("--published", required=True, help="output folder of a build or refresh")
+
+    for command in (named, report):
+        command.add_argument("--save", help="new folder for the result; else 20 rows are shown")
     return parser
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from careworth.operators.joins import union_all
 from careworth.operators.ordering import POSITION
+from careworth.plans.dashboard.records import build_dashboard
 from careworth.plans.publishing.downloads import read_downloads
-from careworth.plans.publishing.outputs import Report, publish
+from careworth.plans.publishing.outputs import MASTER_CSV, Report, publish
 from careworth.plans.scoring.master import hospital_metrics, score_hospitals
 from careworth.plans.scoring.summary import reporting_periods, summarize_run
 from careworth.rules import DEFAULT_RULES, ScoringRules
@@ -49,9 +50,13 @@ def build_reports(
 
 
 def publish_build(
-    spark: SparkSession, report: Report, periods: Mapping[str, str], output_dir: str
+    spark: SparkSession,
+    report: Report,
+    periods: Mapping[str, str],
+    output_dir: str,
+    with_dashboard: bool = False,
 ) -> Build:
-    """Write a report's nine outputs, and ``run_summary`` after them.
+    """Write a report's nine outputs, then the dashboard's data if asked, and ``run_summary`` last.
 
     A report is staged when it is made, so bad input has failed before any output is touched.
     The summary is emptied first: while it has no row, the outputs may be of different builds.
@@ -60,6 +65,8 @@ def publish_build(
     summary = summarize_run(periods, report.hospitals)
     replace_table(summary.where("false"), summary_path)
     publish(spark, outputs, output_dir)
+    if with_dashboard:
+        build_dashboard(spark, f"{output_dir}/{MASTER_CSV}", f"{output_dir}/dashboard")
     (stored,) = replace_table(summary, summary_path).collect()
     log.info("Published %s: %s", output_dir, stored.asDict())
     return Build(list(outputs), stored)

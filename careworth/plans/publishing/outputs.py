@@ -21,7 +21,7 @@ from careworth.plans.reports.benchmarks import rank_states
 from careworth.plans.reports.focus import FOCUS_COLUMNS, list_for_review
 from careworth.plans.scoring.master import MASTER_COLUMNS, ORDERED_MASTER_COLUMNS, load_master
 from careworth.plans.scoring.roster import TEXT_COLUMNS
-from careworth.session import new_folder, run_together, shared_folder
+from careworth.session import lasting_folder, new_folder, run_together
 from careworth.sources.csv_files import CsvFiles, require_headers
 from careworth.sources.sinks import replace_csv, replace_table
 
@@ -154,11 +154,11 @@ def publish_bi_extract(
 ) -> DataFrame:
     """Write the tables that a BI tool points at, and return their narrowed hospital table.
 
-    Without an ``output_dir``, every build of one data folder in a session uses the same place.
+    Without an ``output_dir``, every build of one data folder uses the same place in the warehouse.
     """
     if output_dir is None:
-        folder_id = hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]
-        output_dir = f"{shared_folder(spark)}/reporting-{folder_id}"
+        folder_id = hashlib.sha256(str(data_dir).rstrip("/").encode()).hexdigest()[:16]
+        output_dir = lasting_folder(spark, f"reporting-{folder_id}")
     extract = Report.of(load_master(spark, data_dir, "row_no", *EXTRACT_COLUMNS)).extract()
     publish(spark, extract, output_dir)
     return spark.read.parquet(f"{output_dir}/extract/hospital_value")

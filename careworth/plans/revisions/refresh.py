@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,9 @@ from careworth.catalog import query
 from careworth.operators.ordering import POSITION
 from careworth.operators.picking import latest_per_key
 from careworth.operators.staging import stage
-from careworth.plans.dashboard.records import build_dashboard
 from careworth.plans.publishing.build import Build, publish_build
 from careworth.plans.publishing.downloads import read_downloads
-from careworth.plans.publishing.outputs import MASTER_CSV, Report
+from careworth.plans.publishing.outputs import Report
 from careworth.plans.revisions.applying import (
     IS_OPEN,
     latest_figures,
@@ -78,14 +75,6 @@ def merge_and_revise(
     return derive_metrics(with_revised_figures(figures))
 
 
-def _publish_with_dashboard(
-    spark: SparkSession, report: Report, periods: Mapping[str, str], output_dir: str
-) -> Build:
-    build = publish_build(spark, report, periods, output_dir)
-    build_dashboard(spark, f"{output_dir}/{MASTER_CSV}", f"{output_dir}/dashboard")
-    return build
-
-
 def refresh_reports(
     spark: SparkSession,
     input_dir: str,
@@ -102,7 +91,7 @@ def refresh_reports(
     sources, feeds = read_downloads(spark, input_dir), read_feeds(spark, feeds_dir)
     metrics = merge_and_revise(sources, *feeds, output_dir, id_width)
     report = Report.of(score_hospitals(metrics, rules=rules))
-    return _publish_with_dashboard(spark, report, reporting_periods(sources), output_dir)
+    return publish_build(spark, report, reporting_periods(sources), output_dir, with_dashboard=True)
 
 
 def compare_flags(sources: Sources, roster_feed: DataFrame, measure_feed: DataFrame) -> DataFrame:
@@ -158,14 +147,14 @@ def refresh_and_republish(
             lambda: reporting_periods(sources),
             lambda: Report.of(score_hospitals(hospital_metrics(sources))),
         )
-        _publish_with_dashboard(spark, unrevised, periods, output_dir)
+        publish_build(spark, unrevised, periods, output_dir, with_dashboard=True)
         return periods
 
     def rescore() -> Report:
         return Report.of(score_hospitals(merge_and_revise(sources, *feeds, output_dir)))
 
     periods, refreshed = run_together(spark, publish_unrevised, rescore)
-    _publish_with_dashboard(spark, refreshed, periods, output_dir)
+    publish_build(spark, refreshed, periods, output_dir, with_dashboard=True)
     return spark.read.parquet(f"{output_dir}/bundle/hospital_value").drop(POSITION)
 
 

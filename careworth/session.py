@@ -63,6 +63,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A path in the warehouse, which unlike the shared folder is the same for every application."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/careworth/{name}"
+
+
 def byte_setting(spark: SparkSession, name: str) -> int:
     """A size setting such as ``10MB`` or ``-1``, in bytes."""
     amount, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()

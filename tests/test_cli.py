@@ -27,9 +27,12 @@ def test_build_refresh_and_slice(spark, tmp_path, capsys):
         assert f"value_count: {6 - number}" in capsys.readouterr().out
 
     master_csv = f"{tmp_path}/out/csv/hospital_value_master"
-    main(["slice", "--master-csv", master_csv, "--search", "medical"])
-    shown = capsys.readouterr().out
-    assert [name for name in ("Alpha", "Bay", "Dune", "Fir") if name in shown] == ["Dune"]
+    for master in (["--master-csv", master_csv], ["--published", f"{tmp_path}/out"]):
+        main(["slice", *master, "--search", "medical"])
+        shown = capsys.readouterr().out
+        assert [name for name in ("Alpha", "Bay", "Dune", "Fir") if name in shown] == ["Dune"]
+    main(["report", "focus_list", "--published", f"{tmp_path}/out"])
+    assert "Bay General" in capsys.readouterr().out
 
 
 def test_a_named_query_is_listed_run_and_saved(spark, nine_dir, tmp_path, capsys):

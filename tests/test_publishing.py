@@ -3,21 +3,27 @@
 import csv
 import json
 import shutil
+import subprocess
+import sys
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from careworth.catalog import all_queries
 from careworth.cli import main
 from careworth.plans.dashboard.records import build_dashboard
 from careworth.plans.publishing.build import build_reports, measure_outputs
 from careworth.plans.publishing.downloads import read_downloads
 from careworth.plans.publishing.outputs import MASTER_CSV, publish_bi_extract
+from careworth.plans.publishing.reports import MASTER_REPORTS, read_published_master
+from careworth.plans.revisions.refresh import refresh_reports
 from careworth.plans.scoring.measures import facility_figures
 from careworth.sources.csv_files import LayoutError
 from careworth.sources.sinks import replace_table
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.nine_hospitals import write_downloads
-from tests.tables import read_tables
+from tests.nine_hospitals import TABLES, write_downloads
+from tests.tables import read_tables, write_tables
 
 
 def text_of(folder: Path) -> str:
@@ -86,6 +92,20 @@ def test_a_build_from_csv_equals_one_from_tables(spark, awkward_dir, as_if_large
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/{output}"), awkward_dir, statement)
 
 
+def test_reports_from_the_published_master_equal_those_from_the_tables(spark, data_dir, tmp_path):
+    build_reports(spark, write_downloads(tmp_path / "in", read_tables(data_dir)), f"{tmp_path}/out")
+    master = read_published_master(spark, f"{tmp_path}/out")
+    assert all("/bundle/hospital_value/" in file for file in master.inputFiles())
+
+    def compare(name):
+        published, scored = MASTER_REPORTS[name](master), all_queries()[name](spark, data_dir)
+        assert published.dtypes == scored.dtypes
+        assert_rows(published, scored.collect())
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, MASTER_REPORTS))
+
+
 def test_a_missing_column_fails_before_any_write(spark, tmp_path):
     downloads = write_downloads(tmp_path / "in", without=("infection.score", "infection.end_date"))
     with pytest.raises(LayoutError, match="End Date, Score"):
@@ -101,6 +121,16 @@ def test_a_build_that_stops_midway_leaves_no_summary(spark, built, tmp_path):
     assert spark.read.parquet(f"{output}/run_summary").isEmpty()
 
 
+def test_a_refresh_that_stops_before_its_dashboard_is_not_finished(spark, built, tmp_path, empty_dir):
+    output = shutil.copytree(built[0], tmp_path / "out")
+    (output / "dashboard").mkdir()
+    (output / "dashboard/records").write_text("in the way")
+    with pytest.raises(FileExistsError):
+        refresh_reports(spark, write_downloads(tmp_path / "in"), empty_dir, str(output))
+    with pytest.raises(FileNotFoundError, match="no finished build"):
+        read_published_master(spark, str(output))
+
+
 @pytest.mark.parametrize("other_file", ["table", "table/notes.txt"])
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path, other_file):
     (tmp_path / other_file).parent.mkdir(exist_ok=True)
@@ -146,10 +176,22 @@ def test_the_dashboard_refuses_a_master_without_its_columns(spark, built, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
-def test_the_extract_keeps_its_location_and_only_its_own_rows(spark, nine_dir):
-    def location(extract):
-        return {Path(file).parent for file in extract.inputFiles()}
+EARLIER_APPLICATION = """
+import sys
+from careworth.plans.publishing.outputs import publish_bi_extract
+from careworth.session import start_session
+
+settings = {"spark.sql.warehouse.dir": sys.argv[1], "spark.sql.shuffle.partitions": "2"}
+print(publish_bi_extract(start_session("local[2]", settings), sys.argv[2]).inputFiles()[0])
+"""
+
 
-    first = location(publish_bi_extract(spark, nine_dir))
-    again = publish_bi_extract(spark, nine_dir)
-    assert (location(again), again.count()) == (first, 9)
+def test_the_extract_keeps_its_location_and_only_its_own_rows(spark, tmp_path):
+    arguments = [spark.conf.get("spark.sql.warehouse.dir"), write_tables(tmp_path, **TABLES)]
+    earlier_file = subprocess.check_output(
+        [sys.executable, "-c", EARLIER_APPLICATION, *arguments], cwd=Path(__file__).parents[1]
+    )
+    fewer = write_tables(tmp_path, **TABLES | {"hospital_roster": TABLES["hospital_roster"][:4]})
+    again = publish_bi_extract(spark, fewer)
+    assert {Path(file).parent for file in again.inputFiles()} == {Path(earlier_file.decode()).parent}
+    assert again.count() == 4
