@@ -54,6 +54,11 @@ def row_hash(*columns: str) -> Column:
     return F.xxhash64("text", *columns).alias("row_hash")
 
 
+def row_tag() -> Column:
+    """Tells apart even equal rows, so that they can be spread over tasks. Stage it before use."""
+    return F.monotonically_increasing_id().alias("tag")
+
+
 def per_text(function: Callable[[str], Any], returns: str) -> Column:
     """``function`` of each whole text, as a column of the DDL type ``returns``.
 
@@ -78,7 +83,7 @@ def tasks_for(row_count: int, rows_per_task: int) -> int:
 def copied(documents: DataFrame, wanted: DataFrame, *hashed: str) -> DataFrame:
     """Each document, with all its columns, as many times as ``wanted`` says.
 
-    ``wanted`` has one row per ``(doc_id, row_hash)`` with its ``copies``; a document that it lacks
+    Each row of ``wanted`` asks for ``copies`` of a ``(doc_id, row_hash)``; a document that it lacks
     is left out. Input rows that agree in both are one document, and each task thins them out
     before the texts go through their single shuffle.
 

@@ -24,13 +24,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careworth.llm.corpus import document_id, kept_documents, per_text, row_hash, tasks_for
+from careworth.llm.corpus import document_id, kept_documents, per_text, row_hash, row_tag, tasks_for
 from careworth.operators.joins import lookup_join
 from careworth.operators.staging import stage_measured
 
 # A partition with more rows than this counts as several leaves of the tree.
 ROWS_PER_LEAF = 100_000
 
+_TAGS_PER_PARTITION = 2**33
 _WHITE_SPACE = b" \t\n\v\f\r"
 # An entry of a run. Entries sort by these fields, which puts a group's best row first.
 _FIELDS = {
@@ -69,11 +70,10 @@ def exact_copy_groups(documents: DataFrame, fan_in: int = 8) -> DataFrame:
         raise ValueError("at least two runs must meet in a round")
     signature = per_text(text_signature, "digest BINARY, witness BINARY, code_points LONG")
     signed = documents.select(document_id(), row_hash(), signature.alias("signature"))
-    # A tag holds the partition above its lower 33 bits, and is fixed once the rows are staged.
     rows, measured = stage_measured(
-        signed.selectExpr("doc_id", "row_hash", "signature.*", "monotonically_increasing_id() tag"),
+        signed.select("doc_id", "row_hash", "signature.*", row_tag()),
         count=F.count("*"),
-        partitions=F.expr("coalesce(shiftright(max(tag), 33), 0) + 1"),
+        partitions=F.expr(f"coalesce(max(tag) div {_TAGS_PER_PARTITION}, 0) + 1"),
     )
     leaves = max(measured["partitions"], tasks_for(measured["count"], ROWS_PER_LEAF))
     groups = _merge_tree(rows, leaves, fan_in)
@@ -94,7 +94,8 @@ def drop_exact_copies(documents: DataFrame, fan_in: int = 8) -> DataFrame:
 
 def _merge_tree(rows: DataFrame, leaves: int, fan_in: int) -> DataFrame:
     """The groups of two or more rows. Each round is one shuffle of runs."""
-    leaf = f"(shiftright(tag, 33) + (tag & {2**33 - 1}) div {ROWS_PER_LEAF}) % {leaves}"
+    partition, place = f"tag div {_TAGS_PER_PARTITION}", f"tag % {_TAGS_PER_PARTITION}"
+    leaf = f"pmod(xxhash64({partition}, {place} div {ROWS_PER_LEAF}), {leaves})"
     entries = rows.selectExpr(
         f"{leaf} div {fan_in} AS team",
         *(f"{value} AS {name}" for name, (_, value) in _FIELDS.items()),
@@ -111,7 +112,8 @@ def _first_runs(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.R
     for batch in batches:
         rows = sorted(zip(*batch.to_pydict().values()))
         for team, entries in groupby(rows, itemgetter(0)):
-            yield from _addressed(_merged([(row[1:] for row in entries)]), team, ranges).to_batches()
+            run = _merged([(row[1:] for row in entries)])
+            yield from _addressed(run, team, ranges).to_batches()
 
 
 def _next_round(runs: DataFrame, fan_in: int, ranges: int) -> DataFrame:

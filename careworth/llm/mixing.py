@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careworth.llm.corpus import copied, document_id, row_hash, tasks_for, whole_text
+from careworth.llm.corpus import copied, document_id, row_hash, row_tag, tasks_for, whole_text
 from careworth.operators.joins import lookup_join, null_safe_join
 from careworth.operators.ordering import POSITION, Running, with_position, with_running
 from careworth.operators.staging import stage, stage_counted, stage_measured
@@ -51,14 +51,14 @@ def plan_mix(
     """
     if max_copies < 1 or budget < 0:
         raise ValueError("max_copies must be at least 1, and the budget not negative")
-    words = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    rows = stage(documents.select(document_id(), row_hash("source"), "source", words.alias("size")))
+    words = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size")
+    rows = stage(documents.select(document_id(), row_hash("source"), row_tag(), "source", words))
     # Documents of one source and size share a rate, so everything up to the rounding uses counts.
     sizes, size_count = stage_counted(rows.groupBy("source", "size").count())
     tasks = tasks_for(size_count, SIZES_PER_TASK)
     sizes = sizes.coalesce(tasks)
     tilts = _solve_tilts(sizes, _targets(sizes, weights, budget, max_copies), max_copies, tasks)
-    rated = lookup_join(rows, tilts, ["source"], spread_by="doc_id")
+    rated = lookup_join(rows, tilts, ["source"], spread_by="tag")
     return _rounded(rated.select(*rows.columns, "source_size", "target", _rate(max_copies)))
 
 
@@ -66,9 +66,7 @@ def mix_sources(
     documents: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 3
 ) -> DataFrame:
     """The mix that ``plan_mix`` describes. Copies keep all their columns, the ID included."""
-    plan = plan_mix(documents, weights, budget, max_copies)
-    wanted = plan.groupBy("doc_id", "row_hash").agg(F.sum("copies").alias("copies"))
-    return copied(documents, wanted, "source")
+    return copied(documents, plan_mix(documents, weights, budget, max_copies), "source")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
@@ -172,11 +170,11 @@ def _rounded(rated: DataFrame) -> DataFrame:
     queued = with_running(
         fractions,
         ["source"],
-        [F.asc_nulls_last("turn"), "doc_id", "row_hash"],
+        [F.asc_nulls_last("turn"), "doc_id", "row_hash", "tag"],
         words_before=Running("sum", "size"),
         owed_before=Running("sum", "owed"),
         owed_after=Running("sum", "owed", "after"),
     )
     nears_target = f"words_before + size / 2 < (owed_before + owed + owed_after) / {_UNITS}"
     copies = f"floor(rate) + int(turn IS NOT NULL AND {nears_target})"
-    return queued.selectExpr(*rated.columns, f"{copies} AS copies")
+    return queued.selectExpr(*rated.columns, f"{copies} AS copies").drop("tag")

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careworth.llm.corpus import document_id, kept_documents, per_text, row_hash
+from careworth.llm.corpus import document_id, kept_documents, per_text, row_hash, row_tag
 from careworth.llm.hamming import spanning_links
 from careworth.operators.components import connected_components
 from careworth.operators.joins import lookup_join
@@ -49,7 +49,9 @@ def near_copy_groups(
     Null, empty and blank texts have fingerprint 0, which links like any other.
     """
     fingerprint = per_text(partial(simhash, shingle_words=shingle_words), "LONG")
-    rows = stage(documents.select(document_id(), row_hash(), fingerprint.alias("fingerprint")))
+    rows = stage(
+        documents.select(document_id(), row_hash(), row_tag(), fingerprint.alias("fingerprint"))
+    )
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash")
     distinct = stage(
         rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
@@ -64,9 +66,11 @@ def near_copy_groups(
     keepers = shared.groupBy("component").agg(F.min("first").alias("keeper"))
     keepers = lookup_join(shared, keepers, ["component"], spread_by="fingerprint")
     keeper = F.coalesce("keeper", rank)
-    return lookup_join(
-        rows, keepers.select("fingerprint", "keeper"), ["fingerprint"], "left", spread_by="doc_id"
-    ).select(*rows.columns, keeper["doc_id"].alias("component_id"), (keeper == rank).alias("kept"))
+    verdicts = {"component_id": keeper["doc_id"], "kept": keeper == rank}
+    matched = lookup_join(
+        rows, keepers.select("fingerprint", "keeper"), ["fingerprint"], "left", spread_by="tag"
+    )
+    return matched.withColumns(verdicts).drop("tag", "keeper")
 
 
 def drop_near_copies(

@@ -50,7 +50,7 @@ BASE_RULES = (
     SecretRule("hex", (" " + "h" * 24,), "[0-9a-f]+", lambda match: len(match[0]) >= 24, HEX_SHAPE),
 )
 
-# Published key formats: code host and package registry tokens, extended wallet keys, age identities.
+# Published formats: code host and package registry tokens, extended wallet keys, age identities.
 CHECKSUM_RULES = (
     SecretRule(
         "crc32_token",

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careworth.llm.corpus import document_id, tasks_for, whole_text
+from careworth.llm.corpus import document_id, row_tag, tasks_for, whole_text
 from careworth.operators.joins import lookup_join
 from careworth.operators.ordering import POSITION, with_position_within
 from careworth.operators.quantiles import exact_quantiles
@@ -78,8 +78,8 @@ def balance_groups(groups: DataFrame, shards: int) -> DataFrame:
 
     # The largest groups, two for each block and shard, could upset their blocks and go first.
     # They are half of all groups at most, so the recursion ends.
-    sizes = groups.selectExpr("double(size) AS size")
-    (limit,) = exact_quantiles(sizes, [("size", 1 - 2 * blocks * shards / group_count)], group_count)
+    sizes, large_share = groups.selectExpr("double(size) size"), 2 * blocks * shards / group_count
+    (limit,) = exact_quantiles(sizes, [("size", 1 - large_share)], group_count)
     is_large = F.col("size") > limit
     block = F.pmod(F.xxhash64("group"), F.lit(blocks))
     large = balance_groups(groups.where(is_large), shards)
@@ -110,10 +110,10 @@ def _group_and_size() -> tuple[Column, Column]:
     return F.xxhash64(whole_text()).alias("group"), size.alias("size")
 
 
-def _with_shard(rows: DataFrame, shards: int) -> DataFrame:
+def _with_shard(rows: DataFrame, shards: int, spread_by: str) -> DataFrame:
     groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
     placed = balance_groups(groups, shards).drop("size")
-    return lookup_join(rows, placed, ["group"], spread_by="doc_id")
+    return lookup_join(rows, placed, ["group"], spread_by=spread_by)
 
 
 def shard_manifest(documents: DataFrame, shards: int) -> DataFrame:
@@ -125,13 +125,14 @@ def shard_manifest(documents: DataFrame, shards: int) -> DataFrame:
     larger than a fair share has a shard to itself.
     """
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
-    rows = stage(documents.select(document_id(), *_group_and_size(), checksum))
-    slotted = with_position_within(_with_shard(rows, shards), ["shard"], ["doc_id", "group"])
+    rows = stage(documents.select(document_id(), row_tag(), *_group_and_size(), checksum))
+    placed = _with_shard(rows, shards, spread_by="tag")
+    slotted = with_position_within(placed, ["shard"], ["doc_id", "group", "tag"])
     return slotted.selectExpr("doc_id", "size", "text_crc32", "shard", f"{POSITION} - 1 AS slot")
 
 
 def write_shards(documents: DataFrame, shards: int, folder: str) -> None:
     """Write ``doc_id`` and ``text`` as Parquet to ``folder/shard=<n>``. The folder must be new."""
     rows = documents.select(document_id(), "text", *_group_and_size())
-    sharded = _with_shard(rows, shards).select("doc_id", "text", "shard")
+    sharded = _with_shard(rows, shards, spread_by="doc_id").select("doc_id", "text", "shard")
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)

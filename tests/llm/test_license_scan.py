@@ -48,7 +48,8 @@ def test_a_long_template_and_an_index_too_large_for_one_broadcast(spark, monkeyp
     edited = ["other" if place % 20 == 0 else word for place, word in enumerate(words)]
     scattered = f"{' '.join(words[:1000])} {prose(3, 9000)} {' '.join(words[1000:])}"
     documents = numbered(spark, [f"{prose(2, 5000)} {' '.join(edited)}", scattered])
-    (found,) = find_licenses(documents, notice_templates(spark, {"Long": [prose(1, 2000)]})).collect()
+    templates = notice_templates(spark, {"Long": [prose(1, 2000)]})
+    (found,) = find_licenses(documents, templates).collect()
     assert found.doc_id == 0 and found.containment == pytest.approx(0.85, abs=0.005)
     assert 4990 <= found.near_word < 7000
 

@@ -20,7 +20,7 @@ def reshared_targets(sizes, weights):
     while True:
         free = [source for source in sizes if source not in targets]
         shares = {source: left * weights[source] / sum(map(weights.get, free)) for source in free}
-        limited = {source: 3 * sizes[source] for source in free if shares[source] > 3 * sizes[source]}
+        limited = {name: 3 * sizes[name] for name in free if shares[name] > 3 * sizes[name]}
         if not limited:
             return targets | shares
         targets, left = targets | limited, left - sum(limited.values())

@@ -69,7 +69,7 @@ def test_tiers_and_gap_filling_worked_by_hand(spark, tokenizer_file):
     ]
 
 
-def test_only_the_last_sequence_of_a_partition_is_padded(spark, tokenizer_file, ids_of, monkeypatch):
+def test_only_a_partitions_last_sequence_is_padded(spark, tokenizer_file, ids_of, monkeypatch):
     monkeypatch.setattr(packing, "POOL_TOKENS", 3000)
     texts = [prose(number, number * 37 % 500) for number in range(200)]
     packed = pack_documents(numbered(spark, texts).coalesce(2), tokenizer_file)

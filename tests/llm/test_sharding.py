@@ -82,6 +82,7 @@ def test_no_documents(spark):
 
 
 def test_the_query_fills_all_shards_evenly(spark, data_dir):
-    loads = dict(queries.byte_balanced_shards(spark, data_dir).groupBy("shard").sum("size").collect())
+    manifest = queries.byte_balanced_shards(spark, data_dir)
+    loads = dict(manifest.groupBy("shard").sum("size").collect())
     assert sorted(loads) == list(range(24))
     assert max(loads.values()) <= 1.001 * min(loads.values())
