@@ -120,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sliced = add(_slice)
     master = sliced.add_mutually_exclusive_group(required=True)
-    master.add_argument("--published", help="output folder of a build, whose Parquet master is read")
+    master.add_argument("--published", help="output folder of a build; reads its Parquet master")
     master.add_argument("--master-csv", help="a published master CSV, which is parsed whole")
     for choice in ("--state", "--ownership", "--type", "--search"):
         sliced.add_argument(choice)

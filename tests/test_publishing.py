@@ -121,7 +121,7 @@ def test_a_build_that_stops_midway_leaves_no_summary(spark, built, tmp_path):
     assert spark.read.parquet(f"{output}/run_summary").isEmpty()
 
 
-def test_a_refresh_that_stops_before_its_dashboard_is_not_finished(spark, built, tmp_path, empty_dir):
+def test_a_refresh_without_its_dashboard_is_not_finished(spark, built, tmp_path, empty_dir):
     output = shutil.copytree(built[0], tmp_path / "out")
     (output / "dashboard").mkdir()
     (output / "dashboard/records").write_text("in the way")
@@ -193,5 +193,6 @@ def test_the_extract_keeps_its_location_and_only_its_own_rows(spark, tmp_path):
     )
     fewer = write_tables(tmp_path, **TABLES | {"hospital_roster": TABLES["hospital_roster"][:4]})
     again = publish_bi_extract(spark, fewer)
-    assert {Path(file).parent for file in again.inputFiles()} == {Path(earlier_file.decode()).parent}
+    folders = {Path(file).parent for file in again.inputFiles()}
+    assert folders == {Path(earlier_file.decode()).parent}
     assert again.count() == 4

@@ -210,7 +210,9 @@ def results(spark, tmp_path_factory):
         survey_measures=measure(OVERALL, "star_rating", "experience_star"),
         readmission_measures=measure("Hybrid_HWR", "score", "readmission_rate"),
         dashboard_views=rows("state search_text", ("", None), ("NY", " L "), ("ZZ", "")),
-        report_selections=rows("facility_id state", ("", None), ("", "NY"), ("D", "TX"), ("D", "NY")),
+        report_selections=rows(
+            "facility_id state", ("", None), ("", "NY"), ("D", "TX"), ("D", "NY")
+        ),
     )
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(all_queries()[name], spark, folder) for name in EXPECTED}
@@ -237,8 +239,9 @@ def test_either_way_to_the_exit_targets_clears_both_rules(spark, data_dir):
 
 
 def test_a_state_gets_no_credit_for_its_mix_of_types(spark):
-    hospitals = [("A", "TX", "Acute", 90.0), ("B", "TX", "Acute", 90.0), ("C", "NY", "Acute", 120.0)]
-    hospitals += [("D", "NY", None, 40.0), ("E", None, None, 20.0), ("F", "NY", None, None)]
+    hospitals = [("A", "TX", "Acute", 90.0), ("B", "TX", "Acute", 90.0)]
+    hospitals += [("C", "NY", "Acute", 120.0), ("D", "NY", None, 40.0)]
+    hospitals += [("E", None, None, 20.0), ("F", "NY", None, None)]
     schema = "facility_id STRING, state STRING, hospital_type STRING, value_score DOUBLE"
     adjusted = adjust_states_for_mix(local_table(spark, hospitals, schema))
     assert_rows(adjusted, [("TX", 2, 90, 100, 0.9), ("NY", 2, 80, 65, 80 / 65)])
