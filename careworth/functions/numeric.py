@@ -55,15 +55,19 @@ def exact_mean(column: str, places: int | None = None) -> Column:
     if places not in (None, 0, 1, 2, 3):
         raise ValueError("places must lie between 0 and 3")
     thousandths = f"if(abs({column}) < 1e15, bigint(rint({column} * 1000)), NULL)"
-    total, count = f"sum(cast({thousandths} AS DECIMAL(20)))", f"nullif(count({column}), 0)"
+    # Two sums of longs hold as much as one wide decimal, which is far slower for every row.
+    high, low = (f"sum({thousandths} {operator} {10**9})" for operator in ("div", "%"))
+    total = f"cast({high} AS DECIMAL(19)) * {10**9} + {low}"
+    sums = f"struct({total} AS total, nullif(count({column}), 0) AS count)"
     if places is None:
-        mean = f"double({total}) / ({count} * 1000)"
+        mean = "double(sums.total) / (sums.count * 1000)"
     else:
-        step = f"({count} * {10 ** (3 - places)})"
-        rest = f"pmod({total}, {step})"
-        steps = f"(({total} - {rest}) div {step})"
+        step = f"(sums.count * {10 ** (3 - places)})"
+        rest = f"pmod(sums.total, {step})"
+        steps = f"((sums.total - {rest}) div {step})"
         mean = f"({steps} + int(2 * {rest} + pmod({steps}, 2) > {step})) / {10**places}"
-    return F.expr(f"if(count({thousandths}) = count({column}), {mean}, avg({column}))")
+    exact = f"transform(array({sums}), sums -> {mean})[0]"
+    return F.expr(f"if(count({thousandths}) = count({column}), {exact}, avg({column}))")
 
 
 def correlation(first: str, second: str) -> Column:

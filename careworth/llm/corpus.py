@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from careworth.operators.joins import null_safe_join
 from careworth.operators.picking import first_per_key
 
 
@@ -90,18 +89,17 @@ def copied(documents: DataFrame, wanted: DataFrame, *hashed: str) -> DataFrame:
     Args:
         hashed: the columns beside the text that ``row_hash`` was made from.
     """
-    identity = ["doc_id", "row_hash"]
+    # Structs match on null fields, and unlike a null-safe join keep the partitioning of the pick.
     row = F.struct("*")
     rows = documents.select(
-        document_id(),
-        row_hash(*hashed),
+        F.struct(document_id(), row_hash(*hashed)).alias("identity"),
         F.xxhash64(F.to_json(row.dropFields("text"))).alias("tie_break"),
         row.alias("row"),
     )
-    distinct = first_per_key(rows, identity, "tie_break")
-    chosen = wanted.select(*identity, "copies").where("copies > 0")
+    chosen = wanted.where("copies > 0").selectExpr("struct(doc_id, row_hash) identity", "copies")
     return (
-        null_safe_join(distinct, chosen, identity, "inner")
+        first_per_key(rows, ["identity"], "tie_break")
+        .join(chosen.hint("merge"), "identity")
         .selectExpr("row", "explode(sequence(1, copies))")
         .select("row.*")
     )

@@ -8,7 +8,7 @@ import pytest
 from careworth.llm import exact_dedup, queries
 from careworth.llm.exact_dedup import drop_exact_copies, exact_copy_groups, text_signature
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.llm.documents import numbered, odd_table, prose
+from tests.llm.documents import numbered, odd_table, plan_of, prose
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -59,5 +59,11 @@ def test_odd_and_absent_rows(spark):
     assert drop_exact_copies(numbered(spark, [])).collect() == []
 
 
+def test_the_kept_texts_go_through_one_shuffle(spark):
+    plan = plan_of(drop_exact_copies(numbered(spark, spaced_copies(20))))
+    above_the_texts = plan[: plan.index("LocalTableScan")]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     assert_matches_sql(queries.exact_copies(spark, data_dir), data_dir, "FROM exact_copies")
