@@ -2,6 +2,9 @@
 
 The model is fitted by FTRL-proximal on a bounded sample of the labelled documents. The L1 penalty
 leaves few weights, which are broadcast, so scoring a corpus is one pass without a shuffle.
+
+Single words also count by their stems, so that a rare inflection of an insult shares the weight of
+its common ones. Stemming is by truncation, which needs no knowledge of the text's language.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from careworth.operators.staging import stage_measured
 
 # The places of a gram's further words after its first: a word, a bigram, and a bigram with a gap.
 GRAM_SHAPES = ((), (1,), (2,))
+# A word has a stem of each of these lengths that it exceeds.
+STEM_LETTERS = (3, 5)
 
 # The sample is learnt in shards of this many rows, or in larger ones once there are that many.
 ROWS_PER_SHARD = 2_500
@@ -54,10 +59,10 @@ def _scale(grams: int | Column) -> float | Column:
 
 
 def hashed_grams(text: str) -> np.ndarray:
-    """The distinct 32-bit hashes of the text's lower-cased grams, sorted."""
-    tokens = map(str.encode, _WORD.findall(text.lower()))
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64)
-    hashes = []
+    """The distinct 32-bit hashes of the text's lower-cased grams and stems, sorted."""
+    tokens = _WORD.findall(text.lower())
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, tokens)), np.uint64)
+    hashes = [_hashed_stems(tokens)]
     for shape in GRAM_SHAPES:
         grams = words[: max(len(words) - max(shape, default=0), 0)]
         for place in shape:
@@ -67,6 +72,16 @@ def hashed_grams(text: str) -> np.ndarray:
     return np.unique(np.concatenate(hashes).astype(np.int32), return_counts=True)[0]
 
 
+def _hashed_stems(tokens: list[str]) -> np.ndarray:
+    """A hash for each stem, and a second for one that recurs, since once may be a coincidence."""
+    width = max(STEM_LETTERS) + 1
+    letters = np.array(tokens, f"U{width}").view(np.uint32).reshape(-1, width)
+    prefixes = np.cumsum(letters * np.cumprod(np.full(width, _MULTIPLIER)), axis=1)
+    stems = [prefixes[letters[:, length] != 0, length - 1] for length in STEM_LETTERS]
+    stems, counts = np.unique(np.concatenate(stems), return_counts=True)
+    return np.concatenate([stems, ~stems[counts > 1]])
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,

@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -61,6 +62,23 @@ def test_grams_ignore_case_and_punctuation_but_not_order():
     assert list(hashed_grams("A, b!")) == list(hashed_grams("a b")) != list(hashed_grams("b a"))
 
 
+@pytest.mark.parametrize("text", ["", "abc", "abcd abce", "Ünïcödé ünïcöda 医医医医", prose(7)])
+def test_grams_and_stems_are_as_many_as_by_brute_force(text):
+    words = text.lower().split()
+    grams = len(set(words)) + sum(len(set(zip(words, words[gap:]))) for gap in (1, 2))
+    stems = Counter(word[:length] for word in words for length in (3, 5) if len(word) > length)
+    assert len(hashed_grams(text)) == grams + sum(min(count, 2) for count in stems.values())
+
+
+def test_an_unseen_inflection_of_an_insult_is_caught(spark):
+    def inflected(number):
+        return prose(number, 40) + (f" grawl{number}" if number % 4 == 0 else "")
+
+    model = fit_toxicity(numbered(spark, map(inflected, range(200))), labels_of(spark, 200))
+    caught = [number for number in range(200, 400) if model.probability(inflected(number)) >= 0.3]
+    assert caught == list(range(200, 400, 4))
+
+
 def test_words_and_skip_grams_are_learnt_with_few_weights(model):
     assert accuracy(model) >= 0.98
     assert 3 <= len(model.weights) < 300
