@@ -91,7 +91,7 @@ def _learn_shards(
                 active = places_in(known, features)
                 example = np.append(scale * worth[active], _INTERCEPT_VALUE)
                 settings.learn(state, np.append(active, len(known)), example, label)
-            yield pa.record_batch({"shard": [shard], "state": [state.tobytes()]})
+            yield pa.record_batch({"shard": [int(shard)], "state": [state.tobytes()]})
 
     learnt = sorted(examples.mapInArrow(learn, "shard LONG, state BINARY").collect())
     shared.destroy()

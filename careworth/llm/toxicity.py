@@ -123,15 +123,15 @@ def fit_toxicity(
 
 
 def _examples(texts: DataFrame, labels: DataFrame, rows_per_label: int, shards: int) -> DataFrame:
-    """The sample as features, dealt to shards and ordered by a hash of the text."""
+    """The sample as features, a partition for each shard, dealt and ordered by text hash."""
     drawn = union_all(
         labels.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(rows_per_label)
         for label in (0, 1)
     )
     sample = first_per_key(texts.join(F.broadcast(drawn), "doc_id"), ["doc_id"], "text")
     return (
-        sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard"))
-        .repartition(_MOST_SHARDS, "shard")
+        sample.selectExpr("text", "label", f"int(pmod(xxhash64(text), {shards})) AS shard")
+        .repartitionById(shards, "shard")
         .distinct()
         .sortWithinPartitions("shard", F.xxhash64("text"), "label")
         .select("shard", per_text(hashed_grams, "ARRAY<INT>").alias("features"), "label")

@@ -10,7 +10,7 @@ import pytest
 
 from careworth.llm import queries, toxicity
 from careworth.llm.corpus import read_labels
-from careworth.llm.ftrl import Ftrl
+from careworth.llm.ftrl import Ftrl, fit_ftrl
 from careworth.llm.toxicity import drop_toxic, fit_toxicity, hashed_grams, with_toxicity
 from tests.llm.documents import ODD_ROWS, labels_table, numbered, odd_table, plan_of, prose
 
@@ -92,6 +92,18 @@ def test_a_sample_learnt_in_shards_does_not_depend_on_partitioning(spark, corpus
     assert (one.weights.tolist(), one.intercept) == (other.weights.tolist(), other.intercept)
 
 
+def test_each_shard_is_learnt_by_one_task_of_its_own(spark, corpus, monkeypatch):
+    def recording_fit(examples, *arguments):
+        placed.update(map(tuple, examples.selectExpr("shard", "spark_partition_id()").collect()))
+        return fit_ftrl(examples, *arguments)
+
+    placed = set()
+    monkeypatch.setattr(toxicity, "ROWS_PER_SHARD", 300)
+    monkeypatch.setattr(toxicity, "fit_ftrl", recording_fit)
+    fit_toxicity(corpus.repartition(5), labels_of(spark, TRAINED), settings=Ftrl(epochs=1))
+    assert placed == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_odd_rows_are_scored_and_kept_without_a_shuffle(spark, model):
     odd = odd_table(spark)
     scored = with_toxicity(odd, model)
