@@ -5,13 +5,17 @@ leaves few weights, which are broadcast, so scoring a corpus is one pass without
 
 Single words also count by their stems, so that a rare inflection of an insult shares the weight of
 its common ones. Stemming is by truncation, which needs no knowledge of the text's language.
+
+A gram counts once however often it occurs, so the evidence of a whole text thins out as the text
+grows. A text is therefore also read in overlapping windows of a fixed size that cover all of it,
+and gets the higher of two scores: that of the whole, and that of its worst window.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import xxhash
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careworth.llm.corpus import document_id, per_text, tasks_for, usable_labels
-from careworth.llm.ftrl import Ftrl, fit_ftrl, places_in
+from careworth.llm.ftrl import Ftrl, fit_ftrl
 from careworth.operators.joins import union_all
 from careworth.operators.picking import first_per_key
 from careworth.operators.staging import stage_measured
@@ -28,6 +32,8 @@ from careworth.operators.staging import stage_measured
 GRAM_SHAPES = ((), (1,), (2,))
 # A word has a stem of each of these lengths that it exceeds.
 STEM_LETTERS = (3, 5)
+# Windows overlap by half, so that a passage of up to half this many words lies whole in one.
+WINDOW_WORDS = 128
 
 # The sample is learnt in shards of this many rows, or in larger ones once there are that many.
 ROWS_PER_SHARD = 2_500
@@ -37,49 +43,98 @@ _WORD = re.compile(r"\w+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Counts by label are smoothed with this many documents of average toxicity.
 _SMOOTHING = 4
+# Fills the places of a table of hashes that hold none.
+_NO_HASH = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``intercept`` plus the scaled ``weights`` of its ``features``."""
+    """The log-odds of a passage are ``intercept`` plus the scaled ``weights`` of its ``features``.
+
+    The worst of several windows is high by chance alone, so it loses ``window_discount``. That is
+    the same at every length: no amount of clean text outweighs a toxic window.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     intercept: float
+    window_discount: float = 0.0
 
     def probability(self, text: str) -> float:
-        grams = hashed_grams(text)
-        evidence = self.weights[places_in(self.features, grams)].sum() * _scale(len(grams))
-        return (1 + math.tanh((self.intercept + evidence) / 2)) / 2
+        hashed = _HashedText(text)
+        log_odds = self.highest_log_odds(hashed, hashed.words)
+        if hashed.words > WINDOW_WORDS:
+            log_odds = max(log_odds, self.highest_log_odds(hashed) - self.window_discount)
+        return float(_sigmoid(log_odds))
+
+    def highest_log_odds(self, hashed: _HashedText, size: int = WINDOW_WORDS) -> float:
+        """The log-odds of the worst window of ``size`` words, each read as a text of its own."""
+        if not len(self.features):
+            return self.intercept
+        grams, counts = hashed.windows(size)
+        places = np.searchsorted(self.features, grams)
+        known = np.flatnonzero(self.features.take(places, mode="clip") == grams)
+        windows = np.searchsorted(counts.cumsum(), known, side="right")
+        evidence = np.bincount(windows, self.weights[places[known]], len(counts))
+        return self.intercept + float((evidence * _scale(counts)).max())
+
+
+def _sigmoid(log_odds: float | np.ndarray) -> float | np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _scale(grams: int | Column) -> float | Column:
+def _scale(grams: np.ndarray | Column) -> np.ndarray | Column:
     """Pivoted length normalisation: one word says more about a short text than about a long one."""
     return (900 / (grams + 300)) ** 0.5
 
 
+class _HashedText:
+    """The hashes of the grams and stems that start at each word, made once for all windows."""
+
+    def __init__(self, text: str) -> None:
+        tokens = _WORD.findall(text.lower())
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, tokens)), np.uint64)
+        self.words = len(tokens)
+        self._stems = _hashed_stems(tokens)
+        self._grams = []
+        for shape in GRAM_SHAPES:
+            reach = max(shape, default=0)
+            grams = words[: max(len(words) - reach, 0)]
+            for place in shape:
+                grams = (grams + np.uint64(place)) * _MULTIPLIER + words[place : place + len(grams)]
+            self._grams.append((grams.astype(np.int32), reach))
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct hashes of one window after another, and how many each window has.
+
+        The last window ends with the text. A stem that recurs within a window has a second hash
+        there, since once may be a coincidence.
+        """
+        last = self.words - size
+        starts = np.array([*range(0, last, max(size // 2, 1)), last])
+        places = starts[:, None] + np.arange(size)
+        stems = np.sort(self._stems.take(places, axis=0).reshape(len(starts), -1))
+        later = stems[:, 1:]
+        recurring = np.where((later == stems[:, :-1]) & (later != _NO_HASH), ~later, _NO_HASH)
+        inside = [grams[places[:, : max(size - reach, 0)]] for grams, reach in self._grams]
+        hashes = np.sort(np.concatenate([stems, recurring, *inside], axis=1))
+        is_new = hashes != _NO_HASH
+        is_new[:, 1:] &= hashes[:, 1:] != hashes[:, :-1]
+        return hashes[is_new], is_new.sum(axis=1)
+
+
 def hashed_grams(text: str) -> np.ndarray:
     """The distinct 32-bit hashes of the text's lower-cased grams and stems, sorted."""
-    tokens = _WORD.findall(text.lower())
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, tokens)), np.uint64)
-    hashes = [_hashed_stems(tokens)]
-    for shape in GRAM_SHAPES:
-        grams = words[: max(len(words) - max(shape, default=0), 0)]
-        for place in shape:
-            grams = (grams + np.uint64(place)) * _MULTIPLIER + words[place : place + len(grams)]
-        hashes.append(grams)
-    # Asking for counts makes NumPy sort, which is faster than its hash table at this size.
-    return np.unique(np.concatenate(hashes).astype(np.int32), return_counts=True)[0]
+    hashed = _HashedText(text)
+    return hashed.windows(hashed.words)[0]
 
 
 def _hashed_stems(tokens: list[str]) -> np.ndarray:
-    """A hash for each stem, and a second for one that recurs, since once may be a coincidence."""
-    width = max(STEM_LETTERS) + 1
+    """A row for each word, with the hash of each stem that it has."""
+    lengths, width = np.array(STEM_LETTERS), max(STEM_LETTERS) + 1
     letters = np.array(tokens, f"U{width}").view(np.uint32).reshape(-1, width)
     prefixes = np.cumsum(letters * np.cumprod(np.full(width, _MULTIPLIER)), axis=1)
-    stems = [prefixes[letters[:, length] != 0, length - 1] for length in STEM_LETTERS]
-    stems, counts = np.unique(np.concatenate(stems), return_counts=True)
-    return np.concatenate([stems, ~stems[counts > 1]])
+    return np.where(letters[:, lengths] != 0, prefixes[:, lengths - 1].astype(np.int32), _NO_HASH)
 
 
 def fit_toxicity(
@@ -117,13 +172,15 @@ def fit_toxicity(
         _examples(texts, labels, rows_per_label, shards), toxic_share=F.avg("label")
     )
     vocabulary, values = _vocabulary(examples, sample["toxic_share"], max_features)
-    weights, intercept = fit_ftrl(examples, vocabulary, values, settings)
+    weights, intercept = fit_ftrl(examples.drop("text"), vocabulary, values, settings)
+    model = ToxicityModel(vocabulary[weights != 0], (weights * values)[weights != 0], intercept)
+    discount = _window_discount(examples, model)
     intercept += math.log(toxic / drawn_toxic) - math.log(clean / drawn_clean)
-    return ToxicityModel(vocabulary[weights != 0], (weights * values)[weights != 0], intercept)
+    return replace(model, intercept=intercept, window_discount=discount)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, rows_per_label: int, shards: int) -> DataFrame:
-    """The sample as features, a partition for each shard, dealt and ordered by text hash."""
+    """The sample with its features, a partition for each shard, dealt and ordered by text hash."""
     drawn = union_all(
         labels.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(rows_per_label)
         for label in (0, 1)
@@ -134,7 +191,7 @@ def _examples(texts: DataFrame, labels: DataFrame, rows_per_label: int, shards:
         .repartitionById(shards, "shard")
         .distinct()
         .sortWithinPartitions("shard", F.xxhash64("text"), "label")
-        .select("shard", per_text(hashed_grams, "ARRAY<INT>").alias("features"), "label")
+        .select("shard", "text", per_text(hashed_grams, "ARRAY<INT>").alias("features"), "label")
         .withColumn("scale", _scale(F.size("features")))
     )
 
@@ -162,6 +219,32 @@ def _vocabulary(
     return features, np.log((if_toxic + _SMOOTHING) / (if_clean + _SMOOTHING))
 
 
+def _window_discount(examples: DataFrame, model: ToxicityModel) -> float:
+    """By how much the worst window overstates the log-odds of the examples that have several.
+
+    This is Platt scaling with a slope of 1 and a standard normal prior. It is never negative, and
+    is 0 if no example is longer than a window.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(astuple(model))
+
+    def worst_window(text: str) -> float | None:
+        hashed = _HashedText(text)
+        if hashed.words <= WINDOW_WORDS:
+            return None
+        return ToxicityModel(*shared.value).highest_log_odds(hashed)
+
+    scored = examples.select(per_text(worst_window, "DOUBLE").alias("worst"), "label").collect()
+    shared.destroy()
+    long = [row for row in scored if row.worst is not None]
+    worst, toxic = np.sort([row.worst for row in long]), sum(row.label for row in long)
+    low, high = 0.0, float(len(long))
+    while high - low > 1e-6:
+        middle = (low + high) / 2
+        is_too_small = _sigmoid(worst - middle).sum() - toxic > middle
+        low, high = (middle, high) if is_too_small else (low, middle)
+    return low
+
+
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1. A null or empty text gets that of the intercept alone."""
     shared = documents.sparkSession.sparkContext.broadcast(astuple(model))

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -84,6 +85,51 @@ def test_words_and_skip_grams_are_learnt_with_few_weights(model):
     assert 3 <= len(model.weights) < 300
 
 
+def test_long_toxic_texts_are_dropped_and_a_long_clean_one_stays(spark, model):
+    toxic = [sentence(number) for number in range(1000, 3000, 4)]
+    clean = [sentence(number) for number in range(1001, 3000, 4)]
+    texts = [" ".join(parts) for parts in (toxic, clean[:250] + toxic[:2] + clean[252:], clean)]
+    assert [len(text.split()) for text in texts] == [20_000] * 3
+    assert [row.doc_id for row in drop_toxic(numbered(spark, texts), model, 0.3).collect()] == [2]
+
+
+@pytest.mark.parametrize("place", [0, 63, 126, 127, 10_000, 20_001])
+def test_an_insult_is_caught_anywhere_in_a_long_text(model, place):
+    words = prose(1, 20_001).split()
+    words.insert(place, "you old jarn")
+    assert model.probability(" ".join(words)) >= 0.3
+
+
+@pytest.mark.parametrize("length", [0, 1, 2, 127, 128, 129, 192, 193, 1000])
+def test_the_score_is_that_of_the_whole_or_the_worst_window_by_brute_force(length):
+    def log_odds(passage):
+        grams = hashed_grams(" ".join(passage))
+        return weights[np.isin(features, grams)].sum() * math.sqrt(900 / (len(grams) + 300)) - 1
+
+    words, features = prose(3, length).split(), hashed_grams(prose(3, 1000))[::2]
+    weights = np.random.default_rng(0).normal(0, 0.1, len(features))
+    starts = [*range(0, length - 128, 64), max(length - 128, 0)]
+    highest = max(log_odds(words), *(log_odds(words[at : at + 128]) - 0.01 for at in starts))
+    model = toxicity.ToxicityModel(features, weights, -1, window_discount=0.01)
+    assert model.probability(" ".join(words)) == pytest.approx(1 / (1 + math.exp(-highest)))
+
+
+def test_labels_teach_that_a_stray_rude_word_leaves_a_long_text_clean(spark):
+    def remark(number, words=1500):
+        return prose(number, words) + (" ugh bah" if number % 4 == 0 else " ugh")
+
+    rude = np.union1d(hashed_grams("ugh"), hashed_grams("bah"))
+    raw = toxicity.ToxicityModel(rude, np.full(2, 5.0), -5)
+    examples = numbered(spark, map(remark, range(40))).join(labels_of(spark, 40), "doc_id")
+    model = replace(raw, window_discount=toxicity._window_discount(examples, raw))
+    assert raw.probability(remark(41, 20_000)) >= 0.3 > model.probability(remark(41, 20_000))
+    assert model.probability(remark(40, 20_000)) >= 0.3
+
+
+def test_the_fit_discounts_windows_only_if_it_saw_long_texts(spark, data_dir, model):
+    assert queries.toxicity_model(spark, data_dir).window_discount > model.window_discount == 0
+
+
 def test_a_sample_learnt_in_shards_does_not_depend_on_partitioning(spark, corpus, monkeypatch):
     monkeypatch.setattr(toxicity, "ROWS_PER_SHARD", 150)
     labels = labels_of(spark, TRAINED)
