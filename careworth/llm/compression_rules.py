@@ -3,6 +3,9 @@
 A ratio is compressed bytes over UTF-8 bytes under Zstandard. Repetition gives a low ratio, and
 encoded or random data a high one. Longer prose compresses better, so the limits depend on length.
 Fixed chunks are judged too, because a bad half and a good half can average to a normal whole.
+
+Random words compress like prose while they are few: those of lower-case letters stand out from
+about 2 KB on, and those of hex digits from about 8 KB on.
 """
 
 from __future__ import annotations
@@ -19,18 +22,23 @@ from pyspark.sql.types import StructType
 
 from careworth.llm.corpus import per_text
 
-# (bytes, lowest ratio, highest ratio). Latin-script prose lies near the middle of each band, with
-# room below for two-byte alphabets and markup, and above for ideographs. Base64 lies above it.
+# (bytes, lowest ratio, highest ratio, highest ratio of ASCII text). There is room below for
+# two-byte alphabets and markup, and above for ideographs. Random letters or hex digits would fit in
+# that upper room, so the limit of ASCII text lies just above Latin-script prose.
 PROSE_BANDS = (
-    (128, 0.40, 1.10),
-    (256, 0.33, 0.93),
-    (512, 0.28, 0.83),
-    (1024, 0.24, 0.77),
-    (4096, 0.19, 0.70),
-    (16384, 0.15, 0.65),
-    (65536, 0.12, 0.62),
+    (128, 0.40, 1.10, 1.10),
+    (256, 0.33, 0.93, 0.91),
+    (512, 0.28, 0.83, 0.79),
+    (1024, 0.24, 0.77, 0.67),
+    (2048, 0.215, 0.735, 0.59),
+    (4096, 0.19, 0.70, 0.54),
+    (16384, 0.15, 0.65, 0.49),
+    (65536, 0.12, 0.62, 0.47),
 )
+# The highest ratio rises with the share of bytes outside ASCII, and is reached at this share.
+_FULL_ROOM_SHARE = 0.25
 
+_NON_ASCII = bytes(range(128, 256))
 _SYMBOLS = b"#*$%&|<>"
 _WHITE_SPACE = b" \t\n\v\f\r"
 _MEASURES = """n_words LONG, word_chars LONG, n_symbols LONG, n_dup_lines LONG, n_repeat_words LONG,
@@ -44,22 +52,25 @@ class QualityRules:
     Attributes:
         max_repeat_percent: of the words, those in 3-word windows that occur twice or more.
         bands: limits by length. Between two lengths they are interpolated on a log scale, and
-            beyond the ends they stay level.
+            beyond the ends they stay level. Without a fourth column, one upper limit serves all.
         max_odd_chunk_share: of the chunks of ``chunk_bytes``, those outside their band.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: tuple[tuple[float, ...], ...] = PROSE_BANDS
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
     level: int = 3
 
-    def band(self, size: int) -> tuple[float, float]:
-        """The lowest and highest ratio for that many bytes."""
-        sizes, lows, highs = zip(*self.bands)
+    def band(
+        self, size: int, non_ascii_share: float | np.ndarray = 1.0
+    ) -> tuple[float, float | np.ndarray]:
+        """The lowest ratio for that many bytes, and the highest for each share outside ASCII."""
+        sizes, *limits = zip(*self.bands)
         place, places = math.log2(max(size, 1)), np.log2(sizes)
-        return float(np.interp(place, places, lows)), float(np.interp(place, places, highs))
+        low, *highs = (float(np.interp(place, places, column)) for column in limits)
+        return low, np.interp(non_ascii_share, (0, _FULL_ROOM_SHARE), (highs[-1], highs[0]))
 
 
 def with_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -81,7 +92,7 @@ def _judge(text: str, rules: QualityRules) -> dict:
     lines = [line for line in data.split(b"\n") if line.strip()]
     repeat_words = _repeat_words(words)
     ratio, odd_chunk_share = _compressibility(data, rules)
-    low, high = rules.band(len(data))
+    low, high = rules.band(len(data), _non_ascii_share(data))
     broken = {
         "too_short": len(words) < rules.min_words,
         "repeated_words": 100 * repeat_words > rules.max_repeat_percent * len(words),
@@ -107,6 +118,10 @@ def _count_of(characters: bytes, data: bytes) -> int:
     return len(data) - len(data.translate(None, characters))
 
 
+def _non_ascii_share(data: bytes) -> float:
+    return _count_of(_NON_ASCII, data) / max(len(data), 1)
+
+
 def _repeat_words(words: list[bytes]) -> int:
     """The words that lie in a 3-word window which the text has twice or more."""
     windows = list(zip(words, words[1:], words[2:]))
@@ -124,7 +139,8 @@ def _compressibility(data: bytes, rules: QualityRules) -> tuple[float, float]:
     size = rules.chunk_bytes
     if len(data) <= size:
         return ratio, 0.0
-    low, high = rules.band(size)
     starts = [*range(0, len(data) - size, size), len(data) - size]
-    odd = sum(not low <= len(compress(data[at : at + size])) / size <= high for at in starts)
-    return ratio, odd / len(starts)
+    chunks = [data[at : at + size] for at in starts]
+    low, highs = rules.band(size, np.fromiter(map(_non_ascii_share, chunks), float))
+    odd = sum(not low <= len(compress(chunk)) / size <= high for chunk, high in zip(chunks, highs))
+    return ratio, odd / len(chunks)
