@@ -49,10 +49,20 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
     return replace_table(rows, path)
 
 
-def replace_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
-    """Write the columns of ``headers`` as RFC 4180 CSV: text as it is, null as an empty field."""
+def replace_csv(
+    rows: DataFrame, path: str, headers: Mapping[str, str], compression: str | None = None
+) -> None:
+    """Write the columns of ``headers`` as RFC 4180 CSV: text as it is, null as an empty field.
+
+    ``compression`` names a codec of Spark's CSV writer. A ``gzip`` part cannot be read in splits,
+    so give it partitions of bounded size.
+    """
     _replacing(_under_headers(rows, headers), path).csv(
-        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **RFC_4180
+        path,
+        compression=compression,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        **RFC_4180,
     )
 
 

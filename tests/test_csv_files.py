@@ -154,6 +154,15 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path, split):
         assert read(spark, tmp_path / "out", dict(b=1, d=3)) == [row[1::2] for row in records]
 
 
+def test_gzipped_parts_come_back_as_written(spark, tmp_path, split_size):
+    records = make_records(SEVERAL_LINES)
+    table = local_table(spark, records, "id STRING, name STRING, note STRING")
+    parts = table.repartitionByRange(3, "id").sortWithinPartitions("id")
+    replace_csv(parts, f"{tmp_path}/out", dict(zip(PLACES, HEADER)), compression="gzip")
+    assert [part.suffix for part in (tmp_path / "out").glob("part-*")] == [".gz"] * 3
+    assert read(spark, tmp_path / "out") == records
+
+
 def test_an_absent_file_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         CsvFiles.open(spark, f"{tmp_path}/nowhere.csv")
