@@ -20,11 +20,14 @@ MEASURE_VALUES = ("score", "completed_surveys", "compared_to_national")
 IS_OPEN = "outcome <> 'closed'"
 
 
-def revise_roster(hospitals: DataFrame, winners: DataFrame) -> DataFrame:
+def revise_roster(hospitals: DataFrame, winners: DataFrame, *carried: str) -> DataFrame:
     """Every hospital listed before or after the winning revisions, with what became of it.
 
     ``outcome`` is ``kept``, ``updated``, ``inserted`` or ``closed``. An upsert replaces the whole
     row, nulls included. ``row_no`` is null for an inserted hospital.
+
+    ``carried`` names further columns of either side to pass on. A row without a ``row_no`` or a
+    ``change_type`` gives those alone: it neither lists a hospital nor changes one.
     """
     outcome = """CASE WHEN change_type IS NULL THEN 'kept'
                       WHEN change_type = 'delete' THEN 'closed'
@@ -35,7 +38,7 @@ def revise_roster(hospitals: DataFrame, winners: DataFrame) -> DataFrame:
         hospitals.alias("old")
         .join(winners.alias("new"), "facility_id", "full")
         .where("row_no IS NOT NULL OR change_type = 'upsert'")
-        .selectExpr("row_no", "facility_id", *cells, outcome, "revision_id")
+        .selectExpr("row_no", "facility_id", *cells, outcome, "revision_id", *carried)
     )
 
 

@@ -21,20 +21,21 @@ from careworth.plans.revisions.applying import (
 from careworth.plans.revisions.feeds import VERSION, valid_measure_revisions, valid_roster_revisions
 from careworth.plans.revisions.stores import MEASURE_FEED, ROSTER_FEED, RevisedStore
 from careworth.plans.scoring.master import (
-    attach_figures,
+    IS_LISTED,
     derive_metrics,
     hospital_metrics,
     join_per_facility,
     score_hospitals,
 )
 from careworth.plans.scoring.measures import (
+    FIGURES,
     NUMERIC_FIGURES,
     facility_figures,
     with_experience_star,
     with_infection_average,
 )
 from careworth.plans.scoring.roster import list_hospitals, with_padded_id
-from careworth.plans.scoring.summary import reporting_periods
+from careworth.plans.scoring.summary import PeriodWatch, reporting_periods
 from careworth.rules import DEFAULT_RULES, NOT_FLAGGED, ScoringRules
 from careworth.session import new_folder, run_together
 from careworth.sources.datasets import ROSTER
@@ -47,7 +48,7 @@ def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def merge_and_revise(
-    sources: Sources,
+    facilities: DataFrame,
     roster_feed: DataFrame,
     measure_feed: DataFrame,
     output_dir: str,
@@ -55,7 +56,8 @@ def merge_and_revise(
 ) -> DataFrame:
     """Merge both feeds into their stores; give the hospital metrics under all revisions so far.
 
-    Newly opened hospitals follow the others in roster order.
+    ``facilities`` are the unrevised ``hospital_metrics`` with the unlisted ones, whose figures a
+    newly opened hospital picks up. Such hospitals follow the others in roster order.
     """
     spark = roster_feed.sparkSession
     roster = RevisedStore(spark, f"{output_dir}/revisions/roster", ROSTER_FEED)
@@ -65,14 +67,15 @@ def merge_and_revise(
     changes = roster.winners.read()
     if id_width:
         changes = latest_per_key(with_padded_id(changes, id_width), ["facility_id"], VERSION)
+    revised = latest_figures(with_padded_id(measures.winners.read(), id_width))
+    # A full join loses its partitioning, so the feeds meet first and the facilities move only once.
+    revisions = changes.join(revised, "facility_id", "full")
     hospitals = (
-        revise_roster(list_hospitals(sources[ROSTER], id_width), changes)
+        revise_roster(facilities, revisions, *FIGURES, "revised")
         .where(IS_OPEN)
         .withColumn("row_no", F.expr("struct(row_no IS NULL, coalesce(row_no, revision_id))"))
     )
-    revised = latest_figures(with_padded_id(measures.winners.read(), id_width))
-    figures = join_per_facility(attach_figures(hospitals, sources, id_width), revised)
-    return derive_metrics(with_revised_figures(figures))
+    return derive_metrics(with_revised_figures(hospitals))
 
 
 def refresh_reports(
@@ -89,7 +92,8 @@ def refresh_reports(
     reporting periods in the summary stay those of the downloads.
     """
     sources, feeds = read_downloads(spark, input_dir), read_feeds(spark, feeds_dir)
-    metrics = merge_and_revise(sources, *feeds, output_dir, id_width)
+    facilities = hospital_metrics(sources, id_width, unlisted=True)
+    metrics = merge_and_revise(facilities, *feeds, output_dir, id_width)
     report = Report.of(score_hospitals(metrics, rules=rules))
     return publish_build(spark, report, reporting_periods(sources), output_dir, with_dashboard=True)
 
@@ -136,22 +140,25 @@ def refresh_and_republish(
 ) -> DataFrame:
     """Publish the sources as they stand, apply both feeds, publish again and return the master.
 
+    The sources are reduced once, to a row per facility, and both builds are scored from that.
     The refreshed tables are prepared while the first ones are still being written.
     """
     output_dir = output_dir or new_folder(spark, "published")
     sources, feeds = read_sources(spark, data_dir), read_feeds(spark, data_dir)
+    watch = PeriodWatch(sources)
+    facilities = stage(hospital_metrics(watch.sources, unlisted=True).drop(*ROSTER.optional))
 
     def publish_unrevised() -> dict[str, str]:
         periods, unrevised = run_together(
             spark,
-            lambda: reporting_periods(sources),
-            lambda: Report.of(score_hospitals(hospital_metrics(sources))),
+            lambda: reporting_periods(watch.deciding_rows()),
+            lambda: Report.of(score_hospitals(facilities.where(IS_LISTED), is_staged=True)),
         )
         publish_build(spark, unrevised, periods, output_dir, with_dashboard=True)
         return periods
 
     def rescore() -> Report:
-        return Report.of(score_hospitals(merge_and_revise(sources, *feeds, output_dir)))
+        return Report.of(score_hospitals(merge_and_revise(facilities, *feeds, output_dir)))
 
     periods, refreshed = run_together(spark, publish_unrevised, rescore)
     publish_build(spark, refreshed, periods, output_dir, with_dashboard=True)

@@ -67,6 +67,7 @@ MASTER_COLUMNS = (
 ORDERED_MASTER_COLUMNS = ("row_no", *MASTER_COLUMNS)
 
 # SQL conditions on a master row.
+IS_LISTED = "row_no IS NOT NULL"
 IS_SCORED = "value_score IS NOT NULL"
 IS_FLAGGED = f"focus_flag <> {sql_text(NOT_FLAGGED)}"
 
@@ -90,15 +91,17 @@ def join_per_facility(hospitals: DataFrame, *tables: DataFrame) -> DataFrame:
 
 
 def attach_figures(
-    hospitals: DataFrame, sources: Sources, id_width: int | None = None
+    hospitals: DataFrame, sources: Sources, id_width: int | None = None, unlisted: bool = False
 ) -> DataFrame:
-    """Give the hospitals all their ``FIGURES``.
+    """Give the hospitals all their ``FIGURES``; ``unlisted`` adds the other facilities with any.
 
     Text is reduced apart, because it would turn the hash aggregate of the numbers into a sort.
     Spark drops that second join wherever nothing reads its column.
     """
     texts = [name for name in FIGURES if name not in NUMERIC_FIGURES]
     tables = [facility_figures(sources, names, id_width) for names in (NUMERIC_FIGURES, texts)]
+    if unlisted:
+        return hospitals.join(join_per_facility(*tables).hint("merge"), "facility_id", "full")
     return join_per_facility(hospitals, *tables)
 
 
@@ -109,10 +112,15 @@ def derive_metrics(figures: DataFrame) -> DataFrame:
     )
 
 
-def hospital_metrics(sources: Sources, id_width: int | None = None) -> DataFrame:
-    """Every roster hospital with its unscaled metrics. ``id_width`` restores lost zeros."""
+def hospital_metrics(
+    sources: Sources, id_width: int | None = None, unlisted: bool = False
+) -> DataFrame:
+    """Every roster hospital with its unscaled metrics. ``id_width`` restores lost zeros.
+
+    ``unlisted`` adds the facilities that only the measure files know; they fail ``IS_LISTED``.
+    """
     hospitals = list_hospitals(sources[ROSTER], id_width)
-    return derive_metrics(attach_figures(hospitals, sources, id_width))
+    return derive_metrics(attach_figures(hospitals, sources, id_width, unlisted))
 
 
 def is_high_spend(rules: ScoringRules = DEFAULT_RULES) -> Column:
@@ -157,15 +165,20 @@ def score_hospitals(
     metrics: DataFrame,
     columns: Sequence[str] = ORDERED_MASTER_COLUMNS,
     rules: ScoringRules = DEFAULT_RULES,
+    is_staged: bool = False,
 ) -> DataFrame:
     """Score and flag hospitals against each other, and return the named columns.
 
     Besides those of ``metrics`` and of the master, ``columns`` may name ``value_cutoff`` and the
     ``SCALE_EXTREMES``. Only the source cells behind them are read, and the cutoff is not searched
-    for unless it or the flag is among them.
+    for unless it or the flag is among them. ``is_staged`` spares staged metrics a second copy.
     """
-    observed = {name: F.expr(sql) for name, sql in SCALE_EXTREMES.items()}
-    staged, found = stage_measured(_narrowed(metrics, columns), size=F.expr("count(*)"), **observed)
+    totals = {name: F.expr(sql) for name, sql in {"size": "count(*)", **SCALE_EXTREMES}.items()}
+    staged = _narrowed(metrics, columns)
+    if is_staged:
+        (found,) = staged.agg(*(total.alias(name) for name, total in totals.items())).collect()
+    else:
+        staged, found = stage_measured(staged, **totals)
     extremes = [f"{sql_double(found[name])} AS {name}" for name in SCALE_EXTREMES]
     master = _with_scores(staged.selectExpr("*", *extremes), rules)
     if {"focus_flag", "value_cutoff"} & set(columns):

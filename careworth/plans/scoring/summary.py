@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from careworth.catalog import query
+from careworth.functions.text import cleaned
+from careworth.operators.staging import local_table
 from careworth.plans.scoring.master import (
     IS_FLAGGED,
     SCALE_EXTREMES,
@@ -15,9 +17,14 @@ from careworth.plans.scoring.master import (
     load_master,
     score_hospitals,
 )
-from careworth.plans.scoring.measures import first_value, scoring_rows, with_clean_period
+from careworth.plans.scoring.measures import (
+    first_value,
+    is_scoring_measure,
+    scoring_rows,
+    with_clean_period,
+)
 from careworth.session import run_together
-from careworth.sources.datasets import INFECTION, READMISSION, SPENDING, SURVEY
+from careworth.sources.datasets import INFECTION, READMISSION, SPENDING, SURVEY, Dataset
 from careworth.sources.tables import Sources, read_sources
 
 _PERIOD_SEPARATOR = " to "
@@ -27,6 +34,7 @@ _PERIOD_COLUMNS = {
     READMISSION: "readm_period",
     INFECTION: "hai_period",
 }
+_DATED_ROW = ("row_no", "facility_id", "measure_id", "start_date", "end_date")
 
 
 def reporting_periods(sources: Sources) -> dict[str, str]:
@@ -42,6 +50,38 @@ def reporting_periods(sources: Sources) -> dict[str, str]:
     return {name: found.get(d.name, _PERIOD_SEPARATOR) for d, name in _PERIOD_COLUMNS.items()}
 
 
+class PeriodWatch:
+    """Notes the rows that decide the ``reporting_periods``, during a pass that is made anyway.
+
+    Attributes:
+        sources: the given ones without the measures that scoring ignores, to be read by that pass.
+    """
+
+    def __init__(self, sources: Sources) -> None:
+        self._unwatched, self.sources = sources, dict(sources)
+        self._seen = {dataset: Observation() for dataset in _PERIOD_COLUMNS}
+        row, place = F.struct(*_DATED_ROW), F.col("row_no")
+        firsts = [
+            F.min_by(row, F.when(cleaned(cell).isNotNull(), place)).alias(cell)
+            for cell in ("start_date", "end_date")
+        ]
+        for dataset, seen in self._seen.items():
+            scored = sources[dataset].where(is_scoring_measure(dataset))
+            self.sources[dataset] = scored.observe(seen, *firsts)
+
+    def deciding_rows(self) -> Sources:
+        """Each dataset's first row with a start and first with an end; waits for the pass."""
+        return {dataset: self._deciding_rows(dataset) for dataset in self._seen}
+
+    def _deciding_rows(self, dataset: Dataset) -> DataFrame:
+        rows, seen = self._unwatched[dataset].select(*_DATED_ROW), self._seen[dataset]
+        # Spark drops a branch that adds no row to a result, and with it what was seen there.
+        # ``Observation.get`` then fails, so the JVM's row is asked first.
+        if not seen._jo.getRow().size():
+            return rows
+        return local_table(rows.sparkSession, filter(None, seen.get.values()), rows.schema.toDDL())
+
+
 def summarize_run(periods: Mapping[str, str], master: DataFrame) -> DataFrame:
     """One row with the reporting periods and the numbers listed, scored and flagged."""
     counts = master.selectExpr(

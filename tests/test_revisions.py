@@ -2,12 +2,14 @@
 
 import json
 import re
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from careworth.operators.staging import local_table
+from careworth.plans.publishing.build import publish_build
 from careworth.plans.revisions import history, refresh, stores
 from careworth.plans.scenarios.rescoring import rescore_with_padded_ids
 from careworth.rules import NOT_FLAGGED
@@ -15,7 +17,8 @@ from careworth.sources.datasets import DATASETS
 from careworth.sources.keyed_table import KeyedTable
 from tests.brute_force import grouped
 from tests.comparing import assert_matches_sql, assert_rows, run_sql, sql_records
-from tests.tables import read_tables, write_tables
+from tests.scanning import rows_read_by
+from tests.tables import read_tables, rows, write_tables
 
 FEEDS = ("measure_revisions", "roster_revisions")
 ACCEPTED_MEASURE_REVISIONS = "checked_measure_revisions WHERE outcome = 'accepted'"
@@ -53,6 +56,45 @@ def test_a_refresh_equals_a_build_from_revised_tables(spark, any_dir, tmp_path):
     assert [json.loads(kpis.read_text())] == sql_records(revised, "FROM dashboard_baseline_kpis")
 
 
+def test_a_refresh_reads_a_measure_table_once_for_both_builds(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        hospital_roster=[{"facility_id": "1"}],
+        infection_measures=rows("facility_id measure_id score", ("1", "HAI_1_SIR", "0.5")) * 1000,
+    )
+    assert 1000 <= rows_read_by(spark, lambda: refresh.refresh_and_republish(spark, folder)) < 1100
+
+
+def test_the_unrevised_build_is_published_first(spark, any_dir, tmp_path, monkeypatch):
+    def publish_and_copy(*arguments, **options):
+        publish_build(*arguments, **options)
+        if not first.exists():
+            shutil.copytree(output, first, ignore=shutil.ignore_patterns("revisions"))
+
+    output, first = tmp_path / "out", tmp_path / "first"
+    monkeypatch.setattr(refresh, "publish_build", publish_and_copy)
+    refresh.refresh_and_republish(spark, any_dir, str(output))
+    master = spark.read.parquet(f"{first}/bundle/hospital_value")
+    assert_matches_sql(master, any_dir, "FROM publish_master_csv")
+    assert_matches_sql(spark.read.parquet(f"{first}/run_summary"), any_dir, "FROM run_summary")
+
+
+@pytest.mark.parametrize("key", ["1", None], ids=["a later row has one", "no row has one"])
+def test_rows_without_an_id_still_give_the_period(spark, tmp_path, key):
+    measures = rows(
+        "facility_id measure_id start_date end_date",
+        (key, "HAI_1_LOWER", "01/01/2020", "12/31/2020"),
+        (None, "HAI_1_SIR", "N/A", " 12/31/2024 "),
+        (None, "HAI_2_SIR", "01/01/2024", None),
+        (key, "HAI_1_SIR", "01/01/2021", "12/31/2021"),
+    )
+    roster = [{"facility_id": "1"}] * 2
+    folder = write_tables(tmp_path / "in", hospital_roster=roster, infection_measures=measures)
+    refresh.refresh_and_republish(spark, folder, f"{tmp_path}/out")
+    summary = spark.read.parquet(f"{tmp_path}/out/run_summary")
+    assert_rows(summary, [(" to ", " to ", " to ", "01/01/2024 to 12/31/2024", 1, 0, 0)])
+
+
 def test_flag_changes(spark, any_dir, tmp_path):
     old, new = standings(any_dir), standings(revised_tables(any_dir, tmp_path))
     revised = {row["facility_id"] for row in sql_records(any_dir, "FROM winning_measure_revisions")}
