@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from dataclasses import asdict, dataclass
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,36 +19,140 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def join_continued_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each CSV line that ends inside a quoted field to the next, up to the end of its split.
+class _RecordTooLong(Exception):
+    """An open CSV record has outgrown what a task may hold of it."""
 
-    A line ends inside one if it ``opens`` one after starting outside, or ``stays`` in one after
-    starting inside. A joined row has the other columns of its first line, but ``opens`` tells
-    whether it still ends inside.
+
+@dataclass
+class _SplitSummary:
+    """What the lines of a CSV split show, however it starts.
+
+    Attributes:
+        split: the ID of its first line.
+        opens, stays: whether it ends inside a quoted field after starting outside, or inside, one.
+        closes: whether a record that is open at its start ends in it.
+        filled_hash: of its first line that is not empty, without quotes and carriage returns.
+        is_cut: whether all of its lines were made into records.
     """
-    held = []
+
+    file: str
+    block: int
+    split: int
+    size: int = 0
+    opens: bool = False
+    stays: bool = True
+    closes: bool = False
+    filled_hash: str | None = None
+    is_cut: bool = True
+
+    def add(self, lines: pa.RecordBatch) -> pa.RecordBatch:
+        """Take note of the split's next lines, and pass them on."""
+        self.size += pc.sum(pc.binary_length(lines["text"])).as_py() + len(lines)
+        self.opens = bool(_ends_inside(lines, self.opens)[-1])
+        self.stays = bool(_ends_inside(lines, self.stays)[-1])
+        self.closes |= lines["stays"].false_count > 0
+        if self.filled_hash is None and (filled := _first_filled(lines["text"])) >= 0:
+            text = lines["text"].cast(pa.binary())[filled].as_py()
+            self.filled_hash = hashlib.sha256(text.translate(None, b'"\r')).hexdigest()
+        return lines
+
+
+def cut_splits(
+    batches: Iterator[pa.RecordBatch],
+    schema: pa.Schema,
+    starts: Mapping[tuple[str, int], tuple[int, bool, int | None]],
+    most_bytes: float,
+) -> Iterator[pa.RecordBatch]:
+    """The records of each CSV split, followed by a row that holds only its ``summary``.
+
+    Args:
+        starts: by file and block, a split's ID, whether it has the header, and the split whose
+            record it continues. Any other is taken to start with a record, or with the header.
+        most_bytes: a split is left uncut once an open record grows beyond this.
+    """
+    for place, parts in groupby(_within_splits(batches), _place_of):
+        first = next(parts)
+        summary = _SplitSummary(*place, first["line"][0].as_py())
+        split, has_header, continues = starts.get(place, (summary.split, not summary.block, None))
+        lines = map(summary.add, chain([first], parts))
+        try:
+            for texts, is_open in join_continued_lines(lines, continues is not None, most_bytes):
+                header = _first_filled(texts) if has_header else -1
+                piece_of = np.full(len(texts), split if is_open else -1)
+                if continues is not None:
+                    piece_of[0] = continues
+                columns = {
+                    "split": np.full(len(texts), split),
+                    "block": np.full(len(texts), summary.block),
+                    "is_header": np.arange(len(texts)) == header,
+                    "text": texts,
+                    "piece_of": pa.array(piece_of, mask=piece_of < 0),
+                    "summary": pa.nulls(len(texts), schema.field("summary").type),
+                }
+                yield pa.record_batch(columns, schema)
+                has_header, continues = has_header and header < 0, None
+        except _RecordTooLong:
+            summary.is_cut = False
+            for rest in parts:
+                summary.add(rest)
+        yield pa.RecordBatch.from_pylist([{"split": split, "summary": asdict(summary)}], schema)
+
+
+def _within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same lines, in batches that end where a split does."""
     for batch in batches:
-        lines = pa.concat_batches([*held, batch])
-        records, last_start = _joined_lines(lines)
-        yield records[:-1]
-        held = [lines[last_start:]]
-    for lines in held:
-        yield _joined_lines(lines)[0]
-
-
-def _joined_lines(lines: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
-    """The records of lines that begin with one, and the line on which the last of them starts."""
-    opens, stays, starts_split = (
-        lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays", "starts_split")
-    )
+        changes = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "block")]
+        edges = np.flatnonzero(pc.or_(*changes).to_numpy(zero_copy_only=False)) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *edges, len(batch)]))
+
+
+def _place_of(lines: pa.RecordBatch) -> tuple[str, int]:
+    return lines["file"][0].as_py(), lines["block"][0].as_py()
+
+
+def _first_filled(texts: pa.Array) -> int:
+    """The index of the first text that is not an empty line, or -1."""
+    return pc.is_in(texts, pa.array(["", "\r"], texts.type)).index(False).as_py()
+
+
+def join_continued_lines(
+    batches: Iterator[pa.RecordBatch], starts_inside: bool, most_bytes: float
+) -> Iterator[tuple[pa.Array, bool]]:
+    """Join each line of a CSV split that ends inside a quoted field to the next.
+
+    Gives the texts of the records in order, and whether they are open: only the last can be, and
+    then it comes alone.
+    """
+    held = []
+    for lines in batches:
+        inside = _ends_inside(lines, starts_inside)
+        texts, ends, starts_inside = lines["text"], np.flatnonzero(~inside) + 1, inside[-1]
+        if not held and not inside.any():
+            yield texts, False
+        elif len(ends):
+            edges = np.r_[0, ends + sum(map(len, held))]
+            records = pa.ListArray.from_arrays(edges, pa.concat_arrays([*held, texts]))
+            yield pc.binary_join(records, pa.scalar("\n", texts.type)), False
+            held = [texts[ends[-1] :]] if starts_inside else []
+        else:
+            held.append(texts)
+            if sum(part.nbytes for part in held) > most_bytes:
+                raise _RecordTooLong
+    if held:
+        record = pa.ListArray.from_arrays([0, sum(map(len, held))], pa.concat_arrays(held))
+        yield pc.binary_join(record, pa.scalar("\n", held[0].type)), True
+
+
+def _ends_inside(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+    """Whether each line ends inside a quoted field.
+
+    It does if it ``opens`` one after starting outside, or ``stays`` in one after starting inside.
+    """
+    opens, stays = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays"))
     # A line keeps the state, flips it, or sets it whatever it was.
-    flips = np.cumsum(opens & ~stays)
+    flips = np.logical_xor.accumulate(opens & ~stays)
     last_set = np.maximum.accumulate(np.where(opens == stays, np.arange(len(lines)), -1))
-    inside = (flips + np.where(last_set >= 0, opens[last_set] - flips[last_set], 0)) % 2 == 1
-    edges = np.flatnonzero(np.r_[True, ~inside[:-1] | starts_split[1:], True])
-    texts = pc.binary_join(pa.ListArray.from_arrays(edges, lines["text"]), "\n")
-    firsts = dict(zip(lines.schema.names, lines.take(edges[:-1]).columns))
-    return pa.record_batch(firsts | {"text": texts, "opens": inside[edges[1:] - 1]}), edges[-2]
+    return flips ^ np.where(last_set >= 0, (opens ^ flips)[last_set], starts_inside)
 
 
 def merge_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

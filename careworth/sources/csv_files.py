@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from careworth.functions.csv_text import csv_fields, csv_value_at
 from careworth.operators.projection import with_columns_once
-from careworth.operators.staging import stage
+from careworth.operators.staging import stage, stage_measured
 from careworth.sources.csv_records import (
     LayoutError,
     cut_records,
@@ -65,32 +65,42 @@ class CsvFiles:
         Only those are staged, and numbered from 1 in ``row_no``. Empty and absent fields are null.
         Each record may end in LF or CRLF, a quote counts only at the start of a field, and a file's
         first record alone is its header. Files of any size are read in splits, by the same rules.
+        A file is scanned once, unless one of its splits turns out to need another cut.
 
         Raises:
             LayoutError: the parts' headers differ, or a quote is never closed.
         """
         lines = read_lines(self.spark, [file.path for file in self.files])
-        splits = survey_splits(lines)
-        parsed = stage(_parsed(cut_records(lines, splits), places, keep))
-        rows = parsed.where("_piece IS NULL").withColumn("_is_joined", F.lit(False))
+        parsed, measured = stage_measured(
+            _parsed(cut_records(lines), places, keep), summaries=F.collect_set("_summary")
+        )
+        splits = survey_splits(measured["summaries"])
+        if uncut := [split for split in splits if not split.is_cut]:
+            parsed = parsed.where(~F.col("_split").isin([split.split for split in uncut]))
+            parsed = parsed.union(stage(_parsed(cut_records(lines, uncut), places, keep)))
+        rows = parsed.where("_piece IS NULL AND _summary IS NULL")
+        rows = rows.withColumn("_is_joined", F.lit(False))
         if any(split.continues is not None for split in splits):
             joined = join_pieces(parsed.where("_piece IS NOT NULL").select("_piece.*"))
             joined = stage(_parsed(joined, places, keep))
             rows = rows.union(joined.withColumn("_is_joined", F.lit(True)))
-        return number_runs(rows.drop("_piece"), ["_split", "_is_joined"])
+        ranks = {split.split: rank for rank, split in enumerate(splits)}
+        rows = rows.drop("_piece", "_summary")
+        return number_runs(rows, ["_split", "_is_joined"], lambda run: (ranks[run[0]], run[1]))
 
 
 def _parsed(records: DataFrame, places: Mapping[str, int], keep: Column | None) -> DataFrame:
-    """The cells of the wanted records, and as ``_piece`` those that still lack their rest."""
+    """The cells of the wanted records, as ``_piece`` those that lack their rest, and summaries."""
     records = records.withColumn(
         "record", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
     )
     cells = with_columns_once(records, {"fields": csv_fields("record")}).select(
         *(csv_value_at("fields", place).alias(name) for name, place in places.items()),
         F.col("split").alias("_split"),
-        F.expr("nvl2(piece_of, struct(split, is_header, text, piece_of), NULL) AS _piece"),
+        F.expr("nvl2(piece_of, struct(split, block, is_header, text, piece_of), NULL) AS _piece"),
+        F.col("summary").alias("_summary"),
         F.expr("NOT is_header AND record <> '' AS _is_data"),
     )
     is_wanted = F.col("_is_data") & (F.lit(True) if keep is None else keep)
-    wanted = cells.where(F.isnotnull("_piece") | is_wanted).drop("_is_data")
-    return wanted.withColumn("_id", F.monotonically_increasing_id())
+    wanted = cells.where(F.isnotnull("_piece") | F.isnotnull("_summary") | is_wanted)
+    return wanted.drop("_is_data").withColumn("_id", F.monotonically_increasing_id())

@@ -1,26 +1,34 @@
 """Find the records of CSV files that are read in splits, although a quoted field may span lines.
 
-Whether a line starts inside such a field depends on all lines before it. But each split can work
-out alone how it would end under either start. Chaining these answers, one small row per split,
-gives every split its true start, and then all of them can be cut into records at once.
+Whether a line starts inside such a field depends on all lines before it. But few splits do, so each
+is cut into records as if it did not, and says in the same pass how it would end under either start.
+Chaining these answers, one small row per split, gives every split its true start. Only those for
+which the guess was wrong are cut again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from careworth.functions.csv_text import csv_ends_inside_quotes
-from careworth.operators.kernels import join_continued_lines
+from careworth.operators.kernels import cut_splits
 from careworth.operators.staging import local_table
 from careworth.sources.storage import name_order
 
 # A quoted field that runs through whole splits of more bytes is taken for an unbalanced quote.
 LONGEST_FIELD_BYTES = 64 * 1024**2
+# A wrong guess or an unbalanced quote can make one record of all that follows. So until the quotes
+# are known to balance, a task holds no more than this of an open record.
+GUESSED_RECORD_BYTES = 1024**2
 
 
 class LayoutError(ValueError):
@@ -31,124 +39,97 @@ class Split(NamedTuple):
     """What a split must know of the others.
 
     Attributes:
-        header_line: the ID of the line that starts its file's header, if this split has that.
+        split: its ID, which says nothing about its place in the files.
+        has_header: whether its file's header starts in it.
         continues: if it starts inside a quoted field, the split in which that record began.
-        has_breaks: whether any of its lines belongs to a record of several.
+        is_cut: whether the records that it gave under the guess are its true ones.
     """
 
     file: str
     block: int
     split: int
-    first_line: int
-    header_line: int | None
+    has_header: bool
     continues: int | None
-    has_breaks: bool
+    is_cut: bool
 
 
-_SPLITS = """file STRING, block BIGINT, split BIGINT, first_line BIGINT, header_line BIGINT,
-             continues BIGINT, has_breaks BOOLEAN"""
+_RECORDS = """split BIGINT, block BIGINT, is_header BOOLEAN, text STRING, piece_of BIGINT,
+              summary STRUCT<file STRING, block BIGINT, split BIGINT, size BIGINT, opens BOOLEAN,
+                             stays BOOLEAN, closes BOOLEAN, filled_hash STRING, is_cut BOOLEAN>"""
 
 
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each ``text`` between line feeds, with a ``line`` ID that is the same on every pass."""
+    """Each ``text`` between line feeds, with its split and what it does to an open quote."""
     return spark.read.text(paths, lineSep="\n").select(
         F.col("value").alias("text"),
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
         csv_ends_inside_quotes("value", starts_inside=False).alias("opens"),
         csv_ends_inside_quotes("value", starts_inside=True).alias("stays"),
     )
 
 
-def survey_splits(lines: DataFrame) -> list[Split]:
-    """The splits in file order, from one pass that shuffles no text but a line of each.
+def survey_splits(summaries: Iterable[Row]) -> list[Split]:
+    """The splits in file order, from the summaries that ``cut_records`` gave.
 
     Raises:
         LayoutError: the files' headers differ, or a quote is never closed.
     """
-    flips_since_set = "size(filter(flips, line -> line > coalesce(last_set, -1)))"
-    summaries = (
-        lines.groupBy("file", "block")
-        .agg(
-            F.expr("min(line) AS first_line"),
-            F.expr(r"min(struct(line, text)) FILTER (WHERE text NOT IN ('', '\r')) AS filled"),
-            F.expr("sum(octet_length(text) + 1) AS size"),
-            F.expr("bool_or(opens) AS opens"),
-            F.expr("bool_or(NOT stays) AS closes"),
-            F.expr("max(line) FILTER (WHERE opens = stays) AS last_set"),
-            F.expr("max_by(opens, line) FILTER (WHERE opens = stays) AS set_to"),
-            F.expr("collect_list(line) FILTER (WHERE opens AND NOT stays) AS flips"),
-        )
-        .selectExpr(
-            "* EXCEPT (filled, flips, last_set)",
-            "filled.line AS filled_line",
-            r"""xxhash64(translate(filled.text, '"\r', '')) AS filled_hash""",
-            f"{flips_since_set} % 2 = 1 AS flipped",
-        )
-        .collect()
-    )
-    summaries.sort(key=lambda summary: (name_order(summary.file), summary.file, summary.block))
-    files = groupby(enumerate(summaries), key=lambda numbered: numbered[1].file)
+    summaries = sorted(summaries, key=lambda own: (name_order(own.file), own.file, own.block))
+    files = groupby(summaries, key=lambda own: own.file)
     splits = [split for _, of_file in files for split in _chained(of_file)]
     headers = {
         summary.filled_hash: summary.file
         for summary, split in zip(summaries, splits)
-        if split.header_line is not None
+        if split.has_header
     }
     if len(headers) > 1:
         raise LayoutError(f"These parts have different headers: {', '.join(headers.values())}")
     return splits
 
 
-def _chained(summaries: Iterable[tuple[int, Row]]) -> Iterator[Split]:
-    """Carry the open record, if there is one, through the numbered summaries of one file."""
-    began_in, swallowed, has_header = None, 0, False
-    for number, own in summaries:
-        inside, header_line = began_in is not None, None if has_header else own.filled_line
-        place = own.file, own.block, number, own.first_line
-        yield Split(*place, header_line, began_in, inside or own.opens)
-        has_header = has_header or header_line is not None
+def _chained(summaries: Iterable[Row]) -> Iterator[Split]:
+    """Carry the open record, if there is one, through the summaries of one file."""
+    began_in, swallowed, lacks_header = None, 0, True
+    for own in summaries:
+        inside, has_header = began_in is not None, lacks_header and own.filled_hash is not None
+        is_cut = own.is_cut and not inside and not (has_header and own.block)
+        yield Split(own.file, own.block, own.split, has_header, began_in, is_cut)
+        lacks_header = lacks_header and not has_header
         if inside and not own.closes:
             swallowed += own.size
             if swallowed > LONGEST_FIELD_BYTES:
                 break
         else:
-            ends_inside = (inside if own.set_to is None else own.set_to) != own.flipped
-            began_in, swallowed = number if ends_inside else None, 0
+            ends_inside = own.stays if inside else own.opens
+            began_in, swallowed = own.split if ends_inside else None, 0
     if began_in is not None:
         raise LayoutError(f"{own.file} has a quoted field that is not closed")
 
 
-def cut_records(lines: DataFrame, splits: list[Split]) -> DataFrame:
-    """Each split's records in order, as ``(split, is_header, text, piece_of)``, without a shuffle.
+def cut_records(lines: DataFrame, splits: Sequence[Split] = ()) -> DataFrame:
+    """Each split's records in order and then a row with its ``summary``, without a shuffle.
 
+    Given ``splits``, only those are cut, from their true starts; otherwise all, from guessed ones.
     A record that spans splits comes as a piece from each, with the split in which it began as
     ``piece_of``. That is null for whole records.
     """
-    table = F.broadcast(local_table(lines.sparkSession, splits, _SPLITS))
-    # A split's start is known, so its first line sets the state instead of depending on it.
-    known = "nvl2(continues, stays, opens)"
-    records = lines.join(table, ["file", "block"]).selectExpr(
-        "split",
-        "line <=> header_line AS is_header",
-        "text",
-        "line = first_line AS starts_split",
-        "if(line = first_line, continues, NULL) AS continues",
-        *(f"if(line = first_line, {known}, {state}) AS {state}" for state in ("opens", "stays")),
-    )
-    piece_of = "bigint(NULL)"
-    if any(split.has_breaks for split in splits):
-        records = records.mapInArrow(join_continued_lines, records.schema.toNullable())
-        piece_of = "coalesce(continues, if(opens, split, NULL))"
-    return records.selectExpr("split", "is_header", "text", f"{piece_of} AS piece_of")
+    starts = {(s.file, s.block): (s.split, s.has_header, s.continues) for s in splits}
+    if starts:
+        wanted = local_table(lines.sparkSession, starts, "file STRING, block BIGINT")
+        # The filter keeps the scan from opening the other files.
+        lines = lines.where(F.col("file").isin(sorted({file for file, _ in starts})))
+        lines = lines.join(F.broadcast(wanted), ["file", "block"], "left_semi")
+    schema, most_bytes = StructType.fromDDL(_RECORDS), math.inf if starts else GUESSED_RECORD_BYTES
+    cut = partial(cut_splits, schema=to_arrow_schema(schema), starts=starts, most_bytes=most_bytes)
+    return lines.withColumn("line", F.monotonically_increasing_id()).mapInArrow(cut, schema)
 
 
 def join_pieces(pieces: DataFrame) -> DataFrame:
     """Whole records, in the form of ``cut_records``, from the pieces that it gave."""
-    text = r"array_join(sort_array(collect_list(struct(split, text))).text, '\n') AS text"
+    text = r"array_join(sort_array(collect_list(struct(block, text))).text, '\n') AS text"
     return (
-        pieces.groupBy("piece_of")
-        .agg(F.bool_or("is_header").alias("is_header"), F.expr(text))
-        .selectExpr("piece_of AS split", "is_header", "text", "bigint(NULL) AS piece_of")
+        pieces.groupBy(F.col("piece_of").alias("split"))
+        .agg(F.min("block").alias("block"), F.bool_or("is_header").alias("is_header"), F.expr(text))
+        .selectExpr("*", "bigint(NULL) AS piece_of", "NULL AS summary")
     )

@@ -12,6 +12,7 @@ from careworth.session import settings_applied
 from careworth.sources import csv_records
 from careworth.sources.csv_files import CsvFiles, LayoutError
 from careworth.sources.sinks import replace_csv
+from tests.scanning import rows_read_by
 
 HEADER = ["", "Name", "Note"]
 PLACES = {"id": 0, "name": 1, "note": 2}
@@ -163,6 +164,49 @@ def test_gzipped_parts_come_back_as_written(spark, tmp_path, split_size):
     assert read(spark, tmp_path / "out") == records
 
 
+@pytest.mark.parametrize(
+    "texts, split",
+    [(ONE_LINE, "700"), (SEVERAL_LINES, "128m")],
+    ids=["one line, in splits", "several lines, whole"],
+)
+def test_each_line_is_read_once(spark, tmp_path, texts, split):
+    write(tmp_path / "one.csv", make_records(texts))
+    files = CsvFiles.open(spark, f"{tmp_path}/one.csv")
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        lines_read = rows_read_by(spark, lambda: files.read(PLACES).collect())
+    assert lines_read == (tmp_path / "one.csv").read_bytes().count(b"\n")
+
+
+def test_only_a_part_with_a_field_across_splits_is_read_again(spark, tmp_path):
+    plain, long = make_records(ONE_LINE), [["1", "line\n" * 400, None]]
+    write(tmp_path / "a.csv", plain)
+    write(tmp_path / "b and c.csv", long)
+    files = CsvFiles.open(spark, str(tmp_path))
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert rows_read_by(spark, lambda: files.read(PLACES)) == 201 + 2 * 402
+        assert read(spark, tmp_path) == plain + long
+
+
+def test_empty_and_repeated_records_after_a_late_header(spark, tmp_path, split_size):
+    (tmp_path / "a.csv").write_text("\n" * 2000 + "a,b,c\n,,\n1,x,\n1,x,\n")
+    (tmp_path / "b.csv").write_text("\n\n")
+    (tmp_path / "c.csv").write_text("a,b,c\n")
+    (tmp_path / "d.csv").touch()
+    assert read(spark, tmp_path) == [[None] * 3, ["1", "x", None], ["1", "x", None]]
+    assert [read(spark, tmp_path / f"{name}.csv") for name in "bcd"] == [[], [], []]
+
+
+def test_a_record_too_long_to_hold_on_a_guess_is_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "GUESSED_RECORD_BYTES", 50)
+    records = [["1", "a", "b"], ["2", "line\n" * 100, "c"], ["3", "d", "e"]]
+    write(tmp_path / "one.csv", records)
+    (tmp_path / "open.csv").write_text('a,b,c\n1,"open,x\n' + "2,plain,y\n" * 100)
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert read(spark, tmp_path / "one.csv") == records
+        with pytest.raises(LayoutError, match="not closed"):
+            read(spark, tmp_path / "open.csv")
+
+
 def test_an_absent_file_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         CsvFiles.open(spark, f"{tmp_path}/nowhere.csv")
