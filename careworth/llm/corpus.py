Score texts in groups in toxicity_scores

Symptom: toxicity_scores took 554 CPU seconds per GB, 491 of them in Python.
Evidence: Scoring took 236 task seconds on 0.51 GB. About half of its profile was making and hashing a Python string per word, and half was sorting and searching every window, text by text.
Fix: Score up to 256 KB of texts at a time as one array: find words and stems from code points, and sort only the passages that hold a gram with a weight. Scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 476 -> 364 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3043 -> 1965 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 12.13 GB, longest task 69 -> 40 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 318 -> 224 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +14,9 @@ from pyspark.sql.types import DataType
 
 from careworth.operators.picking import first_per_key
 
+# Enough text to outweigh the fixed cost of an array operation, yet little beside an Arrow batch.
+GROUP_BYTES = 256 * 1024
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's ``documents`` table."""
@@ -74,6 +77,33 @@ def per_text(function: Callable[[str], Any], returns: str) -> Column:
     return F.arrow_udf(each_text, spark_type)(whole_text().cast("binary"))
 
 
+def per_text_group(function: Callable[[list[str]], Iterable], returns: str) -> Column:
+    """``per_text`` for a ``function`` that takes several texts and gives a result for each.
+
+    It gets up to ``GROUP_BYTES`` of neighbouring texts at a time, or one longer text alone.
+    """
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def each_group(texts: pa.Array) -> pa.Array:
+        results = [result for group in _groups(texts) for result in function(group)]
+        return pa.array(results, arrow_type)
+
+    return F.arrow_udf(each_group, spark_type)(whole_text().cast("binary"))
+
+
+def _groups(texts: pa.Array) -> Iterator[list[str]]:
+    group, size = [], 0
+    for text in (value.as_py() for value in texts):
+        if group and size + len(text) > GROUP_BYTES:
+            yield group
+            group, size = [], 0
+        group.append(text.decode(errors="replace"))
+        size += len(text)
+    if group:
+        yield group
+
+
 def tasks_for(row_count: int, rows_per_task: int) -> int:
     """How many tasks that many rows need; one at least."""
     return max(1, math.ceil(row_count / rows_per_task))

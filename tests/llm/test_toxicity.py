@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import sys
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -10,7 +12,7 @@ import numpy as np
 import pytest
 
 from careworth.llm import queries, toxicity
-from careworth.llm.corpus import read_labels
+from careworth.llm.corpus import per_text_group, read_labels
 from careworth.llm.ftrl import Ftrl, fit_ftrl
 from careworth.llm.toxicity import drop_toxic, fit_toxicity, hashed_grams, with_toxicity
 from tests.llm.documents import ODD_ROWS, labels_table, numbered, odd_table, plan_of, prose
@@ -114,6 +116,56 @@ def test_the_score_is_that_of_the_whole_or_the_worst_window_by_brute_force(lengt
     assert model.probability(" ".join(words)) == pytest.approx(1 / (1 + math.exp(-highest)))
 
 
+def test_words_are_those_of_the_usual_pattern_in_every_script():
+    text = "".join(map(chr, range(sys.maxunicode + 1)))
+    _, edges, _ = toxicity._find_words([text])
+    found = [text[start - 1 : end - 1] for start, end in edges.reshape(-1, 2)]
+    assert found == re.findall(r"\w+", text)
+
+
+def test_hashes_stay_those_that_fitted_models_know():
+    assert sum(hashed_grams("İt's ΟΔΟΣ grawlix_1 Grawlix\0").tolist()) == -6_142_352_338
+
+
+@pytest.mark.parametrize("every", [1, 40], ids=["many weights", "few weights"])
+def test_texts_score_together_as_they_do_alone(every):
+    texts = ["", "a", "b c", "?!", "a", "İİİ d\0", *(prose(n, 9 * n) for n in range(30)), "", "e"]
+    features = hashed_grams(" ".join(texts))[::every]
+    weights = np.random.default_rng(0).normal(0, 0.1, len(features))
+    model = toxicity.ToxicityModel(features, weights, -1, window_discount=0.01)
+    assert model.probability(texts) == [model.probability(text) for text in texts]
+    assert model.probability([]) == []
+
+
+def test_only_passages_with_a_weighted_gram_are_sorted(monkeypatch):
+    def recording_windows(hashed, starts, sizes):
+        read.extend(sizes)
+        return windows(hashed, starts, sizes)
+
+    features, read, windows = hashed_grams("ugh"), [], toxicity._HashedText.windows
+    monkeypatch.setattr(toxicity._HashedText, "windows", recording_windows)
+    model = toxicity.ToxicityModel(features, np.array([5.0]), -5)
+    clean, rude = model.probability(["fine " * 1000, "fine " * 1000 + "ugh"])
+    assert clean < 0.3 < rude
+    assert sorted(read) == [128, 1001]
+
+
+def test_a_stem_that_has_a_weight_only_where_it_recurs():
+    apart = np.union1d(hashed_grams("abcd x y"), hashed_grams("x y abce"))
+    recurring = np.setdiff1d(hashed_grams("abcd x y abce"), apart)
+    model = toxicity.ToxicityModel(recurring, np.array([5.0]), -5)
+    scores = model.probability(["abcd", "abce", "abcd abcf"])
+    assert [score >= 0.3 for score in scores] == [False, False, True]
+
+
+def test_texts_reach_a_function_in_groups_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("careworth.llm.corpus.GROUP_BYTES", 4)
+    texts = numbered(spark, ["ab", None, "ab", "c", "longer", "d"]).coalesce(1)
+    joined = per_text_group(lambda group: ["|".join(group)] * len(group), "STRING")
+    groups = [group for (group,) in texts.sortWithinPartitions("doc_id").select(joined).collect()]
+    assert groups == ["ab||ab"] * 3 + ["c", "longer", "d"]
+
+
 def test_labels_teach_that_a_stray_rude_word_leaves_a_long_text_clean(spark):
     def remark(number, words=1500):
         return prose(number, words) + (" ugh bah" if number % 4 == 0 else " ugh")
