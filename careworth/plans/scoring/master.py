@@ -80,13 +80,13 @@ SCALE_EXTREMES = {
 SCORE_INPUTS = ("mspb", "experience_star", "readmission_rate", "hai_sir_avg")
 
 
-def join_per_facility(hospitals: DataFrame, *tables: DataFrame) -> DataFrame:
+def join_per_facility(hospitals: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
     """Give the hospitals their rows of tables that have one row per facility, or nulls.
 
-    All sides come out of a reduction by ``facility_id``, so a merge join adds no shuffle.
+    All sides come out of a reduction by ``facility_id``, so a left merge join adds no shuffle.
     """
     for table in tables:
-        hospitals = hospitals.join(table.hint("merge"), "facility_id", "left")
+        hospitals = hospitals.join(table.hint("merge"), "facility_id", how)
     return hospitals
 
 
@@ -96,12 +96,17 @@ def attach_figures(
     """Give the hospitals all their ``FIGURES``; ``unlisted`` adds the other facilities with any.
 
     Text is reduced apart, because it would turn the hash aggregate of the numbers into a sort.
-    Spark drops that second join wherever nothing reads its column.
+    Spark drops that second join wherever nothing reads its column. It cannot drop the full joins
+    of ``unlisted``, so there a dataset's numbers go with its text, and each is scanned once.
     """
-    texts = [name for name in FIGURES if name not in NUMERIC_FIGURES]
-    tables = [facility_figures(sources, names, id_width) for names in (NUMERIC_FIGURES, texts)]
+    apart = [name for name in FIGURES if name not in NUMERIC_FIGURES]
     if unlisted:
-        return hospitals.join(join_per_facility(*tables).hint("merge"), "facility_id", "full")
+        with_text = {FIGURES[name].dataset for name in apart}
+        apart = [name for name, figure in FIGURES.items() if figure.dataset in with_text]
+    others = [name for name in FIGURES if name not in apart]
+    tables = [facility_figures(sources, names, id_width) for names in (others, apart)]
+    if unlisted:
+        return join_per_facility(hospitals, join_per_facility(*tables, how="full"), how="full")
     return join_per_facility(hospitals, *tables)
 
 

@@ -12,9 +12,11 @@ from careworth.operators.staging import local_table
 from careworth.plans.publishing.build import publish_build
 from careworth.plans.revisions import history, refresh, stores
 from careworth.plans.scenarios.rescoring import rescore_with_padded_ids
+from careworth.plans.scoring.master import hospital_metrics
 from careworth.rules import NOT_FLAGGED
-from careworth.sources.datasets import DATASETS
+from careworth.sources.datasets import DATASETS, READMISSION_RATE
 from careworth.sources.keyed_table import KeyedTable
+from careworth.sources.tables import read_sources
 from tests.brute_force import grouped
 from tests.comparing import assert_matches_sql, assert_rows, run_sql, sql_records
 from tests.scanning import rows_read_by
@@ -65,6 +67,43 @@ def test_a_refresh_reads_a_measure_table_once_for_both_builds(spark, tmp_path):
     assert 1000 <= rows_read_by(spark, lambda: refresh.refresh_and_republish(spark, folder)) < 1100
 
 
+def test_a_refresh_reads_readmissions_once_for_rate_and_verdict(spark, tmp_path):
+    measure = rows("facility_id measure_id score", ("1", READMISSION_RATE, "14"))
+    folder = write_tables(
+        tmp_path, hospital_roster=[{"facility_id": "1"}], readmission_measures=measure * 1000
+    )
+    assert 1000 <= rows_read_by(spark, lambda: refresh.refresh_and_republish(spark, folder)) < 1100
+
+
+def test_unlisted_facilities_keep_their_figures_from_any_one_dataset(spark, tmp_path):
+    readmissions = rows(
+        "facility_id measure_id score compared_to_national",
+        ("1", READMISSION_RATE, "10", None),
+        ("1", READMISSION_RATE, "20", "Worse"),
+        ("1", READMISSION_RATE, None, "Better"),
+        ("3", READMISSION_RATE, "12", "Same"),
+        ("4", READMISSION_RATE, None, None),
+        (None, READMISSION_RATE, "99", "Worse"),
+    )
+    spending = rows("facility_id measure_id score", ("1", "MSPB-1", "1.5"), ("5", "MSPB-1", "2"))
+    folder = write_tables(
+        tmp_path,
+        hospital_roster=[{"facility_id": key} for key in ("1", "2", "1", None)],
+        readmission_measures=readmissions,
+        spending_measures=spending,
+    )
+    metrics = hospital_metrics(read_sources(spark, folder), unlisted=True)
+    columns = ("facility_id", "row_no", "mspb", "readmission_rate", "readmission_vs_national")
+    expected = [
+        ("1", 1, 1.5, 15.0, "Worse"),
+        ("2", 2, None, None, None),
+        ("3", None, None, 12.0, "Same"),
+        ("4", None, None, None, None),
+        ("5", None, 2.0, None, None),
+    ]
+    assert_rows(metrics.select(*columns), expected)
+
+
 def test_the_unrevised_build_is_published_first(spark, any_dir, tmp_path, monkeypatch):
     def publish_and_copy(*arguments, **options):
         publish_build(*arguments, **options)
